@@ -1,0 +1,198 @@
+"""The layers of the flight history: raw records (bronze), clean flights (silver) and feature vectors (gold)."""
+
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blocktime.errors import VerificationError
+from blocktime.functions.dates import strict_date, timestamp_literal, utc_now
+from blocktime.functions.numbers import known
+from blocktime.functions.risk import delay_label
+from blocktime.ml.encoding import Encoding
+from blocktime.operators.features import has_nan_feature, has_unknown_outcome, labelled_feature_rows
+from blocktime.operators.quality import compare_loads, missing_counts
+from blocktime.operators.silver import EXCLUDED_YEAR, silver_flights
+from blocktime.plans import tables
+from blocktime.plans.reports import Report, report
+from blocktime.plans.upsert import upsert
+from blocktime.schemas import FLIGHT_KEY, FLIGHT_RECORD, LEG_KEY
+from blocktime.session import observe, run_concurrently
+from blocktime.sources.deliveries import data_lines, parse_lines, read_data_lines
+from blocktime.sources.formats import read_source, source_format, source_version
+from blocktime.sources.lake import Lake
+
+LAYERS = ("bronze", "silver", "gold")
+
+# Corrections arrive for a few months at a time, and a merge rewrites only the months that it touches.
+SILVER_PARTITIONS = ("flight_year", "flight_month")
+
+# Which delivered line a silver row came from, in the order that decides between two; null for the first load.
+DELIVERY_VERSION = {"arrived_at": "timestamp_ntz", "line_id": "bigint"}
+
+GOLD_COLUMNS = (*FLIGHT_KEY, "dep_delay", "arrival_delay", "label", "scaled_values", "category_slots", "vector_size")
+
+
+def build_bronze(lake: Lake, records: DataFrame, built_from: str | None = None) -> Report:
+    """Store the records unchanged but for the time of their ingestion, and verify the stored table."""
+    stamped = records.select(*FLIGHT_RECORD.names, timestamp_literal(utc_now()).alias("bronze_ingestion_timestamp"))
+    written = lake.overwrite(tables.BRONZE, stamped, built_from=built_from)
+    lake.verify(tables.BRONZE, written["rows"], stamped.schema)
+    return report("bronze", rows=written["rows"], columns=len(stamped.columns))
+
+
+def ingest_deliveries(lake: Lake, source: str) -> Report:
+    """Build bronze from the delivered CSV files at `source`. Bad lines are kept aside with their text."""
+    parsed = parse_lines(read_data_lines(lake.spark, source))
+    good, bad, all_lines = run_concurrently(
+        lake.spark,
+        lambda: build_bronze(lake, parsed.good)["rows"],
+        lambda: lake.overwrite(tables.BAD_LINES, parsed.bad)["rows"],
+        lake.spark.read.text(source).count,
+    )
+    return report("deliveries", lines=all_lines, good_lines=good, bad_lines=bad, skipped_lines=all_lines - good - bad)
+
+
+def audit_sources(records: DataFrame, paths: Sequence[str], multiline_csv: bool = False) -> DataFrame:
+    """Load copies of `records` in different formats and tell, per format, whether any value was lost.
+
+    A text source has no columns to compare, so only its lines are counted.
+    """
+    spark = records.sparkSession
+    loads = {source_format(path): read_source(spark, path, records.schema, multiline_csv=multiline_csv) for path in paths}
+    summed = {
+        "text_length": F.length(F.concat_ws("", "airline", "origin", "origin_city")),
+        "known_delays": F.isnotnull(known("arr_delay")).cast("int"),
+    }
+    audit = compare_loads(records, {kind: rows for kind, rows in loads.items() if kind != "text"}, summed)
+    if "text" in loads:
+        lines = loads["text"].agg(F.lit("text").alias("load"), F.count("*").alias("row_count"))
+        audit = audit.unionByName(lines, allowMissingColumns=True)
+    widths = F.map_from_arrays(F.lit(list(loads)), F.lit([len(rows.columns) for rows in loads.values()]))
+    return audit.withColumns({"source_format": F.col("load"), "column_count": widths[F.col("load")]}).select(
+        "source_format", "row_count", "column_count", *summed, "differing_rows"
+    )
+
+
+def build_silver(
+    lake: Lake, records: DataFrame, excluded_year: int | None = EXCLUDED_YEAR, built_from: str | None = None
+) -> Report:
+    """Clean the records and store them as silver. The one pass also counts dropped rows and missing values."""
+    records, seen = observe(records, {"rows_in": F.count("*"), "rows_with_date": F.count(strict_date("fl_date"))})
+    flights = silver_flights(records, excluded_year)
+    stored = flights.withColumns({name: F.lit(None).cast(kind) for name, kind in DELIVERY_VERSION.items()})
+    missing = lake.overwrite(
+        tables.SILVER, stored, partition_by=SILVER_PARTITIONS, built_from=built_from, measures=missing_counts(flights.schema)
+    )
+    rows = missing.pop("rows")
+    lake.verify(tables.SILVER, rows, stored.schema)
+    return report("silver", **seen.get, rows=rows, missing_values=missing)
+
+
+def build_encoding(lake: Lake, silver: DataFrame, built_from: str | None = None) -> Encoding:
+    """Fit the feature encoding on the labelled flights and store it, so that lookups can be encoded alike."""
+    encoding = Encoding.fit(labelled_feature_rows(silver))
+    lake.overwrite(tables.ENCODING, encoding.slots, built_from=built_from)
+    return encoding
+
+
+def build_gold(lake: Lake, silver: DataFrame | None = None, built_from: str | None = None) -> Report:
+    """Store the labelled flights as feature vectors, together with the encoding fitted on them.
+
+    The flights come from the stored silver table, unless `silver` is given.
+    """
+    silver = lake.read(tables.SILVER) if silver is None else silver
+    built_from = built_from or uuid.uuid4().hex
+    encoding = build_encoding(lake, silver, built_from)
+    dropped = {
+        "dropped_unknown_outcome": F.count_if(has_unknown_outcome()),
+        "dropped_nan_feature": F.count_if(has_nan_feature() & ~has_unknown_outcome()),
+    }
+    silver, seen = observe(silver, dropped)
+    gold = encoding.encode(labelled_feature_rows(silver, "arrival_delay")).select(*GOLD_COLUMNS)
+    labels = {"on_time": F.count_if(F.col("label") == 0), "delayed": F.count_if(F.col("label") == 1)}
+    written = lake.overwrite(tables.GOLD, gold, built_from=built_from, measures=labels)
+    lake.verify(tables.GOLD, written["rows"], gold.schema)
+    return report("gold", **written, **seen.get, vector_size=encoding.size)
+
+
+def stored_encoding(lake: Lake) -> Encoding:
+    """The encoding that was fitted on the flight history."""
+    return Encoding(lake.read(tables.ENCODING))
+
+
+def read_gold(lake: Lake) -> tuple[DataFrame, Encoding]:
+    """The stored gold rows with a label of 0 or 1, and the encoding of their vectors."""
+    gold, encoding = lake.read(tables.GOLD), stored_encoding(lake)
+    if lake.layout(tables.GOLD).built_from != lake.layout(tables.ENCODING).built_from:
+        raise VerificationError("The gold table and the stored encoding come from different runs; build gold again")
+    return gold.where(F.col("label").isin(0.0, 1.0)), encoding
+
+
+def refresh_history(lake: Lake, source: str, excluded_year: int | None = EXCLUDED_YEAR, up_to: str = "gold") -> Report:
+    """Bring the layers up to date with the records at `source`, each from the stored layer before it.
+
+    A finished layer notes what it was built from. It is kept while that still holds, so a run that follows a
+    stop goes on with the first layer that is missing, half written or out of date.
+    """
+    if up_to not in LAYERS:
+        raise ValueError(f"up_to must be one of {LAYERS}")
+    raw = source_version(lake.spark, source)
+    cleaned = f"{raw}, without the year {excluded_year}"
+    built = {}
+    if not _keep(lake, raw, tables.BRONZE):
+        built["bronze"] = build_bronze(lake, read_source(lake.spark, source, FLIGHT_RECORD), raw)
+    if up_to != "bronze" and not _keep(lake, cleaned, tables.SILVER):
+        built["silver"] = build_silver(lake, lake.read(tables.BRONZE), excluded_year, cleaned)
+    if up_to == "gold":
+        # Merged deliveries change silver but not its source, so gold goes by silver's own files.
+        lake.finish_replacements(tables.SILVER)
+        merged = source_version(lake.spark, lake.folder(tables.SILVER).uri)
+        if not _keep(lake, merged, tables.ENCODING, tables.GOLD):
+            built["gold"] = build_gold(lake, built_from=merged)
+    return report("history", built=built)
+
+
+def reconcile_layers(lake: Lake, source: str) -> DataFrame:
+    """Per stored layer: the rows that went in, came out and were dropped, and how many are delayed flights."""
+    stages = [
+        (read_source(lake.spark, source, FLIGHT_RECORD), F.lit(0.0)),
+        (lake.read(tables.BRONZE), delay_label("arr_delay")),
+        (lake.read(tables.SILVER), delay_label("arrival_delay")),
+        (lake.read(tables.GOLD), F.col("label")),
+    ]
+    counts = [
+        rows.agg(
+            F.lit(step).alias("step"),
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("rows_out"),
+            F.count_if(label == 1).alias("delayed_rows"),
+        )
+        for step, (layer, (rows, label)) in enumerate(zip(["source", *LAYERS], stages))
+    ]
+    return (
+        reduce(DataFrame.union, counts)
+        .withColumn("rows_in", F.expr("lag(rows_out) OVER (ORDER BY step)"))
+        .where(F.col("step") > 0)
+        .selectExpr("layer", "rows_in", "rows_out", "rows_in - rows_out AS rows_dropped", "delayed_rows")
+    )
+
+
+def merge_deliveries(lake: Lake, lines: DataFrame, excluded_year: int | None = EXCLUDED_YEAR) -> Report:
+    """Merge a table of delivered lines into stored silver. A leg's newest good line replaces its stored rows."""
+    lake.require(tables.SILVER)
+    delivered = silver_flights(parse_lines(data_lines(lines)).good, excluded_year, *DELIVERY_VERSION)
+    legs = upsert(lake, tables.SILVER, delivered, LEG_KEY, list(DELIVERY_VERSION), SILVER_PARTITIONS)
+    return report("merge", delivered_legs=legs)
+
+
+def _keep(lake: Lake, built_from: str, *names: str) -> bool:
+    """Whether the tables are finished and were built from this input. If so, they are registered again."""
+    layouts = [lake.layout(name) for name in names]
+    if not all(layout and layout.built_from == built_from for layout in layouts):
+        return False
+    for name in names:
+        lake.register(name)
+    return True
