@@ -9,6 +9,9 @@ from blocktime.functions.numbers import known
 
 DELAYED_FROM_MINUTES = 15
 
+# The probability beyond which a model is taken to predict a delay.
+DECISION_THRESHOLD = 0.5
+
 PRE_DEPARTURE, IN_FLIGHT = PHASES = ("pre", "in")
 HIGH, MEDIUM, LOW = "High", "Medium", "Low"
 

@@ -59,21 +59,15 @@ def slot_statistics(rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> Dat
 
     A category slot holds only 0 and 1, so its moments follow from its count and no vector has to be built.
     """
-    # Averaging a constant can be off in the last digit, which must not turn into a tiny deviation.
-    moments = [
-        f"if(min({name}) = max({name}), array(double(min({name})), 0D), array(avg({name}), stddev_samp({name})))"
-        for name in features.numbers
-    ]
-    (total, *measured), values = run_concurrently(
-        rows.sparkSession,
-        rows.selectExpr("count(*)", *moments).first,
-        lambda: _ranked_values(rows, features.categories),
+    moments, values = run_concurrently(
+        rows.sparkSession, _moments(rows, features.numbers).collect, lambda: _ranked_values(rows, features.categories)
     )
-    if total == 0:
+    if not moments:
         return literal_table(rows.sparkSession, [], _SLOT_COLUMNS)
+    total = moments[0].total
     numbers = [
-        (slot, name, None, mean, std_dev, mean if features.centred else 0.0, False)
-        for slot, (name, (mean, std_dev)) in enumerate(zip(features.numbers, measured))
+        (slot, features.numbers[slot], None, mean, std_dev, mean if features.centred else 0.0, False)
+        for slot, _, mean, std_dev in moments
     ]
     share = f"row_count / {total}"
     categories = values.selectExpr(
@@ -117,7 +111,8 @@ class Encoding:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add `scaled_values`, `category_slots` and `vector_size` to rows that have the features as columns."""
         for name in self._categories:
-            values = self.slots.where(F.col("feature") == name).selectExpr(f"category_value AS {name}", f"slot AS _{name}")
+            own_slots = self.slots.where(F.col("feature") == name)
+            values = own_slots.selectExpr(f"category_value AS {name}", f"slot AS _{name}")
             rows = Dimension(values, self._table.size_bytes).joined_to(rows, [name])
         scaled = (_standardised(name, slot) for name, slot in self._numbers.items())
         chosen = (f"coalesce(_{name}, {slots[-1]})" for name, slots in self._categories.items())
@@ -132,13 +127,14 @@ class Encoding:
         """The standardised values of some slots of an encoded row, as an array in the order given."""
         described = {row.slot: row for row in self.slots.where(F.col("slot").isin(*slots)).collect()}
         places = {name: place for place, name in enumerate(self._categories)}
-        values = [
-            _standardised(f"int(category_slots[{places[row.feature]}] = {row.slot})", row)
-            if row.is_category
-            else f"scaled_values[{row.slot}]"
-            for row in (described[slot] for slot in slots)
-        ]
-        return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
+
+        def value(slot: Row) -> str:
+            if not slot.is_category:
+                return f"get(scaled_values, {slot.slot})"
+            is_set = f"get(category_slots, {places[slot.feature]}) = {slot.slot}"
+            return f"if({is_set}, {_standardised('1', slot)}, {_standardised('0', slot)})"
+
+        return F.expr(f"CAST(array({', '.join(value(described[slot]) for slot in slots)}) AS array<double>)")
 
     def add_sparse_vectors(
         self, encoded: DataFrame, column: str, without: Sequence[str] = (), scale_categories: bool = False
@@ -177,13 +173,24 @@ def nominal_metadata(value_count: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": value_count}}
 
 
+def _moments(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Each number's slot, count, mean and deviation. A constant's are exact, however its sum was rounded."""
+    values = rows.selectExpr(f"posexplode(array({', '.join(f'double({name})' for name in numbers)})) AS (slot, x)")
+    return values.groupBy("slot").agg(
+        F.count("*").alias("total"),
+        F.expr("if(min(x) = max(x), min(x), avg(x)) AS mean"),
+        F.expr("if(min(x) = max(x), 0D, stddev_samp(x)) AS std_dev"),
+    )
+
+
 def _ranked_values(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
     """All categories' values with their `row_count`, and their `position` from 1 in slot order."""
     seen = rows.unpivot([], list(categories), "feature", "category_value").withColumn("rows", F.lit(1))
     spare = literal_table(rows.sparkSession, [(name, None, 0) for name in categories], "a string, b string, c int")
     counts = seen.union(spare).groupBy("feature", "category_value").agg(F.sum("rows").alias("row_count"))
     category_order = F.array_position(F.lit(list(categories)), F.col("feature"))
-    return numbered(counts, [category_order, F.isnull("category_value"), F.desc("row_count"), "category_value"], "position")
+    slot_order = [category_order, F.isnull("category_value"), F.desc("row_count"), "category_value"]
+    return numbered(counts, slot_order, "position")
 
 
 def _standardised(value: str, slot: Row) -> str:

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.errors import TrainingDataError
+from blocktime.functions.risk import DECISION_THRESHOLD
 from blocktime.ml.samples import with_class_weights
 from blocktime.ml.trees import FOREST, TreeModel, TreeSettings, add_probability
-from blocktime.operators.metrics import DECISION_THRESHOLD
 from blocktime.session import map_concurrently
 
 GRID_FOLDS = 3
 TREE_GRID = tuple(
-    TreeSettings(FOREST, 1, max_depth, min_leaf_rows, features_per_split=features_per_split, balanced=True)
-    for max_depth, min_leaf_rows, features_per_split in product((10, 15, 20, 25), (25, 50, 100), ("sqrt", "log2", "all"))
+    TreeSettings(FOREST, trees=1, max_depth=depth, min_leaf_rows=leaf, features_per_split=subset, balanced=True)
+    for depth, leaf, subset in product((10, 15, 20, 25), (25, 50, 100), ("sqrt", "log2", "all"))
 )
 
 
@@ -49,7 +49,8 @@ def search_grid(
 
     alike = defaultdict(list)
     for settings in grid:
-        alike[replace(settings, max_depth=0, features_per_split=_features_drawn(settings, feature_count))].append(settings)
+        drawn = _features_drawn(settings, feature_count)
+        alike[replace(settings, max_depth=0, features_per_split=drawn)].append(settings)
 
     def score_depths(task: tuple[list[TreeSettings], int]) -> dict[tuple[TreeSettings, int], float]:
         members, fold = task

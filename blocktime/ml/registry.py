@@ -18,9 +18,11 @@ from blocktime.sources.lake import Batch, Lake
 
 RUN_LOG, MODEL_VERSIONS, MODEL_ALIASES = "run_log", "model_versions", "model_aliases"
 SERVING_ALIAS = "flight"
+COMPARED_METRICS = ("cv_auc", "auc_roc", "accuracy", "precision", "recall", "f1_score", "weighted_f1")
 
 _LOG_COLUMNS = (
-    "run_id string, parent_run_id string, run_name string, kind string, key string, value string, logged_at timestamp_ntz"
+    "run_id string, parent_run_id string, run_name string, kind string, key string, value string, "
+    "logged_at timestamp_ntz"
 )
 _VERSION_COLUMNS = (
     "name string, version int, run_id string, family string, phase string, slots array<int>, input_size int, "
@@ -46,6 +48,13 @@ class RunLog:
         self._lake.append(RUN_LOG, literal_table(self._lake.spark, self._entries, _LOG_COLUMNS), self._run.id)
 
 
+def compare_runs(lake: Lake, metrics: Sequence[str] = COMPARED_METRICS) -> DataFrame:
+    """Every logged model of every run as one row, with its metrics side by side."""
+    logged = lake.read_or_empty(RUN_LOG, _LOG_COLUMNS).where((F.col("kind") == "metric") & F.col("key").isin(*metrics))
+    models = logged.groupBy(F.col("parent_run_id").alias("run_id"), F.col("run_name").alias("model"))
+    return models.pivot("key", list(metrics)).agg(F.max(F.col("value").try_cast("double")))
+
+
 class ModelRegistry:
     """Saved delay models. Versions are never changed; an alias says which version of a model serves."""
 
@@ -88,7 +97,8 @@ class ModelRegistry:
 
     def aliased_versions(self) -> DataFrame:
         """The versions that each alias points at now."""
-        current = newest_per_key(self._lake.read_or_empty(MODEL_ALIASES, _ALIAS_COLUMNS), ["alias", "name"], ["set_at", "version"])
+        changes = self._lake.read_or_empty(MODEL_ALIASES, _ALIAS_COLUMNS)
+        current = newest_per_key(changes, ["alias", "name"], ["set_at", "version"])
         return current.join(self.versions(), ["name", "version"])
 
     def load(self, names: Sequence[str], alias: str = SERVING_ALIAS) -> dict[str, DelayModel]:

@@ -37,10 +37,8 @@ class Samples:
         if names != test_names:
             raise LayoutError(f"The training file has the columns {names}, but the test file {test_names}")
         schema = struct_of(**dict.fromkeys(names, DOUBLE))
-        train, test = (
-            spark.read.csv(path, schema, header=True, mode="FAILFAST", **CSV_DIALECT).withColumn("data_split", F.lit(side))
-            for side, path in paths.items()
-        )
+        reader = spark.read.schema(schema).options(header=True, mode="FAILFAST", **CSV_DIALECT)
+        train, test = (reader.csv(path).withColumn("data_split", F.lit(side)) for side, path in paths.items())
         return cls.of(train.unionByName(test), target=names[-1])
 
     def missing_features(self) -> Column:

@@ -10,7 +10,7 @@ from blocktime.functions.numbers import mean_pct
 from blocktime.functions.risk import HIGH, Scale
 from blocktime.functions.text import flight_label, route_label
 from blocktime.operators.joins import hot_keys, join_unique
-from blocktime.operators.predictions import IN_PCT, IN_RISK, PREDICTION_COLUMNS
+from blocktime.operators.predictions import IN_PCT, IN_RISK, identity_columns
 from blocktime.operators.ranking import numbered, top_rows
 from blocktime.schemas import FLIGHT_KEY
 
@@ -64,9 +64,8 @@ def best_alternative_airlines(recommendations: DataFrame, min_times: int = 2) ->
 
 def flights_without_alternative(predictions: DataFrame, recommendations: DataFrame) -> DataFrame:
     """High-risk predictions for flights that got no alternative in any batch."""
-    identity = [name for name in predictions.columns if name not in PREDICTION_COLUMNS]
     high_risk = predictions.where(F.col(IN_RISK) == HIGH).selectExpr(
-        *identity,
+        *identity_columns(predictions),
         "airline_code AS original_airline",
         "fl_number AS original_flight",
         "route",

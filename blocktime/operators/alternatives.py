@@ -28,7 +28,10 @@ MARKET = (BATCH, *ROUTE_KEY, "flight_date")
 def counted_flights(predictions: DataFrame, version: tuple[str, ...], *carried: str) -> DataFrame:
     """One row per batch and flight: the prediction with the greatest `version`."""
     columns = (BATCH, *FLIGHT_KEY, *ROUTE_KEY, "airline_name", "dep_delay", IN_PCT, IN_RISK, *carried)
-    return newest_per_key(predictions.select(*version, *columns), (BATCH, *FLIGHT_KEY), version)
+    key = (BATCH, *FLIGHT_KEY)
+    # Joins would add some of these filters to only one use of the result, which could then not share its shuffle.
+    identified = predictions.where(" AND ".join(f"{name} IS NOT NULL" for name in key))
+    return newest_per_key(identified.select(*version, *columns), key, version)
 
 
 def recommend(

@@ -6,6 +6,7 @@ from math import pi, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.operators.ranking import running_total
 from blocktime.schemas import numeric_columns
 from blocktime.session import literal_table
 
@@ -14,8 +15,7 @@ DELAY_MEASURES = ("dep_delay", "arr_delay")
 # Charts of delays leave out the long tail beyond these minutes.
 DELAY_RANGE = (-50.0, 250.0)
 
-# Quartiles are off by at most one in so many sorted positions.
-QUANTILE_ACCURACY = 2000
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 # Values are pooled into this many cells per bandwidth, which changes a density by less than 0.1% of its peak.
 _CELLS_PER_BANDWIDTH = 16
@@ -24,32 +24,35 @@ _KERNEL_REACH = 8
 
 
 def numeric_summary(rows: DataFrame) -> DataFrame:
-    """Count, exact moments and extremes, and approximate quartiles of every numeric column, from one scan."""
+    """Count, moments, extremes and quartiles of every numeric column, from one scan.
+
+    Minutes, clock times and miles take few distinct values, so the scan only counts each value. That is several
+    times cheaper than feeding quantile sketches, and no task has to merge the sketches of all the others.
+    """
     names = numeric_columns(rows.schema)
+    numbers = ", ".join(f"double(`{name}`)" for name in names)
+    values = rows.selectExpr(f"posexplode(array({numbers})) AS (place, value)").dropna()
+    ranked = running_total(values.groupBy("place", "value").count(), ["place", "value"], F.col("count"), "reached")
+    totals = ranked.groupBy("place").agg(
+        F.sum("count").alias("value_count"),
+        F.expr("sum(value * count) / sum(count) AS mean"),
+        F.expr("min(reached - count) AS before"),
+    )
     summaries = (
-        _values(rows, names)
-        .groupBy(F.col("measure").alias("column_name"))
+        ranked.join(F.broadcast(totals), "place")
+        .groupBy("place", "value_count", "mean")
         .agg(
-            F.count("*").alias("value_count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std_dev"),
+            F.expr("sqrt(try_divide(sum(count * pow(value - mean, 2)), value_count - 1)) AS std_dev"),
             F.min("value").alias("min_value"),
-            F.percentile_approx("value", [0.25, 0.5, 0.75], QUANTILE_ACCURACY).alias("quartiles"),
+            *(
+                F.expr(f"min(value) FILTER (WHERE reached - before >= {share} * value_count) AS {name}")
+                for name, share in QUARTILES.items()
+            ),
             F.max("value").alias("max_value"),
         )
     )
-    columns = literal_table(rows.sparkSession, zip(names), "column_name string")
-    return columns.join(F.broadcast(summaries), "column_name", "left").selectExpr(
-        "column_name",
-        "coalesce(value_count, 0) AS value_count",
-        "mean",
-        "std_dev",
-        "min_value",
-        "quartiles[0] AS p25",
-        "quartiles[1] AS p50",
-        "quartiles[2] AS p75",
-        "max_value",
-    )
+    columns = literal_table(rows.sparkSession, enumerate(names), "place int, column_name string")
+    return columns.join(F.broadcast(summaries), "place", "left").fillna(0, ["value_count"]).drop("place")
 
 
 def histograms(
@@ -71,7 +74,10 @@ def histograms(
 
 
 def density_curves(
-    rows: DataFrame, measures: Sequence[str] = DELAY_MEASURES, span: tuple[float, float] = DELAY_RANGE, points: int = 200
+    rows: DataFrame,
+    measures: Sequence[str] = DELAY_MEASURES,
+    span: tuple[float, float] = DELAY_RANGE,
+    points: int = 200,
 ) -> DataFrame:
     """Gaussian kernel density estimates with Scott's bandwidth, at evenly spaced points, for values in `span`.
 
@@ -104,7 +110,8 @@ def density_curves(
             f"least(ceil((centre + {_KERNEL_REACH} * bandwidth - least) / step), {points - 1}) AS last",
         )
         .selectExpr("*", "explode(sequence(int(first), int(last))) AS point")
-        .selectExpr("measure", "point", "weight * exp(-pow((least + point * step - centre) / bandwidth, 2) / 2) AS mass")
+        .selectExpr("*", "(least + point * step - centre) / bandwidth AS distance")
+        .selectExpr("measure", "point", "weight * exp(-distance * distance / 2) AS mass")
     )
     empty_points = shapes.selectExpr("measure", f"explode(sequence(0, {points - 1})) AS point", "0D AS mass")
     return (

@@ -29,7 +29,8 @@ def search_flights(requests: DataFrame, flights: DataFrame, limit: int = SEARCH_
     details = ["response_id", "item_no", "flight_iata", "flight_date"]
 
     searches = requests.where(is_service_request()).select(*(_normalised(name).alias(name) for name in filters))
-    keyed = flights.select(*(_normalised(old).alias(new) for new, old in SEARCH_FILTERS.items()), "fetched_at", *details)
+    own_values = [_normalised(column).alias(name) for name, column in SEARCH_FILTERS.items()]
+    keyed = flights.select(*own_values, "fetched_at", *details)
     # A flight that is not among the newest of its own airline and route is not in any wider search either.
     contenders = top_per_group(keyed, filters, newest_first, limit, "result_rank")
     choices = product(*([name, f"'' AS {name}"] for name in filters))

@@ -13,6 +13,19 @@ from blocktime.operators.silver import EXCLUDED_YEAR
 CHECKED_FLAGS = ("is_weekend", "is_holiday", "is_near_holiday")
 
 
+def history_profile(records: DataFrame) -> DataFrame:
+    """A first look at raw records: how many rows and columns, which days they span, and how many lack a date."""
+    days = records.groupBy("fl_date").count().withColumn("day", strict_date("fl_date"))
+    return days.agg(
+        F.sum("count").alias("row_count"),
+        F.lit(len(records.columns)).alias("column_count"),
+        F.min("day").alias("first_date"),
+        F.max("day").alias("last_date"),
+        F.count("day").alias("days_with_flights"),
+        F.sum(F.when(F.isnull("day"), F.col("count"))).alias("rows_without_date"),
+    ).fillna(0)
+
+
 def late_arrival_share(records: DataFrame) -> DataFrame:
     """The share of all records, cancelled flights included, that arrived late at all."""
     total, late = F.count("*"), F.count_if(known("arr_delay") > 0)

@@ -30,9 +30,13 @@ class History:
 
     @classmethod
     def of(cls, flights: DataFrame) -> "History":
-        routes = route_stats(flights).drop("sample_size")
-        airlines = airline_directory(flights).selectExpr("airline_code", "airline_name AS known_name")
-        return cls(*map_concurrently(flights.sparkSession, Dimension.of, [routes, airlines]))
+        return cls.of_summaries(route_stats(flights), airline_directory(flights))
+
+    @classmethod
+    def of_summaries(cls, routes: DataFrame, airlines: DataFrame) -> "History":
+        """From the results of `route_stats` and `airline_directory`."""
+        needed = [routes.drop("sample_size"), airlines.selectExpr("airline_code", "airline_name AS known_name")]
+        return cls(*map_concurrently(routes.sparkSession, Dimension.of, needed))
 
     def complete(self, lookups: DataFrame, airline_name: Column, *carried: str) -> DataFrame:
         """Silver rows from partly known flights. `airline_name` may refer to history's `known_name`."""
@@ -119,12 +123,14 @@ def manual_silver(requests: DataFrame, history: History) -> DataFrame:
 
 def keyed_as_service_lookups(silver: DataFrame) -> DataFrame:
     """`service_silver` rows under the key that both kinds of lookup share."""
-    return silver.selectExpr(f"'{API}' AS lookup_mode", "response_id AS source_id", "item_no", *SILVER_FLIGHT.names)
+    key = (f"'{API}' AS lookup_mode", "response_id AS source_id", "item_no")
+    return silver.selectExpr(*key, *SILVER_FLIGHT.names)
 
 
 def keyed_as_manual_lookups(silver: DataFrame) -> DataFrame:
     """`manual_silver` rows under the key that both kinds of lookup share."""
-    return silver.selectExpr(f"'{MANUAL}' AS lookup_mode", "request_id AS source_id", "1 AS item_no", *SILVER_FLIGHT.names)
+    key = (f"'{MANUAL}' AS lookup_mode", "request_id AS source_id", "1 AS item_no")
+    return silver.selectExpr(*key, *SILVER_FLIGHT.names)
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from blocktime.functions.dates import as_utc, timestamp_literal
 from blocktime.functions.numbers import mean_pct, percent_type, rounded_mean, share_pct
 from blocktime.functions.risk import HIGH, LOW, MEDIUM, RISK_LEVELS
 from blocktime.functions.text import flight_label, route_label
-from blocktime.operators.predictions import IN_PCT, IN_RISK, PRE_PCT, PRE_RISK, PREDICTION_COLUMNS
+from blocktime.operators.predictions import IN_PCT, IN_RISK, PRE_PCT, PRE_RISK, identity_columns
 from blocktime.operators.ranking import numbered, top_per_group, top_rows
 from blocktime.schemas import FLIGHT_KEY, ROUTE_KEY
 
@@ -315,9 +315,8 @@ def risk_by_period(predictions: DataFrame, period: str = "5 minutes") -> DataFra
 
 
 def _first(predictions: DataFrame, greatest: Column | str, limit: int) -> DataFrame:
-    """The top predictions with their `flight_number`. Ties go by the columns that identify a score or lookup."""
-    identity = [name for name in predictions.columns if name not in PREDICTION_COLUMNS]
-    top = top_rows(predictions, [F.desc(greatest), *identity], limit)
+    """The top predictions with their `flight_number`."""
+    top = top_rows(predictions, [F.desc(greatest), *identity_columns(predictions)], limit)
     return top.withColumn("flight_number", flight_label("airline_code", "fl_number"))
 
 

@@ -1,12 +1,14 @@
 """From the four models' raw probabilities to the two tables of predictions that people read."""
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.numbers import percent
 from blocktime.functions.risk import (
+    DECISION_THRESHOLD,
     IN_FLIGHT,
     PHASES,
     PRE_DEPARTURE,
@@ -16,7 +18,8 @@ from blocktime.functions.risk import (
     ensemble_probability,
 )
 from blocktime.functions.text import route_label
-from blocktime.schemas import ROUTE_KEY
+from blocktime.operators.ranking import newest_per_key
+from blocktime.schemas import FLIGHT_KEY, ROUTE_KEY
 
 MODEL_NAMES = ("rf_pre", "gbt_pre", "rf_in", "gbt_in")
 MODEL_VERSION = "ensemble_v1"
@@ -50,19 +53,17 @@ def predictions(scores: DataFrame, carried: Sequence[str] = ("score_id",)) -> Da
     Risk is graded before rounding, so 0.69998 shows as 70.00 and is still 'Medium'. The outcome comes from
     the scores' `label` or, if they have none, from their `arrival_delay`.
     """
-    label = F.col("label") if "label" in scores.columns else delay_label("arrival_delay")
-    before, during = ensemble_probability(PRE_DEPARTURE), ensemble_probability(IN_FLIGHT)
-    derived = {
-        "route": route_label(*ROUTE_KEY),
-        PRE_PCT: percent(before),
-        PRE_RISK: RISK_LEVELS.grade(before),
-        IN_PCT: percent(during),
-        IN_RISK: RISK_LEVELS.grade(during),
-        **{f"{model}_pct": percent(F.col(f"prob_{model}")) for model in MODEL_NAMES},
-        "actual_delayed": F.when(label == 1, "Yes").when(label == 0, "No").otherwise("Unknown"),
-        "label": label,
-    }
-    return scores.withColumns(derived).select(*carried, *PREDICTION_COLUMNS)
+    return scores.withColumns(_published_columns("label" in scores.columns)).select(*carried, *PREDICTION_COLUMNS)
+
+
+def identity_columns(published: DataFrame) -> list[str]:
+    """The columns of `predictions` that identify a score or lookup. They also break ties between equal rows."""
+    return [name for name in published.columns if name not in PREDICTION_COLUMNS]
+
+
+def latest_per_flight(published: DataFrame) -> DataFrame:
+    """Each flight's newest row of `predictions`."""
+    return newest_per_key(published, FLIGHT_KEY, ["prediction_timestamp", *identity_columns(published)])
 
 
 def phase_predictions(
@@ -72,15 +73,8 @@ def phase_predictions(
 
     `carried` columns lead the row and `details` follow the flight's own. A phase without scores counts as 0.
     """
-    phases = [
-        F.struct(
-            F.lit(phase).alias("flight_phase"),
-            F.coalesce(ensemble_probability(phase), F.lit(0.0)).alias("delay_probability"),
-        )
-        for phase in PHASES
-    ]
-    probability = F.col("delay_probability")
-    return scores.select("*", F.inline(F.array(*phases))).select(
+    phases, verdicts = _phase_columns()
+    return scores.select("*", phases).withColumns(verdicts).select(
         *carried,
         "flight_phase",
         "airline_name",
@@ -91,8 +85,41 @@ def phase_predictions(
         "dep_delay",
         *details,
         "delay_probability",
-        F.when(probability > 0.5, DELAYED).otherwise(ON_TIME).alias("predicted_delay"),
-        RISK_CATEGORIES.grade(probability).alias("risk_category"),
-        F.lit(MODEL_VERSION).alias("model_version"),
+        *verdicts,
         "prediction_timestamp",
     )
+
+
+# Building these expressions takes hundreds of calls into the JVM, and every tile and micro-batch needs them.
+@cache
+def _published_columns(has_label: bool) -> dict[str, Column]:
+    label = F.col("label") if has_label else delay_label("arrival_delay")
+    before, during = ensemble_probability(PRE_DEPARTURE), ensemble_probability(IN_FLIGHT)
+    return {
+        "route": route_label(*ROUTE_KEY),
+        PRE_PCT: percent(before),
+        PRE_RISK: RISK_LEVELS.grade(before),
+        IN_PCT: percent(during),
+        IN_RISK: RISK_LEVELS.grade(during),
+        **{f"{model}_pct": percent(F.col(f"prob_{model}")) for model in MODEL_NAMES},
+        "actual_delayed": F.when(label == 1, "Yes").when(label == 0, "No").otherwise("Unknown"),
+        "label": label,
+    }
+
+
+@cache
+def _phase_columns() -> tuple[Column, dict[str, Column]]:
+    phases = [
+        F.struct(
+            F.lit(phase).alias("flight_phase"),
+            F.coalesce(ensemble_probability(phase), F.lit(0.0)).alias("delay_probability"),
+        )
+        for phase in PHASES
+    ]
+    probability = F.col("delay_probability")
+    verdicts = {
+        "predicted_delay": F.when(probability > DECISION_THRESHOLD, DELAYED).otherwise(ON_TIME),
+        "risk_category": RISK_CATEGORIES.grade(probability),
+        "model_version": F.lit(MODEL_VERSION),
+    }
+    return F.inline(F.array(*phases)), verdicts

@@ -94,11 +94,10 @@ def compare_loads(original: DataFrame, loads: Mapping[str, DataFrame], summed: M
         rows.withColumns(blanks).select(F.lit(side).alias("side"), *columns)
         for side, rows in enumerate([original, *loads.values()])
     ]
-    per_row = (
-        reduce(DataFrame.union, sides)
-        .groupBy("row.high", "row.low")
-        .agg(*(F.expr(f"sum(if(side = {side}, {name}, 0)) AS {name}_{side}") for side in range(len(sides)) for name in amounts))
-    )
+    sums = [
+        F.expr(f"sum(if(side = {side}, {name}, 0)) AS {name}_{side}") for side in range(len(sides)) for name in amounts
+    ]
+    per_row = reduce(DataFrame.union, sides).groupBy("row.high", "row.low").agg(*sums)
     totals = [
         F.struct(
             F.lit(load).alias("load"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,22 +36,28 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*").select(rows.columns)
 
 
-def numbered(
-    rows: DataFrame, order: Order, position: str = "sort_order", rows_for_one_task: int = ROWS_FOR_ONE_TASK
+def numbered(rows: DataFrame, order: Order, position: str = "sort_order") -> DataFrame:
+    """All rows, numbered from 1 in `order`."""
+    return running_total(rows, order, F.lit(1), position).withColumn(position, F.col(position).cast("int"))
+
+
+def running_total(
+    rows: DataFrame, order: Order, amount: Column, total: str, rows_for_one_task: int = ROWS_FOR_ONE_TASK
 ) -> DataFrame:
-    """All rows, numbered from 1 in `order`.
+    """Add `total`, the sum of the whole number `amount` over all rows up to this one in `order`.
 
-    One task numbers few rows. More are split into ranges, which are numbered side by side and then shifted
-    by the sizes of the ranges before them.
+    One task sums few rows. More are split into ranges, which are summed side by side and then raised by the
+    sums of the ranges before them.
     """
     counted, seen = observe(rows, {"rows": F.count("*")})
     stored = checkpoint(counted)
-    range_count = -(-seen.get["rows"] // rows_for_one_task)
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    range_count = ceil(seen.get["rows"] / rows_for_one_task)
     if range_count <= 1:
-        return stored.coalesce(1).withColumn(position, F.row_number().over(Window.orderBy(*order)))
+        return stored.coalesce(1).withColumn(total, F.sum(amount).over(so_far))
 
     ranged = checkpoint(stored.repartitionByRange(range_count, *order).withColumn("_range", F.spark_partition_id()))
-    ranges, sizes = zip(*sorted(ranged.groupBy("_range").count().collect()))
-    offsets = literal_table(rows.sparkSession, zip(ranges, accumulate(sizes, initial=0)), "_range int, _before int")
-    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) + F.col("_before")
-    return ranged.join(F.broadcast(offsets), "_range").withColumn(position, place).drop("_range", "_before")
+    ranges, sums = zip(*sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
+    offsets = literal_table(rows.sparkSession, zip(ranges, accumulate(sums, initial=0)), "_range int, _before bigint")
+    overall = F.sum(amount).over(so_far.partitionBy("_range")) + F.col("_before")
+    return ranged.join(F.broadcast(offsets), "_range").withColumn(total, overall).drop("_range", "_before")

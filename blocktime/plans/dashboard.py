@@ -8,24 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.operators import alternative_reports, prediction_reports
-from blocktime.operators.predictions import IN_RISK
+from blocktime.operators.predictions import IN_RISK, latest_per_flight
 from blocktime.plans import tables
 from blocktime.plans.reports import report
-from blocktime.session import literal_table, map_concurrently
+from blocktime.session import checkpoint, literal_table, map_concurrently
 from blocktime.sources.lake import Lake
 
 
 @dataclass(frozen=True)
 class Filters:
-    """What the dashboard is narrowed to. None leaves a filter open; values are compared as data, never as SQL."""
+    """What the dashboard is narrowed to. None leaves a filter open; values are compared as data, never as SQL.
+
+    With `latest_only`, a flight counts once, by its newest prediction, instead of each time that it was scored.
+    """
 
     first_date: date | None = None
     last_date: date | None = None
     airline_code: str | None = None
     risk_level: str | None = None
+    latest_only: bool = False
 
     def on_predictions(self, predictions: DataFrame) -> DataFrame:
         narrowed = self._narrow(predictions, "airline_code")
+        if self.latest_only:
+            narrowed = latest_per_flight(narrowed)
         return narrowed if self.risk_level is None else narrowed.where(F.col(IN_RISK) == self.risk_level)
 
     def on_recommendations(self, recommendations: DataFrame) -> DataFrame:
@@ -86,6 +92,8 @@ def refresh_dashboard(lake: Lake, now: datetime, flight: tuple[str, int], filter
     """
     predictions = filters.on_predictions(lake.read_folder(tables.PREDICTIONS))
     recommendations = filters.on_recommendations(lake.read_folder(tables.RECOMMENDATIONS))
+    if filters.latest_only:
+        predictions = checkpoint(predictions)
     builders = tiles(predictions, recommendations, now, flight)
 
     def store(tile: str) -> tuple[str, int]:

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from blocktime.functions.numbers import known
 from blocktime.functions.risk import delay_label
 from blocktime.ml.encoding import Encoding
 from blocktime.operators.features import has_nan_feature, has_unknown_outcome, labelled_feature_rows
+from blocktime.operators.lookups import History
 from blocktime.operators.quality import compare_loads, missing_counts
-from blocktime.operators.silver import EXCLUDED_YEAR, silver_flights
+from blocktime.operators.silver import EXCLUDED_YEAR, airline_directory, route_stats, silver_flights
 from blocktime.plans import tables
 from blocktime.plans.reports import Report, report
 from blocktime.plans.upsert import upsert
@@ -38,7 +39,7 @@ GOLD_COLUMNS = (*FLIGHT_KEY, "dep_delay", "arrival_delay", "label", "scaled_valu
 def build_bronze(lake: Lake, records: DataFrame, built_from: str | None = None) -> Report:
     """Store the records unchanged but for the time of their ingestion, and verify the stored table."""
     stamped = records.select(*FLIGHT_RECORD.names, timestamp_literal(utc_now()).alias("bronze_ingestion_timestamp"))
-    written = lake.overwrite(tables.BRONZE, stamped, built_from=built_from)
+    written = lake.overwrite(tables.BRONZE, stamped, built_from=built_from or uuid.uuid4().hex)
     lake.verify(tables.BRONZE, written["rows"], stamped.schema)
     return report("bronze", rows=written["rows"], columns=len(stamped.columns))
 
@@ -60,8 +61,8 @@ def audit_sources(records: DataFrame, paths: Sequence[str], multiline_csv: bool
 
     A text source has no columns to compare, so only its lines are counted.
     """
-    spark = records.sparkSession
-    loads = {source_format(path): read_source(spark, path, records.schema, multiline_csv=multiline_csv) for path in paths}
+    load = partial(read_source, records.sparkSession, schema=records.schema, multiline_csv=multiline_csv)
+    loads = {source_format(path): load(path) for path in paths}
     summed = {
         "text_length": F.length(F.concat_ws("", "airline", "origin", "origin_city")),
         "known_delays": F.isnotnull(known("arr_delay")).cast("int"),
@@ -83,8 +84,9 @@ def build_silver(
     records, seen = observe(records, {"rows_in": F.count("*"), "rows_with_date": F.count(strict_date("fl_date"))})
     flights = silver_flights(records, excluded_year)
     stored = flights.withColumns({name: F.lit(None).cast(kind) for name, kind in DELIVERY_VERSION.items()})
+    counts = missing_counts(flights.schema)
     missing = lake.overwrite(
-        tables.SILVER, stored, partition_by=SILVER_PARTITIONS, built_from=built_from, measures=missing_counts(flights.schema)
+        tables.SILVER, stored, partition_by=SILVER_PARTITIONS, built_from=built_from, measures=counts
     )
     rows = missing.pop("rows")
     lake.verify(tables.SILVER, rows, stored.schema)
@@ -131,27 +133,38 @@ def read_gold(lake: Lake) -> tuple[DataFrame, Encoding]:
     return gold.where(F.col("label").isin(0.0, 1.0)), encoding
 
 
-def refresh_history(lake: Lake, source: str, excluded_year: int | None = EXCLUDED_YEAR, up_to: str = "gold") -> Report:
-    """Bring the layers up to date with the records at `source`, each from the stored layer before it.
+def stored_history(lake: Lake) -> History:
+    """Route and airline knowledge for lookups. It is stored, and computed again only after silver has changed."""
+    version = _silver_version(lake)
+    summaries = {tables.ROUTE_STATS: route_stats, tables.AIRLINE_DIRECTORY: airline_directory}
+    if not _keep(lake, version, *summaries):
+        for table, summarise in summaries.items():
+            lake.overwrite(table, summarise(lake.read(tables.SILVER)), built_from=version)
+    return History.of_summaries(*map(lake.read, summaries))
+
+
+def refresh_history(
+    lake: Lake, source: str | None, excluded_year: int | None = EXCLUDED_YEAR, up_to: str = "gold"
+) -> Report:
+    """Bring the layers up to date, each from the stored layer before it. Without `source`, bronze stays as it is.
 
     A finished layer notes what it was built from. It is kept while that still holds, so a run that follows a
     stop goes on with the first layer that is missing, half written or out of date.
     """
     if up_to not in LAYERS:
         raise ValueError(f"up_to must be one of {LAYERS}")
-    raw = source_version(lake.spark, source)
-    cleaned = f"{raw}, without the year {excluded_year}"
     built = {}
-    if not _keep(lake, raw, tables.BRONZE):
-        built["bronze"] = build_bronze(lake, read_source(lake.spark, source, FLIGHT_RECORD), raw)
+    if source is not None:
+        raw = source_version(lake.spark, source)
+        if not _keep(lake, raw, tables.BRONZE):
+            built["bronze"] = build_bronze(lake, read_source(lake.spark, source, FLIGHT_RECORD), raw)
+    cleaned = f"{lake.require(tables.BRONZE).built_from}, without the year {excluded_year}"
     if up_to != "bronze" and not _keep(lake, cleaned, tables.SILVER):
         built["silver"] = build_silver(lake, lake.read(tables.BRONZE), excluded_year, cleaned)
     if up_to == "gold":
-        # Merged deliveries change silver but not its source, so gold goes by silver's own files.
-        lake.finish_replacements(tables.SILVER)
-        merged = source_version(lake.spark, lake.folder(tables.SILVER).uri)
-        if not _keep(lake, merged, tables.ENCODING, tables.GOLD):
-            built["gold"] = build_gold(lake, built_from=merged)
+        silver = _silver_version(lake)
+        if not _keep(lake, silver, tables.ENCODING, tables.GOLD):
+            built["gold"] = build_gold(lake, built_from=silver)
     return report("history", built=built)
 
 
@@ -188,6 +201,13 @@ def merge_deliveries(lake: Lake, lines: DataFrame, excluded_year: int | None = E
     return report("merge", delivered_legs=legs)
 
 
+def _silver_version(lake: Lake) -> str:
+    """Merged deliveries change silver but not its source, so what is built from silver goes by its files."""
+    lake.require(tables.SILVER)
+    lake.finish_replacements(tables.SILVER)
+    return source_version(lake.spark, lake.folder(tables.SILVER).uri)
+
+
 def _keep(lake: Lake, built_from: str, *names: str) -> bool:
     """Whether the tables are finished and were built from this input. If so, they are registered again."""
     layouts = [lake.layout(name) for name in names]

@@ -58,9 +58,9 @@ def append_lookup_silver(
         parts.append(lookups.keyed_as_service_lookups(lookups.service_silver(flights, history)))
         observations += [unusable, undated]
     if requests is not None:
-        rejected = lake.append(tables.REJECTED_REQUESTS, lookups.rejected_requests(requests), batch.id, keep_empty=False)
         parts.append(lookups.keyed_as_manual_lookups(lookups.manual_silver(requests, history)))
-        figures["rejected_requests"] = rejected["rows"]
+        rejects = lookups.rejected_requests(requests)
+        figures["rejected"] = lake.append(tables.REJECTED_REQUESTS, rejects, batch.id, keep_empty=False)["rows"]
     if not parts:
         raise ValueError("Give service responses, typed requests or both")
 
@@ -125,7 +125,9 @@ def validated(rows: DataFrame, layer: str, expected: StructType, batch: Batch) -
 def _silver_layout(lake: Lake) -> StructType:
     """The flight columns of the stored silver table or, if the lake has none, the declared ones."""
     stored = lake.layout(tables.SILVER)
-    return StructType([field for field in stored.schema if field.name not in DELIVERY_VERSION]) if stored else SILVER_FLIGHT
+    if stored is None:
+        return SILVER_FLIGHT
+    return StructType([field for field in stored.schema if field.name not in DELIVERY_VERSION])
 
 
 def _stored_schema(flight: StructType, layer: str) -> StructType:

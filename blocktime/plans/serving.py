@@ -17,6 +17,7 @@ from blocktime.plans.lookups import build_lookups
 from blocktime.plans.reports import Report, report
 from blocktime.plans.training import COMPACT_ALIAS
 from blocktime.schemas import FLIGHT_KEY, ROUTE_KEY
+from blocktime.session import run_concurrently
 from blocktime.sources.lake import Batch, Lake
 
 
@@ -45,6 +46,19 @@ def publish_recommendations(lake: Lake, rows: DataFrame, batch: Batch) -> Report
     return report("recommendations", **lake.append(tables.RECOMMENDATIONS, rows, batch.id, measures=measures))
 
 
+def publish_scores(lake: Lake, scores: DataFrame, batch: Batch) -> Report:
+    """Publish raw scores that were made elsewhere: as predictions, per-phase predictions and recommendations.
+
+    These rows are identified by `score_id` instead of by a lookup, so they need a lake of their own.
+    """
+    stages = {
+        "predictions": lambda: publish_predictions(lake, predictions(scores), batch),
+        "phase_predictions": lambda: publish_phase_predictions(lake, phase_predictions(scores), batch),
+        "recommendations": lambda: publish_recommendations(lake, recommend(predictions(scores)), batch),
+    }
+    return dict(zip(stages, run_concurrently(lake.spark, *stages.values())))
+
+
 def score_lookups(lake: Lake, batch: Batch, lookup_batch_id: str | None = None, alias: str = SERVING_ALIAS) -> Report:
     """Score one stored batch of lookups, or all of them, with the four registered models and publish the result."""
     scores = _scored_lookups(lake, batch, lookup_batch_id, alias)
@@ -60,7 +74,8 @@ def score_lookups_by_phase(
     scores = _scored_lookups(lake, batch, lookup_batch_id, alias)
     if scores is None:
         return report("phase_predictions", rows=0)
-    return publish_phase_predictions(lake, phase_predictions(scores, LOOKUP_KEY, ("crs_elapsed_time", "distance")), batch)
+    rows = phase_predictions(scores, LOOKUP_KEY, details=("crs_elapsed_time", "distance"))
+    return publish_phase_predictions(lake, rows, batch)
 
 
 def refresh_serving(
@@ -91,7 +106,8 @@ def served_flights(lake: Lake, batch_id: str) -> DataFrame:
         .groupBy(*FLIGHT_KEY)
         .agg(F.count("*").alias("lookup_count"), last_lookup.alias("last"))
     )
-    choice = F.struct("recommendation_rank", flight_label("alternative_airline_code", "alternative_flight", " ").alias("flight"))
+    alternative = flight_label("alternative_airline_code", "alternative_flight", " ")
+    choice = F.struct("recommendation_rank", alternative.alias("flight"))
     choices = (
         lake.read_batches(tables.RECOMMENDATIONS, [batch_id])
         .withColumnsRenamed({"original_airline": "airline_code", "original_flight": "fl_number"})

@@ -4,6 +4,8 @@
 BRONZE = "bronze_flights"
 BAD_LINES = "bad_lines"
 SILVER = "silver_flights"
+ROUTE_STATS = "route_stats"
+AIRLINE_DIRECTORY = "airline_directory"
 GOLD = "gold_flights"
 ENCODING = "feature_encoding"
 SELECTED_SLOTS = "selected_slots"

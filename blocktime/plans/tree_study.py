@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.numbers import percent
+from blocktime.functions.risk import DECISION_THRESHOLD
 from blocktime.ml.grid_search import TREE_GRID, GridPoint, search_grid
 from blocktime.ml.missing_values import NAN_SAFE_BOOSTING, fit_nan_safe_boosting
 from blocktime.ml.samples import Samples, training_side, with_class_weights
 from blocktime.ml.trees import BOOSTED, FOREST, TreeModel, TreeSettings, add_probability, ranked_importances
-from blocktime.operators.metrics import CONFUSION_COUNTS, DECISION_THRESHOLD, classification_metrics, roc_points
+from blocktime.operators.metrics import CONFUSION_COUNTS, classification_metrics, roc_points
 from blocktime.operators.sampling import TEST, TRAIN
 from blocktime.plans import tables
 from blocktime.plans.reports import Report, as_json, report

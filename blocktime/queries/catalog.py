@@ -1,0 +1,20 @@
+"""All named queries, for running one by its name."""
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from blocktime.queries import dashboard, exploration, history, lookups, models, serving
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def named_queries() -> dict[str, Query]:
+    """The public functions of the query modules."""
+    return {
+        name: function
+        for module in (history, exploration, lookups, models, serving, dashboard)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

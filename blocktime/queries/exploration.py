@@ -8,6 +8,11 @@ from blocktime.operators.sampling import SEED, exact_sample
 from blocktime.sources.formats import read_table
 
 
+def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the raw history, the days that it spans and its rows without a valid date."""
+    return history_reports.history_profile(_records(spark, data_dir))
+
+
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact moments and approximate quartiles of every numeric column."""
     return distributions.numeric_summary(_records(spark, data_dir))

@@ -11,6 +11,7 @@ from blocktime.operators.sampling import SEED, TEST_SHARE, split_flights
 from blocktime.operators.silver import EXCLUDED_YEAR
 from blocktime.plans import history, tables
 from blocktime.schemas import FLIGHT_KEY, SILVER_FLIGHT
+from blocktime.sources.deliveries import audit_lines
 from blocktime.sources.formats import read_table
 from blocktime.sources.lake import Lake
 
@@ -80,6 +81,11 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.check_headers(read_table(spark, data_dir, "flight_csv_lines"), _records(spark, data_dir).columns)
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered file's good, bad and skipped lines, which shows the files to ask for again."""
+    return audit_lines(read_table(spark, data_dir, "flight_csv_lines"))
+
+
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and NaN in every column of the raw and of the cleaned history."""
     records = _records(spark, data_dir)

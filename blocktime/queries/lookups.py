@@ -8,7 +8,6 @@ from blocktime.operators import flight_search, lookups, quality
 from blocktime.operators.features import REQUIRED_FEATURES, feature_rows
 from blocktime.operators.lookups import LOOKUP_KEY, History
 from blocktime.operators.silver import clean_flights, silver_flights
-from blocktime.plans import tables
 from blocktime.plans.lookups import append_lookup_silver, build_lookups, read_lookup_gold, read_lookup_silver, validated
 from blocktime.schemas import SILVER_FLIGHT
 from blocktime.session import literal_table
@@ -24,7 +23,7 @@ def api_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_response_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored response held flights, nothing, an error or a broken body."""
-    return payloads.audit_responses(_parsed_responses(spark, data_dir))
+    return payloads.audit_responses(_responses(spark, data_dir))
 
 
 def api_schedule_utc(spark: SparkSession, data_dir: str) -> DataFrame:

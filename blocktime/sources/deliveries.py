@@ -2,17 +2,17 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from blocktime.functions.text import if_shaped
-from blocktime.schemas import FLIGHT_RECORD, STRING, is_floating, is_whole_number
+from blocktime.schemas import FLIGHT_RECORD, STRING
 from blocktime.sources.formats import CSV_DIALECT, require_source
 
 _TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
-_WHOLE_NUMBER = r"[+-]?[0-9]++"
-_REAL_NUMBER = r"(?:[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Inf(?:inity)?)"
+_NUMBER = r"[-+0-9.eE]*+|NaN|-?Inf(?:inity)?"
+_NUMBER_FIELD = f'(?:{_NUMBER}|"(?:{_NUMBER})")'
 _UNREADABLE = "_unreadable"
 
 
@@ -33,29 +33,50 @@ def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The rows of a table of delivered lines that are neither a file's header nor empty."""
-    return lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
+    return lines.where(_holds_data())
 
 
-def parse_lines(lines: DataFrame, schema: StructType = FLIGHT_RECORD) -> ParsedLines:
-    """Parse `line_text`. A line is good if it has one field per column and each is empty or fits its type.
+def parse_lines(lines: DataFrame) -> ParsedLines:
+    """Parse `line_text`. A line is good if it has one field per column and each is empty or fits its type."""
+    parsed = _with_record(lines)
+    return ParsedLines(
+        good=parsed.where(_is_good()).select(*lines.columns, "record.*").drop("line_text", _UNREADABLE),
+        bad=parsed.where(~_is_good()).drop("record"),
+    )
+
+
+def audit_lines(lines: DataFrame) -> DataFrame:
+    """For each file in a table of delivered lines, how many lines are good, bad and skipped."""
+    return (
+        _with_record(lines)
+        .groupBy("file_name")
+        .agg(
+            F.max("arrived_at").alias("arrived_at"),
+            F.count("*").alias("line_count"),
+            F.count_if(_holds_data() & _is_good()).alias("good_lines"),
+            F.count_if(_holds_data() & ~_is_good()).alias("bad_lines"),
+            (F.count("*") - F.count_if(_holds_data())).alias("skipped_lines"),
+        )
+    )
+
+
+def _with_record(lines: DataFrame) -> DataFrame:
+    """Add each line's parsed `record`.
 
     Spark's CSV parser is lenient: it reads '12d' as 12.0 and closes an open quote by itself. So only lines of
-    the right shape reach it, and it is left to find numbers that are too large for their type.
+    the right shape reach it, and it is left to find numbers that are malformed or too large.
     """
-    shaped = if_shaped("line_text", ",".join(_field_pattern(field.dataType) for field in schema))
-    with_verdict = StructType([*schema, StructField(_UNREADABLE, STRING)])
+    fields = (_TEXT_FIELD if field.dataType == STRING else _NUMBER_FIELD for field in FLIGHT_RECORD)
+    with_verdict = StructType([*FLIGHT_RECORD, StructField(_UNREADABLE, STRING)])
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _UNREADABLE}
+    record = F.from_csv(if_shaped("line_text", ",".join(fields)), with_verdict.toDDL(), options)
     # Filters are not pushed through a generator, which keeps the optimizer from parsing a line repeatedly.
-    parsed = lines.withColumn("record", F.explode(F.array(F.from_csv(shaped, with_verdict.toDDL(), options))))
-    is_good = F.isnotnull("record") & F.isnull(f"record.{_UNREADABLE}")
-    return ParsedLines(
-        good=parsed.where(is_good).select(*lines.columns, "record.*").drop("line_text", _UNREADABLE),
-        bad=parsed.where(~is_good).drop("record"),
-    )
+    return lines.withColumn("record", F.explode(F.array(record)))
+
+
+def _holds_data() -> Column:
+    return (F.col("line_no") != 1) & (F.col("line_text") != "")
 
 
-def _field_pattern(data_type: DataType) -> str:
-    if not (is_whole_number(data_type) or is_floating(data_type)):
-        return _TEXT_FIELD
-    number = _REAL_NUMBER if is_floating(data_type) else _WHOLE_NUMBER
-    return f'(?:{number}|"{number}"|""|)'
+def _is_good() -> Column:
+    return F.isnotnull("record") & F.isnull(f"record.{_UNREADABLE}")

@@ -105,8 +105,14 @@ class Lake:
     def exists(self, table: str) -> bool:
         return (self.folder(table) / _LAYOUT_FILE).exists()
 
+    def tables(self) -> list[str]:
+        """The names of all finished tables."""
+        return sorted(file.parent.name for file in (self.root / "*" / _LAYOUT_FILE).matches())
+
     def is_registered(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.sql_name(table))
+        """Whether the catalog's entry of that name stands for this lake's folder, which its comment names."""
+        catalog, name = self.spark.catalog, self.sql_name(table)
+        return catalog.tableExists(name) and catalog.getTable(name).description == self.folder(table).uri
 
     def read(self, table: str) -> DataFrame:
         """The table by its name in the catalog or, if this session does not know it, from its folder."""
@@ -220,15 +226,7 @@ class Lake:
         columns = column_types(layout.schema) | ({BATCH_ID: "string"} if layout.in_batches else {})
         if not self.is_registered(table) or column_types(self.spark.table(name).schema) != columns:
             self._unregister(table)
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
-            if layout.partition_by:
-                self.spark.sql(
-                    f"CREATE TABLE {name} ({_ddl(columns)}) USING parquet "
-                    f"PARTITIONED BY ({', '.join(layout.partition_by)}) LOCATION {_quoted(self.folder(table))}"
-                )
-            else:
-                # Unlike SQL, this can also declare vector columns.
-                self.spark.catalog.createTable(name, self.folder(table).uri, "parquet", layout.schema)
+            self._create_entry(table, layout, columns)
         if layout.in_batches:
             partitions = " ".join(f"PARTITION ({BATCH_ID} = '{batch_id}')" for batch_id in self.batches(table))
             if partitions:
@@ -236,6 +234,11 @@ class Lake:
         elif layout.partition_by:
             self.spark.catalog.recoverPartitions(name)
 
+    def create_views(self) -> None:
+        """Let SQL in this session find every table by its bare name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
+
     def verify(self, table: str, row_count: int, schema: StructType) -> None:
         """Read the table back by name; fail unless it has that many rows and exactly those columns."""
         if not self.is_registered(table):
@@ -259,9 +262,21 @@ class Lake:
     def _batch_folder(self, table: str, batch_id: str) -> Location:
         return self.folder(table) / f"{BATCH_ID}={_checked(batch_id, '[A-Za-z0-9][A-Za-z0-9_.-]*')}"
 
+    def _create_entry(self, table: str, layout: Layout, columns: Mapping[str, str]) -> None:
+        name, folder = self.sql_name(table), self.folder(table)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
+        if layout.partition_by:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({_ddl(columns)}) USING parquet PARTITIONED BY "
+                f"({', '.join(layout.partition_by)}) LOCATION {_quoted(folder)} COMMENT {_quoted(folder)}"
+            )
+        else:
+            # Unlike SQL, this can also declare vector columns.
+            self.spark.catalog.createTable(name, folder.uri, "parquet", layout.schema, description=folder.uri)
+
     def _unregister(self, table: str) -> None:
         name = self.sql_name(table)
-        if self.is_registered(table):
+        if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise LayoutError(f"{name} belongs to the catalog; dropping it would delete its data")
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")

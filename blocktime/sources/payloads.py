@@ -1,15 +1,14 @@
 """Stored JSON answers of the flight status service, read with a declared schema.
 
-A body is parsed once into a variant and then cast to the schema. A member of the wrong kind thereby becomes
-null without harming its neighbours, and a broken body never stops a job.
+A member of the wrong kind becomes null without harming its neighbours, and a broken body never stops a job.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from blocktime.functions.text import if_shaped
-from blocktime.schemas import STRING, struct_of
+from blocktime.schemas import BOOLEAN, STRING, struct_of
 
 # One element of a payload's `data` list. Delays are read as text because the service sends them both ways.
 PAYLOAD_FLIGHT = struct_of(
@@ -22,8 +21,8 @@ PAYLOAD_FLIGHT = struct_of(
     ),
     arrival=struct_of(iata=STRING, timezone=STRING, scheduled=STRING, delay=STRING),
 )
-PAYLOAD = struct_of(error=STRING, data=ArrayType(PAYLOAD_FLIGHT))
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 
 
@@ -34,18 +33,26 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per response, with its `payload` (null unless a JSON object) and usable `flights` (or null)."""
-    # The parser stops after the first value. Inside a list, text that follows the object is an error too.
-    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",null]")))
-    values = F.try_variant_get(listed, "$", ArrayType(PAYLOAD).simpleString())
+def parse_responses(responses: DataFrame, members: StructType = PAYLOAD_FLIGHT) -> DataFrame:
+    """One row per response, with its `payload` (null unless a JSON object) and usable `flights` (or null).
+
+    Only the `members` of each flight are kept; the parser skips the others.
+    """
+    # Parsers stop after the first value. Inside an envelope, text that follows the body's object is an error too.
+    enclosed = F.concat(F.lit('{"payload":'), "body", F.lit(',"closed":true}'))
+    envelope = struct_of(payload=struct_of(error=STRING, data=ArrayType(members)), closed=BOOLEAN, fault=STRING)
+    # The typed parser is fast, but can lose a whole list over one odd element. Such bodies are read again as
+    # variants, whose members are cast one by one.
+    typed = F.from_json(enclosed, envelope, _STRICT_JSON)
+    tolerant = F.try_variant_get(F.try_parse_json(enclosed), "$", envelope.simpleString())
+    # Filters are not pushed through a generator, which keeps the optimizer from parsing a body repeatedly.
+    parsed = F.explode(F.array(F.when(F.isnull("typed.fault"), F.col("typed")).otherwise(tolerant)))
     return (
         distinct_responses(responses)
-        # Filters are not pushed through a generator, which keeps the optimizer from parsing a body repeatedly.
-        .withColumn("values", F.explode(F.array(values)))
-        .withColumn("payload", F.when(F.array_size("values") == 2, F.get("values", 0)))
-        .withColumn("flights", F.when(F.isnull("payload.error"), F.col("payload.data")))
-        .drop("body", "values")
+        .withColumn("typed", typed)
+        .select("response_id", "fetched_at", "copies", parsed.alias("parsed"))
+        .selectExpr("* EXCEPT (parsed)", "CASE WHEN parsed.closed THEN parsed.payload END AS payload")
+        .selectExpr("*", "CASE WHEN payload.error IS NULL THEN payload.data END AS flights")
     )
 
 
@@ -59,9 +66,9 @@ def response_outcome() -> Column:
     )
 
 
-def audit_responses(parsed: DataFrame) -> DataFrame:
-    """What each parsed response held: its outcome, the service's error code and the number of flights."""
-    return parsed.select(
+def audit_responses(responses: DataFrame) -> DataFrame:
+    """What each response held: its outcome, the service's error code and the number of flights."""
+    return parse_responses(responses, members=struct_of(flight_date=STRING)).select(
         "response_id",
         "fetched_at",
         "copies",

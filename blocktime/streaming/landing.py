@@ -30,7 +30,12 @@ class Landing:
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).load(self.path)
 
     def start(
-        self, lake: Lake, name: str, rows: DataFrame, store: Callable[[DataFrame, Batch], object], output_mode: str = "append"
+        self,
+        lake: Lake,
+        name: str,
+        rows: DataFrame,
+        store: Callable[[DataFrame, Batch], object],
+        output_mode: str = "append",
     ) -> StreamingQuery:
         """Start or resume the stream `name`. Its progress is kept in the lake, beside the tables that it fills."""
 

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's and with each other, whatever the order of their rows."""
+"""Comparing Spark results with DuckDB's, with brute force and with each other, in any order of rows."""
 
 import math
 from collections.abc import Iterable, Sequence
@@ -6,7 +6,7 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 INPUT_TABLES = (
     "flight_records",
@@ -45,6 +45,26 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
         assert _same(one, other), f"{one} differs from {other}"
 
 
+def roc_area(scored: DataFrame, chance: str, label: str = "label") -> float:
+    """The ROC area over the labelled rows, from the ranks of the positive ones."""
+    rows = scored.select(label, chance).dropna().toPandas().astype(float)
+    ranks = rows[chance].rank()[rows[label] == 1]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (len(rows) - len(ranks))
+
+
+def best_alternatives(flight: Row, flights: Sequence[Row]) -> list[str]:
+    """A served flight's alternatives, found by looking at every other flight."""
+    bonus = {"Low": 20, "Medium": 10, "High": 0}
+    candidates = sorted(
+        (other.delay_prob - flight.delay_prob - bonus[other.risk_level], other.airline_code, other.fl_number)
+        for other in (flights if flight.risk_level == "High" else [])
+        if other.flight_date == flight.flight_date
+        and (other.origin, other.destination) == (flight.origin, flight.destination)
+        and other.delay_prob < flight.delay_prob - 10
+    )
+    return [f"{airline} {number}" for _, airline, number in candidates[:5]]
+
+
 def _spark_type(duckdb_type: str) -> str:
     kind = duckdb_type.lower().replace(" ", "")
     return f"array<{_spark_type(kind[:-2])}>" if kind.endswith("[]") else _SPARK_TYPES.get(kind, kind)
