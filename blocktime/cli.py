@@ -19,7 +19,7 @@ from blocktime.operators.features import labelled_feature_rows
 from blocktime.operators.silver import EXCLUDED_YEAR
 from blocktime.plans import dashboard, history, lookups, serving, tables, training, tree_study
 from blocktime.plans.reports import Report, as_json
-from blocktime.queries.catalog import named_queries
+from blocktime.queries.by_name import named_queries
 from blocktime.session import build_session
 from blocktime.sources.formats import read_source, write_source
 from blocktime.sources.lake import Batch, Lake
@@ -27,14 +27,7 @@ from blocktime.streaming import deliveries, payloads, scores
 from blocktime.streaming.landing import Landing
 
 SHOWN_ROWS = 50
-
-STREAMS = {
-    "deliveries": deliveries.stream_deliveries,
-    "flights": lambda lake, landing: payloads.stream_current_flights(lake, landing, history.stored_history(lake)),
-    "scores": lambda lake, landing: payloads.stream_scores(lake, landing, history.stored_history(lake)),
-    "alerts": scores.stream_high_risk_alerts,
-    "predictions": scores.stream_current_predictions,
-}
+STREAMS = ("deliveries", "flights", "scores", "alerts", "predictions")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -118,7 +111,15 @@ def _study(lake: Lake, options: Namespace) -> DataFrame:
 def _stream(lake: Lake, options: Namespace) -> Report:
     """Run a streaming job on a landing folder."""
     landing = Landing(options.landing, options.format, interval=options.interval)
-    STREAMS[options.job](lake, landing).awaitTermination()
+    unit = options.partition_unit
+    starts = {
+        "deliveries": lambda: deliveries.stream_deliveries(lake, landing),
+        "flights": lambda: payloads.stream_current_flights(lake, landing, history.stored_history(lake), unit),
+        "scores": lambda: payloads.stream_scores(lake, landing, history.stored_history(lake)),
+        "alerts": lambda: scores.stream_high_risk_alerts(lake, landing),
+        "predictions": lambda: scores.stream_current_predictions(lake, landing, unit),
+    }
+    starts[options.job]().awaitTermination()
     return {"stream": options.job, "caught_up": True}
 
 
@@ -213,6 +214,7 @@ def _parser() -> ArgumentParser:
     add("job", choices=STREAMS)
     add("landing", help="folder in which files arrive")
     add("--format", choices=("parquet", "json"), default="parquet")
+    add("--partition-unit", choices=("month", "day"), default="month", help="what an update of a flight rewrites")
     add("--interval", help="like '1 minute'; default: take what has landed, then stop")
 
     command(_reset_lookups)

@@ -1,6 +1,5 @@
 """Clock times written as HHMM numbers (1430 is 14:30), and local schedule times in UTC."""
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, SparkSession
@@ -46,17 +45,9 @@ def elapsed_minutes(departure: Column, arrival: Column) -> Column:
     return F.when((departure > 0) & (arrival > 0), minutes)
 
 
-@cache
-def iana_zones(spark: SparkSession) -> tuple[str, ...]:
-    """The zone names that this Spark can convert. Python's own list may be newer or older than the JVM's."""
-    listed = spark.sql("SELECT reflect('java.time.ZoneId', 'getAvailableZoneIds')").first()[0]
-    names = {name for name in listed.strip("[]").split(", ") if not name.startswith("SystemV/")}
-    return tuple(sorted(names.union(_FIXED_OFFSET_ZONES)))
-
-
-def known_zone(column: str, zones: Sequence[str]) -> Column:
-    """The zone name if it is exactly one of `zones`, else null. Converting with any other name would fail."""
-    names = ", ".join(f"'{zone}'" for zone in zones)
+def known_zone(column: str) -> Column:
+    """The zone if it is exactly an IANA zone name, else null. Converting with an unknown name would fail."""
+    names = ", ".join(f"'{zone}'" for zone in _iana_zones())
     return F.expr(f"CASE WHEN `{column}` IN ({names}) THEN `{column}` END")
 
 
@@ -76,3 +67,11 @@ def local_to_utc(local: Column, zone: Column) -> Column:
     with_later_offset = F.convert_timezone(zone, utc, local + day) - day
     leads_back = F.convert_timezone(utc, zone, with_later_offset) == local
     return F.when(leads_back, with_later_offset).otherwise(F.convert_timezone(zone, utc, local))
+
+
+@cache
+def _iana_zones() -> list[str]:
+    """The zone names that this Spark can convert. Python's own list may be newer or older than the JVM's."""
+    listed = SparkSession.active().sql("SELECT reflect('java.time.ZoneId', 'getAvailableZoneIds')").first()[0]
+    names = {name for name in listed.strip("[]").split(", ") if not name.startswith("SystemV/")}
+    return sorted(names.union(_FIXED_OFFSET_ZONES))

@@ -41,9 +41,9 @@ def calendar_features(date: Column | str) -> dict[str, Column]:
     }
 
 
-def year_month(moment: Column | str) -> Column:
-    """The month of a date or timestamp as one number, like 202408, for partitioning tables."""
-    return F.year(moment) * 100 + F.month(moment)
+def period_of(moment: Column | str, unit: str) -> Column:
+    """The 'year', 'month' or 'day' in which a date or timestamp falls, as text like '2024-08'."""
+    return F.substring(F.to_date(moment).cast("string"), 1, {"year": 4, "month": 7, "day": 10}[unit])
 
 
 def as_utc(moment: datetime) -> datetime:

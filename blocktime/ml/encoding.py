@@ -48,6 +48,7 @@ COMPACT_FEATURES = FeatureSet(
 def category_index(rows: DataFrame, categories: Sequence[str] = CATEGORY_FEATURES) -> DataFrame:
     """Each category's values, numbered from 0 by frequency. A last, null value stands for null and unseen ones."""
     values = _ranked_values(rows, categories)
+    # One row per category.
     starts = values.groupBy("feature").agg(F.min("position").alias("start"))
     return values.join(F.broadcast(starts), "feature").selectExpr(
         "feature", "position - start AS value_index", "category_value", "row_count"

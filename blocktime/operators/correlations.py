@@ -48,6 +48,7 @@ def pairwise_correlations(rows: DataFrame) -> DataFrame:
         [(one, other, min(a, b), max(a, b)) for a, one in enumerate(names) for b, other in enumerate(names)],
         "column_a string, column_b string, a bigint, b bigint",
     )
+    # The measurements have at most one row per pair of columns.
     return pairs.join(F.broadcast(measured), ["a", "b"], "left").selectExpr(
         "column_a",
         "column_b",

@@ -33,6 +33,7 @@ def numeric_summary(rows: DataFrame) -> DataFrame:
     numbers = ", ".join(f"double(`{name}`)" for name in names)
     values = rows.selectExpr(f"posexplode(array({numbers})) AS (place, value)").dropna()
     ranked = running_total(values.groupBy("place", "value").count(), ["place", "value"], F.col("count"), "reached")
+    # Both tables that are broadcast below have one row per column.
     totals = ranked.groupBy("place").agg(
         F.sum("count").alias("value_count"),
         F.expr("sum(value * count) / sum(count) AS mean"),
@@ -68,6 +69,7 @@ def histograms(
         [(measure, n + 1, low + n * width, low + (n + 1) * width) for measure in measures for n in range(bins)],
         "measure string, bin_no int, bin_start double, bin_end double",
     )
+    # The counts have at most one row per bin of the grid.
     return grid.join(F.broadcast(counted), ["measure", "bin_no"], "left").selectExpr(
         *grid.columns, "coalesce(count, 0) AS flight_count"
     )

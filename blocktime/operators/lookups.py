@@ -62,11 +62,10 @@ def add_utc_schedule(flights: DataFrame) -> DataFrame:
 
     The service writes local times with a false offset of +00:00, so the airport's zone is applied instead.
     """
-    zones = clock.iana_zones(flights.sparkSession)
     local, utc = {}, {}
     for side in ("departure", "arrival"):
         local[f"_{side}_time"] = clock.local_time(f"{side}_scheduled")
-        local[f"_{side}_zone"] = clock.known_zone(f"{side}_timezone", zones)
+        local[f"_{side}_zone"] = clock.known_zone(f"{side}_timezone")
         utc[f"{side}_utc"] = clock.local_to_utc(F.col(f"_{side}_time"), F.col(f"_{side}_zone"))
     return (
         flights.withColumns(local)

@@ -57,6 +57,7 @@ def running_total(
         return stored.coalesce(1).withColumn(total, F.sum(amount).over(so_far))
 
     ranged = checkpoint(stored.repartitionByRange(range_count, *order).withColumn("_range", F.spark_partition_id()))
+    # One row per range, and so per task.
     ranges, sums = zip(*sorted(ranged.groupBy("_range").agg(F.sum(amount)).collect()))
     offsets = literal_table(rows.sparkSession, zip(ranges, accumulate(sums, initial=0)), "_range int, _before bigint")
     overall = F.sum(amount).over(so_far.partitionBy("_range")) + F.col("_before")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.dates import calendar_features, strict_date
+from blocktime.functions.evaluation import evaluated_once
 from blocktime.functions.numbers import rounded_mean
 from blocktime.functions.text import clean_code
 from blocktime.operators.holidays import add_holiday_flags
@@ -15,13 +16,11 @@ EXCLUDED_YEAR = 2020
 
 def clean_flights(records: DataFrame, excluded_year: int | None = EXCLUDED_YEAR) -> DataFrame:
     """Records with a valid date outside `excluded_year`, under silver names and with normalised codes."""
-    flights = records.withColumnsRenamed({"airline": "airline_name", "arr_delay": "arrival_delay"}).withColumns(
-        {
-            "flight_date": strict_date("fl_date"),
-            "airline_code": clean_code("airline_code"),
-            "origin_airport_code": clean_code("origin"),
-            "destination_airport_code": clean_code("dest"),
-        }
+    codes = {"airline_code": "airline_code", "origin_airport_code": "origin", "destination_airport_code": "dest"}
+    flights = (
+        records.withColumn("flight_date", evaluated_once(strict_date("fl_date")))
+        .withColumns({name: clean_code(raw) for name, raw in codes.items()})
+        .withColumnsRenamed({"airline": "airline_name", "arr_delay": "arrival_delay"})
     )
     if excluded_year is None:
         return flights.where(F.isnotnull("flight_date"))

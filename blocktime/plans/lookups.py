@@ -34,9 +34,9 @@ def build_lookups(
     Tables that already hold the batch are left alone, so the job can be restarted with the same batch id.
     """
     figures = {}
-    if not lake.has_batch(tables.LOOKUP_SILVER, batch.id):
+    if not lake.keep_batch(tables.LOOKUP_SILVER, batch.id):
         figures["silver"] = append_lookup_silver(lake, history, batch, responses, requests)
-    if lake.has_batch(tables.LOOKUP_SILVER, batch.id) and not lake.has_batch(tables.LOOKUP_GOLD, batch.id):
+    if lake.has_batch(tables.LOOKUP_SILVER, batch.id) and not lake.keep_batch(tables.LOOKUP_GOLD, batch.id):
         figures["gold"] = append_lookup_gold(lake, batch)
     return figures
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blocktime.errors import VerificationError
 from blocktime.functions.dates import timestamp_literal
@@ -13,13 +14,15 @@ from blocktime.operators.alternatives import recommend
 from blocktime.operators.lookups import LOOKUP_KEY, History
 from blocktime.operators.predictions import DELAYED, IN_PCT, IN_RISK, MODEL_NAMES, phase_predictions, predictions
 from blocktime.plans import tables
-from blocktime.plans.lookups import build_lookups
+from blocktime.plans.lookups import build_lookups, read_lookup_gold
 from blocktime.plans.reports import Report, report
 from blocktime.plans.training import COMPACT_ALIAS
-from blocktime.schemas import FLIGHT_KEY, ROUTE_KEY
-from blocktime.session import run_concurrently
+from blocktime.schemas import FLIGHT_KEY, FLIGHT_SCORE, ROUTE_KEY
+from blocktime.session import literal_table, run_concurrently
 from blocktime.sources.lake import Batch, Lake
 
+_PHASE_DETAILS = ("crs_elapsed_time", "distance")
+
 
 def publish_predictions(lake: Lake, rows: DataFrame, batch: Batch) -> Report:
     """Append rows of `predictions` to their table, and report how many were saved and how many it holds."""
@@ -74,8 +77,21 @@ def score_lookups_by_phase(
     scores = _scored_lookups(lake, batch, lookup_batch_id, alias)
     if scores is None:
         return report("phase_predictions", rows=0)
-    rows = phase_predictions(scores, LOOKUP_KEY, details=("crs_elapsed_time", "distance"))
-    return publish_phase_predictions(lake, rows, batch)
+    return publish_phase_predictions(lake, phase_predictions(scores, LOOKUP_KEY, _PHASE_DETAILS), batch)
+
+
+def read_predictions(lake: Lake) -> DataFrame:
+    """All stored predictions for lookups; no rows while none were scored."""
+    if lake.exists(tables.PREDICTIONS):
+        return lake.read(tables.PREDICTIONS)
+    return predictions(_no_scores(lake), LOOKUP_KEY)
+
+
+def read_phase_predictions(lake: Lake) -> DataFrame:
+    """All stored per-phase predictions for lookups, likewise."""
+    if lake.exists(tables.PHASE_PREDICTIONS):
+        return lake.read(tables.PHASE_PREDICTIONS)
+    return phase_predictions(_no_scores(lake), LOOKUP_KEY, _PHASE_DETAILS)
 
 
 def refresh_serving(
@@ -87,7 +103,7 @@ def refresh_serving(
     """
 
     def is_due(table: str, after: str) -> bool:
-        return lake.has_batch(after, batch.id) and not lake.has_batch(table, batch.id)
+        return lake.has_batch(after, batch.id) and not lake.keep_batch(table, batch.id)
 
     stages = build_lookups(lake, history, batch, responses, requests)
     if is_due(tables.PREDICTIONS, after=tables.LOOKUP_GOLD):
@@ -100,17 +116,17 @@ def refresh_serving(
 
 def served_flights(lake: Lake, batch_id: str) -> DataFrame:
     """Each flight of a served batch, as its last lookup saw it, with the list of its alternatives."""
+    if lake.has_batch(tables.PREDICTIONS, batch_id):
+        scored, advice = (lake.read_batches(name, [batch_id]) for name in (tables.PREDICTIONS, tables.RECOMMENDATIONS))
+    else:
+        scored = predictions(_no_scores(lake), LOOKUP_KEY)
+        advice = recommend(scored, LOOKUP_KEY)
     last_lookup = F.max_by(F.struct(*ROUTE_KEY, IN_PCT, IN_RISK), F.struct(*LOOKUP_KEY))
-    flights = (
-        lake.read_batches(tables.PREDICTIONS, [batch_id])
-        .groupBy(*FLIGHT_KEY)
-        .agg(F.count("*").alias("lookup_count"), last_lookup.alias("last"))
-    )
+    flights = scored.groupBy(*FLIGHT_KEY).agg(F.count("*").alias("lookup_count"), last_lookup.alias("last"))
     alternative = flight_label("alternative_airline_code", "alternative_flight", " ")
     choice = F.struct("recommendation_rank", alternative.alias("flight"))
     choices = (
-        lake.read_batches(tables.RECOMMENDATIONS, [batch_id])
-        .withColumnsRenamed({"original_airline": "airline_code", "original_flight": "fl_number"})
+        advice.withColumnsRenamed({"original_airline": "airline_code", "original_flight": "fl_number"})
         .groupBy(*FLIGHT_KEY)
         .agg(F.sort_array(F.collect_list(choice)).alias("ranked"))
     )
@@ -138,3 +154,9 @@ def _scored_lookups(lake: Lake, batch: Batch, lookup_batch_id: str | None, alias
         raise VerificationError("Lookup gold does not match lookup silver; finish the stopped lookup batch first")
     scores = score(gold, ModelRegistry(lake).load(MODEL_NAMES, alias))
     return scores.withColumn("prediction_timestamp", timestamp_literal(batch.time))
+
+
+def _no_scores(lake: Lake) -> DataFrame:
+    """The columns of scored lookups, without rows."""
+    added = [FLIGHT_SCORE["prediction_timestamp"], *(FLIGHT_SCORE[f"prob_{name}"] for name in MODEL_NAMES)]
+    return literal_table(lake.spark, [], StructType([*read_lookup_gold(lake).schema, *added]))

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blocktime.functions.dates import period_of
 from blocktime.operators.joins import Dimension
 from blocktime.operators.merge import merge_newest
 from blocktime.operators.ranking import newest_per_key
+from blocktime.schemas import FLIGHT_KEY
 from blocktime.sources.lake import Lake
 
 
@@ -31,3 +33,12 @@ def upsert(
         stored = lake.read_folder(table).where(partition.isin(*keys_by_partition))
         lake.replace_partitions(table, merge_newest(stored, updates, keys, version))
     return sum(keys_by_partition.values())
+
+
+def upsert_flights(lake: Lake, table: str, rows: DataFrame, version: Sequence[str], partition_unit: str) -> int:
+    """`upsert` with one row per flight, partitioned by the flight date's 'month' or 'day'.
+
+    The partition column is named after the unit, so a table cannot be continued with another one by mistake.
+    """
+    partitioned = rows.withColumn(partition_unit, period_of("flight_date", partition_unit))
+    return upsert(lake, table, partitioned, FLIGHT_KEY, version, [partition_unit])

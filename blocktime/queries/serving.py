@@ -33,14 +33,14 @@ def score_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions for all lookups: percentages and risk levels from the four registered models."""
     lake = _lake_with_lookups(spark, data_dir, _register_models)
     serving.score_lookups(lake, Batch.new())
-    return lake.read(tables.PREDICTIONS)
+    return serving.read_predictions(lake)
 
 
 def score_lookups_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
     """A pre-departure and an in-flight prediction for every lookup, from models with a small feature set."""
     lake = _lake_with_lookups(spark, data_dir, _register_compact_models)
     serving.score_lookups_by_phase(lake, Batch.new())
-    return lake.read(tables.PHASE_PREDICTIONS)
+    return serving.read_phase_predictions(lake)
 
 
 def lookups_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

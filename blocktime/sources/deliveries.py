@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from blocktime.functions.evaluation import evaluated_once
 from blocktime.functions.text import if_shaped
 from blocktime.schemas import FLIGHT_RECORD, STRING
 from blocktime.sources.formats import CSV_DIALECT, require_source
@@ -70,8 +71,7 @@ def _with_record(lines: DataFrame) -> DataFrame:
     with_verdict = StructType([*FLIGHT_RECORD, StructField(_UNREADABLE, STRING)])
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _UNREADABLE}
     record = F.from_csv(if_shaped("line_text", ",".join(fields)), with_verdict.toDDL(), options)
-    # Filters are not pushed through a generator, which keeps the optimizer from parsing a line repeatedly.
-    return lines.withColumn("record", F.explode(F.array(record)))
+    return lines.withColumn("record", evaluated_once(record))
 
 
 def _holds_data() -> Column:

@@ -19,12 +19,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from blocktime.errors import LayoutError, MissingSourceError, VerificationError
 from blocktime.functions.dates import utc_now
-from blocktime.schemas import column_types
+from blocktime.schemas import STRING, column_types
 from blocktime.session import literal_table, observe, shared_folder
+from blocktime.sources.catalog import CatalogEntry
 from blocktime.sources.files import Location, OwnFolders
 
 BATCH_ID = "batch_id"
@@ -87,9 +88,6 @@ class Lake:
     def folder(self, table: str) -> Location:
         return self.root / _checked(table, "[a-z][a-z0-9_]*")
 
-    def sql_name(self, table: str) -> str:
-        return f"`{self.database}`.`{self.folder(table).name}`"
-
     def layout(self, table: str) -> Layout | None:
         """The table's layout, or None if the table is absent or half written."""
         file = self.folder(table) / _LAYOUT_FILE
@@ -110,19 +108,17 @@ class Lake:
         return sorted(file.parent.name for file in (self.root / "*" / _LAYOUT_FILE).matches())
 
     def is_registered(self, table: str) -> bool:
-        """Whether the catalog's entry of that name stands for this lake's folder, which its comment names."""
-        catalog, name = self.spark.catalog, self.sql_name(table)
-        return catalog.tableExists(name) and catalog.getTable(name).description == self.folder(table).uri
+        return self._entry(table).exists()
 
     def read(self, table: str) -> DataFrame:
         """The table by its name in the catalog or, if this session does not know it, from its folder."""
         if self.is_registered(table):
-            return self.spark.table(self.sql_name(table)).select(self.require(table).schema.names)
+            return self.spark.table(self._entry(table).name).select(self.require(table).schema.names)
         return self.read_folder(table)
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
-        """The table or, while it does not exist yet, no rows with the columns that it will have."""
-        return self.read(table) if self.exists(table) else literal_table(self.spark, [], schema)
+        """`read_folder` or, while the table does not exist yet, no rows with the columns that it will have."""
+        return self.read_folder(table) if self.exists(table) else literal_table(self.spark, [], schema)
 
     def read_folder(self, table: str) -> DataFrame:
         """The table as its folder holds it now, whatever the catalog remembers."""
@@ -139,12 +135,20 @@ class Lake:
     def has_batch(self, table: str, batch_id: str) -> bool:
         return self.exists(table) and (self._batch_folder(table, batch_id) / _WRITTEN_MARK).exists()
 
+    def keep_batch(self, table: str, batch_id: str) -> bool:
+        """Whether a stopped run already stored the batch. If so, it is registered, in case the stop came first."""
+        stored = self.has_batch(table, batch_id)
+        if stored:
+            self.register(table, batch_id)
+        return stored
+
     def read_batches(self, table: str, batch_ids: Sequence[str]) -> DataFrame:
         """The rows of these batches. Batches appended later never show in the returned frame."""
         schema = self.require(table).schema
         if not batch_ids:
             return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(self._batch_folder(table, id).uri for id in batch_ids))
+        folders = [self._batch_folder(table, batch_id).uri for batch_id in batch_ids]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def overwrite(
         self,
@@ -159,7 +163,7 @@ class Lake:
 
         Returns the number of `rows` written and the values of `measures`, which are computed in passing.
         """
-        self._unregister(table)
+        self._entry(table).drop()
         folder = self._own.make(self.folder(table))
         written = _write(rows, folder, partition_by, measures)
         (folder / _LAYOUT_FILE).create_text(Layout(rows.schema, tuple(partition_by), built_from).to_json())
@@ -180,26 +184,17 @@ class Lake:
         Earlier batches stay, and an earlier attempt at this one is replaced. Another layout is refused.
         Without `keep_empty`, a batch that turns out to have no rows leaves nothing behind.
         """
+        self._require_appendable(table, rows.schema)
+        is_new = not self.folder(table).exists()
         folder = self._own.make(self.folder(table))
-        layout = self.layout(table)
-        if layout is None:
-            if any(not entry.name.startswith((".", f"{BATCH_ID}=")) for entry in (folder / "*").matches()):
-                raise LayoutError(f"{folder.uri} holds files that are not batches of the table {table}")
-        elif not layout.in_batches:
-            raise LayoutError(f"The table {table} is not made of batches, so none can be appended")
-        else:
-            _require_same_columns(table, layout.schema, rows.schema)
-        is_first_batch = layout is None and not (folder / f"{BATCH_ID}=*").matches()
         batch_folder = self._own.make(self._batch_folder(table, batch_id))
         written = _write(rows, batch_folder, (), measures)
-        if not (written["rows"] or keep_empty):
-            self._own.remove(batch_folder)
-            if is_first_batch:
-                self._own.remove(folder)
-            return written
-        if layout is None:
-            (folder / _LAYOUT_FILE).create_text(Layout(rows.schema, (BATCH_ID,)).to_json())
-        self.register(table)
+        if written["rows"] or keep_empty:
+            if not self.exists(table):
+                (folder / _LAYOUT_FILE).create_text(Layout(rows.schema, (BATCH_ID,)).to_json())
+            self.register(table, batch_id)
+        else:
+            self._own.remove(folder if is_new else batch_folder)
         return written
 
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
@@ -217,22 +212,23 @@ class Lake:
     def finish_replacements(self, table: str) -> None:
         """Complete a `replace_partitions` that was stopped after its rows had been staged."""
         for mark in (self.folder(table) / _STAGED_FOLDER / "*" / _WRITTEN_MARK).matches():
-            if not (mark.parent / _APPLIED_MARK).exists():
-                self._apply(table, self.require(table), mark.parent)
-
-    def register(self, table: str) -> None:
-        """Make the table and its partitions known to the catalog, replacing an entry with an older schema."""
-        layout, name = self.require(table), self.sql_name(table)
-        columns = column_types(layout.schema) | ({BATCH_ID: "string"} if layout.in_batches else {})
-        if not self.is_registered(table) or column_types(self.spark.table(name).schema) != columns:
-            self._unregister(table)
-            self._create_entry(table, layout, columns)
+            self._apply(table, self.require(table), mark.parent)
+
+    def register(self, table: str, new_batch_id: str | None = None) -> None:
+        """Make the table and its partitions known to the catalog, replacing an entry with an older schema.
+
+        Naming the one batch that an existing entry lacks saves listing them all.
+        """
+        layout, entry = self.require(table), self._entry(table)
         if layout.in_batches:
-            partitions = " ".join(f"PARTITION ({BATCH_ID} = '{batch_id}')" for batch_id in self.batches(table))
-            if partitions:
-                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-        elif layout.partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            created = entry.ensure(StructType([*layout.schema, StructField(BATCH_ID, STRING)]), [BATCH_ID])
+            entry.add_partitions(BATCH_ID, self.batches(table) if created or not new_batch_id else [new_batch_id])
+        else:
+            entry.ensure(layout.schema, layout.partition_by)
+            if layout.partition_by:
+                self.spark.catalog.recoverPartitions(entry.name)
+            else:
+                self.spark.catalog.refreshTable(entry.name)
 
     def create_views(self) -> None:
         """Let SQL in this session find every table by its bare name."""
@@ -255,37 +251,28 @@ class Lake:
 
         Only a folder that this lake object made is removed. Data of earlier runs is left to its owner.
         """
-        self._unregister(table)
+        self._entry(table).drop()
         self._own.remove(self.folder(table))
         return not self.folder(table).exists()
 
     def _batch_folder(self, table: str, batch_id: str) -> Location:
         return self.folder(table) / f"{BATCH_ID}={_checked(batch_id, '[A-Za-z0-9][A-Za-z0-9_.-]*')}"
 
-    def _create_entry(self, table: str, layout: Layout, columns: Mapping[str, str]) -> None:
-        name, folder = self.sql_name(table), self.folder(table)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.root)}")
-        if layout.partition_by:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({_ddl(columns)}) USING parquet PARTITIONED BY "
-                f"({', '.join(layout.partition_by)}) LOCATION {_quoted(folder)} COMMENT {_quoted(folder)}"
-            )
-        else:
-            # Unlike SQL, this can also declare vector columns.
-            self.spark.catalog.createTable(name, folder.uri, "parquet", layout.schema, description=folder.uri)
+    def _entry(self, table: str) -> CatalogEntry:
+        return CatalogEntry(self.database, self.folder(table))
 
-    def _unregister(self, table: str) -> None:
-        name = self.sql_name(table)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise LayoutError(f"{name} belongs to the catalog; dropping it would delete its data")
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    def _require_appendable(self, table: str, schema: StructType) -> None:
+        layout, folder = self.layout(table), self.folder(table)
+        if layout and layout.in_batches:
+            _require_same_columns(table, layout.schema, schema)
+        elif layout or any(not found.name.startswith((".", f"{BATCH_ID}=")) for found in (folder / "*").matches()):
+            raise LayoutError(f"{folder.uri} holds files that are not batches of the table {table}")
 
     def _apply(self, table: str, layout: Layout, staged: Location) -> None:
         writer = self.spark.read.schema(layout.schema).parquet(staged.uri).write.partitionBy(*layout.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder(table).uri, mode="overwrite")
         self.register(table)
-        (staged / _APPLIED_MARK).create_text("")
+        (staged / _WRITTEN_MARK).move_to(staged / _APPLIED_MARK)
         self._own.remove(staged)
 
 
@@ -310,11 +297,3 @@ def _checked(name: str, pattern: str) -> str:
     if not re.fullmatch(pattern, name):
         raise ValueError(f"The name {name!r} does not match {pattern}")
     return name
-
-
-def _ddl(columns: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name.replace('`', '``')}` {data_type}" for name, data_type in columns.items())
-
-
-def _quoted(location: Location) -> str:
-    return "'" + location.uri.replace("\\", "\\\\").replace("'", "\\'") + "'"

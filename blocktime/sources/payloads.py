@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from blocktime.functions.evaluation import evaluated_once
 from blocktime.functions.text import if_shaped
 from blocktime.schemas import BOOLEAN, STRING, struct_of
 
@@ -45,8 +46,7 @@ def parse_responses(responses: DataFrame, members: StructType = PAYLOAD_FLIGHT)
     # variants, whose members are cast one by one.
     typed = F.from_json(enclosed, envelope, _STRICT_JSON)
     tolerant = F.try_variant_get(F.try_parse_json(enclosed), "$", envelope.simpleString())
-    # Filters are not pushed through a generator, which keeps the optimizer from parsing a body repeatedly.
-    parsed = F.explode(F.array(F.when(F.isnull("typed.fault"), F.col("typed")).otherwise(tolerant)))
+    parsed = evaluated_once(F.when(F.isnull("typed.fault"), F.col("typed")).otherwise(tolerant))
     return (
         distinct_responses(responses)
         .withColumn("typed", typed)

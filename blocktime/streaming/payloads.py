@@ -11,10 +11,9 @@ from blocktime.operators.features import feature_rows
 from blocktime.operators.lookups import API, LOOKUP_KEY, History, keyed_as_service_lookups, service_silver
 from blocktime.operators.predictions import MODEL_NAMES, predictions
 from blocktime.plans import tables
-from blocktime.plans.history import SILVER_PARTITIONS
 from blocktime.plans.reports import report
-from blocktime.plans.upsert import upsert
-from blocktime.schemas import API_RESPONSE, FLIGHT_KEY
+from blocktime.plans.upsert import upsert_flights
+from blocktime.schemas import API_RESPONSE
 from blocktime.sources.lake import Batch, Lake
 from blocktime.sources.payloads import flatten_flights, parse_responses
 from blocktime.streaming.landing import Landing
@@ -22,15 +21,18 @@ from blocktime.streaming.landing import Landing
 PAYLOAD_VERSION = ("fetched_at", "response_id", "item_no")
 
 
-def stream_current_flights(lake: Lake, landing: Landing, history: History) -> StreamingQuery:
+def stream_current_flights(
+    lake: Lake, landing: Landing, history: History, partition_unit: str = "month"
+) -> StreamingQuery:
     """Keep one silver row per flight, from the newest payload that mentions it.
 
-    The stored table is the only state. So there is no watermark, and no payload is ever too late.
+    The stored table is the only state. So there is no watermark, and no payload is ever too late. A micro-batch
+    rewrites the months, or days, of the flights in it.
     """
 
     def store(responses: DataFrame, batch: Batch) -> None:
         silver = service_silver(flatten_flights(parse_responses(responses)), history)
-        flights = upsert(lake, tables.CURRENT_LOOKUP_SILVER, silver, FLIGHT_KEY, PAYLOAD_VERSION, SILVER_PARTITIONS)
+        flights = upsert_flights(lake, tables.CURRENT_LOOKUP_SILVER, silver, PAYLOAD_VERSION, partition_unit)
         report("current_flights", batch_id=batch.id, flights=flights)
 
     return landing.start(lake, "current_flights", landing.read(lake.spark, API_RESPONSE), store)

@@ -3,19 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from blocktime.functions.dates import year_month
+from blocktime.functions.dates import period_of
 from blocktime.operators.prediction_reports import risk_by_period
 from blocktime.operators.predictions import predictions
 from blocktime.plans import tables
 from blocktime.plans.reports import report
-from blocktime.plans.upsert import upsert
-from blocktime.schemas import FLIGHT_KEY, FLIGHT_SCORE
+from blocktime.plans.upsert import upsert, upsert_flights
+from blocktime.schemas import FLIGHT_SCORE
 from blocktime.sources.lake import Batch, Lake
 from blocktime.streaming.landing import Landing
 
-# The partition column of both tables, so that a batch rewrites only the months that it touches.
-MONTH = "year_month"
-
 
 def stream_high_risk_alerts(lake: Lake, landing: Landing, period: str = "5 minutes") -> StreamingQuery:
     """Keep one alert per period in which a high-risk flight was scored.
@@ -25,22 +22,24 @@ def stream_high_risk_alerts(lake: Lake, landing: Landing, period: str = "5 minut
     """
 
     def store(changed: DataFrame, batch: Batch) -> None:
-        alerts = changed.withColumn(MONTH, year_month("window_start"))
+        alerts = changed.withColumn("year", period_of("window_start", "year"))
         # A period's count only ever grows, so it tells the newer of two versions of an alert.
-        periods = upsert(lake, tables.HIGH_RISK_ALERTS, alerts, ["window_start"], ["prediction_count"], [MONTH])
+        periods = upsert(lake, tables.HIGH_RISK_ALERTS, alerts, ["window_start"], ["prediction_count"], ["year"])
         report("high_risk_alerts", batch_id=batch.id, periods=periods)
 
     periods = risk_by_period(predictions(landing.read(lake.spark, FLIGHT_SCORE)), period)
     return landing.start(lake, "high_risk_alerts", periods, store, output_mode="update")
 
 
-def stream_current_predictions(lake: Lake, landing: Landing) -> StreamingQuery:
-    """Keep each flight's newest prediction, so that dashboards can count a flight once."""
+def stream_current_predictions(lake: Lake, landing: Landing, partition_unit: str = "month") -> StreamingQuery:
+    """Keep each flight's newest prediction, so that dashboards can count a flight once.
+
+    The stored table is the only state. A micro-batch rewrites the months, or days, of the flights in it.
+    """
 
     def store(published: DataFrame, batch: Batch) -> None:
         version = ("prediction_timestamp", "score_id")
-        flights = upsert(lake, tables.CURRENT_PREDICTIONS, published, FLIGHT_KEY, version, [MONTH])
+        flights = upsert_flights(lake, tables.CURRENT_PREDICTIONS, published, version, partition_unit)
         report("current_predictions", batch_id=batch.id, flights=flights)
 
-    published = predictions(landing.read(lake.spark, FLIGHT_SCORE)).withColumn(MONTH, year_month("flight_date"))
-    return landing.start(lake, "current_predictions", published, store)
+    return landing.start(lake, "current_predictions", predictions(landing.read(lake.spark, FLIGHT_SCORE)), store)

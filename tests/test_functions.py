@@ -61,7 +61,7 @@ def test_clock_changes_are_read_as_standard_time(spark):
         ("2025-01-01T00:00:00", "Nowhere/Town"): None,
         ("2025-02-30T00:00:00", "UTC"): None,
     }
-    utc = clock.local_to_utc(clock.local_time("text"), clock.known_zone("zone", clock.iana_zones(spark)))
+    utc = clock.local_to_utc(clock.local_time("text"), clock.known_zone("zone"))
     assert_gives(spark, utc, "text string, zone string", cases)
 
 

@@ -34,14 +34,14 @@ def test_delivered_files_are_loaded_once_and_every_line_is_accounted_for(lake, t
     landing = tmp_path / "landing"
     landing.mkdir()
     # Deliveries made up for the test: the first has a cut-off line, and the second a flight in place of a header.
-    (landing / "a.csv").write_text("\n".join(["FL_DATE,AIRLINE", csv_line(), "", '"cut, off', csv_line()]))
+    (landing / "a.csv").write_text("\n".join(["FL_DATE,AIRLINE", csv_line(), "", '"cut, off', "#" + csv_line()]))
     (landing / "b.csv").write_text("\r\n".join([csv_line(fl_number=8), csv_line(fl_number=9, fl_date=' "x", y ')]))
 
     for _ in range(2):
         figures = history.ingest_deliveries(lake, str(landing))
         assert figures == {"lines": 7, "good_lines": 3, "bad_lines": 1, "skipped_lines": 3}
     stored = lake.read(tables.BRONZE).select("fl_number", "fl_date").collect()
-    assert_same_rows(stored, [(1, "2022-03-15"), (1, "2022-03-15"), (9, ' "x", y ')])
+    assert_same_rows(stored, [(1, "2022-03-15"), (1, "#2022-03-15"), (9, ' "x", y ')])
     assert lake.read(tables.BAD_LINES).collect() == [("a.csv", '"cut, off')]
 
 

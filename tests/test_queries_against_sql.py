@@ -2,7 +2,7 @@
 
 import pytest
 
-from blocktime.queries.catalog import named_queries
+from blocktime.queries.by_name import named_queries
 from blocktime.queries.lookups import lookup_gold_build
 from blocktime.queries.plain_sql import SQL_FOLDER, plain_sql
 from tests.comparison import assert_matches_sql

@@ -78,6 +78,8 @@ def test_compact_models_give_two_rows_per_lookup(lake, experiment, history, all_
 def test_scoring_stops_cleanly_without_lookups_and_clearly_without_models(lake, history):
     assert serving.score_lookups(lake, Batch.new()) == {"rows_saved": 0}
     assert lake.tables() == []
+    assert serving.read_predictions(lake).isEmpty() and serving.read_phase_predictions(lake).isEmpty()
+    assert serving.served_flights(lake, "idle").isEmpty()
 
     build_lookups(lake, history, Batch.new(), requests=frame(lake.spark, LOOKUP_REQUEST, [request(1)]))
     with pytest.raises(MissingModelError):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blocktime.operators import joins
 from blocktime.operators.ranking import running_total
 from blocktime.operators.sampling import number_copies
-from blocktime.queries.catalog import named_queries
+from blocktime.queries.by_name import named_queries
 from blocktime.session import literal_table
 from tests.comparison import assert_same_rows
 

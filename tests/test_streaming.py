@@ -53,7 +53,7 @@ def test_each_delivered_line_is_stored_once(lake, run_stream):
 def test_a_late_payload_adds_flights_but_replaces_no_newer_one(lake, run_stream, history):
     newest = response(5, payload_flight(), payload_flight(departure=airport_side(delay=30)))
     late = response(9, payload_flight(departure=airport_side(delay=99)), payload_flight("2"), fetched_at=EARLIER)
-    start = partial(payloads.stream_current_flights, history=history)
+    start = partial(payloads.stream_current_flights, history=history, partition_unit="day")
     run_stream(start, API_RESPONSE, [response(1, body="<html>")], [newest], [late, newest])
 
     columns = ("fl_number", "response_id", "item_no", "dep_delay", "distance")
@@ -68,7 +68,7 @@ def test_alerts_count_every_score_in_its_own_period(lake, run_stream):
     run_stream(scores.stream_high_risk_alerts, FLIGHT_SCORE, calm, risky, late)
 
     expected = [(NOON, LATER, 4, 3, 90), (EARLIER, EARLIER + timedelta(minutes=5), 1, 1, 70)]
-    assert_same_rows(lake.read(tables.HIGH_RISK_ALERTS).drop(scores.MONTH).collect(), expected)
+    assert_same_rows(lake.read(tables.HIGH_RISK_ALERTS).drop("year").collect(), expected)
 
 
 def test_the_newest_prediction_wins_with_all_its_nulls(lake, run_stream):
