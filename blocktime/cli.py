@@ -14,6 +14,7 @@ from blocktime.errors import BlocktimeError
 from blocktime.functions.dates import utc_now
 from blocktime.ml.registry import compare_runs
 from blocktime.ml.samples import Samples
+from blocktime.ml.selection import SELECTED_SLOTS
 from blocktime.ml.tuning import TRIALS
 from blocktime.operators.features import labelled_feature_rows
 from blocktime.operators.silver import EXCLUDED_YEAR
@@ -63,6 +64,11 @@ def _merge(lake: Lake, options: Namespace) -> Report:
     return history.merge_deliveries(lake, _read(lake, options.lines, schemas.DELIVERY_LINE), options.excluded_year)
 
 
+def _select(lake: Lake, options: Namespace) -> DataFrame:
+    """Choose the most important feature slots and store training sets that are cut to them."""
+    return training.select_features(lake, options.slots).orderBy("importance_rank")
+
+
 def _train(lake: Lake, options: Namespace) -> Report | DataFrame:
     """Train and register the delay models."""
     if options.kind == "baseline":
@@ -175,6 +181,9 @@ def _parser() -> ArgumentParser:
     add("lines", help="table of line_id, file_name, line_no, arrived_at and line_text")
     add("--excluded-year", type=int, default=EXCLUDED_YEAR)
 
+    add = command(_select)
+    add("--slots", type=int, default=SELECTED_SLOTS, help="how many slots to keep")
+
     add = command(_train)
     add("--kind", choices=("tuned", "baseline", "compact"), default="tuned")
     add("--trials", type=int, default=TRIALS, help="settings to try for each tuned model")

@@ -5,6 +5,10 @@ class BlocktimeError(Exception):
     """Base of all errors raised by this library."""
 
 
+class UsageError(BlocktimeError, ValueError):
+    """A job was given arguments that it cannot work with."""
+
+
 class ConfigurationError(BlocktimeError):
     """The session lacks a setting that the job needs."""
 

@@ -9,6 +9,7 @@ flights exactly, and the work grows with the number of flights instead of its sq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.errors import UsageError
 from blocktime.functions.clock import clock_minutes, valid_clock
 from blocktime.functions.numbers import mean_pct, percent_type
 from blocktime.functions.risk import HIGH, LOW, MEDIUM
@@ -93,7 +94,7 @@ def _offers(
 ) -> DataFrame:
     """Every high-risk flight with the list of its `alternatives`, best first; null if it has no market."""
     if min_improvement < 0:
-        raise ValueError("min_improvement must not be negative, or a flight would be its own alternative")
+        raise UsageError("min_improvement must not be negative, or a flight would be its own alternative")
     timing = () if within_minutes is None else ("minute",)
     if timing:
         predictions = predictions.withColumn("minute", clock_minutes(valid_clock(F.col("crs_dep_time"), 2400)))

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.errors import VerificationError
+from blocktime.errors import UsageError, VerificationError
 from blocktime.functions.dates import strict_date, timestamp_literal, utc_now
 from blocktime.functions.numbers import known
 from blocktime.functions.risk import delay_label
@@ -152,7 +152,7 @@ def refresh_history(
     stop goes on with the first layer that is missing, half written or out of date.
     """
     if up_to not in LAYERS:
-        raise ValueError(f"up_to must be one of {LAYERS}")
+        raise UsageError(f"up_to must be one of {LAYERS}")
     built = {}
     if source is not None:
         raw = source_version(lake.spark, source)

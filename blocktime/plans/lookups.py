@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blocktime.errors import UsageError
 from blocktime.functions.dates import timestamp_literal
 from blocktime.functions.risk import PHASES
 from blocktime.ml.models import ModelInput
@@ -62,7 +63,7 @@ def append_lookup_silver(
         rejects = lookups.rejected_requests(requests)
         figures["rejected"] = lake.append(tables.REJECTED_REQUESTS, rejects, batch.id, keep_empty=False)["rows"]
     if not parts:
-        raise ValueError("Give service responses, typed requests or both")
+        raise UsageError("Give service responses, typed requests or both")
 
     silver = validated(reduce(DataFrame.unionByName, parts), "silver", _silver_layout(lake), batch)
     figures |= lake.append(tables.LOOKUP_SILVER, silver, batch.id, keep_empty=False)

@@ -9,6 +9,7 @@ AIRLINE_DIRECTORY = "airline_directory"
 GOLD = "gold_flights"
 ENCODING = "feature_encoding"
 SELECTED_SLOTS = "selected_slots"
+TRAINING_SETS = {"pre": "training_set_pre", "in": "training_set_in"}
 
 # Lookups and what is served from them
 REJECTED_REQUESTS = "rejected_requests"

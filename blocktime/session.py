@@ -37,6 +37,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session with `spark`'s settings and these changes, which leaves the caller's session as it is."""
+    other = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - other.conf.getAll.items())
+    for name, value in {**changed_since_start, **settings}.items():
+        other.conf.set(name, value)
+    return other
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blocktime.errors import MissingSourceError
+from blocktime.errors import MissingSourceError, UsageError
 from blocktime.sources.files import Location
 
 FORMAT_BY_SUFFIX = {".csv": "csv", ".json": "json", ".parquet": "parquet", ".txt": "text"}
@@ -55,7 +55,7 @@ def read_source(
         reader = reader.options(header=True, inferSchema=infer_schema, multiLine=multiline_csv, **CSV_DIALECT)
     if kind in ("csv", "json") and not infer_schema:
         if schema is None:
-            raise ValueError(f"Give a schema for {path}, or ask for one to be inferred")
+            raise UsageError(f"Give a schema for {path}, or ask for one to be inferred")
         reader = reader.schema(schema).option("mode", "FAILFAST")
     return reader.load(path)
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from blocktime.errors import LayoutError, MissingSourceError, VerificationError
+from blocktime.errors import LayoutError, MissingSourceError, UsageError, VerificationError
 from blocktime.functions.dates import utc_now
 from blocktime.schemas import STRING, column_types
 from blocktime.session import literal_table, observe, shared_folder
@@ -295,5 +295,5 @@ def _require_same_columns(table: str, stored: StructType, new: StructType) -> No
 def _checked(name: str, pattern: str) -> str:
     """Names become parts of paths and SQL statements, so only plain ones are accepted."""
     if not re.fullmatch(pattern, name):
-        raise ValueError(f"The name {name!r} does not match {pattern}")
+        raise UsageError(f"The name {name!r} does not match {pattern}")
     return name

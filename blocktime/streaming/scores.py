@@ -10,9 +10,13 @@ from blocktime.plans import tables
 from blocktime.plans.reports import report
 from blocktime.plans.upsert import upsert, upsert_flights
 from blocktime.schemas import FLIGHT_SCORE
+from blocktime.session import session_with
 from blocktime.sources.lake import Batch, Lake
 from blocktime.streaming.landing import Landing
 
+# Every state partition costs files in every micro-batch, and a row per period needs only a few.
+ALERT_STATE_PARTITIONS = 4
+
 
 def stream_high_risk_alerts(lake: Lake, landing: Landing, period: str = "5 minutes") -> StreamingQuery:
     """Keep one alert per period in which a high-risk flight was scored.
@@ -27,7 +31,8 @@ def stream_high_risk_alerts(lake: Lake, landing: Landing, period: str = "5 minut
         periods = upsert(lake, tables.HIGH_RISK_ALERTS, alerts, ["window_start"], ["prediction_count"], ["year"])
         report("high_risk_alerts", batch_id=batch.id, periods=periods)
 
-    periods = risk_by_period(predictions(landing.read(lake.spark, FLIGHT_SCORE)), period)
+    own_session = session_with(lake.spark, {"spark.sql.shuffle.partitions": str(ALERT_STATE_PARTITIONS)})
+    periods = risk_by_period(predictions(landing.read(own_session, FLIGHT_SCORE)), period)
     return landing.start(lake, "high_risk_alerts", periods, store, output_mode="update")
 
 
