@@ -18,8 +18,11 @@ from blocktime.ml.selection import SELECTED_SLOTS
 from blocktime.ml.tuning import TRIALS
 from blocktime.operators.features import labelled_feature_rows
 from blocktime.operators.silver import EXCLUDED_YEAR
-from blocktime.plans import dashboard, history, lookups, serving, tables, training, tree_study
+from blocktime.plans import dashboard, lookups, serving, tables, training, tree_study
+from blocktime.plans.bronze import ingest_deliveries
+from blocktime.plans.medallion import LAYERS, refresh_history
 from blocktime.plans.reports import Report, as_json
+from blocktime.plans.silver import merge_deliveries, stored_history
 from blocktime.queries.by_name import named_queries
 from blocktime.session import build_session
 from blocktime.sources.formats import read_source, write_source
@@ -51,17 +54,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(lake: Lake, options: Namespace) -> Report:
     """Build bronze from delivered CSV files, keeping bad lines aside."""
-    return history.ingest_deliveries(lake, options.source)
+    return ingest_deliveries(lake, options.source)
 
 
 def _refresh(lake: Lake, options: Namespace) -> Report:
     """Bring bronze, silver and gold up to date; safe to run again after a stop."""
-    return history.refresh_history(lake, options.source, options.excluded_year, options.up_to)
+    return refresh_history(lake, options.source, options.excluded_year, options.up_to)
 
 
 def _merge(lake: Lake, options: Namespace) -> Report:
     """Merge a table of delivered lines into silver."""
-    return history.merge_deliveries(lake, _read(lake, options.lines, schemas.DELIVERY_LINE), options.excluded_year)
+    return merge_deliveries(lake, _read(lake, options.lines, schemas.DELIVERY_LINE), options.excluded_year)
 
 
 def _select(lake: Lake, options: Namespace) -> DataFrame:
@@ -87,7 +90,7 @@ def _serve(lake: Lake, options: Namespace) -> Report:
     """Turn payloads and typed requests into features, predictions and alternatives."""
     responses = _read(lake, options.responses, schemas.API_RESPONSE)
     requests = _read(lake, options.requests, schemas.LOOKUP_REQUEST)
-    return serving.refresh_serving(lake, history.stored_history(lake), Batch.new(options.batch_id), responses, requests)
+    return serving.refresh_serving(lake, stored_history(lake), Batch.new(options.batch_id), responses, requests)
 
 
 def _score(lake: Lake, options: Namespace) -> Report:
@@ -120,8 +123,8 @@ def _stream(lake: Lake, options: Namespace) -> Report:
     unit = options.partition_unit
     starts = {
         "deliveries": lambda: deliveries.stream_deliveries(lake, landing),
-        "flights": lambda: payloads.stream_current_flights(lake, landing, history.stored_history(lake), unit),
-        "scores": lambda: payloads.stream_scores(lake, landing, history.stored_history(lake)),
+        "flights": lambda: payloads.stream_current_flights(lake, landing, stored_history(lake), unit),
+        "scores": lambda: payloads.stream_scores(lake, landing, stored_history(lake)),
         "alerts": lambda: scores.stream_high_risk_alerts(lake, landing),
         "predictions": lambda: scores.stream_current_predictions(lake, landing, unit),
     }
@@ -175,7 +178,7 @@ def _parser() -> ArgumentParser:
     add = command(_refresh)
     add("source", nargs="?", help="flight records as .csv, .json, .parquet or table folder; default: stored bronze")
     add("--excluded-year", type=int, default=EXCLUDED_YEAR)
-    add("--up-to", choices=history.LAYERS, default="gold")
+    add("--up-to", choices=LAYERS, default="gold")
 
     add = command(_merge)
     add("lines", help="table of line_id, file_name, line_no, arrived_at and line_text")

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from blocktime.errors import TrainingDataError
 from blocktime.operators.features import CATEGORY_FEATURES, FLAG_FEATURES, NUMERIC_FEATURES
-from blocktime.operators.joins import Dimension
+from blocktime.operators.joins import Dimension, total_bytes
 from blocktime.operators.ranking import numbered
 from blocktime.schemas import ROUTE_KEY
-from blocktime.session import literal_table, run_concurrently
+from blocktime.session import checkpoint, literal_table, run_concurrently
 
 # Spark ML keeps a description of every input slot in one process, so whole vectors cannot grow without end.
 MAX_MODEL_SLOTS = 1_000_000
@@ -87,9 +87,11 @@ class Encoding:
     """A fitted encoding. It is stored by writing `slots` and restored by passing that table to the constructor."""
 
     def __init__(self, slots: DataFrame) -> None:
-        self._table = Dimension.of(slots)
+        self.slots = checkpoint(slots)
         # One row per feature: a number's only slot, or a category's last one, for null and unseen values.
-        last_slots = sorted(self.slots.where(F.isnull("category_value")).collect(), key=lambda row: row.slot)
+        features = self.slots.groupBy("feature").agg(F.max_by(F.struct("*"), "slot"), total_bytes()).collect()
+        last_slots = sorted((last for _, last, _ in features), key=lambda row: row.slot)
+        self._bytes = {name: size for name, _, size in features}
         self._numbers = {row.feature: row for row in last_slots if not row.is_category}
         self._categories = {
             row.feature: range(before + 1, row.slot + 1)
@@ -102,10 +104,6 @@ class Encoding:
     def fit(cls, rows: DataFrame, features: FeatureSet = ALL_FEATURES) -> "Encoding":
         return cls(slot_statistics(rows, features))
 
-    @property
-    def slots(self) -> DataFrame:
-        return self._table.rows
-
     def slot_of(self, number_feature: str) -> int:
         return self._numbers[number_feature].slot
 
@@ -114,7 +112,7 @@ class Encoding:
         for name in self._categories:
             own_slots = self.slots.where(F.col("feature") == name)
             values = own_slots.selectExpr(f"category_value AS {name}", f"slot AS _{name}")
-            rows = Dimension(values, self._table.size_bytes).joined_to(rows, [name])
+            rows = Dimension(values, self._bytes[name]).joined_to(rows, [name])
         scaled = (_standardised(name, slot) for name, slot in self._numbers.items())
         chosen = (f"coalesce(_{name}, {slots[-1]})" for name, slots in self._categories.items())
         vector = {

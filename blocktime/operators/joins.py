@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.session import checkpoint, observe
@@ -25,7 +25,7 @@ class Dimension:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Dimension":
-        measured, seen = observe(rows, {"bytes": F.sum(F.octet_length(F.to_json(F.struct("*"))))})
+        measured, seen = observe(rows, {"bytes": total_bytes()})
         return cls(checkpoint(measured), seen.get["bytes"] or 0)
 
     def joined_to(self, facts: DataFrame, keys: Sequence[str], how: str = "left", null_safe: bool = False) -> DataFrame:
@@ -35,6 +35,11 @@ class Dimension:
         return join_unique(facts, self.rows, keys, how, null_safe)
 
 
+def total_bytes() -> Column:
+    """Aggregate: a generous measure of the rows' size, their length as JSON."""
+    return F.sum(F.octet_length(F.to_json(F.struct("*"))))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys with so many rows that a shuffle by key would overload their task."""
     counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()

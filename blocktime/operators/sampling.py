@@ -70,5 +70,5 @@ def exact_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     bound = (size + 10 * sqrt(size) + 50) / total
     winners = draws.where(F.col("_draw") < bound).orderBy("_draw", "_row").limit(size).groupBy("_row")
     drawn = Dimension.of(winners.agg(F.count("*").alias("_times"))).joined_to(keyed, ["_row"], "inner")
-    repeats = F.explode(F.sequence(F.lit(1), "_times"))
-    return drawn.dropDuplicates(["_row"]).withColumn("_time", repeats).select(rows.columns)
+    one_of_each = drawn.groupBy("_row", "_times").agg(F.first(F.struct(*rows.columns)).alias("_values"))
+    return one_of_each.select(F.inline(F.array_repeat("_values", F.col("_times").cast("int"))))

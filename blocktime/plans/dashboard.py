@@ -1,6 +1,7 @@
 """Refreshing all tiles of the dashboard together, under the filters that its user chose."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -11,7 +12,7 @@ from blocktime.operators import alternative_reports, prediction_reports
 from blocktime.operators.predictions import IN_RISK, latest_per_flight
 from blocktime.plans import tables
 from blocktime.plans.reports import report
-from blocktime.session import checkpoint, literal_table, map_concurrently
+from blocktime.session import cached, literal_table, map_concurrently, run_concurrently
 from blocktime.sources.lake import Lake
 
 
@@ -87,18 +88,22 @@ def tiles(
 def refresh_dashboard(lake: Lake, now: datetime, flight: tuple[str, int], filters: Filters = Filters()) -> DataFrame:
     """Overwrite one table per tile, and return each tile's `row_count`.
 
-    The batches of both source tables are listed once, so all tiles show the same state even while scoring
-    goes on.
+    The batches of both source tables are listed once, so all tiles show the same state even while scoring goes
+    on. What the filters leave is cached for the tiles. The whole tables are not: they may be far larger than the
+    cluster's memory, and each tile reads only a few of their columns.
     """
-    predictions = filters.on_predictions(lake.read_folder(tables.PREDICTIONS))
-    recommendations = filters.on_recommendations(lake.read_folder(tables.RECOMMENDATIONS))
-    if filters.latest_only:
-        predictions = checkpoint(predictions)
-    builders = tiles(predictions, recommendations, now, flight)
+    sources = [
+        filters.on_predictions(lake.read_folder(tables.PREDICTIONS)),
+        filters.on_recommendations(lake.read_folder(tables.RECOMMENDATIONS)),
+    ]
+    builders = tiles(*sources, now, flight)
 
     def store(tile: str) -> tuple[str, int]:
         return tile, lake.overwrite(tile, builders[tile]())["rows"]
 
-    counts = map_concurrently(lake.spark, store, builders)
+    with ExitStack() as caches:
+        if filters != Filters():
+            run_concurrently(lake.spark, *(caches.enter_context(cached(rows)).count for rows in sources))
+        counts = map_concurrently(lake.spark, store, builders)
     report("dashboard", **dict(counts))
     return literal_table(lake.spark, counts, "tile string, row_count bigint")

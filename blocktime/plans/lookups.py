@@ -17,8 +17,9 @@ from blocktime.operators.features import FEATURE_ROW, REQUIRED_FEATURES, feature
 from blocktime.operators.lookups import LOOKUP_KEY, History
 from blocktime.operators.quality import schema_faults
 from blocktime.plans import tables
-from blocktime.plans.history import DELIVERY_VERSION, stored_encoding
+from blocktime.plans.gold import stored_encoding
 from blocktime.plans.reports import Report, report
+from blocktime.plans.silver import DELIVERY_VERSION
 from blocktime.schemas import BIGINT, BOOLEAN, INT, SILVER_FLIGHT, STRING, TIMESTAMP, struct_of
 from blocktime.session import map_concurrently, observe
 from blocktime.sources.lake import Batch, Lake

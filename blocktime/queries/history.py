@@ -9,7 +9,9 @@ from blocktime.operators import history_reports, holidays, quality, silver
 from blocktime.operators.features import labelled_feature_rows
 from blocktime.operators.sampling import SEED, TEST_SHARE, split_flights
 from blocktime.operators.silver import EXCLUDED_YEAR
-from blocktime.plans import history, tables
+from blocktime.plans import tables
+from blocktime.plans.gold import build_gold
+from blocktime.plans.silver import build_silver, merge_deliveries
 from blocktime.schemas import FLIGHT_KEY, SILVER_FLIGHT
 from blocktime.sources.deliveries import audit_lines
 from blocktime.sources.formats import read_table
@@ -19,23 +21,23 @@ from blocktime.sources.lake import Lake
 def silver_build(spark: SparkSession, data_dir: str, excluded_year: int = EXCLUDED_YEAR) -> DataFrame:
     """The stored silver table: clean flights with calendar and holiday features, without the abnormal year."""
     lake = Lake.scratch(spark)
-    history.build_silver(lake, _records(spark, data_dir), excluded_year)
+    build_silver(lake, _records(spark, data_dir), excluded_year)
     return lake.read(tables.SILVER).select(SILVER_FLIGHT.names)
 
 
 def silver_merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored silver after new and corrected flights were merged in; `line_id` tells which line a row came from."""
     lake = Lake.scratch(spark)
-    history.build_silver(lake, _records(spark, data_dir))
-    history.merge_deliveries(lake, read_table(spark, data_dir, "flight_csv_lines"))
+    build_silver(lake, _records(spark, data_dir))
+    merge_deliveries(lake, read_table(spark, data_dir, "flight_csv_lines"))
     return lake.read(tables.SILVER).select(*SILVER_FLIGHT.names, "line_id")
 
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored gold table: every labelled flight's standardised, one-hot encoded feature vector."""
     lake = Lake.scratch(spark)
-    history.build_silver(lake, _records(spark, data_dir))
-    history.build_gold(lake)
+    build_silver(lake, _records(spark, data_dir))
+    build_gold(lake)
     return lake.read(tables.GOLD).select(*FLIGHT_KEY, "label", "scaled_values", "category_slots", "vector_size")
 
 

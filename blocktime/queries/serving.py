@@ -10,7 +10,7 @@ from blocktime.operators.lookups import History
 from blocktime.operators.predictions import phase_predictions, predictions
 from blocktime.operators.silver import clean_flights, silver_flights
 from blocktime.plans import serving, tables
-from blocktime.plans.history import build_encoding, build_gold
+from blocktime.plans.gold import build_encoding, build_gold
 from blocktime.plans.lookups import build_lookups, store_model_inputs
 from blocktime.plans.training import train_baseline_models, train_compact_models
 from blocktime.session import run_concurrently

@@ -107,6 +107,14 @@ class Lake:
         """The names of all finished tables."""
         return sorted(file.parent.name for file in (self.root / "*" / _LAYOUT_FILE).matches())
 
+    def keep_tables(self, built_from: str, *tables: str) -> bool:
+        """Whether the tables are finished and were built from this input. If so, they are registered again."""
+        current = all(layout and layout.built_from == built_from for layout in map(self.layout, tables))
+        if current:
+            for table in tables:
+                self.register(table)
+        return current
+
     def is_registered(self, table: str) -> bool:
         return self._entry(table).exists()
 

@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from blocktime.ml.registry import MODEL_ALIASES, MODEL_VERSIONS
-from blocktime.plans.history import build_gold, build_silver
+from blocktime.plans.gold import build_gold
+from blocktime.plans.silver import build_silver
 from blocktime.plans.training import Experiment
 from blocktime.session import build_session
 from blocktime.sources.formats import read_table

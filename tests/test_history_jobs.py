@@ -5,7 +5,11 @@ from datetime import timedelta
 import pytest
 
 from blocktime.errors import MissingSourceError, VerificationError
-from blocktime.plans import history, tables
+from blocktime.plans import tables
+from blocktime.plans.bronze import build_bronze, ingest_deliveries
+from blocktime.plans.gold import build_encoding, build_gold, read_gold
+from blocktime.plans.medallion import reconcile_layers, refresh_history
+from blocktime.plans.silver import build_silver, merge_deliveries, stored_history
 from blocktime.schemas import DELIVERY_LINE, FLIGHT_RECORD
 from blocktime.sources.formats import write_source
 from tests.builders import NAN, NOON, csv_line, delivered, frame, record
@@ -38,7 +42,7 @@ def test_delivered_files_are_loaded_once_and_every_line_is_accounted_for(lake, t
     (landing / "b.csv").write_text("\r\n".join([csv_line(fl_number=8), csv_line(fl_number=9, fl_date=' "x", y ')]))
 
     for _ in range(2):
-        figures = history.ingest_deliveries(lake, str(landing))
+        figures = ingest_deliveries(lake, str(landing))
         assert figures == {"lines": 7, "good_lines": 3, "bad_lines": 1, "skipped_lines": 3}
     stored = lake.read(tables.BRONZE).select("fl_number", "fl_date").collect()
     assert_same_rows(stored, [(1, "2022-03-15"), (1, "#2022-03-15"), (9, ' "x", y ')])
@@ -47,15 +51,15 @@ def test_delivered_files_are_loaded_once_and_every_line_is_accounted_for(lake, t
 
 def test_jobs_fail_clearly_without_their_input(lake, tmp_path):
     with pytest.raises(MissingSourceError):
-        history.ingest_deliveries(lake, str(tmp_path / "absent"))
+        ingest_deliveries(lake, str(tmp_path / "absent"))
     with pytest.raises(MissingSourceError, match=tables.SILVER):
-        history.merge_deliveries(lake, frame(lake.spark, DELIVERY_LINE, []))
+        merge_deliveries(lake, frame(lake.spark, DELIVERY_LINE, []))
 
 
 def test_a_stopped_refresh_goes_on_with_the_unfinished_layer(lake, source):
-    silver = history.refresh_history(lake, source, up_to="silver")["built"]["silver"]
+    silver = refresh_history(lake, source, up_to="silver")["built"]["silver"]
     (lake.folder(tables.GOLD) / "part-0.parquet").create_text("cut off")
-    built = history.refresh_history(lake, source)["built"]
+    built = refresh_history(lake, source)["built"]
 
     assert (silver["rows_in"], silver["rows_with_date"], silver["rows"]) == (8, 7, 6)
     gaps = {name: count for name, count in silver["missing_values"].items() if count}
@@ -63,47 +67,47 @@ def test_a_stopped_refresh_goes_on_with_the_unfinished_layer(lake, source):
     dropped = {"dropped_unknown_outcome": 2, "dropped_nan_feature": 1}
     assert built == {"gold": {"rows": 3, "on_time": 1, "delayed": 2, **dropped, "vector_size": 26}}
     expected = [("bronze", 8, 8, 0, 4), ("silver", 8, 6, 2, 3), ("gold", 6, 3, 3, 2)]
-    assert_same_rows(history.reconcile_layers(lake, source).collect(), expected)
+    assert_same_rows(reconcile_layers(lake, source).collect(), expected)
 
 
 def test_only_layers_that_are_out_of_date_are_built_again(lake, source):
     def rebuilt(**options):
-        return list(history.refresh_history(lake, source, **options)["built"])
+        return list(refresh_history(lake, source, **options)["built"])
 
     assert rebuilt() == ["bronze", "silver", "gold"]
     assert rebuilt() == []
-    history.merge_deliveries(lake, frame(lake.spark, DELIVERY_LINE, [delivered(1, csv_line(fl_number=77))]))
+    merge_deliveries(lake, frame(lake.spark, DELIVERY_LINE, [delivered(1, csv_line(fl_number=77))]))
     assert rebuilt() == ["gold"]
     assert rebuilt(excluded_year=None) == ["silver", "gold"]
 
 
 def test_an_older_delivery_never_replaces_a_newer_one(lake):
-    history.build_silver(lake, frame(lake.spark, FLIGHT_RECORD, RECORDS[:3]))
+    build_silver(lake, frame(lake.spark, FLIGHT_RECORD, RECORDS[:3]))
     newer = delivered(1, csv_line(airline_code=" au", arr_delay=40.0))
     older = delivered(2, csv_line(arr_delay=30.0), arrived_at=NOON - timedelta(days=1))
 
     for line in (newer, older, newer):
-        history.merge_deliveries(lake, frame(lake.spark, DELIVERY_LINE, [line]))
+        merge_deliveries(lake, frame(lake.spark, DELIVERY_LINE, [line]))
         stored = lake.read(tables.SILVER).select("fl_number", "arrival_delay", "line_id")
         assert_same_rows(stored.collect(), [(1, 40.0, 1), (2, 0.0, None)])
 
 
 def test_route_knowledge_follows_silver(lake):
     for miles in (700.0, 900.0):
-        history.build_silver(lake, frame(lake.spark, FLIGHT_RECORD, [record(distance=miles)]))
-        assert history.stored_history(lake).routes.rows.first().avg_distance == miles
+        build_silver(lake, frame(lake.spark, FLIGHT_RECORD, [record(distance=miles)]))
+        assert stored_history(lake).routes.rows.first().avg_distance == miles
 
 
 def test_gold_is_not_read_with_another_runs_encoding(lake):
-    history.build_silver(lake, frame(lake.spark, FLIGHT_RECORD, RECORDS))
-    history.build_gold(lake)
-    history.build_encoding(lake, lake.read(tables.SILVER))
+    build_silver(lake, frame(lake.spark, FLIGHT_RECORD, RECORDS))
+    build_gold(lake)
+    build_encoding(lake, lake.read(tables.SILVER))
 
     with pytest.raises(VerificationError, match="different runs"):
-        history.read_gold(lake)
+        read_gold(lake)
 
 
 def test_no_records_give_empty_layers(lake):
-    history.build_bronze(lake, frame(lake.spark, FLIGHT_RECORD, []))
-    built = history.refresh_history(lake, None)["built"]
+    build_bronze(lake, frame(lake.spark, FLIGHT_RECORD, []))
+    built = refresh_history(lake, None)["built"]
     assert (built["silver"]["rows"], built["gold"]["rows"], built["gold"]["vector_size"]) == (0, 0, 0)

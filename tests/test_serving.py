@@ -11,8 +11,8 @@ from blocktime.operators.features import labelled_feature_rows
 from blocktime.operators.predictions import IN_PCT, PRE_PCT, phase_predictions, predictions
 from blocktime.plans import serving, tables
 from blocktime.plans.dashboard import Filters, refresh_dashboard
-from blocktime.plans.history import stored_history
 from blocktime.plans.lookups import build_lookups
+from blocktime.plans.silver import stored_history
 from blocktime.plans.training import train_compact_models
 from blocktime.queries.dashboard import DEFAULT_FLIGHT, DEFAULT_NOW, dashboard_refresh
 from blocktime.queries.plain_sql import plain_sql

@@ -11,8 +11,9 @@ from blocktime.operators import joins
 from blocktime.operators.ranking import running_total
 from blocktime.operators.sampling import number_copies
 from blocktime.queries.by_name import named_queries
+from blocktime.queries.plain_sql import plain_sql
 from blocktime.session import literal_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +56,13 @@ def test_a_dimension_too_large_to_broadcast_gives_the_same_rows(facts, lookup, m
     assert_same_rows(counted(dimension.joined_to(facts, ["key"], "inner", null_safe=True)), small)
 
 
+@pytest.mark.parametrize("name", ["gold_build", "api_lookup_silver", "silver_merge_deliveries", "dash_flight_status"])
+def test_jobs_give_the_same_rows_when_lookups_are_large_and_keys_are_hot(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 1000)
+    monkeypatch.setattr(joins, "MIN_HOT_KEY_ROWS", 5)
+    assert_matches_sql(named_queries()[name](spark, awkward_data), plain_sql(name), awkward_data)
+
+
 @pytest.mark.parametrize("rows_for_one_task", [40, 1000])
 def test_running_totals_continue_across_ranges(spark, rows_for_one_task):
     totals = running_total(spark.range(300), [F.desc("id")], F.col("id"), "total", rows_for_one_task)
