@@ -92,7 +92,7 @@ def read_lookup_gold(lake: Lake) -> DataFrame:
 
 
 def reset_lookups(lake: Lake) -> Report:
-    """Drop both lookup tables. Folders of earlier runs are not removed, but named for their owner to remove."""
+    """Drop both lookup tables. Folders of earlier runs are no longer read, and are named for their owner to remove."""
     left = [lake.folder(table).uri for table in (tables.LOOKUP_SILVER, tables.LOOKUP_GOLD) if not lake.drop(table)]
     return report("lookup_reset", folders_left=left)
 

@@ -34,6 +34,7 @@ _LAYOUT_FILE = ".layout.json"
 _STAGED_FOLDER = ".staged"
 _WRITTEN_MARK = "_SUCCESS"
 _APPLIED_MARK = "_APPLIED"
+_DROPPED_MARK = "_DROPPED"
 
 
 @dataclass(frozen=True)
@@ -136,12 +137,12 @@ class Lake:
         return self.spark.read.schema(layout.schema).parquet(self.folder(table).uri).select(layout.schema.names)
 
     def batches(self, table: str) -> list[str]:
-        """The ids of the batches that were appended completely."""
-        marks = (self.folder(table) / f"{BATCH_ID}=*" / _WRITTEN_MARK).matches()
-        return sorted(mark.parent.name.partition("=")[2] for mark in marks)
+        """The ids of the batches that were appended completely, and not dropped since."""
+        return sorted(self._marked_batches(table, _WRITTEN_MARK) - self._marked_batches(table, _DROPPED_MARK))
 
     def has_batch(self, table: str, batch_id: str) -> bool:
-        return self.exists(table) and (self._batch_folder(table, batch_id) / _WRITTEN_MARK).exists()
+        folder = self._batch_folder(table, batch_id)
+        return self.exists(table) and (folder / _WRITTEN_MARK).exists() and not (folder / _DROPPED_MARK).exists()
 
     def keep_batch(self, table: str, batch_id: str) -> bool:
         """Whether a stopped run already stored the batch. If so, it is registered, in case the stop came first."""
@@ -257,15 +258,22 @@ class Lake:
     def drop(self, table: str) -> bool:
         """Drop the table from the catalog and tell whether its folder is gone too.
 
-        Only a folder that this lake object made is removed. Data of earlier runs is left to its owner.
+        Only a folder that this lake object made is removed. Files of earlier runs are left to their owner, but
+        appended batches are marked as dropped, so that the table's next run starts without them.
         """
         self._entry(table).drop()
         self._own.remove(self.folder(table))
+        for batch_id in self.batches(table):
+            (self._batch_folder(table, batch_id) / _DROPPED_MARK).create_text("")
         return not self.folder(table).exists()
 
     def _batch_folder(self, table: str, batch_id: str) -> Location:
         return self.folder(table) / f"{BATCH_ID}={_checked(batch_id, '[A-Za-z0-9][A-Za-z0-9_.-]*')}"
 
+    def _marked_batches(self, table: str, mark: str) -> set[str]:
+        marks = (self.folder(table) / f"{BATCH_ID}=*" / mark).matches()
+        return {found.parent.name.partition("=")[2] for found in marks}
+
     def _entry(self, table: str) -> CatalogEntry:
         return CatalogEntry(self.database, self.folder(table))
 

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from blocktime.sources.formats import require_source
 from blocktime.sources.lake import Batch, Lake
 
+# By default Spark ignores a file that was written a week before the newest one, even if it has only just landed.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -26,7 +29,7 @@ class Landing:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         require_source(spark, self.path)
-        reader = spark.readStream.schema(schema).format(self.file_format)
+        reader = spark.readStream.schema(schema).format(self.file_format).option("maxFileAge", _ANY_FILE_AGE)
         return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).load(self.path)
 
     def start(

@@ -71,6 +71,10 @@ def test_reset_drops_both_tables_but_removes_no_earlier_runs_folders(lake, histo
 
     assert len(reset_lookups(Lake(lake.spark, lake.root.uri, lake.database))["folders_left"]) == 2
     assert not lake.is_registered(tables.LOOKUP_GOLD)
+    assert (lake.folder(tables.LOOKUP_GOLD) / "batch_id=one/*.parquet").matches()
+
+    run(lake, history, "two", requests=[request(2)])
+    assert lake.read(tables.LOOKUP_GOLD).select("source_id").collect() == [(2,)]
     assert reset_lookups(lake) == {"folders_left": []}
     assert lake.tables() == []
 

@@ -1,5 +1,6 @@
 """Streams give the batch result, however rows are spread over micro-batches and wherever a stop falls."""
 
+import os
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -50,6 +51,17 @@ def test_each_delivered_line_is_stored_once(lake, run_stream):
     assert lake.read(tables.STREAMED_BAD_LINES).select("line_id", "line_text").collect() == [(3, "cut off")]
 
 
+def test_a_file_written_long_ago_is_still_loaded(lake, tmp_path):
+    for line_id, written in enumerate([datetime(2024, 6, 1), datetime(2024, 1, 1)]):
+        folder = tmp_path / "landing" / str(line_id)
+        frame(lake.spark, DELIVERY_LINE, [delivered(line_id, csv_line())]).write.parquet(str(folder))
+        for file in folder.iterdir():
+            os.utime(file, (written.timestamp(), written.timestamp()))
+        deliveries.stream_deliveries(lake, Landing(str(folder.parent))).awaitTermination()
+
+    assert lake.read(tables.STREAMED_BRONZE).count() == 2
+
+
 def test_a_late_payload_adds_flights_but_replaces_no_newer_one(lake, run_stream, history):
     newest = response(5, payload_flight(), payload_flight(departure=airport_side(delay=30)))
     late = response(9, payload_flight(departure=airport_side(delay=99)), payload_flight("2"), fetched_at=EARLIER)
