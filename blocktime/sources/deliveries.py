@@ -11,6 +11,9 @@ from blocktime.functions.text import if_shaped
 from blocktime.schemas import FLIGHT_RECORD, STRING
 from blocktime.sources.formats import CSV_DIALECT, require_source
 
+# No line holds a line break. With those as its special characters, the CSV format takes each line as one field.
+WHOLE_LINES = {**CSV_DIALECT, "sep": "\r", "quote": "\n", "escape": "\n", "charToEscapeQuoteEscaping": "\n"}
+
 _TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 _NUMBER = r"[-+0-9.eE]*+|NaN|-?Inf(?:inity)?"
 _NUMBER_FIELD = f'(?:{_NUMBER}|"(?:{_NUMBER})")'
@@ -27,8 +30,7 @@ class ParsedLines(NamedTuple):
 def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name` and `line_text` of all lines in the CSV files at `path`, except headers and blank lines."""
     require_source(spark, path)
-    # No line holds a carriage return, so with that separator the reader hands over whole lines.
-    lines = spark.read.csv(path, schema="line_text string", header=True, sep="\r", quote="")
+    lines = spark.read.options(**WHOLE_LINES).csv(path, schema="line_text string", header=True)
     return lines.select("_metadata.file_name", "line_text")
 
 

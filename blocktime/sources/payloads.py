@@ -40,8 +40,9 @@ def parse_responses(responses: DataFrame, members: StructType = PAYLOAD_FLIGHT)
     Only the `members` of each flight are kept; the parser skips the others.
     """
     # Parsers stop after the first value. Inside an envelope, text that follows the body's object is an error too.
-    enclosed = F.concat(F.lit('{"payload":'), "body", F.lit(',"closed":true}'))
-    envelope = struct_of(payload=struct_of(error=STRING, data=ArrayType(members)), closed=BOOLEAN, fault=STRING)
+    enclosed = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
+    payload = struct_of(error=STRING, data=ArrayType(members))
+    envelope = struct_of(bodies=ArrayType(payload), closed=BOOLEAN, fault=STRING)
     # The typed parser is fast, but can lose a whole list over one odd element. Such bodies are read again as
     # variants, whose members are cast one by one.
     typed = F.from_json(enclosed, envelope, _STRICT_JSON)
@@ -51,7 +52,8 @@ def parse_responses(responses: DataFrame, members: StructType = PAYLOAD_FLIGHT)
         distinct_responses(responses)
         .withColumn("typed", typed)
         .select("response_id", "fetched_at", "copies", parsed.alias("parsed"))
-        .selectExpr("* EXCEPT (parsed)", "CASE WHEN parsed.closed THEN parsed.payload END AS payload")
+        .selectExpr("*", "CASE WHEN parsed.closed AND size(parsed.bodies) = 1 THEN parsed.bodies[0] END AS payload")
+        .drop("parsed")
         .selectExpr("*", "CASE WHEN payload.error IS NULL THEN payload.data END AS flights")
     )
 
