@@ -1,4 +1,4 @@
-"""Control over how often Spark evaluates an expression."""
+"""Control over how Spark evaluates an expression."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,12 @@ def evaluated_once(costly: Column) -> Column:
     would run several times per row. It does not move filters through a generator.
     """
     return F.explode(F.array(costly))
+
+
+def outside_fused_stage(wide_array: Column) -> Column:
+    """The same array, for one with dozens of computed elements.
+
+    Spark fuses a stage's operators into one Java method, and the JVM does not compile a method beyond 8,000
+    bytes. A projection that holds a lambda is not fused, which keeps the methods on both sides of it small.
+    """
+    return F.transform(wide_array, lambda element: element)
