@@ -1,5 +1,7 @@
 """The serving side: scoring lookups, publishing predictions and recommending alternatives."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,14 +54,18 @@ def publish_recommendations(lake: Lake, rows: DataFrame, batch: Batch) -> Report
 def publish_scores(lake: Lake, scores: DataFrame, batch: Batch) -> Report:
     """Publish raw scores that were made elsewhere: as predictions, per-phase predictions and recommendations.
 
-    These rows are identified by `score_id` instead of by a lookup, so they need a lake of their own.
+    These rows are identified by `score_id` instead of by a lookup, so they need a lake of their own. If any of
+    the tables has another layout, none is written.
     """
-    stages = {
-        "predictions": lambda: publish_predictions(lake, predictions(scores), batch),
-        "phase_predictions": lambda: publish_phase_predictions(lake, phase_predictions(scores), batch),
-        "recommendations": lambda: publish_recommendations(lake, recommend(predictions(scores)), batch),
+    outputs = {
+        tables.PREDICTIONS: (publish_predictions, predictions(scores)),
+        tables.PHASE_PREDICTIONS: (publish_phase_predictions, phase_predictions(scores)),
+        tables.RECOMMENDATIONS: (publish_recommendations, recommend(predictions(scores))),
     }
-    return dict(zip(stages, run_concurrently(lake.spark, *stages.values())))
+    for table, (_, rows) in outputs.items():
+        lake.require_appendable(table, rows.schema)
+    reports = run_concurrently(lake.spark, *(partial(publish, lake, rows, batch) for publish, rows in outputs.values()))
+    return dict(zip(outputs, reports))
 
 
 def score_lookups(lake: Lake, batch: Batch, lookup_batch_id: str | None = None, alias: str = SERVING_ALIAS) -> Report:

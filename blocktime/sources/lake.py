@@ -179,6 +179,14 @@ class Lake:
         self.register(table)
         return written
 
+    def require_appendable(self, table: str, schema: StructType) -> None:
+        """Fail unless the table is absent or made of batches with these columns."""
+        layout, folder = self.layout(table), self.folder(table)
+        if layout and layout.in_batches:
+            _require_same_columns(table, layout.schema, schema)
+        elif layout or any(not found.name.startswith((".", f"{BATCH_ID}=")) for found in (folder / "*").matches()):
+            raise LayoutError(f"{folder.uri} holds files that are not batches of the table {table}")
+
     def append(
         self,
         table: str,
@@ -193,7 +201,7 @@ class Lake:
         Earlier batches stay, and an earlier attempt at this one is replaced. Another layout is refused.
         Without `keep_empty`, a batch that turns out to have no rows leaves nothing behind.
         """
-        self._require_appendable(table, rows.schema)
+        self.require_appendable(table, rows.schema)
         is_new = not self.folder(table).exists()
         folder = self._own.make(self.folder(table))
         batch_folder = self._own.make(self._batch_folder(table, batch_id))
@@ -277,13 +285,6 @@ class Lake:
     def _entry(self, table: str) -> CatalogEntry:
         return CatalogEntry(self.database, self.folder(table))
 
-    def _require_appendable(self, table: str, schema: StructType) -> None:
-        layout, folder = self.layout(table), self.folder(table)
-        if layout and layout.in_batches:
-            _require_same_columns(table, layout.schema, schema)
-        elif layout or any(not found.name.startswith((".", f"{BATCH_ID}=")) for found in (folder / "*").matches()):
-            raise LayoutError(f"{folder.uri} holds files that are not batches of the table {table}")
-
     def _apply(self, table: str, layout: Layout, staged: Location) -> None:
         writer = self.spark.read.schema(layout.schema).parquet(staged.uri).write.partitionBy(*layout.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder(table).uri, mode="overwrite")

@@ -101,6 +101,14 @@ def test_publishing_keeps_earlier_batches_and_refuses_another_layout(lake):
         serving.publish_predictions(lake, phase_predictions(scores), Batch.new())
 
 
+def test_a_refused_publication_writes_none_of_its_tables(lake):
+    lake.append(tables.PHASE_PREDICTIONS, lake.spark.range(1), "other")
+
+    with pytest.raises(LayoutError):
+        serving.publish_scores(lake, frame(lake.spark, FLIGHT_SCORE, [score(1)]), Batch.new())
+    assert lake.tables() == [tables.PHASE_PREDICTIONS]
+
+
 def test_without_filters_every_stored_tile_equals_its_query(lake, awkward_data):
     serving.publish_scores(lake, read_table(lake.spark, awkward_data, "flight_scores"), Batch.new())
     counts = dict(refresh_dashboard(lake, DEFAULT_NOW, DEFAULT_FLIGHT).collect())
