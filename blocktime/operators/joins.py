@@ -11,9 +11,11 @@ from blocktime.session import checkpoint, observe
 
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
-# A key is hot if it holds more than 1 / MAX_HOT_KEYS of all rows, so there cannot be more hot keys than that.
-MAX_HOT_KEYS = 500
+# A key is hot if it alone would bring its task this many rows, however small a share of the table that is.
 MIN_HOT_KEY_ROWS = 10_000
+# Bounds the lookup rows that are broadcast. If more keys are hot, the largest are the ones kept out of the shuffle.
+MAX_HOT_KEYS = 10_000
+_SAMPLED_ROWS_PER_HOT_KEY = 40
 
 
 class Dimension:
@@ -41,12 +43,21 @@ def total_bytes() -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with so many rows that a shuffle by key would overload their task."""
-    counts = rows.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    largest = counts.where(F.col("count") >= MIN_HOT_KEY_ROWS).orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1)
-    sizes = dict(largest.collect())
-    total = sizes.pop(None, 0)
-    return [key for key, size in sizes.items() if size * MAX_HOT_KEYS > total]
+    """Hashes of the keys with so many rows that a shuffle by key would overload their task.
+
+    Only a thin sample is counted. It misses a hot key about once in 5,000 times and may add a nearly hot one, so
+    use the answer to choose a plan, never to compute a result.
+    """
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / MIN_HOT_KEY_ROWS)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+    largest = sampled.where(F.col("count") >= MIN_HOT_KEY_ROWS * fraction / 2).orderBy(F.desc("count"), "key")
+    return [row.key for row in largest.limit(MAX_HOT_KEYS).collect()]
+
+
+def has_key_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
+    """Whether the row's key is among these results of `hot_keys`."""
+    names, listed = ", ".join(f"`{key}`" for key in keys), ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"xxhash64({names}) IN ({listed})") if hashes else F.lit(False)
 
 
 def join_unique(
@@ -66,7 +77,7 @@ def join_unique(
     hot = hot_keys(facts, keys) if hot is None else hot
     if not hot:
         return _join(facts, lookup, keys, how, null_safe)
-    is_hot = F.xxhash64(*keys).isin(*hot)
+    is_hot = has_key_in(keys, hot)
     in_place = _join(facts.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how, null_safe)
     shuffled = _join(facts.where(~is_hot), lookup.where(~is_hot), keys, how, null_safe)
     return shuffled.unionByName(in_place)

@@ -42,6 +42,14 @@ def test_hot_keys_are_found(facts):
     assert joins.hot_keys(facts.distinct(), ["key"]) == []
 
 
+def test_a_key_too_large_for_a_task_is_split_off_however_small_its_share(spark, lookup):
+    rows = spark.range(1000 * joins.MIN_HOT_KEY_ROWS).selectExpr("if(id % 1000 = 0, 7, id + 100) AS key")
+    hot = joins.hot_keys(rows, ["key"])
+
+    assert len(hot) == 1
+    assert rows.where(joins.has_key_in(["key"], hot)).distinct().collect() == [(7,)]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_splitting_off_hot_keys_changes_no_result(facts, lookup, how):
     assert_same_rows(counted(joins.join_unique(facts, lookup, ["key"], how)), counted(facts.join(lookup, "key", how)))
