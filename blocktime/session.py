@@ -62,10 +62,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
+def checkpoint(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
+    """Compute `rows` once into the shared folder, where they survive the loss of any executor.
+
+    Spark keeps shuffle files until some later garbage collection. `free_shuffles` asks it to release those that
+    led to `rows` now, so that a job of many large passes needs only the disk of one.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if free_shuffles:
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 @contextmanager
