@@ -1,9 +1,11 @@
 """The Spark session, its shared folder, and small helpers for running work on it."""
 
+import os
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -46,6 +48,14 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return other
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let workers on this machine import the package from where this process did. A cluster needs `--py-files`."""
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
