@@ -24,6 +24,8 @@ _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 _NOT_IN_UTF8 = b"\xff"
 # So few that the unfolded chunks stay in the processor's cache.
 _CHUNKS_AT_ONCE = 16
+# Products of multiples of this add up without rounding, so a score does not depend on the batch that its text is in.
+_WEIGHT_STEP = 2.0**-8
 
 
 def chunked(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +99,7 @@ class ByteNetwork(NamedTuple):
     def _combined(self, pooled: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         active = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
         mean = np.add.reduceat(active, starts_of(counts)) / counts[:, None]
-        return active, mean, np.exp(-np.logaddexp(0, -(mean @ self.output + self.output_bias)))
+        return active, mean, np.exp(-np.logaddexp(0, -(mean * self.output).sum(axis=1) - self.output_bias))
 
 
 def train(
@@ -115,4 +117,4 @@ def train(
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             weights -= pace * mean / (np.sqrt(square) + 1e-8)
-    return network
+    return ByteNetwork(*(np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP for weights in network))

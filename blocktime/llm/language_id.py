@@ -30,7 +30,9 @@ MAX_GRAM_BYTES = 4
 _GRAM_BITS = 8 * MAX_GRAM_BYTES
 _LETTER = r"\p{L}"
 _LETTER_BYTES = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
-_PRESENCE_CELLS = 1 << 20
+_PRESENCE_CELLS = 1 << 19
+# Multiples of this add up without rounding, so a text's outputs do not depend on the batch that it is in.
+_WEIGHT_STEP = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class LanguageIdentifier:
         )
         texts = [bytes(text) for _, text in sorted(middles.collect())]
         if not texts:
-            return cls((), pd.Index([], np.uint64), np.zeros((0, 0), np.float32))
+            return cls((), pd.Index([], np.uint64), np.zeros((0, 0)))
 
         basis = _Landmarks(texts)
         row = text_function("text", partial(_kernel_lists, basis), "array<double>")
@@ -108,7 +110,7 @@ class LanguageIdentifier:
         step = max(1, _PRESENCE_CELLS // max(1, len(self.grams)))
         for first in range(0, len(texts), step):
             cells = slice(*np.searchsorted(rows, [first, first + step]))
-            presence = np.zeros((min(step, len(texts) - first), len(self.grams)), np.float32)
+            presence = np.zeros((min(step, len(texts) - first), len(self.grams)))
             presence[rows[cells] - first, columns[cells]] = 1
             outputs[first : first + step] = presence @ self.weights
         return outputs * scales[:, None]
@@ -144,7 +146,8 @@ class _Landmarks:
         """Turn coefficients of the landmarks into weights of their n-grams."""
         scaled = coefficients * self._scales[:, None]
         blocks = np.array_split(np.arange(len(self.grams)), 1 + 8 * self._bits.size // _PRESENCE_CELLS)
-        return np.concatenate([self._holders(block) @ scaled for block in blocks], dtype=np.float32)
+        weights = np.concatenate([self._holders(block) @ scaled for block in blocks])
+        return np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP
 
     def _holders(self, columns: np.ndarray) -> np.ndarray:
         return np.unpackbits(self._bits[columns], axis=1, count=len(self._scales))

@@ -56,12 +56,13 @@ class OrderMinHash:
         """The share of components in which two fingerprints agree, from 0 to 1; null if one is null."""
         width = _COMPONENT.itemsize
         places = F.sequence(F.lit(1), F.lit(self.components * width), F.lit(width))
-        agreements = F.aggregate(
-            places,
-            F.lit(0),
-            lambda count, at: count + (F.substring(one, at, width) == F.substring(other, at, width)).cast("int"),
-        )
-        return agreements / self.components
+
+        def agreements(pair: Column) -> Column:
+            agreeing = F.filter(places, lambda at: F.substring(pair[0], at, width) == F.substring(pair[1], at, width))
+            return F.when(pair[0].isNotNull() & pair[1].isNotNull(), F.size(agreeing))
+
+        # Handing the pair to the lambda computes each side once, also where it is a call of `fingerprint`.
+        return F.transform(F.array(F.array(one, other)), agreements)[0] / self.components
 
     def signature(self, text: bytes) -> np.ndarray:
         """The components of one text's fingerprint."""

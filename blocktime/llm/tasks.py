@@ -1,9 +1,7 @@
 """Running array code in Spark tasks, on slices of bounded size."""
 
-import os
 import uuid
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.llm.arrays import bounded_slices
+from blocktime.session import make_importable
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -19,8 +18,6 @@ SLICE_BYTES = 1 << 18
 # What a row counts for besides its text, so that a share of bytes bounds the number of empty texts too.
 ROW_BYTES = 64
 
-_IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
-
 
 def utf8(text: Column | str) -> Column:
     """The text as valid UTF-8 bytes; null is empty."""
@@ -62,11 +59,3 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     """`mapInArrow` for functions that use this package."""
     make_importable(rows.sparkSession)
     return rows.mapInArrow(work, schema)
-
-
-def make_importable(spark: SparkSession) -> None:
-    """Let workers on this machine import the package from where this process did. A cluster needs `--py-files`."""
-    environment = spark.sparkContext.environment
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if _IMPORT_ROOT not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, _IMPORT_ROOT])

@@ -8,8 +8,6 @@ shards' winners are merged last. Nothing is broadcast, so both sides may be of a
 A sparse row has an integer `id` and `entries`, an array of (term, weight) integers.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,9 +15,9 @@ from pyspark.sql import functions as F
 
 from blocktime.errors import UsageError
 from blocktime.llm.arrays import list_lengths, list_values
-from blocktime.llm.tasks import make_importable, share_count
+from blocktime.llm.tasks import share_count
 from blocktime.operators.ranking import top_per_group
-from blocktime.session import checkpoint
+from blocktime.session import checkpoint, make_importable
 
 ENTRIES_PER_SHARD = 1 << 18
 
@@ -65,9 +63,8 @@ def top_k(
         side.repartition(blocks * shards, "block", "shard").groupBy("block", "shard") for side in (asked, offered)
     )
     make_importable(queries.sparkSession)
-    search = partial(_search_shard, keep=k + exclude_own_id)
     winners = asked.cogroup(offered).applyInArrow(
-        lambda block, shard: search(block, shard), "query_id bigint, id bigint, score bigint"
+        lambda block, shard: _search_shard(block, shard, k + exclude_own_id), "query_id bigint, id bigint, score bigint"
     )
     if exclude_own_id:
         winners = winners.where(F.col("query_id") != F.col("id"))
@@ -83,8 +80,8 @@ def _prepared(rows: DataFrame) -> DataFrame:
 
 
 def _measure(rows: DataFrame) -> tuple[int, float]:
-    """The number of entries, with one more per row, and the greatest Euclidean length."""
-    norm = F.expr("sqrt(aggregate(entries.weight, 0D, (total, weight) -> total + double(weight) * weight))")
+    """The number of entries, with one more per row, and the greatest sum of a row's absolute weights."""
+    norm = F.expr("aggregate(entries.weight, 0D, (total, weight) -> total + abs(double(weight)))")
     entries, longest = rows.agg(F.sum(F.size("entries") + 1), F.max(norm)).first()
     return entries or 0, longest or 0.0
 
