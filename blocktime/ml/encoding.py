@@ -21,7 +21,9 @@ from blocktime.schemas import ROUTE_KEY
 from blocktime.session import checkpoint, literal_table, run_concurrently
 
 # Spark ML keeps a description of every input slot in one process, so whole vectors cannot grow without end.
+# The session setting raises the limit where that process has the memory.
 MAX_MODEL_SLOTS = 1_000_000
+MAX_MODEL_SLOTS_SETTING = "spark.blocktime.maxModelSlots"
 
 _SLOT_COLUMNS = (
     "slot int, feature string, category_value string, mean double, std_dev double, centre double, is_category boolean"
@@ -143,8 +145,9 @@ class Encoding:
         Category slots are not centred, which would fill them all. They hold 1 or, with `scale_categories`,
         1 divided by the slot's deviation.
         """
-        if self.size > MAX_MODEL_SLOTS:
-            raise TrainingDataError(f"The vector has {self.size} slots; a model can take {MAX_MODEL_SLOTS}")
+        limit = int(encoded.sparkSession.conf.get(MAX_MODEL_SLOTS_SETTING, str(MAX_MODEL_SLOTS)))
+        if self.size > limit:
+            raise TrainingDataError(f"The vector has {self.size} slots, but {MAX_MODEL_SLOTS_SETTING} is {limit}")
         kept = {f"_{name}": row.slot for name, row in self._numbers.items() if name not in without}
         indexes, one_hots = ([f"_{name}_{part}" for name in self._categories] for part in ("index", "hot"))
         parts = encoded.select(

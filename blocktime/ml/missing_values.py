@@ -19,6 +19,7 @@ def fit_nan_safe_boosting(samples: Samples, settings: TreeSettings = NAN_SAFE_BO
 
     Trees this deep soon overfit, so `settings.trees` is an upper limit. A first fit stops when a share of the
     training rows, held out, no longer gains; the final model has that many rounds and learns from all rows.
+    The rule is the same for any number of rows: where none is left to show a gain, only the first round counts.
     """
     inputs = {}
     for number, name in enumerate(samples.features):
@@ -32,7 +33,6 @@ def fit_nan_safe_boosting(samples: Samples, settings: TreeSettings = NAN_SAFE_BO
     vectors = PipelineModel(preparation).transform(samples.rows)
     held_out = F.col("draw") < VALIDATION_SHARE
     with cached(with_class_weights(training_side(vectors, settings.seed)).withColumn("held_out", held_out)) as train:
-        if train.select("held_out").distinct().count() == 2:
-            rounds = settings.fit(train, validationIndicatorCol="held_out").getNumTrees
-            settings = replace(settings, trees=rounds)
-        return PipelineModel([*preparation, settings.fit(train)])
+        can_show_gain = train.select("held_out").distinct().count() == 2
+        rounds = settings.fit(train, validationIndicatorCol="held_out").getNumTrees if can_show_gain else 1
+        return PipelineModel([*preparation, replace(settings, trees=rounds).fit(train)])

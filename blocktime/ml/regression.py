@@ -15,12 +15,13 @@ from blocktime.session import map_concurrently
 PRIOR_FLIGHTS = 500
 
 
-def predict_minutes(encoded: DataFrame, encoding: Encoding) -> DataFrame:
+def predict_minutes(encoded: DataFrame, encoding: Encoding, solver: str = "l-bfgs") -> DataFrame:
     """Add `minutes_pre` and `minutes_in`, learned from `arrival_delay` on the 'train' side of `data_split`.
 
     A ridge regression suits the task: arrival delay follows departure delay almost linearly, far beyond the
-    range in which trees could split, and the normal equations need a single pass over sparse vectors. The
-    penalty pulls the effects of rare airports toward zero and hardly touches the standardised numbers.
+    range in which trees could split. The penalty pulls the effects of rare airports toward zero and hardly
+    touches the standardised numbers. L-BFGS takes any number of slots; the solver 'normal' needs only a single
+    pass, but refuses more than 4,096.
     """
     for phase in PHASES:
         encoded = encoding.add_sparse_vectors(encoded, f"features_{phase}", unknown_features(phase))
@@ -33,7 +34,7 @@ def predict_minutes(encoded: DataFrame, encoding: Encoding) -> DataFrame:
         # Spark divides the penalty by the target's deviation and weighs it against the mean squared error.
         penalty = PRIOR_FLIGHTS / flights * spread
         columns = {"featuresCol": f"features_{phase}", "labelCol": "arrival_delay", "predictionCol": f"minutes_{phase}"}
-        return LinearRegression(regParam=penalty, standardization=False, **columns).fit(train)
+        return LinearRegression(regParam=penalty, standardization=False, solver=solver, **columns).fit(train)
 
     for model in map_concurrently(encoded.sparkSession, fit, PHASES):
         encoded = model.transform(encoded).drop(model.getFeaturesCol())

@@ -1,13 +1,15 @@
 """Samples and splits that depend on the rows' values alone, never on their order or file layout."""
 
-from collections.abc import Sequence
-from math import sqrt
+from collections.abc import Callable, Sequence
+from math import log1p, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.functions.evaluation import evaluated_once
 from blocktime.operators.joins import Dimension
 from blocktime.schemas import FLIGHT_KEY
+from blocktime.session import observe
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -15,6 +17,9 @@ TRAIN, TEST = "train", "test"
 
 COPIES_PER_CHUNK = 10_000
 
+# A row that matters to a sample is expected to be seen 48 times; the chance of 5 times or fewer is about 3e-15.
+_SIGHTINGS, _TOO_FEW_SIGHTINGS = 48, 5
+
 
 def uniform_draw(purpose: str, seed: int, *values: Column | str) -> Column:
     """A repeatable number in [0, 1). Draws for different purposes are independent of each other."""
@@ -38,37 +43,67 @@ def split_flights(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = S
     return flights.withColumn("data_split", data_split(test_share, seed))
 
 
-def number_copies(rows: DataFrame, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Tell equal rows apart by `copy_no`, from 0.
+def number_copies(
+    rows: DataFrame,
+    partition_count: Callable[[int], int] | None = None,
+    chunk: int = COPIES_PER_CHUNK,
+    fingerprint: Column | None = None,
+) -> DataFrame:
+    """Tell equal rows apart by `copy_no`, from 0, in partitions and an order that follow from their values.
 
-    Copies are counted rather than gathered. A row with very many is expanded again chunk by chunk, in as many
-    tasks as the cluster has cores.
+    Only fingerprints are counted; the rows themselves are shuffled once. One with more than `chunk` copies travels
+    as a single row per chunk, and its chunks go to different tasks. `partition_count` is given the number of rows.
     """
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(f"_copies <= {chunk}").selectExpr("*", "0L AS _first")
-    many = (
-        counted.where(f"_copies > {chunk}")
-        .selectExpr("*", f"explode(sequence(0L, _copies - 1, {chunk}L)) AS _first")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
+    keyed = rows.withColumn("_row", row_fingerprint(rows.columns) if fingerprint is None else fingerprint)
+    counts, seen = observe(keyed.groupBy("_row").agg(F.count("*").alias("_copies")), {"rows": F.sum("_copies")})
+    heavy = Dimension.of(counts.where(F.col("_copies") > chunk))
+    partitions = [partition_count(seen.get["rows"] or 0)] if partition_count else []
+
+    chunks = heavy.joined_to(keyed, ["_row"], "left_anti").selectExpr("*", "0L AS _first", "1L AS _size")
+    if heavy.size_bytes:
+        bundles = (
+            heavy.joined_to(keyed, ["_row"], "inner")
+            .dropDuplicates(["_row"])
+            .withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {chunk}L))"))
+            .withColumn("_size", F.expr(f"least({chunk}, _copies - _first)"))
+        )
+        chunks = chunks.unionByName(bundles.drop("_copies"))
+    start = F.col("_first") + F.row_number().over(Window.partitionBy("_chunk").orderBy("_size")) - 1
+    return (
+        chunks.withColumn("_chunk", F.struct("_row", "_first"))
+        .repartition(*partitions, "_chunk")
+        .withColumn("_start", start)
+        .select(*rows.columns, F.expr("explode(sequence(_start, _start + _size - 1)) AS copy_no"))
     )
-    copy_no = f"explode(sequence(_first, least(_first + {chunk}, _copies) - 1)) AS copy_no"
-    return few.unionByName(many).selectExpr("*", copy_no).drop("_copies", "_first")
 
 
 def exact_sample(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
     """A uniform sample of exactly `size` rows without replacement, or all rows if there are no more.
 
-    The rows with the smallest draws win. Only fingerprints are shuffled to find them, and only draws that
-    can still win are ranked; a second scan then fetches the winners' rows.
+    Every copy of a row has a draw, and the smallest draws win. A row's values alone say how many of its copies
+    lose before the first one can still win, and only a row with more copies than that matters. So rows are thinned
+    out before any shuffle, each just so far that such a row cannot go unnoticed. What is shuffled grows with `size`
+    times the logarithm of the input. A further scan counts and fetches the noticed rows.
     """
     total = rows.count()
     if total <= size:
         return rows
-    keyed = rows.withColumn("_row", row_fingerprint(rows.columns))
-    draws = number_copies(keyed.select("_row")).withColumn("_draw", uniform_draw("sample", seed, "_row", "copy_no"))
     # The chance that fewer than `size` draws lie below this bound is less than 1e-20.
-    bound = (size + 10 * sqrt(size) + 50) / total
-    winners = draws.where(F.col("_draw") < bound).orderBy("_draw", "_row").limit(size).groupBy("_row")
-    drawn = Dimension.of(winners.agg(F.count("*").alias("_times"))).joined_to(keyed, ["_row"], "inner")
-    one_of_each = drawn.groupBy("_row", "_times").agg(F.first(F.struct(*rows.columns)).alias("_values"))
-    return one_of_each.select(F.inline(F.array_repeat("_values", F.col("_times").cast("int"))))
+    bound = min(1.0, (size + 10 * sqrt(size) + 50) / total)
+    losers = F.floor(F.log1p(-uniform_draw("losers", seed, "_row")) / log1p(-bound)) if bound < 1 else F.lit(0)
+    keyed = rows.withColumn("_row", evaluated_once(row_fingerprint(rows.columns)))
+
+    thinned = keyed.select("_row").where(F.rand(seed) * losers < _SIGHTINGS).groupBy("_row").count()
+    noticed = Dimension.of(thinned.where(F.col("count") > F.least(losers, F.lit(_TOO_FEW_SIGHTINGS))).select("_row"))
+    draw = uniform_draw("sample", seed, "_row", "_copy") * F.when(F.col("_copy") == losers, bound).otherwise(1)
+    contenders = (
+        noticed.joined_to(keyed, ["_row"], "left_semi")
+        .groupBy("_row", F.struct(*rows.columns).alias("_values"))
+        .agg(F.count("*").alias("_copies"))
+        .where(F.col("_copies") > losers)
+        .withColumn("_first", F.explode(F.sequence(losers, F.col("_copies") - 1, F.lit(COPIES_PER_CHUNK))))
+        .repartition("_row", "_first")
+        .withColumn("_copy", F.expr(f"explode(sequence(_first, least(_first + {COPIES_PER_CHUNK}, _copies) - 1))"))
+        .where(draw < bound)
+    )
+    return contenders.orderBy(draw, "_row").limit(size).select("_values.*")

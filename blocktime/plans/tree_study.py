@@ -6,7 +6,6 @@ from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.numbers import percent
 from blocktime.functions.risk import DECISION_THRESHOLD
 from blocktime.ml.grid_search import TREE_GRID, GridPoint, search_grid
 from blocktime.ml.missing_values import NAN_SAFE_BOOSTING, fit_nan_safe_boosting
@@ -77,7 +76,7 @@ def nan_safe_boosting(
     pipeline = fit_nan_safe_boosting(samples, settings)
     *preparation, classifier = pipeline.stages
     scored = _scored(PipelineModel(preparation).transform(samples.rows), classifier)
-    results = _evaluate_and_save(lake, "nan_safe_boosting", pipeline, scored)
+    results = _evaluate_and_save(lake, "nan_safe_boosting", pipeline, scored, rounds=classifier.getNumTrees)
     return scored.withColumn("missing_features", samples.missing_features()), results
 
 
@@ -130,13 +129,13 @@ def _importances(samples: Samples, model: TreeModel) -> DataFrame:
     return literal_table(samples.rows.sparkSession, rows, "feature string, importance double, importance_rank int")
 
 
-def _evaluate_and_save(lake: Lake, name: str, model: Model, scored: DataFrame) -> Report:
+def _evaluate_and_save(lake: Lake, name: str, model: Model, scored: DataFrame, **details: object) -> Report:
     """Measure a model on both sides, and save it with its results in a new folder of the lake."""
     by_side = {side: F.when(F.col("data_split") == side, F.col("probability")) for side in (TRAIN, TEST)}
     measured = classification_metrics(scored.select("data_split", "label", "probability"), by_side)
     metrics = {row.model: row.asDict() for row in measured.collect()}
     train, test = metrics[TRAIN], metrics[TEST]
-    results = test | {
+    results = test | details | {
         "model": name,
         "train_rows": sum(train[count] for count in CONFUSION_COUNTS),
         "test_rows": sum(test[count] for count in CONFUSION_COUNTS),
@@ -152,7 +151,8 @@ def _evaluate_and_save(lake: Lake, name: str, model: Model, scored: DataFrame) -
 def _store_diagnostics(lake: Lake, importances: DataFrame, test: DataFrame) -> None:
     lake.overwrite(tables.TREE_IMPORTANCES, importances)
     lake.overwrite(tables.TREE_CONFUSION, test.groupBy("label", "prediction").agg(F.count("*").alias("sample_count")))
-    lake.overwrite(tables.TREE_ROC, roc_points(test, {TUNED_TREE: percent(F.col("probability"))}))
+    # A tree has one probability per leaf, so its curve stays small without rounding, which would merge thresholds.
+    lake.overwrite(tables.TREE_ROC, roc_points(test, {TUNED_TREE: 100 * F.col("probability")}))
 
 
 def _results_table(lake: Lake, results: Sequence[Report]) -> DataFrame:

@@ -5,10 +5,11 @@ import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 
-from blocktime.ml.encoding import ALL_FEATURES, COMPACT_FEATURES, Encoding, FeatureSet
+from blocktime.errors import TrainingDataError
+from blocktime.ml.encoding import ALL_FEATURES, COMPACT_FEATURES, MAX_MODEL_SLOTS_SETTING, Encoding, FeatureSet
 from blocktime.ml.models import ModelInput
 from blocktime.queries.history import gold_feature_rows
-from blocktime.session import literal_table
+from blocktime.session import literal_table, session_with
 
 
 def with_standard_vectors(rows, features):
@@ -61,3 +62,8 @@ def test_null_and_unseen_values_share_the_last_slot(spark, tiny_encoding):
 def test_inputs_leave_out_absent_slots_and_what_is_unknown_before_departure(tiny_encoding):
     assert ModelInput.of_slots(tiny_encoding, "in", [5, 1, 99, 0]).slots == (5, 1, 0)
     assert ModelInput.of_slots(tiny_encoding, "pre", [5, 1, 99, 0]).slots == (5, 0)
+
+
+def test_the_limit_on_a_models_slots_is_a_setting(spark, tiny_encoding):
+    with pytest.raises(TrainingDataError, match="has 6 slots"):
+        tiny_encoding.add_sparse_vectors(session_with(spark, {MAX_MODEL_SLOTS_SETTING: "5"}).range(1), "features")

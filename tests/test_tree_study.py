@@ -98,6 +98,11 @@ def test_the_saved_boosting_model_tells_a_missing_value_from_zero(lake, telling_
     assert_same_rows(chances.collect(), scored.select("probability").collect())
 
 
+def test_boosting_reports_its_rounds_and_takes_one_where_no_row_can_show_a_gain(lake, spark):
+    lonely = Samples.of(spark.range(1).selectExpr("'train' AS data_split", "0D AS only", "1D AS late"), target="late")
+    assert tree_study.nan_safe_boosting(lake, lonely)[1]["rounds"] == 1
+
+
 def test_incomplete_samples_are_kept_on_request(lake, samples):
     (result,) = tree_study.compare_models(lake, samples, keep_incomplete=True).collect()
 
