@@ -3,7 +3,9 @@
 A member of the wrong kind becomes null without harming its neighbours, and a broken body never stops a job.
 """
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -23,60 +25,39 @@ PAYLOAD_FLIGHT = struct_of(
     arrival=struct_of(iata=STRING, timezone=STRING, scheduled=STRING, delay=STRING),
 )
 
+# A member name that no stored body can know.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """One row per `response_id`, with the number of its stored `copies`."""
-    return responses.groupBy("response_id").agg(
-        F.first("fetched_at").alias("fetched_at"), F.first("body").alias("body"), F.count("*").alias("copies")
-    )
-
-
-def parse_responses(responses: DataFrame, members: StructType = PAYLOAD_FLIGHT) -> DataFrame:
-    """One row per response, with its `payload` (null unless a JSON object) and usable `flights` (or null).
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """One row per response, with its usable `flights` (or null).
 
-    Only the `members` of each flight are kept; the parser skips the others.
+    Bodies are parsed where they are read. Copies are removed afterwards, so no body is ever sorted or shuffled.
     """
-    # Parsers stop after the first value. Inside an envelope, text that follows the body's object is an error too.
-    enclosed = F.concat(F.lit('{"bodies":['), "body", F.lit('],"closed":true}'))
-    payload = struct_of(error=STRING, data=ArrayType(members))
-    envelope = struct_of(bodies=ArrayType(payload), closed=BOOLEAN, fault=STRING)
-    # The typed parser is fast, but can lose a whole list over one odd element. Such bodies are read again as
-    # variants, whose members are cast one by one.
-    typed = F.from_json(enclosed, envelope, _STRICT_JSON)
-    tolerant = F.try_variant_get(F.try_parse_json(enclosed), "$", envelope.simpleString())
-    parsed = evaluated_once(F.when(F.isnull("typed.fault"), F.col("typed")).otherwise(tolerant))
-    return (
-        distinct_responses(responses)
-        .withColumn("typed", typed)
-        .select("response_id", "fetched_at", "copies", parsed.alias("parsed"))
-        .selectExpr("*", "CASE WHEN parsed.closed AND size(parsed.bodies) = 1 THEN parsed.bodies[0] END AS payload")
-        .drop("parsed")
-        .selectExpr("*", "CASE WHEN payload.error IS NULL THEN payload.data END AS flights")
-    )
+    return _with_payload(responses, PAYLOAD_FLIGHT).drop("payload").distinct()
 
 
-def response_outcome() -> Column:
-    """'malformed', 'error', 'empty' or 'ok' for a row of `parse_responses`."""
-    return (
+def audit_responses(responses: DataFrame) -> DataFrame:
+    """What each response held: its outcome, the service's error code and the number of flights."""
+    outcome = (
         F.when(F.isnull("payload"), "malformed")
         .when(F.isnotnull("payload.error"), "error")
         .when(F.array_size("flights") > 0, "ok")
         .otherwise("empty")
     )
-
-
-def audit_responses(responses: DataFrame) -> DataFrame:
-    """What each response held: its outcome, the service's error code and the number of flights."""
-    return parse_responses(responses, members=struct_of(flight_date=STRING)).select(
-        "response_id",
-        "fetched_at",
-        "copies",
-        response_outcome().alias("outcome"),
-        F.get_json_object("payload.error", "$.code").alias("error_code"),
-        F.coalesce(F.array_size("flights"), F.lit(0)).alias("flight_count"),
+    findings = {
+        "outcome": outcome,
+        "error_code": F.get_json_object("payload.error", "$.code"),
+        "flight_count": F.coalesce(F.array_size("flights"), F.lit(0)),
+    }
+    return (
+        _with_payload(responses, struct_of(flight_date=STRING))
+        .withColumns(findings)
+        .groupBy("response_id", "fetched_at", *findings)
+        .agg(F.count("*").alias("copies"))
+        .select("response_id", "fetched_at", "copies", *findings)
     )
 
 
@@ -94,3 +75,25 @@ def flatten_flights(parsed: DataFrame) -> DataFrame:
         .selectExpr("response_id", "position + 1 AS item_no", "fetched_at", *members)
         .withColumns(delays)
     )
+
+
+def _with_payload(responses: DataFrame, members: StructType) -> DataFrame:
+    """Every row's id, time, `payload` (null unless a JSON object) and `flights`, of which only `members` are read."""
+    # Parsers stop after the first value. Inside an envelope, text that follows the body's object is an error too:
+    # the body is a single value just if the seal comes second.
+    enclosed = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    payload = struct_of(error=STRING, data=ArrayType(members), **{_SEAL: BOOLEAN})
+    envelope = struct_of(**{_SEAL: ArrayType(payload)}, fault=STRING)
+    # The typed parser is fast, but can lose a whole list over one odd element. Such bodies are read again as
+    # variants, whose members are cast one by one.
+    typed = F.from_json(enclosed, envelope, _STRICT_JSON)
+    tolerant = F.try_variant_get(F.try_parse_json(enclosed), "$", envelope.simpleString())
+    parsed = F.when(F.isnull("typed.fault"), F.col("typed")).otherwise(tolerant)
+    return (
+        responses.withColumn("typed", typed)
+        .select("response_id", "fetched_at", evaluated_once(parsed).alias("parsed"))
+        .withColumn("bodies", F.col("parsed")[_SEAL])
+        .selectExpr("*", f"CASE WHEN size(bodies) = 2 AND get(bodies, 1).{_SEAL} THEN bodies[0] END AS payload")
+        .drop("parsed", "bodies")
+        .selectExpr("*", "CASE WHEN payload.error IS NULL THEN payload.data END AS flights")
+    )
