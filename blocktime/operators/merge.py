@@ -1,21 +1,30 @@
-"""Merging newer versions of rows into stored ones."""
+"""Merging newer versions of rows into stored ones. Null keys equal each other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from blocktime.operators.joins import Dimension
-from blocktime.operators.ranking import newest_per_key
 
 
-def merge_newest(stored: DataFrame, updates: Dimension, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """`stored` after applying `updates`, which hold one row per key. Null keys equal each other.
+def newer_than_stored(stored: DataFrame, updates: Dimension, keys: Sequence[str], version: Sequence[str]) -> Dimension:
+    """The `updates`, one per key, whose `version` is greater than any stored one. A null version is the oldest.
 
-    An updated key keeps a single row, the one with the greatest `version`; a null version is the oldest. Rows
-    of other keys stay, repeats included, and are not even shuffled while the updates are few. Applying the
-    same updates again, or in another order, gives the same rows.
+    Only the keys and versions of the stored rows are read.
     """
     updated_keys = Dimension(updates.rows.select(*keys), updates.size_bytes)
-    untouched = updated_keys.joined_to(stored, keys, "left_anti", null_safe=True)
-    challenged = updated_keys.joined_to(stored, keys, "left_semi", null_safe=True)
-    return untouched.unionByName(newest_per_key(challenged.unionByName(updates.rows), keys, version))
+    challenged = updated_keys.joined_to(stored.select(*keys, *version), keys, "left_semi", null_safe=True)
+    held = challenged.groupBy(*keys).agg(F.max(F.struct(*version)).alias("_held"))
+    # There is at most one such row per update, and it is no larger.
+    compared = Dimension(held, updates.size_bytes).joined_to(updates.rows, keys, null_safe=True)
+    return Dimension.of(compared.where(F.isnull("_held") | (F.struct(*version) > F.col("_held"))).drop("_held"))
+
+
+def replace_keys(stored: DataFrame, updates: Dimension, keys: Sequence[str]) -> DataFrame:
+    """`stored` with each update in place of all rows of its key, from a single scan.
+
+    Rows of other keys stay, repeats included, and are not even shuffled while the updates are few.
+    """
+    updated_keys = Dimension(updates.rows.select(*keys), updates.size_bytes)
+    return updated_keys.joined_to(stored, keys, "left_anti", null_safe=True).unionByName(updates.rows)

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.functions.numbers import percent
+from blocktime.functions.numbers import percent, percent_type
 from blocktime.functions.risk import (
     DECISION_THRESHOLD,
     IN_FLIGHT,
@@ -46,6 +46,9 @@ PREDICTION_COLUMNS = (
     "label",
 )
 
+# In stored predictions whose outcome was filled in later: the score that told it.
+OUTCOME_SOURCE = "outcome_score_id"
+
 
 def predictions(scores: DataFrame, carried: Sequence[str] = ("score_id",)) -> DataFrame:
     """One row per score: the `carried` columns, percentages, risk levels, route and any known outcome.
@@ -58,7 +61,12 @@ def predictions(scores: DataFrame, carried: Sequence[str] = ("score_id",)) -> Da
 
 def identity_columns(published: DataFrame) -> list[str]:
     """The columns of `predictions` that identify a score or lookup. They also break ties between equal rows."""
-    return [name for name in published.columns if name not in PREDICTION_COLUMNS]
+    return [name for name in published.columns if name not in (*PREDICTION_COLUMNS, OUTCOME_SOURCE)]
+
+
+def disagreement() -> Column:
+    """By how many points the in-flight forest and boosted trees differ on a row of `predictions`."""
+    return F.abs(F.col("rf_in_pct") - F.col("gbt_in_pct")).cast(percent_type(2))
 
 
 def latest_per_flight(published: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blocktime.functions.dates import timestamp_literal, utc_now
@@ -13,30 +13,44 @@ from blocktime.operators.quality import compare_loads
 from blocktime.plans import tables
 from blocktime.plans.reports import Report, report
 from blocktime.schemas import FLIGHT_RECORD
-from blocktime.session import run_concurrently
-from blocktime.sources.deliveries import parse_lines, read_data_lines
+from blocktime.sources.deliveries import ParsedLines, classify_lines, read_lines, status_counts
 from blocktime.sources.formats import read_source, source_format
 from blocktime.sources.lake import Lake
 
 
-def build_bronze(lake: Lake, records: DataFrame, built_from: str | None = None) -> Report:
+def build_bronze(lake: Lake, records: DataFrame, built_from: str | None = None, is_staged: bool = False) -> Report:
     """Store the records unchanged but for the time of their ingestion, and verify the stored table."""
     stamped = records.select(*FLIGHT_RECORD.names, timestamp_literal(utc_now()).alias("bronze_ingestion_timestamp"))
-    written = lake.overwrite(tables.BRONZE, stamped, built_from=built_from or uuid.uuid4().hex)
+    written = lake.overwrite(tables.BRONZE, stamped, built_from=built_from or uuid.uuid4().hex, is_staged=is_staged)
     lake.verify(tables.BRONZE, written["rows"], stamped.schema)
     return report("bronze", rows=written["rows"], columns=len(stamped.columns))
 
 
-def ingest_deliveries(lake: Lake, source: str) -> Report:
-    """Build bronze from the delivered CSV files at `source`. Bad lines are kept aside with their text."""
-    parsed = parse_lines(read_data_lines(lake.spark, source))
-    good, bad, all_lines = run_concurrently(
-        lake.spark,
-        lambda: build_bronze(lake, parsed.good)["rows"],
-        lambda: lake.overwrite(tables.BAD_LINES, parsed.bad)["rows"],
-        lake.spark.read.text(source).count,
-    )
-    return report("deliveries", lines=all_lines, good_lines=good, bad_lines=bad, skipped_lines=all_lines - good - bad)
+def ingest_deliveries(lake: Lake, source: str, built_from: str | None = None) -> Report:
+    """Build bronze from the delivered CSV files at `source`. Bad lines are kept aside with their text.
+
+    The files are read and parsed once, and lines of each status are counted on the way.
+    """
+    lines = classify_lines(read_lines(lake.spark, source))
+    with lake.staged(lines, measures=status_counts()) as (classified, counts):
+        good, bad = ParsedLines.of(classified)
+        lake.overwrite(tables.BAD_LINES, bad, is_staged=True)
+        build_bronze(lake, good, built_from, is_staged=True)
+    return report("deliveries", lines=counts.pop("rows"), **counts)
+
+
+def load_bronze(lake: Lake, source: str, built_from: str | None = None) -> Report:
+    """Build bronze from a source of any format. CSV is taken as a delivery, so a bad line does not stop the job."""
+    if source_format(source) == "csv":
+        return ingest_deliveries(lake, source, built_from)
+    return build_bronze(lake, read_source(lake.spark, source, FLIGHT_RECORD), built_from)
+
+
+def source_rows(spark: SparkSession, source: str) -> DataFrame:
+    """One row for each record that a source offers to bronze, good or bad."""
+    if source_format(source) == "csv":
+        return read_lines(spark, source).where("NOT is_header AND line_text <> ''")
+    return read_source(spark, source, FLIGHT_RECORD)
 
 
 def audit_sources(records: DataFrame, paths: Sequence[str], multiline_csv: bool = False) -> DataFrame:

@@ -1,24 +1,32 @@
 """Bronze, silver and gold from one entry point that can be restarted."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blocktime.errors import UsageError
-from blocktime.functions.risk import delay_label
+from blocktime.functions.risk import DELAYED_FROM_MINUTES
 from blocktime.operators.silver import EXCLUDED_YEAR
 from blocktime.plans import tables
-from blocktime.plans.bronze import build_bronze
+from blocktime.plans.bronze import load_bronze, source_rows
 from blocktime.plans.gold import build_gold
 from blocktime.plans.reports import Report, report
 from blocktime.plans.silver import build_silver, silver_version
-from blocktime.schemas import FLIGHT_RECORD
-from blocktime.sources.formats import read_source, source_version
+from blocktime.sources.formats import source_version
 from blocktime.sources.lake import Lake
 
 LAYERS = ("bronze", "silver", "gold")
 
+_RECONCILIATION = """
+    WITH layers (step, layer, rows_out, delayed_rows) AS (
+        SELECT 1, 'bronze', count(*), count_if(nanvl(arr_delay, NULL) >= :late) FROM {bronze}
+        UNION ALL
+        SELECT 2, 'silver', count(*), count_if(nanvl(arrival_delay, NULL) >= :late) FROM {silver}
+        UNION ALL
+        SELECT 3, 'gold', count(*), count_if(label = 1) FROM {gold}
+    )
+    SELECT layer, rows_in, rows_out, rows_in - rows_out AS rows_dropped, delayed_rows
+    FROM (SELECT *, coalesce(lag(rows_out) OVER (ORDER BY step), :offered) AS rows_in FROM layers)
+"""
+
 
 def refresh_history(
     lake: Lake, source: str | None, excluded_year: int | None = EXCLUDED_YEAR, up_to: str = "gold"
@@ -34,7 +42,7 @@ def refresh_history(
     if source is not None:
         raw = source_version(lake.spark, source)
         if not lake.keep_tables(raw, tables.BRONZE):
-            built["bronze"] = build_bronze(lake, read_source(lake.spark, source, FLIGHT_RECORD), raw)
+            built["bronze"] = load_bronze(lake, source, raw)
     cleaned = f"{lake.require(tables.BRONZE).built_from}, without the year {excluded_year}"
     if up_to != "bronze" and not lake.keep_tables(cleaned, tables.SILVER):
         built["silver"] = build_silver(lake, lake.read(tables.BRONZE), excluded_year, cleaned)
@@ -47,24 +55,6 @@ def refresh_history(
 
 def reconcile_layers(lake: Lake, source: str) -> DataFrame:
     """Per stored layer: the rows that went in, came out and were dropped, and how many are delayed flights."""
-    stages = [
-        (read_source(lake.spark, source, FLIGHT_RECORD), F.lit(0.0)),
-        (lake.read(tables.BRONZE), delay_label("arr_delay")),
-        (lake.read(tables.SILVER), delay_label("arrival_delay")),
-        (lake.read(tables.GOLD), F.col("label")),
-    ]
-    counts = [
-        rows.agg(
-            F.lit(step).alias("step"),
-            F.lit(layer).alias("layer"),
-            F.count("*").alias("rows_out"),
-            F.count_if(label == 1).alias("delayed_rows"),
-        )
-        for step, (layer, (rows, label)) in enumerate(zip(["source", *LAYERS], stages))
-    ]
-    return (
-        reduce(DataFrame.union, counts)
-        .withColumn("rows_in", F.expr("lag(rows_out) OVER (ORDER BY step)"))
-        .where(F.col("step") > 0)
-        .selectExpr("layer", "rows_in", "rows_out", "rows_in - rows_out AS rows_dropped", "delayed_rows")
-    )
+    bronze, silver, gold = map(lake.create_view, (tables.BRONZE, tables.SILVER, tables.GOLD))
+    values = {"offered": source_rows(lake.spark, source).count(), "late": DELAYED_FROM_MINUTES}
+    return lake.spark.sql(_RECONCILIATION.format(bronze=bronze, silver=silver, gold=gold), values)

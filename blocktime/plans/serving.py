@@ -14,6 +14,7 @@ from blocktime.ml.models import score
 from blocktime.ml.registry import SERVING_ALIAS, ModelRegistry
 from blocktime.operators.alternatives import recommend
 from blocktime.operators.lookups import LOOKUP_KEY, History
+from blocktime.operators.outcomes import awaiting_outcomes
 from blocktime.operators.predictions import DELAYED, IN_PCT, IN_RISK, MODEL_NAMES, phase_predictions, predictions
 from blocktime.plans import tables
 from blocktime.plans.lookups import build_lookups, read_lookup_gold
@@ -26,9 +27,14 @@ from blocktime.sources.lake import Batch, Lake
 _PHASE_DETAILS = ("crs_elapsed_time", "distance")
 
 
+def append_predictions(lake: Lake, rows: DataFrame, batch: Batch) -> Report:
+    """Append rows of `predictions` to their table, which is divided by the day on which they were made."""
+    return lake.append(tables.PREDICTIONS, rows, batch.id, day_of="prediction_timestamp")
+
+
 def publish_predictions(lake: Lake, rows: DataFrame, batch: Batch) -> Report:
     """Append rows of `predictions` to their table, and report how many were saved and how many it holds."""
-    saved = lake.append(tables.PREDICTIONS, rows, batch.id)["rows"]
+    saved = append_predictions(lake, rows, batch)["rows"]
     return report("predictions", rows_saved=saved, table_rows=lake.read(tables.PREDICTIONS).count())
 
 
@@ -48,7 +54,8 @@ def publish_recommendations(lake: Lake, rows: DataFrame, batch: Batch) -> Report
         "flights_covered": F.count_if(F.col("recommendation_rank") == 1),
         "mean_improvement": F.avg(F.col("improvement_percentage").cast("double")),
     }
-    return report("recommendations", **lake.append(tables.RECOMMENDATIONS, rows, batch.id, measures=measures))
+    written = lake.append(tables.RECOMMENDATIONS, rows, batch.id, measures=measures, day_of="recommendation_timestamp")
+    return report("recommendations", **written)
 
 
 def publish_scores(lake: Lake, scores: DataFrame, batch: Batch) -> Report:
@@ -58,7 +65,7 @@ def publish_scores(lake: Lake, scores: DataFrame, batch: Batch) -> Report:
     the tables has another layout, none is written.
     """
     outputs = {
-        tables.PREDICTIONS: (publish_predictions, predictions(scores)),
+        tables.PREDICTIONS: (publish_predictions, awaiting_outcomes(predictions(scores))),
         tables.PHASE_PREDICTIONS: (publish_phase_predictions, phase_predictions(scores)),
         tables.RECOMMENDATIONS: (publish_recommendations, recommend(predictions(scores))),
     }

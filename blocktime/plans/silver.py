@@ -12,7 +12,7 @@ from blocktime.plans.reports import Report, report
 from blocktime.plans.upsert import upsert
 from blocktime.schemas import LEG_KEY
 from blocktime.session import observe
-from blocktime.sources.deliveries import data_lines, parse_lines
+from blocktime.sources.deliveries import parse_lines
 from blocktime.sources.formats import source_version
 from blocktime.sources.lake import Lake
 
@@ -42,9 +42,9 @@ def build_silver(
 def merge_deliveries(lake: Lake, lines: DataFrame, excluded_year: int | None = EXCLUDED_YEAR) -> Report:
     """Merge a table of delivered lines into stored silver. A leg's newest good line replaces its stored rows."""
     lake.require(tables.SILVER)
-    delivered = silver_flights(parse_lines(data_lines(lines)).good, excluded_year, *DELIVERY_VERSION)
+    delivered = silver_flights(parse_lines(lines).good, excluded_year, *DELIVERY_VERSION)
     legs = upsert(lake, tables.SILVER, delivered, LEG_KEY, list(DELIVERY_VERSION), SILVER_PARTITIONS)
-    return report("merge", delivered_legs=legs)
+    return report("merge", changed_legs=legs)
 
 
 def stored_history(lake: Lake) -> History:

@@ -1,44 +1,94 @@
-"""Updating a stored table in place, at the cost of only the partitions that change."""
+"""Keeping one row per key in a stored table, at the cost of only what changes."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.functions.dates import period_of
-from blocktime.operators.joins import Dimension
-from blocktime.operators.merge import merge_newest
+from blocktime.operators.joins import Dimension, has_key_in
+from blocktime.operators.merge import newer_than_stored, replace_keys
 from blocktime.operators.ranking import newest_per_key
-from blocktime.schemas import FLIGHT_KEY
 from blocktime.sources.lake import Lake
 
+FOLD_AFTER_BATCHES = 32
+
 
 def upsert(
     lake: Lake, table: str, rows: DataFrame, keys: Sequence[str], version: Sequence[str], partition_by: Sequence[str]
 ) -> int:
-    """Merge `rows` into the table, creating it if absent, and return the number of keys offered.
+    """Merge `rows` into the table, creating it if absent, and return the number of keys that changed.
 
     Per key the greatest `version` wins, whether stored or new, so late and repeated rows do no harm and a
-    stopped upsert can simply be run again. The `partition_by` columns must follow from the keys.
+    stopped upsert can simply be run again. Only partitions in which a key changes are rewritten. The
+    `partition_by` columns must follow from the keys.
     """
     newest = newest_per_key(rows, keys, version)
     if not lake.exists(table):
-        return lake.overwrite(table, newest, partition_by=partition_by)["rows"]
+        return lake.overwrite(table, newest.hint("rebalance", *partition_by), partition_by=partition_by)["rows"]
 
     lake.finish_replacements(table)
-    updates = Dimension.of(newest)
-    partition = F.to_json(F.struct(*partition_by))
-    keys_by_partition = dict(updates.rows.groupBy(partition).count().collect())
-    if keys_by_partition:
-        stored = lake.read_folder(table).where(partition.isin(*keys_by_partition))
-        lake.replace_partitions(table, merge_newest(stored, updates, keys, version))
-    return sum(keys_by_partition.values())
+    stored = lake.read_folder(table)
+    winners = _winners(stored, newest, keys, version, partition_by)
+    if winners.size_bytes:
+        changing = stored.where(in_partitions_of(winners.rows, partition_by))
+        lake.replace_partitions(table, replace_keys(changing, winners, keys))
+    return winners.rows.count()
+
+
+def in_partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """A filter by which a scan opens only the partitions that `rows` fall in."""
+    partitions = rows.select(F.xxhash64(*partition_by)).distinct().collect()
+    return has_key_in(partition_by, [partition for (partition,) in partitions])
 
 
-def upsert_flights(lake: Lake, table: str, rows: DataFrame, version: Sequence[str], partition_unit: str) -> int:
-    """`upsert` with one row per flight, partitioned by the flight date's 'month' or 'day'.
+@dataclass(frozen=True)
+class CurrentTable:
+    """The newest row of every key, for a stream of small batches.
 
-    The partition column is named after the unit, so a table cannot be continued with another one by mistake.
+    A batch only appends its own winners to the table `<name>_changes`, so it costs what it holds. The changes are
+    folded into the table itself every `fold_after` batches. That is partitioned by the 'day', 'month' or 'year' of
+    the key `dated_by`, in a column named after the unit, so it cannot be continued with another one by mistake.
     """
-    partitioned = rows.withColumn(partition_unit, period_of("flight_date", partition_unit))
-    return upsert(lake, table, partitioned, FLIGHT_KEY, version, [partition_unit])
+
+    lake: Lake
+    name: str
+    keys: Sequence[str]
+    version: Sequence[str]
+    dated_by: str
+    partition_unit: str = "day"
+    fold_after: int = FOLD_AFTER_BATCHES
+
+    @property
+    def changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def offer(self, rows: DataFrame, batch_id: str) -> int:
+        """Take in a batch and return its number of keys. Offering it again does no harm, even after a fold."""
+        newest = newest_per_key(rows, self.keys, self.version)
+        dated = newest.withColumn(self.partition_unit, period_of(self.dated_by, self.partition_unit))
+        offered = self.lake.append(self.changes, dated, batch_id)["rows"]
+        if len(self.lake.batches(self.changes)) >= self.fold_after:
+            self.fold()
+        return offered
+
+    def fold(self) -> None:
+        """Merge the waiting changes into the table. They are dropped only afterwards, so a stop loses none."""
+        if waiting := self.lake.batches(self.changes):
+            changes = self.lake.read_batches(self.changes, waiting)
+            upsert(self.lake, self.name, changes, self.keys, self.version, [self.partition_unit])
+            self.lake.drop_batches(self.changes, waiting)
+
+    def read(self) -> DataFrame:
+        """The current rows, including the changes that are not folded in yet."""
+        newest = newest_per_key(self.lake.read_folder(self.changes), self.keys, self.version)
+        stored = self.lake.read_or_empty(self.name, newest.schema)
+        return replace_keys(stored, _winners(stored, newest, self.keys, self.version, [self.partition_unit]), self.keys)
+
+
+def _winners(
+    stored: DataFrame, newest: DataFrame, keys: Sequence[str], version: Sequence[str], partition_by: Sequence[str]
+) -> Dimension:
+    offered = Dimension.of(newest)
+    return newer_than_stored(stored.where(in_partitions_of(offered.rows, partition_by)), offered, keys, version)

@@ -39,10 +39,16 @@ class CatalogEntry:
             self._spark.catalog.createTable(self.name, uri, "parquet", schema, description=uri)
         return True
 
-    def add_partitions(self, column: str, values: Sequence[str]) -> None:
-        if values:
-            partitions = " ".join(f"PARTITION ({column} = {_quoted(value)})" for value in values)
-            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+    def add_partitions(self, folders: Sequence[Location]) -> None:
+        """Add the partitions in these folders, whose paths below the table read like 'column=value'."""
+        partitions = []
+        for folder in folders:
+            steps = (step.split("=") for step in folder.uri.removeprefix(f"{self._folder.uri}/").split("/"))
+            partitions.append(f"PARTITION ({', '.join(f'{column} = {_quoted(value)}' for column, value in steps)})")
+        if partitions:
+            self._spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+        else:
+            self._spark.catalog.refreshTable(self.name)
 
     def drop(self) -> None:
         catalog = self._spark.catalog

@@ -9,10 +9,13 @@ from pyspark.sql.types import StructField, StructType
 from blocktime.functions.evaluation import evaluated_once
 from blocktime.functions.text import if_shaped
 from blocktime.schemas import FLIGHT_RECORD, STRING
+from blocktime.session import session_with
 from blocktime.sources.formats import CSV_DIALECT, require_source
 
-# No line holds a line break. With those as its special characters, the CSV format takes each line as one field.
-WHOLE_LINES = {**CSV_DIALECT, "sep": "\r", "quote": "\n", "escape": "\n", "charToEscapeQuoteEscaping": "\n"}
+STATUSES = GOOD, BAD, SKIPPED = "good", "bad", "skipped"
+
+# Spark's increasing ids count the rows of a task in their lowest 33 bits.
+_ROW_IN_TASK = 2**33 - 1
 
 _TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 _NUMBER = r"[-+0-9.eE]*+|NaN|-?Inf(?:inity)?"
@@ -21,46 +24,66 @@ _UNREADABLE = "_unreadable"
 
 
 class ParsedLines(NamedTuple):
-    """`good` holds typed records and `bad` the other lines' text. Both keep the lines' further columns."""
+    """`good` holds typed records and `bad` the text of bad lines. Both keep the lines' further columns."""
 
     good: DataFrame
     bad: DataFrame
 
+    @classmethod
+    def of(cls, classified: DataFrame) -> "ParsedLines":
+        """Divide the result of `classify_lines`. Store or cache that first if both parts are used."""
+        good, bad = (classified.where(F.col("status") == status).drop("status") for status in (GOOD, BAD))
+        return cls(good.drop("line_text"), bad.drop(*FLIGHT_RECORD.names))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name`, `is_header` and `line_text` of every line in the files at `path`.
 
-def read_data_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name` and `line_text` of all lines in the CSV files at `path`, except headers and blank lines."""
+    A header is the first line of its file, whatever it says; Spark's CSV reader would pass over a blank one and
+    take a flight for it. Each task reads one split here, so that is the first row of a task that starts a file.
+    """
     require_source(spark, path)
-    lines = spark.read.options(**WHOLE_LINES).csv(path, schema="line_text string", header=True)
-    return lines.select("_metadata.file_name", "line_text")
+    one_split_per_task = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    lines = session_with(spark, one_split_per_task).read.text(path, recursiveFileLookup=True)
+    is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    is_header = is_first & (F.col("_metadata.file_block_start") == 0)
+    return lines.select("_metadata.file_name", is_header.alias("is_header"), F.col("value").alias("line_text"))
+
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Parse each `line_text` once, into a `status` and the record's columns. Only bad lines keep their text.
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The rows of a table of delivered lines that are neither a file's header nor empty."""
-    return lines.where(_holds_data())
+    Headers, as `is_header` or `line_no` tells them, and null or empty lines are skipped. Any other line is good if
+    it has one field per column and each is empty or fits its type.
+    """
+    is_header = F.col("is_header") if "is_header" in lines.columns else F.col("line_no") == 1
+    is_good = F.isnotnull("record") & F.isnull(f"record.{_UNREADABLE}")
+    status = F.when(~is_header & (F.col("line_text") != ""), F.when(is_good, GOOD).otherwise(BAD)).otherwise(SKIPPED)
+    return (
+        _with_record(lines)
+        .withColumns({"status": status, "line_text": F.when(status == BAD, F.col("line_text"))})
+        .select("*", "record.*")
+        .drop("is_header", "record", _UNREADABLE)
+    )
 
 
 def parse_lines(lines: DataFrame) -> ParsedLines:
-    """Parse `line_text`. A line is good if it has one field per column and each is empty or fits its type."""
-    parsed = _with_record(lines)
-    return ParsedLines(
-        good=parsed.where(_is_good()).select(*lines.columns, "record.*").drop("line_text", _UNREADABLE),
-        bad=parsed.where(~_is_good()).drop("record"),
-    )
+    """The good and the bad lines, for a job that needs only one of the two."""
+    return ParsedLines.of(classify_lines(lines))
+
+
+def status_counts() -> dict[str, Column]:
+    """Aggregates over classified lines: `good_lines`, `bad_lines` and `skipped_lines`."""
+    return {f"{status}_lines": F.count_if(F.col("status") == status) for status in STATUSES}
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:
     """For each file in a table of delivered lines, how many lines are good, bad and skipped."""
-    return (
-        _with_record(lines)
-        .groupBy("file_name")
-        .agg(
-            F.max("arrived_at").alias("arrived_at"),
-            F.count("*").alias("line_count"),
-            F.count_if(_holds_data() & _is_good()).alias("good_lines"),
-            F.count_if(_holds_data() & ~_is_good()).alias("bad_lines"),
-            (F.count("*") - F.count_if(_holds_data())).alias("skipped_lines"),
-        )
-    )
+    figures = {"arrived_at": F.max("arrived_at"), "line_count": F.count("*"), **status_counts()}
+    return classify_lines(lines).groupBy("file_name").agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
 def _with_record(lines: DataFrame) -> DataFrame:
@@ -74,11 +97,3 @@ def _with_record(lines: DataFrame) -> DataFrame:
     options = {**CSV_DIALECT, "columnNameOfCorruptRecord": _UNREADABLE}
     record = F.from_csv(if_shaped("line_text", ",".join(fields)), with_verdict.toDDL(), options)
     return lines.withColumn("record", evaluated_once(record))
-
-
-def _holds_data() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
-
-
-def _is_good() -> Column:
-    return F.isnotnull("record") & F.isnull(f"record.{_UNREADABLE}")

@@ -3,8 +3,8 @@
 Spark does all reading and writing. This module adds the conventions that make a job safe to run again:
 
 * A table exists once its folder holds a layout file, which is written after the rows.
-* An appended batch has a partition of its own, so appending it again replaces it.
-* Partitions that are to be replaced are written aside in full first, so a stopped replacement can be finished.
+* An appended batch has a partition of its own, so appending it again replaces it. It may be divided by day.
+* Rows that replace stored ones are written aside in full first, so a job that fails leaves the table as it was.
 
 A table must have one writer at a time.
 """
@@ -12,29 +12,31 @@ A table must have one writer at a time.
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from blocktime.errors import LayoutError, MissingSourceError, UsageError, VerificationError
 from blocktime.functions.dates import utc_now
-from blocktime.schemas import STRING, column_types
+from blocktime.schemas import DATE, STRING, column_types, struct_of
 from blocktime.session import literal_table, observe, shared_folder
 from blocktime.sources.catalog import CatalogEntry
 from blocktime.sources.files import Location, OwnFolders
 
-BATCH_ID = "batch_id"
+BATCH_ID, STORED_DAY = "batch_id", "stored_day"
 
 _LAYOUT_FILE = ".layout.json"
 _STAGED_FOLDER = ".staged"
 _WRITTEN_MARK = "_SUCCESS"
 _APPLIED_MARK = "_APPLIED"
 _DROPPED_MARK = "_DROPPED"
+_BATCH_TABLE_FILES = (".", "_", f"{BATCH_ID}=")
 
 
 @dataclass(frozen=True)
@@ -52,15 +54,25 @@ class Batch:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, its partitioning, and a note on the input that it was built from."""
+    """A table's columns, its partitioning, and a note on the input that it was built from.
+
+    A table of batches is partitioned by columns of the lake's own: the batch and, with `day_of`, that column's day.
+    """
 
     schema: StructType
     partition_by: tuple[str, ...] = ()
     built_from: str | None = None
+    day_of: str | None = None
 
     @property
     def in_batches(self) -> bool:
-        return self.partition_by == (BATCH_ID,)
+        return BATCH_ID in self.partition_by
+
+    @property
+    def stored_schema(self) -> StructType:
+        """The table's columns and the lake's own."""
+        own = struct_of(**{BATCH_ID: STRING, STORED_DAY: DATE})
+        return StructType([*self.schema, *(field for field in own if field.name in self.partition_by)])
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
@@ -68,7 +80,7 @@ class Layout:
     @classmethod
     def from_json(cls, text: str) -> "Layout":
         stored = json.loads(text)
-        return cls(StructType.fromJson(stored["schema"]), tuple(stored["partition_by"]), stored["built_from"])
+        return cls(StructType.fromJson(stored.pop("schema")), tuple(stored.pop("partition_by")), **stored)
 
 
 class Lake:
@@ -151,13 +163,35 @@ class Lake:
             self.register(table, batch_id)
         return stored
 
-    def read_batches(self, table: str, batch_ids: Sequence[str]) -> DataFrame:
-        """The rows of these batches. Batches appended later never show in the returned frame."""
-        schema = self.require(table).schema
+    def read_batches(self, table: str, batch_ids: Sequence[str], from_day: date | None = None) -> DataFrame:
+        """The rows of these batches. Batches appended later never show in the returned frame.
+
+        With `from_day`, a table that is divided by day opens no file of an earlier day.
+        """
+        layout, rows = self.require(table), self.read_stored(table, batch_ids)
+        if from_day and layout.day_of:
+            rows = rows.where(F.col(STORED_DAY) >= from_day)
+        return rows.drop(*layout.partition_by)
+
+    def read_stored(self, table: str, batch_ids: Sequence[str]) -> DataFrame:
+        """The rows of these batches with their partition columns, as `replace_partitions` takes them."""
+        schema = self.require(table).stored_schema
         if not batch_ids:
             return literal_table(self.spark, [], schema)
         folders = [self._batch_folder(table, batch_id).uri for batch_id in batch_ids]
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.folder(table).uri).parquet(*folders)
+
+    @contextmanager
+    def staged(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), measures: Mapping[str, Column] | None = None
+    ) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+        """Compute `rows` once into a folder that lasts for this block; gives them back, with their figures."""
+        folder = self._own.make(self.root / _STAGED_FOLDER / uuid.uuid4().hex)
+        try:
+            written = _write(rows, folder, partition_by, measures)
+            yield self.spark.read.schema(rows.schema).parquet(folder.uri).select(rows.columns), written
+        finally:
+            self._own.remove(folder)
 
     def overwrite(
         self,
@@ -167,16 +201,18 @@ class Lake:
         partition_by: Sequence[str] = (),
         built_from: str | None = None,
         measures: Mapping[str, Column] | None = None,
+        is_staged: bool = False,
     ) -> dict[str, Any]:
         """Replace the table, or the remains of a broken write, with `rows` and register it.
 
+        A finished table is not touched before all new rows are computed; `is_staged` says that they are already.
         Returns the number of `rows` written and the values of `measures`, which are computed in passing.
         """
-        self._entry(table).drop()
-        folder = self._own.make(self.folder(table))
-        written = _write(rows, folder, partition_by, measures)
-        (folder / _LAYOUT_FILE).create_text(Layout(rows.schema, tuple(partition_by), built_from).to_json())
-        self.register(table)
+        layout = Layout(rows.schema, tuple(partition_by), built_from)
+        if is_staged or not self.exists(table):
+            return self._replace(table, layout, rows, measures)
+        with self.staged(rows, measures=measures) as (computed, written):
+            self._replace(table, layout, computed)
         return written
 
     def require_appendable(self, table: str, schema: StructType) -> None:
@@ -184,7 +220,7 @@ class Lake:
         layout, folder = self.layout(table), self.folder(table)
         if layout and layout.in_batches:
             _require_same_columns(table, layout.schema, schema)
-        elif layout or any(not found.name.startswith((".", f"{BATCH_ID}=")) for found in (folder / "*").matches()):
+        elif layout or any(not found.name.startswith(_BATCH_TABLE_FILES) for found in (folder / "*").matches()):
             raise LayoutError(f"{folder.uri} holds files that are not batches of the table {table}")
 
     def append(
@@ -195,20 +231,26 @@ class Lake:
         *,
         measures: Mapping[str, Column] | None = None,
         keep_empty: bool = True,
+        day_of: str | None = None,
     ) -> dict[str, Any]:
         """Add `rows` as one batch, creating the table if absent; returns the same as `overwrite`.
 
         Earlier batches stay, and an earlier attempt at this one is replaced. Another layout is refused.
-        Without `keep_empty`, a batch that turns out to have no rows leaves nothing behind.
+        Without `keep_empty`, a batch that turns out to have no rows leaves nothing behind. A table that is
+        created with `day_of` divides all its batches by the day of that timestamp column.
         """
         self.require_appendable(table, rows.schema)
+        partition_by = (BATCH_ID, STORED_DAY) if day_of else (BATCH_ID,)
+        layout = self.layout(table) or Layout(rows.schema, partition_by, day_of=day_of)
+        if layout.day_of:
+            rows = rows.withColumn(STORED_DAY, F.to_date(layout.day_of))
         is_new = not self.folder(table).exists()
         folder = self._own.make(self.folder(table))
         batch_folder = self._own.make(self._batch_folder(table, batch_id))
-        written = _write(rows, batch_folder, (), measures)
+        written = _write(rows, batch_folder, layout.partition_by[1:], measures)
         if written["rows"] or keep_empty:
             if not self.exists(table):
-                (folder / _LAYOUT_FILE).create_text(Layout(rows.schema, (BATCH_ID,)).to_json())
+                (folder / _LAYOUT_FILE).create_text(layout.to_json())
             self.register(table, batch_id)
         else:
             self._own.remove(folder if is_new else batch_folder)
@@ -221,7 +263,7 @@ class Lake:
         `finish_replacements` complete the swap.
         """
         layout = self.require(table)
-        _require_same_columns(table, layout.schema, rows.schema)
+        _require_same_columns(table, layout.stored_schema, rows.schema)
         staged = self._own.make(self.folder(table) / _STAGED_FOLDER / uuid.uuid4().hex)
         _write(rows, staged)
         self._apply(table, layout, staged)
@@ -237,20 +279,28 @@ class Lake:
         Naming the one batch that an existing entry lacks saves listing them all.
         """
         layout, entry = self.require(table), self._entry(table)
+        created = entry.ensure(layout.stored_schema, layout.partition_by)
         if layout.in_batches:
-            created = entry.ensure(StructType([*layout.schema, StructField(BATCH_ID, STRING)]), [BATCH_ID])
-            entry.add_partitions(BATCH_ID, self.batches(table) if created or not new_batch_id else [new_batch_id])
+            batch_ids = self.batches(table) if created or not new_batch_id else [new_batch_id]
+            folders = [self._batch_folder(table, batch_id) for batch_id in batch_ids]
+            if layout.day_of:
+                folders = [day for folder in folders for day in (folder / f"{STORED_DAY}=*").matches()]
+            entry.add_partitions(folders)
+        elif layout.partition_by:
+            self.spark.catalog.recoverPartitions(entry.name)
         else:
-            entry.ensure(layout.schema, layout.partition_by)
-            if layout.partition_by:
-                self.spark.catalog.recoverPartitions(entry.name)
-            else:
-                self.spark.catalog.refreshTable(entry.name)
+            self.spark.catalog.refreshTable(entry.name)
+
+    def create_view(self, table: str, name: str | None = None) -> str:
+        """Let SQL in this session find the table by `name`, by default one that no other database's table gets."""
+        name = name or f"{self.database}_{table}"
+        self.read(table).createOrReplaceTempView(name)
+        return name
 
     def create_views(self) -> None:
         """Let SQL in this session find every table by its bare name."""
         for table in self.tables():
-            self.read(table).createOrReplaceTempView(table)
+            self.create_view(table, table)
 
     def verify(self, table: str, row_count: int, schema: StructType) -> None:
         """Read the table back by name; fail unless it has that many rows and exactly those columns."""
@@ -264,17 +314,26 @@ class Lake:
             raise VerificationError(f"The table {table} holds {found} rows, but {row_count} were written")
 
     def drop(self, table: str) -> bool:
-        """Drop the table from the catalog and tell whether its folder is gone too.
+        """Drop the table and tell whether its folder is gone too.
 
         Only a folder that this lake object made is removed. Files of earlier runs are left to their owner, but
-        appended batches are marked as dropped, so that the table's next run starts without them.
+        their layout and batches are marked as dropped. The table no longer exists, and may come back with any columns.
         """
         self._entry(table).drop()
         self._own.remove(self.folder(table))
-        for batch_id in self.batches(table):
-            (self._batch_folder(table, batch_id) / _DROPPED_MARK).create_text("")
+        self.drop_batches(table, self.batches(table))
+        if self.exists(table):
+            layout_file = self.folder(table) / _LAYOUT_FILE
+            layout_file.move_to(layout_file.parent / f".dropped-{Batch.new().id}{_LAYOUT_FILE}")
         return not self.folder(table).exists()
 
+    def drop_batches(self, table: str, batch_ids: Sequence[str]) -> None:
+        """Stop reading these batches. Those that this lake object wrote are removed, and the others marked."""
+        self._entry(table).drop()
+        for folder in (self._batch_folder(table, batch_id) for batch_id in batch_ids):
+            (folder / _DROPPED_MARK).create_text("")
+            self._own.remove(folder)
+
     def _batch_folder(self, table: str, batch_id: str) -> Location:
         return self.folder(table) / f"{BATCH_ID}={_checked(batch_id, '[A-Za-z0-9][A-Za-z0-9_.-]*')}"
 
@@ -285,9 +344,20 @@ class Lake:
     def _entry(self, table: str) -> CatalogEntry:
         return CatalogEntry(self.database, self.folder(table))
 
+    def _replace(
+        self, table: str, layout: Layout, rows: DataFrame, measures: Mapping[str, Column] | None = None
+    ) -> dict[str, Any]:
+        self._entry(table).drop()
+        folder = self._own.make(self.folder(table))
+        written = _write(rows, folder, layout.partition_by, measures)
+        (folder / _LAYOUT_FILE).create_text(layout.to_json())
+        self.register(table)
+        return written
+
     def _apply(self, table: str, layout: Layout, staged: Location) -> None:
-        writer = self.spark.read.schema(layout.schema).parquet(staged.uri).write.partitionBy(*layout.partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder(table).uri, mode="overwrite")
+        rows = self.spark.read.schema(layout.stored_schema).parquet(staged.uri)
+        writer = rows.write.partitionBy(*layout.partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder(table).uri, mode="overwrite")
         self.register(table)
         (staged / _WRITTEN_MARK).move_to(staged / _APPLIED_MARK)
         self._own.remove(staged)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from blocktime.plans import tables
 from blocktime.plans.reports import report
 from blocktime.schemas import DELIVERY_LINE
-from blocktime.session import run_concurrently
-from blocktime.sources.deliveries import data_lines, parse_lines
+from blocktime.session import cached
+from blocktime.sources.deliveries import ParsedLines, classify_lines
 from blocktime.sources.lake import Batch, Lake
 from blocktime.streaming.landing import Landing
 
@@ -16,12 +16,10 @@ def stream_deliveries(lake: Lake, landing: Landing) -> StreamingQuery:
     """Append each good line to the streamed bronze table exactly once, and keep bad lines aside."""
 
     def store(lines: DataFrame, batch: Batch) -> None:
-        parsed = parse_lines(lines)
-        good, bad = run_concurrently(
-            lake.spark,
-            lambda: lake.append(tables.STREAMED_BRONZE, parsed.good.drop("line_no"), batch.id),
-            lambda: lake.append(tables.STREAMED_BAD_LINES, parsed.bad, batch.id),
-        )
+        with cached(classify_lines(lines)) as classified:
+            parsed = ParsedLines.of(classified)
+            good = lake.append(tables.STREAMED_BRONZE, parsed.good.drop("line_no"), batch.id)
+            bad = lake.append(tables.STREAMED_BAD_LINES, parsed.bad, batch.id, keep_empty=False)
         report("streamed_deliveries", batch_id=batch.id, good_lines=good["rows"], bad_lines=bad["rows"])
 
-    return landing.start(lake, "deliveries", data_lines(landing.read(lake.spark, DELIVERY_LINE)), store)
+    return landing.start(lake, "deliveries", landing.read(lake.spark, DELIVERY_LINE), store)

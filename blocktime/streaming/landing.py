@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from blocktime.plans.reports import report
+from blocktime.plans.upsert import CurrentTable
 from blocktime.sources.formats import require_source
 from blocktime.sources.lake import Batch, Lake
 
@@ -18,6 +20,22 @@ from blocktime.sources.lake import Batch, Lake
 _ANY_FILE_AGE = "36500d"
 
 
+@dataclass(frozen=True)
+class TableStream:
+    """A running `query` that feeds `table`. Waiting for its end, or stopping it, folds the last changes in."""
+
+    query: StreamingQuery
+    table: CurrentTable
+
+    def awaitTermination(self) -> None:
+        self.query.awaitTermination()
+        self.table.fold()
+
+    def stop(self) -> None:
+        self.query.stop()
+        self.table.fold()
+
+
 @dataclass(frozen=True)
 class Landing:
     """A folder in which files arrive. Without an `interval`, a stream takes what is there and then stops."""
@@ -53,3 +71,18 @@ class Landing:
             .foreachBatch(store_batch)
             .start()
         )
+
+    def feed(
+        self,
+        table: CurrentTable,
+        name: str,
+        rows: DataFrame,
+        prepare: Callable[[DataFrame], DataFrame] = lambda micro_batch: micro_batch,
+        output_mode: str = "append",
+    ) -> TableStream:
+        """Start or resume the stream `name`, which offers what `prepare` makes of each micro-batch to `table`."""
+
+        def store(micro_batch: DataFrame, batch: Batch) -> None:
+            report(name, batch_id=batch.id, keys=table.offer(prepare(micro_batch), batch.id))
+
+        return TableStream(self.start(table.lake, name, rows, store, output_mode), table)

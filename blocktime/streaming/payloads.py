@@ -12,30 +12,27 @@ from blocktime.operators.lookups import API, LOOKUP_KEY, History, keyed_as_servi
 from blocktime.operators.predictions import MODEL_NAMES, predictions
 from blocktime.plans import tables
 from blocktime.plans.reports import report
-from blocktime.plans.upsert import upsert_flights
-from blocktime.schemas import API_RESPONSE
+from blocktime.plans.serving import append_predictions
+from blocktime.plans.upsert import CurrentTable
+from blocktime.schemas import API_RESPONSE, FLIGHT_KEY
 from blocktime.sources.lake import Batch, Lake
 from blocktime.sources.payloads import flatten_flights, parse_responses
-from blocktime.streaming.landing import Landing
+from blocktime.streaming.landing import Landing, TableStream
 
 PAYLOAD_VERSION = ("fetched_at", "response_id", "item_no")
 
 
-def stream_current_flights(
-    lake: Lake, landing: Landing, history: History, partition_unit: str = "month"
-) -> StreamingQuery:
+def stream_current_flights(lake: Lake, landing: Landing, history: History, partition_unit: str = "day") -> TableStream:
     """Keep one silver row per flight, from the newest payload that mentions it.
 
-    The stored table is the only state. So there is no watermark, and no payload is ever too late. A micro-batch
-    rewrites the months, or days, of the flights in it.
+    The stored table is the only state. So there is no watermark, and no payload is ever too late.
     """
 
-    def store(responses: DataFrame, batch: Batch) -> None:
-        silver = service_silver(flatten_flights(parse_responses(responses)), history)
-        flights = upsert_flights(lake, tables.CURRENT_LOOKUP_SILVER, silver, PAYLOAD_VERSION, partition_unit)
-        report("current_flights", batch_id=batch.id, flights=flights)
+    def to_silver(responses: DataFrame) -> DataFrame:
+        return service_silver(flatten_flights(parse_responses(responses)), history)
 
-    return landing.start(lake, "current_flights", landing.read(lake.spark, API_RESPONSE), store)
+    table = CurrentTable(lake, tables.CURRENT_LOOKUP_SILVER, FLIGHT_KEY, PAYLOAD_VERSION, "flight_date", partition_unit)
+    return landing.feed(table, "current_flights", landing.read(lake.spark, API_RESPONSE), to_silver)
 
 
 def stream_scores(lake: Lake, landing: Landing, history: History, alias: str = SERVING_ALIAS) -> StreamingQuery:
@@ -46,7 +43,7 @@ def stream_scores(lake: Lake, landing: Landing, history: History, alias: str = S
         flights = flatten_flights(_parse_unscored(lake, responses, batch))
         features = feature_rows(keyed_as_service_lookups(service_silver(flights, history)), *LOOKUP_KEY)
         scores = score(features, models).withColumn("prediction_timestamp", timestamp_literal(batch.time))
-        written = lake.append(tables.PREDICTIONS, predictions(scores, LOOKUP_KEY), batch.id)
+        written = append_predictions(lake, predictions(scores, LOOKUP_KEY), batch)
         report("streamed_scores", batch_id=batch.id, **written)
 
     return landing.start(lake, "scores", landing.read(lake.spark, API_RESPONSE), store)

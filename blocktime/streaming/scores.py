@@ -1,50 +1,33 @@
 """Jobs on the stream of raw model scores."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
-
-from blocktime.functions.dates import period_of
 from blocktime.operators.prediction_reports import risk_by_period
 from blocktime.operators.predictions import predictions
 from blocktime.plans import tables
-from blocktime.plans.reports import report
-from blocktime.plans.upsert import upsert, upsert_flights
-from blocktime.schemas import FLIGHT_SCORE
+from blocktime.plans.upsert import CurrentTable
+from blocktime.schemas import FLIGHT_KEY, FLIGHT_SCORE
 from blocktime.session import session_with
-from blocktime.sources.lake import Batch, Lake
-from blocktime.streaming.landing import Landing
+from blocktime.sources.lake import Lake
+from blocktime.streaming.landing import Landing, TableStream
 
 # Every state partition costs files in every micro-batch, and a row per period needs only a few.
 ALERT_STATE_PARTITIONS = 4
 
 
-def stream_high_risk_alerts(lake: Lake, landing: Landing, period: str = "5 minutes") -> StreamingQuery:
+def stream_high_risk_alerts(lake: Lake, landing: Landing, period: str = "5 minutes") -> TableStream:
     """Keep one alert per period in which a high-risk flight was scored.
 
     There is no watermark, so a score counts in its own period however late it lands. The state is one small row
     per period: it grows with the calendar, not with the number of scores.
     """
-
-    def store(changed: DataFrame, batch: Batch) -> None:
-        alerts = changed.withColumn("year", period_of("window_start", "year"))
-        # A period's count only ever grows, so it tells the newer of two versions of an alert.
-        periods = upsert(lake, tables.HIGH_RISK_ALERTS, alerts, ["window_start"], ["prediction_count"], ["year"])
-        report("high_risk_alerts", batch_id=batch.id, periods=periods)
-
+    # A period's count only ever grows, so it tells the newer of two versions of an alert.
+    table = CurrentTable(lake, tables.HIGH_RISK_ALERTS, ["window_start"], ["prediction_count"], "window_start", "year")
     own_session = session_with(lake.spark, {"spark.sql.shuffle.partitions": str(ALERT_STATE_PARTITIONS)})
     periods = risk_by_period(predictions(landing.read(own_session, FLIGHT_SCORE)), period)
-    return landing.start(lake, "high_risk_alerts", periods, store, output_mode="update")
-
-
-def stream_current_predictions(lake: Lake, landing: Landing, partition_unit: str = "month") -> StreamingQuery:
-    """Keep each flight's newest prediction, so that dashboards can count a flight once.
-
-    The stored table is the only state. A micro-batch rewrites the months, or days, of the flights in it.
-    """
+    return landing.feed(table, "high_risk_alerts", periods, output_mode="update")
 
-    def store(published: DataFrame, batch: Batch) -> None:
-        version = ("prediction_timestamp", "score_id")
-        flights = upsert_flights(lake, tables.CURRENT_PREDICTIONS, published, version, partition_unit)
-        report("current_predictions", batch_id=batch.id, flights=flights)
 
-    return landing.start(lake, "current_predictions", predictions(landing.read(lake.spark, FLIGHT_SCORE)), store)
+def stream_current_predictions(lake: Lake, landing: Landing, partition_unit: str = "day") -> TableStream:
+    """Keep each flight's newest prediction, so that dashboards can count a flight once. The table is the only state."""
+    version = ("prediction_timestamp", "score_id")
+    table = CurrentTable(lake, tables.CURRENT_PREDICTIONS, FLIGHT_KEY, version, "flight_date", partition_unit)
+    return landing.feed(table, "current_predictions", predictions(landing.read(lake.spark, FLIGHT_SCORE)))

@@ -11,7 +11,9 @@ from blocktime.plans.gold import build_encoding, build_gold, read_gold
 from blocktime.plans.medallion import reconcile_layers, refresh_history
 from blocktime.plans.silver import build_silver, merge_deliveries, stored_history
 from blocktime.schemas import DELIVERY_LINE, FLIGHT_RECORD
+from blocktime.session import session_with
 from blocktime.sources.formats import write_source
+from blocktime.sources.lake import Lake
 from tests.builders import NAN, NOON, csv_line, delivered, frame, record
 from tests.comparison import assert_same_rows
 
@@ -49,6 +51,31 @@ def test_delivered_files_are_loaded_once_and_every_line_is_accounted_for(lake, t
     assert lake.read(tables.BAD_LINES).collect() == [("a.csv", '"cut, off')]
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "200"])
+def test_the_header_is_the_first_line_even_if_blank_and_spaces_are_a_bad_line(spark, tmp_path, split_bytes):
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+    lake, landing = Lake(session, str(tmp_path / "lake"), f"split_{split_bytes}"), tmp_path / "landing"
+    landing.mkdir()
+    for name, header in {"blank.csv": "", "spaces.csv": "  "}.items():
+        (landing / name).write_text("\n".join([header, *[csv_line()] * 5, "   ", ""]) + "\n")
+
+    assert ingest_deliveries(lake, str(landing)) == {"lines": 16, "good_lines": 10, "bad_lines": 2, "skipped_lines": 4}
+    assert_same_rows(lake.read(tables.BAD_LINES).collect(), [("blank.csv", "   "), ("spaces.csv", "   ")])
+
+
+def test_a_broken_source_never_costs_the_stored_table(lake, source, tmp_path):
+    refresh_history(lake, source, up_to="bronze")
+    # Sources cut off on purpose, made up for the test.
+    (tmp_path / "broken.json").write_text('{"fl_date": "2022-')
+    (tmp_path / "broken.csv").write_text("\n".join(["header", csv_line(), csv_line()[:20]]))
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
+        refresh_history(lake, str(tmp_path / "broken.json"), up_to="bronze")
+    assert lake.read(tables.BRONZE).count() == len(RECORDS)
+    figures = refresh_history(lake, str(tmp_path / "broken.csv"), up_to="bronze")["built"]["bronze"]
+    assert (figures["good_lines"], figures["bad_lines"], lake.read(tables.BRONZE).count()) == (1, 1, 1)
+
+
 def test_jobs_fail_clearly_without_their_input(lake, tmp_path):
     with pytest.raises(MissingSourceError):
         ingest_deliveries(lake, str(tmp_path / "absent"))

@@ -1,13 +1,15 @@
 """Storing tables: overwrites, appends and upserts, also after a stop at the worst moment."""
 
 import shutil
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from blocktime.errors import LayoutError, MissingSourceError, VerificationError
-from blocktime.plans.upsert import upsert
+from blocktime.plans.upsert import CurrentTable, upsert
 from blocktime.session import literal_table
 from blocktime.sources.lake import Lake
 from tests.comparison import assert_same_rows
@@ -130,11 +132,67 @@ def test_only_folders_of_this_run_are_removed(lake):
     lake.overwrite("flights", rows_of(lake, (1, "a", 1)))
 
     assert not next_run(lake).drop("flights")
-    assert lake.read("flights").count() == 1
+    assert lake.spark.read.parquet(lake.folder("flights").uri).count() == 1
     assert lake.drop("flights")
     assert not lake.is_registered("flights")
 
 
+def test_a_table_dropped_by_a_later_run_is_gone_and_may_return_with_other_columns(lake):
+    lake.append("flights", rows_of(lake, (1, "a", 1)), "old")
+    later = next_run(lake)
+    later.drop("flights")
+
+    assert later.tables() == [] and not later.exists("flights")
+    later.append("flights", lake.spark.range(2), "new")
+    assert_same_rows(later.read("flights").collect(), [(0,), (1,)])
+    assert list(local_folder(lake, "flights").glob("batch_id=old/*.parquet"))
+
+
+def test_a_failed_overwrite_leaves_the_table_and_a_table_can_be_rebuilt_from_itself(lake):
+    lake.overwrite("flights", rows_of(lake, (1, "a", 1)), partition_by=["month"])
+
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        lake.overwrite("flights", lake.spark.range(3).selectExpr("1 / id AS ratio"))
+    assert lake.overwrite("flights", lake.read("flights").selectExpr("version + 1 AS next")) == {"rows": 1}
+    assert lake.read("flights").collect() == [(2,)]
+    assert (lake.root / ".staged/*").matches() == []
+
+
+def test_a_batch_divided_by_day_is_replaced_whole_and_can_be_read_from_a_day_on(lake):
+    def made_on(*days):
+        return literal_table(lake.spark, [(day and datetime(2024, 8, day, 23),) for day in days], "at timestamp_ntz")
+
+    for batch_id, days in [("one", (1, 2)), ("none", ()), ("two", (2,)), ("one", (3, None))]:
+        lake.append("scores", made_on(*days), batch_id, day_of="at")
+    for stored in (lake.read("scores"), next_run(lake).read("scores")):
+        assert_same_rows(stored.collect(), made_on(2, 3, None).collect())
+    assert lake.read_batches("scores", ["one", "two"], from_day=date(2024, 8, 3)).collect() == made_on(3).collect()
+
+
+def test_a_small_batch_rewrites_nothing_and_a_fold_only_the_days_that_change(lake):
+    def versions(*rows):
+        dated = [(date(2024, 8, day), version) for day, version in rows]
+        return literal_table(lake.spark, dated, "flown date, version int")
+
+    def stored_files():
+        return set(local_folder(lake, "flights").glob("day=*/*.parquet"))
+
+    table = CurrentTable(lake, "flights", ["flown"], ["version"], "flown", fold_after=2)
+    table.offer(versions((1, 5), (2, 5), (3, 5)), "first")
+    table.fold()
+    before, expected = stored_files(), versions((1, 5), (2, 6), (3, 5)).collect()
+
+    table.offer(versions((2, 6)), "second")
+    assert stored_files() == before and lake.read(table.changes).count() == 1
+    assert_same_rows(table.read().drop("day").collect(), expected)
+
+    restarted = replace(table, lake=next_run(lake))
+    restarted.offer(versions((1, 4), (3, 5)), "late")
+    assert {file.parent.name for file in stored_files() ^ before} == {"day=2024-08-02"}
+    assert restarted.lake.batches(table.changes) == []
+    assert_same_rows(restarted.lake.read("flights").drop("day").collect(), expected)
+
+
 def test_upsert_keeps_the_newest_version_and_untouched_repeats(lake):
     stored = [(1, "a", None), (1, "a", None), (1, "b", None), (1, "b", None), (1, None, 1), (1, "c", 5), (2, "d", 1)]
     lake.overwrite("flights", rows_of(lake, *stored), partition_by=["month"])

@@ -70,7 +70,7 @@ def test_reset_drops_both_tables_but_removes_no_earlier_runs_folders(lake, histo
     run(lake, history, "one", requests=[request(1)])
 
     assert len(reset_lookups(Lake(lake.spark, lake.root.uri, lake.database))["folders_left"]) == 2
-    assert not lake.is_registered(tables.LOOKUP_GOLD)
+    assert not lake.is_registered(tables.LOOKUP_GOLD) and lake.tables() == []
     assert (lake.folder(tables.LOOKUP_GOLD) / "batch_id=one/*.parquet").matches()
 
     run(lake, history, "two", requests=[request(2)])

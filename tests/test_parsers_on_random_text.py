@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from blocktime.schemas import API_RESPONSE, FLIGHT_RECORD
-from blocktime.sources.deliveries import parse_lines, read_data_lines
+from blocktime.sources.deliveries import parse_lines, read_lines
 from blocktime.sources.formats import read_source, write_source
 from blocktime.sources.payloads import audit_responses, flatten_flights, parse_responses
 from tests.builders import csv_line, frame, payload_flight, record, response
@@ -69,7 +69,7 @@ def test_delivered_text_arrives_unchanged(spark, tmp_path):
     lines = [csv_line(fl_date=first, airline=second) for first, second in pairs]
     (tmp_path / "random.csv").write_text("\n".join(["header", *lines]), encoding="utf-8")
 
-    good = parse_lines(read_data_lines(spark, str(tmp_path))).good
+    good = parse_lines(read_lines(spark, str(tmp_path))).good
     assert_same_rows(good.select("fl_date", "airline").collect(), pairs)
 
 
