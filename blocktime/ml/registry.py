@@ -35,17 +35,17 @@ class RunLog:
     """The settings and metrics of one training run's steps, each a child of that run."""
 
     def __init__(self, lake: Lake, run: Batch) -> None:
-        self._lake, self._run = lake, run
+        self._lake, self.run = lake, run
         self._entries: list[tuple] = []
 
     def log(self, step: str, params: Mapping[str, object], metrics: Mapping[str, object]) -> None:
         for kind, values in (("param", params), ("metric", metrics)):
             for key, value in values.items():
                 text = value if isinstance(value, str) else json.dumps(value)
-                self._entries.append((f"{self._run.id}/{step}", self._run.id, step, kind, key, text, utc_now()))
+                self._entries.append((f"{self.run.id}/{step}", self.run.id, step, kind, key, text, utc_now()))
 
     def save(self) -> None:
-        self._lake.append(RUN_LOG, literal_table(self._lake.spark, self._entries, _LOG_COLUMNS), self._run.id)
+        self._lake.append(RUN_LOG, literal_table(self._lake.spark, self._entries, _LOG_COLUMNS), self.run.id)
 
 
 def compare_runs(lake: Lake, metrics: Sequence[str] = COMPARED_METRICS) -> DataFrame:
