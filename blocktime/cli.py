@@ -21,6 +21,7 @@ from blocktime.operators.silver import EXCLUDED_YEAR
 from blocktime.plans import dashboard, lookups, serving, tables, training, tree_study
 from blocktime.plans.bronze import ingest_deliveries
 from blocktime.plans.medallion import LAYERS, refresh_history
+from blocktime.plans.outcomes import backfill_outcomes
 from blocktime.plans.reports import Report, as_json
 from blocktime.plans.silver import merge_deliveries, stored_history
 from blocktime.queries.by_name import named_queries
@@ -104,6 +105,11 @@ def _publish(lake: Lake, options: Namespace) -> Report:
     return serving.publish_scores(lake, _read(lake, options.scores, schemas.FLIGHT_SCORE), Batch.new(options.batch_id))
 
 
+def _backfill(lake: Lake, options: Namespace) -> Report:
+    """Fill in the real outcomes of published scores that were made before landing."""
+    return backfill_outcomes(lake)
+
+
 def _dashboard(lake: Lake, options: Namespace) -> DataFrame:
     """Refresh all dashboard tiles."""
     filters = dashboard.Filters(options.first_date, options.last_date, options.airline, options.risk, options.latest)
@@ -207,6 +213,8 @@ def _parser() -> ArgumentParser:
     add("scores", help="table of the four models' probabilities")
     add("--batch-id", help=restart)
 
+    command(_backfill)
+
     add = command(_dashboard)
     add("--now", type=datetime.fromisoformat, help="the present, in UTC unless it names an offset")
     add("--first-date", type=date.fromisoformat)
@@ -226,7 +234,7 @@ def _parser() -> ArgumentParser:
     add("job", choices=STREAMS)
     add("landing", help="folder in which files arrive")
     add("--format", choices=("parquet", "json"), default="parquet")
-    add("--partition-unit", choices=("month", "day"), default="month", help="what an update of a flight rewrites")
+    add("--partition-unit", choices=("day", "month"), default="day", help="what folding in a changed flight rewrites")
     add("--interval", help="like '1 minute'; default: take what has landed, then stop")
 
     command(_reset_lookups)

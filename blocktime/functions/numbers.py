@@ -29,7 +29,7 @@ def rounded_ratio(total: Column, count: Column, decimals: int) -> Column:
 
     Dividing as decimals keeps 20 places, so a quotient just below a half is never mistaken for one.
     """
-    return F.round(F.try_divide(total.try_cast("decimal(24,6)"), count.cast("decimal(14,0)")), decimals)
+    return F.round(F.try_divide(total.try_cast("decimal(30,12)"), count.cast("decimal(14,0)")), decimals)
 
 
 def share_pct(part: Column, whole: Column, decimals: int = 1) -> Column:
@@ -37,15 +37,29 @@ def share_pct(part: Column, whole: Column, decimals: int = 1) -> Column:
     return rounded_ratio(part * 100, whole, decimals).cast(percent_type(decimals))
 
 
+def sum_pct(percentage: Column | str) -> Column:
+    """Aggregate: the exact sum of a percentage column. It holds 10^14 rows."""
+    return F.sum((F.col(percentage) if isinstance(percentage, str) else percentage).cast("decimal(8,2)"))
+
+
 def mean_pct(percentage: str, decimals: int = 2) -> Column:
-    """Aggregate: the exact mean of a percentage column, rounded. The sum holds 10^14 rows."""
-    total = F.sum(F.col(percentage).cast("decimal(8,2)"))
-    return rounded_ratio(total, F.count(percentage), decimals).cast(percent_type(decimals))
+    """Aggregate: the exact mean of a percentage column, rounded."""
+    return rounded_ratio(sum_pct(percentage), F.count(percentage), decimals).cast(percent_type(decimals))
+
+
+def exact_sum(number: Column | str) -> Column:
+    """Aggregate: the sum of doubles read to twelve decimals, in any order of rows; null if it has over 18 digits.
+
+    Whole parts and fractions are added apart, as integers, which is far cheaper than making each value a decimal.
+    """
+    value = F.col(number) if isinstance(number, str) else number
+    fractions = F.rint((value - F.rint(value)) * 1e12).try_cast("bigint").cast("decimal(12,0)")
+    return F.sum(F.rint(value)).try_cast("decimal(18,0)") + F.sum(fractions) * F.expr("1E-12BD")
 
 
 def rounded_mean(number: Column | str, decimals: int) -> Column:
-    """Aggregate: the exact mean of a double, rounded. Sums too large for a decimal give the plain mean."""
-    return F.coalesce(rounded_ratio(F.sum(number), F.count(number), decimals).cast("double"), F.avg(number))
+    """Aggregate: the exact mean of a double, rounded once. Sums too large for a decimal give the plain mean."""
+    return F.coalesce(rounded_ratio(exact_sum(number), F.count(number), decimals).cast("double"), F.avg(number))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -11,7 +11,7 @@ from blocktime.functions.risk import HIGH, Scale
 from blocktime.functions.text import flight_label, route_label
 from blocktime.operators.joins import hot_keys, join_unique
 from blocktime.operators.predictions import IN_PCT, IN_RISK, identity_columns
-from blocktime.operators.ranking import numbered, top_rows
+from blocktime.operators.ranking import numbered_airlines, top_rows
 from blocktime.schemas import FLIGHT_KEY
 
 RECOMMENDATION_LEVELS = Scale({"Highly Recommended": 30, "Recommended": 20}, "Consider")
@@ -59,7 +59,7 @@ def best_alternative_airlines(recommendations: DataFrame, min_times: int = 2) ->
         )
         .where(F.col("times_recommended") >= min_times)
     )
-    return numbered(airlines, [F.desc("avg_improvement"), F.asc_nulls_last("alternative_airline")])
+    return numbered_airlines(airlines, [F.desc("avg_improvement"), F.asc_nulls_last("alternative_airline")])
 
 
 def flights_without_alternative(predictions: DataFrame, recommendations: DataFrame) -> DataFrame:

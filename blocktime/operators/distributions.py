@@ -1,4 +1,4 @@
-"""Summaries, histograms and density curves of numeric columns, over all rows. Null and NaN are left out."""
+"""Histograms and density curves of numeric columns, over all rows. Null and NaN are left out."""
 
 from collections.abc import Sequence
 from math import pi, sqrt
@@ -6,8 +6,6 @@ from math import pi, sqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.operators.ranking import running_total
-from blocktime.schemas import numeric_columns
 from blocktime.session import literal_table
 
 DELAY_MEASURES = ("dep_delay", "arr_delay")
@@ -15,47 +13,12 @@ DELAY_MEASURES = ("dep_delay", "arr_delay")
 # Charts of delays leave out the long tail beyond these minutes.
 DELAY_RANGE = (-50.0, 250.0)
 
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-
 # Values are pooled into this many cells per bandwidth, which changes a density by less than 0.1% of its peak.
 _CELLS_PER_BANDWIDTH = 16
 # Beyond this many bandwidths a Gaussian kernel has fallen below 1e-13 of its height.
 _KERNEL_REACH = 8
 
 
-def numeric_summary(rows: DataFrame) -> DataFrame:
-    """Count, moments, extremes and quartiles of every numeric column, from one scan.
-
-    Minutes, clock times and miles take few distinct values, so the scan only counts each value. That is several
-    times cheaper than feeding quantile sketches, and no task has to merge the sketches of all the others.
-    """
-    names = numeric_columns(rows.schema)
-    numbers = ", ".join(f"double(`{name}`)" for name in names)
-    values = rows.selectExpr(f"posexplode(array({numbers})) AS (place, value)").dropna()
-    ranked = running_total(values.groupBy("place", "value").count(), ["place", "value"], F.col("count"), "reached")
-    # Both tables that are broadcast below have one row per column.
-    totals = ranked.groupBy("place").agg(
-        F.sum("count").alias("value_count"),
-        F.expr("sum(value * count) / sum(count) AS mean"),
-        F.expr("min(reached - count) AS before"),
-    )
-    summaries = (
-        ranked.join(F.broadcast(totals), "place")
-        .groupBy("place", "value_count", "mean")
-        .agg(
-            F.expr("sqrt(try_divide(sum(count * pow(value - mean, 2)), value_count - 1)) AS std_dev"),
-            F.min("value").alias("min_value"),
-            *(
-                F.expr(f"min(value) FILTER (WHERE reached - before >= {share} * value_count) AS {name}")
-                for name, share in QUARTILES.items()
-            ),
-            F.max("value").alias("max_value"),
-        )
-    )
-    columns = literal_table(rows.sparkSession, enumerate(names), "place int, column_name string")
-    return columns.join(F.broadcast(summaries), "place", "left").fillna(0, ["value_count"]).drop("place")
-
-
 def histograms(
     rows: DataFrame, measures: Sequence[str] = DELAY_MEASURES, span: tuple[float, float] = DELAY_RANGE, bins: int = 60
 ) -> DataFrame:

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from blocktime.functions.dates import strict_date
 from blocktime.functions.numbers import known, rounded_mean, share_pct
-from blocktime.operators.ranking import numbered, top_rows
+from blocktime.functions.risk import DELAYED_FROM_MINUTES
+from blocktime.operators.features import CATEGORY_FEATURES, FLAG_FEATURES
+from blocktime.operators.ranking import numbered_airlines, top_rows
 from blocktime.operators.silver import EXCLUDED_YEAR
 
 CHECKED_FLAGS = ("is_weekend", "is_holiday", "is_near_holiday")
+DELAY_FACTORS = (*CATEGORY_FEATURES, *FLAG_FEATURES)
 
 
 def history_profile(records: DataFrame) -> DataFrame:
@@ -34,11 +37,14 @@ def late_arrival_share(records: DataFrame) -> DataFrame:
     )
 
 
-def flights_per_value(records: DataFrame, column: str, limit: int | None = None) -> DataFrame:
-    """The column's non-null values, exactly as written, ranked by their number of flights."""
-    counts = records.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("flight_count"))
-    order = [F.desc("flight_count"), column]
-    return numbered(counts, order) if limit is None else top_rows(counts, order, limit)
+def flights_per_airline(records: DataFrame) -> DataFrame:
+    """Airlines, exactly as written, ranked by their number of flights."""
+    return numbered_airlines(_flight_counts(records, "airline"), [F.desc("flight_count"), "airline"])
+
+
+def most_frequent(records: DataFrame, column: str, limit: int) -> DataFrame:
+    """The column's non-null values with the most flights, exactly as written."""
+    return top_rows(_flight_counts(records, column), [F.desc("flight_count"), column], limit)
 
 
 def monthly_arrival_delay(records: DataFrame) -> DataFrame:
@@ -96,3 +102,44 @@ def label_distribution(labelled: DataFrame) -> DataFrame:
     counts = labelled.groupBy("label").agg(F.count("*").alias("flight_count"))
     total = F.sum("flight_count").over(Window.partitionBy())
     return counts.withColumn("share_pct", share_pct(F.col("flight_count"), total))
+
+
+def delay_factors(silver: DataFrame, factors: Sequence[str] = DELAY_FACTORS) -> DataFrame:
+    """For each value of each factor: its flights' delay rate and mean delay, and its correlation with the delay.
+
+    Flights without a finite arrival delay are left out, and null is a value. Having a value is a yes or no, so its
+    correlation follows from the groups' means and spreads: one scan, and one aggregate with a row per value.
+    """
+    delay = F.col("arrival_delay")
+    landed = silver.where(F.abs(delay) < float("inf")).select(delay, *(F.col(name).cast("string") for name in factors))
+    values = (
+        landed.unpivot("arrival_delay", None, "factor", "factor_value")
+        .groupBy("factor", "factor_value")
+        .agg(
+            F.count("*").alias("flight_count"),
+            F.count_if(delay >= DELAYED_FROM_MINUTES).alias("delayed_flights"),
+            F.avg(delay).alias("avg_arrival_delay"),
+            F.var_pop(delay).alias("variance"),
+            F.min(delay).alias("least"),
+            F.max(delay).alias("greatest"),
+        )
+    )
+    # A factor has a row per airport at most.
+    factor, count, mean = Window.partitionBy("factor"), F.col("flight_count"), F.col("avg_arrival_delay")
+    totals = values.withColumn("total", F.sum(count).over(factor))
+    centred = totals.withColumn("gap", mean - F.sum(count * mean).over(factor) / F.col("total"))
+    variance = F.sum(F.expr("flight_count * (variance + gap * gap) / total")).over(factor)
+    correlation = F.col("gap") * F.sqrt(F.try_divide(count, (F.col("total") - count) * variance))
+    return centred.select(
+        "factor",
+        "factor_value",
+        count,
+        "delayed_flights",
+        (F.col("delayed_flights") / count).alias("delay_rate"),
+        mean,
+        F.when(F.min("least").over(factor) < F.max("greatest").over(factor), correlation).alias("delay_correlation"),
+    )
+
+
+def _flight_counts(records: DataFrame, column: str) -> DataFrame:
+    return records.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("flight_count"))

@@ -9,7 +9,7 @@ from blocktime.functions.numbers import percent, percent_type, share_pct
 from blocktime.functions.risk import IN_FLIGHT, PRE_DEPARTURE, RISK_CATEGORIES
 from blocktime.functions.text import route_label
 from blocktime.operators.predictions import DELAYED
-from blocktime.operators.ranking import numbered, top_rows
+from blocktime.operators.ranking import numbered_airlines, top_rows
 from blocktime.schemas import ROUTE_KEY
 
 
@@ -39,7 +39,7 @@ def airline_summary(phases: DataFrame) -> DataFrame:
         _mean_chance(),
         share_pct(_predicted_delays(), F.count("*")).alias("delay_rate_pct"),
     )
-    return numbered(airlines, [F.desc("avg_delay_prob_pct"), F.asc_nulls_last("airline_name")])
+    return numbered_airlines(airlines, [F.desc("avg_delay_prob_pct"), F.asc_nulls_last("airline_name")])
 
 
 def route_summary(phases: DataFrame, min_predictions: int = 2, limit: int = 20) -> DataFrame:

@@ -6,20 +6,16 @@ in-flight ones unless a tile says otherwise. `now` is always a parameter, so tha
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blocktime.functions.dates import as_utc, timestamp_literal
-from blocktime.functions.numbers import mean_pct, percent_type, rounded_mean, share_pct
+from blocktime.functions.numbers import mean_pct, percent_type, share_pct
 from blocktime.functions.risk import HIGH, LOW, MEDIUM, RISK_LEVELS
-from blocktime.functions.text import flight_label, route_label
-from blocktime.operators.predictions import IN_PCT, IN_RISK, PRE_PCT, PRE_RISK, identity_columns
-from blocktime.operators.ranking import numbered, top_per_group, top_rows
-from blocktime.schemas import FLIGHT_KEY, ROUTE_KEY
-
-# Departure delays up to so many minutes, and what the dashboard calls them. Unknown delays join the last group.
-DEPARTURE_STATUSES = {0: "On Time / Early", 15: "1-15 mins late", 30: "16-30 mins late", 60: "31-60 mins late"}
-LATEST_DEPARTURE_STATUS = "60+ mins late"
+from blocktime.functions.text import flight_label
+from blocktime.operators.predictions import IN_PCT, IN_RISK, PRE_PCT, PRE_RISK, disagreement, identity_columns
+from blocktime.operators.ranking import top_per_group, top_rows
+from blocktime.schemas import FLIGHT_KEY
 
 # Sketches keep 2^14 hashes: exact up to that many values, and within about 0.8% beyond.
 SKETCH_SIZE_LOG2 = 14
@@ -85,115 +81,6 @@ def high_risk_pre_departure(predictions: DataFrame, now: datetime, limit: int =
     )
 
 
-def airline_ranking(predictions: DataFrame, min_flights: int = 3) -> DataFrame:
-    """Airlines by mean delay chance, with their share of high-risk flights."""
-    airlines = predictions.groupBy("airline_name").agg(
-        F.count("*").alias("total_flights"),
-        mean_pct(PRE_PCT).alias("avg_pre_delay_prob"),
-        mean_pct(IN_PCT).alias("avg_in_delay_prob"),
-        _high_count().alias("high_risk_count"),
-        share_pct(_high_count(), F.count("*")).alias("high_risk_pct"),
-    )
-    order = [F.desc("avg_in_delay_prob"), F.asc_nulls_last("airline_name")]
-    return numbered(airlines.where(F.col("total_flights") >= min_flights), order)
-
-
-def airline_risk_counts(predictions: DataFrame) -> DataFrame:
-    """Predictions per airline and risk level."""
-    return _by_risk(predictions, "airline_name").agg(F.count("*").alias("flight_count"))
-
-
-def airline_risk_stack(predictions: DataFrame, min_flights: int = 3) -> DataFrame:
-    """`airline_risk_counts` of the airlines that have enough predictions over all levels."""
-    return (
-        airline_risk_counts(predictions)
-        .withColumn("airline_total", F.sum("flight_count").over(Window.partitionBy("airline_name")))
-        .where(F.col("airline_total") >= min_flights)
-        .transform(_with_risk_order)
-    )
-
-
-def top_routes(predictions: DataFrame, min_flights: int = 2, limit: int = 20) -> DataFrame:
-    """The routes with the highest mean delay chance."""
-    routes = predictions.groupBy(*ROUTE_KEY).agg(
-        F.count("*").alias("flight_count"),
-        mean_pct(PRE_PCT).alias("avg_pre_delay_prob"),
-        mean_pct(IN_PCT).alias("avg_in_delay_prob"),
-        rounded_mean("dep_delay", 1).alias("avg_departure_delay_mins"),
-    )
-    order = [F.desc("avg_in_delay_prob"), *map(F.asc_nulls_last, ROUTE_KEY)]
-    ranked = top_rows(routes.where(F.col("flight_count") >= min_flights), order, limit)
-    return ranked.select("sort_order", route_label(*ROUTE_KEY).alias("route"), *routes.columns)
-
-
-def route_heatmap(predictions: DataFrame) -> DataFrame:
-    """The mean delay chance of every origin and destination pair."""
-    return predictions.groupBy(*ROUTE_KEY).agg(
-        F.count("*").alias("flight_count"), mean_pct(IN_PCT, 1).alias("avg_delay_prob")
-    )
-
-
-def daily_trend(predictions: DataFrame, now: datetime, days: int = 30) -> DataFrame:
-    """Delay risk per flight day, from `days` days ago on."""
-    return (
-        predictions.where(F.col("flight_date") >= as_utc(now).date() - timedelta(days=days))
-        .groupBy("flight_date")
-        .agg(
-            F.count("*").alias("total_flights"),
-            mean_pct(IN_PCT).alias("avg_delay_prob"),
-            _high_count().alias("high_risk_flights"),
-        )
-    )
-
-
-def hourly_pattern(predictions: DataFrame) -> DataFrame:
-    """How many predictions are made in each hour of the day, and their mean delay chance."""
-    return predictions.groupBy(F.hour("prediction_timestamp").alias("hour_of_day")).agg(
-        F.count("*").alias("prediction_count"), mean_pct(IN_PCT).alias("avg_delay_prob")
-    )
-
-
-def phase_comparison(predictions: DataFrame) -> DataFrame:
-    """The pre-departure and in-flight ensembles side by side, from one scan."""
-    rows = [
-        F.struct(
-            F.lit(model).alias("model"),
-            mean_pct(percentage).alias("avg_delay_prob"),
-            *(F.count_if(F.col(risk) == level).alias(f"{level.lower()}_risk_count") for level in (HIGH, MEDIUM, LOW)),
-        )
-        for model, percentage, risk in (("Pre-Departure", PRE_PCT, PRE_RISK), ("In-Flight", IN_PCT, IN_RISK))
-    ]
-    return predictions.select(F.inline(F.array(*rows)))
-
-
-def prediction_accuracy(predictions: DataFrame) -> DataFrame:
-    """Risk levels against what happened, where the outcome is known."""
-    return (
-        predictions.where(F.isnotnull("label"))
-        .groupBy(F.col(IN_RISK).alias("predicted_risk"), "actual_delayed")
-        .agg(F.count("*").alias("flight_count"))
-    )
-
-
-def departure_impact(predictions: DataFrame) -> DataFrame:
-    """How the predicted arrival risk grows with the departure delay."""
-    delay = F.col("dep_delay")
-    fitting = [F.when(delay <= minutes, status) for minutes, status in DEPARTURE_STATUSES.items()]
-    return predictions.groupBy(F.coalesce(*fitting, F.lit(LATEST_DEPARTURE_STATUS)).alias("departure_status")).agg(
-        F.count("*").alias("flight_count"),
-        mean_pct(IN_PCT).alias("avg_arrival_delay_prob"),
-        _high_count().alias("high_risk_arrivals"),
-        F.row_number().over(Window.orderBy(F.min(delay))).alias("sort_order"),
-    )
-
-
-def risk_distribution(predictions: DataFrame) -> DataFrame:
-    """Each of the three risk levels' count and share of all predictions."""
-    levels = _by_risk(predictions).agg(F.count("*").alias("flight_count"))
-    share = share_pct(F.col("flight_count"), F.sum("flight_count").over(Window.partitionBy()))
-    return _with_risk_order(levels.withColumn("share_pct", share))
-
-
 def flight_lookup(predictions: DataFrame, airline_code: str, fl_number: int, limit: int = 10) -> DataFrame:
     """The newest predictions for one flight number, of any date."""
     flight = predictions.where((F.col("airline_code") == airline_code) & (F.col("fl_number") == fl_number))
@@ -230,30 +117,16 @@ def last_hour(predictions: DataFrame, now: datetime, limit: int = 50) -> DataFra
 def last_day_by_risk(predictions: DataFrame, now: datetime) -> DataFrame:
     """The last 24 hours' predictions by risk level."""
     return (
-        _by_risk(predictions.where(_made_since(now - timedelta(hours=24))))
+        predictions.where(_made_since(now - timedelta(hours=24)))
+        .groupBy(F.col(IN_RISK).alias("risk_level"))
         .agg(F.count("*").alias("recent_predictions"), mean_pct(IN_PCT).alias("avg_delay_prob"))
-        .transform(_with_risk_order)
-    )
-
-
-def model_agreement(predictions: DataFrame) -> DataFrame:
-    """Per risk level, how closely the forest and the boosted trees agree."""
-    return (
-        _by_risk(predictions.withColumn("disagreement", _disagreement()))
-        .agg(
-            F.count("*").alias("flight_count"),
-            mean_pct("rf_in_pct").alias("avg_rf_prediction"),
-            mean_pct("gbt_in_pct").alias("avg_gbt_prediction"),
-            mean_pct(IN_PCT).alias("avg_ensemble"),
-            mean_pct("disagreement").alias("avg_model_disagreement"),
-        )
-        .transform(_with_risk_order)
+        .withColumn("risk_order", RISK_LEVELS.position("risk_level"))
     )
 
 
 def model_disagreement(predictions: DataFrame, above: int = 15, limit: int = 20) -> DataFrame:
     """The least certain predictions: those where the two models differ by more than `above` points."""
-    return _first(predictions.where(_disagreement() > above), _disagreement(), limit).select(
+    return _first(predictions.where(disagreement() > above), disagreement(), limit).select(
         "sort_order",
         "airline_name",
         "flight_number",
@@ -261,7 +134,7 @@ def model_disagreement(predictions: DataFrame, above: int = 15, limit: int = 20)
         F.col("rf_in_pct").alias("rf_prediction"),
         F.col("gbt_in_pct").alias("gbt_prediction"),
         F.col(IN_PCT).alias("ensemble_prediction"),
-        _disagreement().alias("model_disagreement"),
+        disagreement().alias("model_disagreement"),
         F.col(IN_RISK).alias("risk_level"),
     )
 
@@ -300,6 +173,18 @@ def batch_summary(predictions: DataFrame, route_limit: int = 10) -> DataFrame:
     return batches.join(riskiest, batch, "left").withColumn("top_routes", listed).drop("ranked")
 
 
+def batch_airlines(predictions: DataFrame) -> DataFrame:
+    """The airlines of each scoring batch, ranked by their mean delay chance in flight."""
+    airlines = predictions.groupBy("prediction_timestamp", "airline_name").agg(
+        mean_pct(PRE_PCT, 6).alias("avg_delay_prob_pre"),
+        mean_pct(IN_PCT, 6).alias("avg_delay_prob_in"),
+        F.count("*").alias("flight_count"),
+    )
+    order = [F.desc("avg_delay_prob_in"), F.asc_nulls_last("airline_name")]
+    in_batch = Window.partitionBy("prediction_timestamp").orderBy(*order)
+    return airlines.withColumn("sort_order", F.row_number().over(in_batch))
+
+
 def risk_by_period(predictions: DataFrame, period: str = "5 minutes") -> DataFrame:
     """Per period of scoring time with a high-risk flight: its counts and the worst percentage. Also for streams."""
     return (
@@ -320,21 +205,9 @@ def _first(predictions: DataFrame, greatest: Column | str, limit: int) -> DataFr
     return top.withColumn("flight_number", flight_label("airline_code", "fl_number"))
 
 
-def _by_risk(predictions: DataFrame, *keys: str) -> GroupedData:
-    return predictions.groupBy(*keys, F.col(IN_RISK).alias("risk_level"))
-
-
-def _with_risk_order(levels: DataFrame) -> DataFrame:
-    return levels.withColumn("risk_order", RISK_LEVELS.position("risk_level"))
-
-
 def _high_count() -> Column:
     return F.count_if(F.col(IN_RISK) == HIGH)
 
 
 def _made_since(moment: datetime) -> Column:
     return F.col("prediction_timestamp") >= timestamp_literal(moment)
-
-
-def _disagreement() -> Column:
-    return F.abs(F.col("rf_in_pct") - F.col("gbt_in_pct")).cast(percent_type(2))

@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blocktime.operators.joins import Dimension
 from blocktime.session import checkpoint, literal_table, observe
 
 Order = Sequence[Column | str]
@@ -36,6 +37,19 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return rows.groupBy(*keys).agg(newest.alias("newest")).select(*keys, "newest.*").select(rows.columns)
 
 
+def numbered_airlines(airlines: DataFrame, order: Order, position: str = "sort_order") -> DataFrame:
+    """A result with a row per airline, numbered from 1. It is lazy: airlines are few, however much they fly."""
+    return airlines.withColumn(position, F.row_number().over(Window.orderBy(*order)))
+
+
+def numbered_per_group(rows: DataFrame, keys: Sequence[str], order: Order, position: str) -> DataFrame:
+    """All rows, numbered from 1 within groups that may be too large for a task. No key may be null."""
+    overall = running_total(rows, [*keys, *order], F.lit(1), position)
+    starts = Dimension.of(overall.groupBy(*keys).agg(F.min(position).alias("_start")))
+    within = (F.col(position) - F.col("_start") + 1).cast("int")
+    return starts.joined_to(overall, keys).withColumn(position, within).drop("_start")
+
+
 def numbered(rows: DataFrame, order: Order, position: str = "sort_order") -> DataFrame:
     """All rows, numbered from 1 in `order`."""
     return running_total(rows, order, F.lit(1), position).withColumn(position, F.col(position).cast("int"))

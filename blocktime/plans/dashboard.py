@@ -1,26 +1,41 @@
 """Refreshing all tiles of the dashboard together, under the filters that its user chose."""
 
 from collections.abc import Callable
-from contextlib import ExitStack
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.operators import alternative_reports, prediction_reports
+from blocktime.functions.dates import as_utc
+from blocktime.operators import alternative_reports, prediction_reports, prediction_totals
+from blocktime.operators.prediction_totals import Totals
 from blocktime.operators.predictions import IN_RISK, latest_per_flight
 from blocktime.plans import tables
 from blocktime.plans.reports import report
-from blocktime.session import cached, literal_table, map_concurrently, run_concurrently
+from blocktime.schemas import FLIGHT_KEY
+from blocktime.session import checkpoint, literal_table, map_concurrently
 from blocktime.sources.lake import Lake
 
+# The columns in which tiles count something. A tile has one of them at most.
+COUNT_COLUMNS = (
+    "total_flights",
+    "flight_count",
+    "prediction_count",
+    "recent_predictions",
+    "total_alternatives",
+    "times_recommended",
+    "num_alternatives",
+)
+
 
 @dataclass(frozen=True)
 class Filters:
     """What the dashboard is narrowed to. None leaves a filter open; values are compared as data, never as SQL.
 
-    With `latest_only`, a flight counts once, by its newest prediction, instead of each time that it was scored.
+    With `latest_only`, a flight counts once, by its newest prediction, instead of each time that it was scored,
+    and only the alternatives that were found for that prediction are shown.
     """
 
     first_date: date | None = None
@@ -49,29 +64,61 @@ class Filters:
         return rows
 
 
-def tiles(
-    predictions: DataFrame, recommendations: DataFrame, now: datetime, flight: tuple[str, int]
-) -> dict[str, Callable[[], DataFrame]]:
-    """How to compute each tile, by the name of its table. `flight` is the airline code and number to look up."""
+class Sources(NamedTuple):
+    """What the tiles read. The `recent` frames hold at least the rows made since the start of yesterday."""
+
+    predictions: DataFrame
+    recommendations: DataFrame
+    recent_predictions: DataFrame
+    recent_recommendations: DataFrame
+
+    @classmethod
+    def read(cls, lake: Lake, now: datetime, filters: Filters) -> "Sources":
+        """The batches of both tables are listed once, so all tiles show the same state while scoring goes on."""
+        batches = {table: lake.batches(table) for table in (tables.PREDICTIONS, tables.RECOMMENDATIONS)}
+
+        def filtered(chosen: Filters, from_day: date | None = None) -> tuple[DataFrame, DataFrame]:
+            scored, advice = (lake.read_batches(table, batch_ids, from_day) for table, batch_ids in batches.items())
+            return chosen.on_predictions(scored), chosen.on_recommendations(advice)
+
+        if not filters.latest_only:
+            return cls(*filtered(filters), *filtered(filters, as_utc(now).date() - timedelta(days=1)))
+        # Choosing the newest takes a shuffle, so it is done once for all tiles.
+        newest, advice = filtered(replace(filters, risk_level=None))
+        newest = checkpoint(newest)
+        advised = ["original_airline", "original_flight", "flight_date", "recommendation_timestamp"]
+        moments = newest.select(*FLIGHT_KEY, "prediction_timestamp").toDF(*advised)
+        by_risk = Filters(risk_level=filters.risk_level)
+        current = by_risk.on_predictions(newest), checkpoint(advice.join(moments, advised, "left_semi"))
+        return cls(*current, *current)
+
+
+def tiles(sources: Sources, now: datetime, flight: tuple[str, int]) -> dict[str, Callable[[], DataFrame]]:
+    """How to compute each tile, by the name of its table. `flight` is the airline code and number to look up.
+
+    Twelve tiles share one pass over the predictions, which is made here, and four open only the last two days.
+    """
+    predictions, recommendations, recent, recent_advice = sources
+    totals = Totals.shared(predictions)
     return {
-        "dash_overview": lambda: prediction_reports.overview(predictions, now),
+        "dash_overview": lambda: prediction_reports.overview(recent, now),
         "dash_high_risk_in_flight": lambda: prediction_reports.high_risk_in_flight(predictions),
         "dash_high_risk_pre_departure": lambda: prediction_reports.high_risk_pre_departure(predictions, now),
-        "dash_airline_ranking": lambda: prediction_reports.airline_ranking(predictions),
-        "dash_airline_risk_counts": lambda: prediction_reports.airline_risk_counts(predictions),
-        "dash_top_routes": lambda: prediction_reports.top_routes(predictions),
-        "dash_route_heatmap": lambda: prediction_reports.route_heatmap(predictions),
-        "dash_daily_trend": lambda: prediction_reports.daily_trend(predictions, now),
-        "dash_hourly_pattern": lambda: prediction_reports.hourly_pattern(predictions),
-        "dash_phase_comparison": lambda: prediction_reports.phase_comparison(predictions),
-        "dash_prediction_accuracy": lambda: prediction_reports.prediction_accuracy(predictions),
-        "dash_departure_impact": lambda: prediction_reports.departure_impact(predictions),
-        "dash_risk_distribution": lambda: prediction_reports.risk_distribution(predictions),
-        "dash_airline_risk_stack": lambda: prediction_reports.airline_risk_stack(predictions),
+        "dash_airline_ranking": lambda: prediction_totals.airline_ranking(totals),
+        "dash_airline_risk_counts": lambda: prediction_totals.airline_risk_counts(totals),
+        "dash_top_routes": lambda: prediction_totals.top_routes(totals),
+        "dash_route_heatmap": lambda: prediction_totals.route_heatmap(totals),
+        "dash_daily_trend": lambda: prediction_totals.daily_trend(totals, now),
+        "dash_hourly_pattern": lambda: prediction_totals.hourly_pattern(totals),
+        "dash_phase_comparison": lambda: prediction_totals.phase_comparison(totals),
+        "dash_prediction_accuracy": lambda: prediction_totals.prediction_accuracy(totals),
+        "dash_departure_impact": lambda: prediction_totals.departure_impact(totals),
+        "dash_risk_distribution": lambda: prediction_totals.risk_distribution(totals),
+        "dash_airline_risk_stack": lambda: prediction_totals.airline_risk_stack(totals),
         "dash_flight_lookup": lambda: prediction_reports.flight_lookup(predictions, *flight),
-        "dash_last_hour": lambda: prediction_reports.last_hour(predictions, now),
-        "dash_last_day_by_risk": lambda: prediction_reports.last_day_by_risk(predictions, now),
-        "dash_model_agreement": lambda: prediction_reports.model_agreement(predictions),
+        "dash_last_hour": lambda: prediction_reports.last_hour(recent, now),
+        "dash_last_day_by_risk": lambda: prediction_reports.last_day_by_risk(recent, now),
+        "dash_model_agreement": lambda: prediction_totals.model_agreement(totals),
         "dash_model_disagreement": lambda: prediction_reports.model_disagreement(predictions),
         "dash_model_spread": lambda: prediction_reports.model_spread(predictions),
         "dash_top_alternatives": lambda: alternative_reports.top_alternatives(recommendations),
@@ -80,30 +127,25 @@ def tiles(
         "dash_flights_without_alternative": lambda: alternative_reports.flights_without_alternative(
             predictions, recommendations
         ),
-        "dash_alternative_details": lambda: alternative_reports.alternative_details(recommendations, now),
+        "dash_alternative_details": lambda: alternative_reports.alternative_details(recent_advice, now),
         "dash_flight_status": lambda: alternative_reports.flight_status(predictions, recommendations),
     }
 
 
 def refresh_dashboard(lake: Lake, now: datetime, flight: tuple[str, int], filters: Filters = Filters()) -> DataFrame:
-    """Overwrite one table per tile, and return each tile's `row_count`.
+    """Overwrite one table per tile; gives each tile's `row_count` and the `count_total` of what it counts, if any.
 
-    The batches of both source tables are listed once, so all tiles show the same state even while scoring goes
-    on. What the filters leave is cached for the tiles. The whole tables are not: they may be far larger than the
-    cluster's memory, and each tile reads only a few of their columns.
+    Nothing is cached: the tables may be far larger than the cluster's memory, filters reach the files, and each
+    tile reads only a few columns.
     """
-    sources = [
-        filters.on_predictions(lake.read_folder(tables.PREDICTIONS)),
-        filters.on_recommendations(lake.read_folder(tables.RECOMMENDATIONS)),
-    ]
-    builders = tiles(*sources, now, flight)
-
-    def store(tile: str) -> tuple[str, int]:
-        return tile, lake.overwrite(tile, builders[tile]())["rows"]
-
-    with ExitStack() as caches:
-        if filters != Filters():
-            run_concurrently(lake.spark, *(caches.enter_context(cached(rows)).count for rows in sources))
-        counts = map_concurrently(lake.spark, store, builders)
-    report("dashboard", **dict(counts))
-    return literal_table(lake.spark, counts, "tile string, row_count bigint")
+    builders = tiles(Sources.read(lake, now, filters), now, flight)
+
+    def store(tile: str) -> tuple[str, int, int | None]:
+        rows = builders[tile]()
+        total = {"total": F.expr(f"coalesce(sum({name}), 0)") for name in COUNT_COLUMNS if name in rows.columns}
+        written = lake.overwrite(tile, rows, measures=total)
+        return tile, written["rows"], written.get("total")
+
+    counts = map_concurrently(lake.spark, store, builders)
+    report("dashboard", **{tile: rows for tile, rows, _ in counts})
+    return literal_table(lake.spark, counts, "tile string, row_count bigint, count_total bigint")

@@ -1,14 +1,16 @@
 """The dashboard as a whole, and each tile as a query of its own, computed from the raw model scores."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.operators import alternative_reports, phase_reports, prediction_reports
+from blocktime.operators import alternative_reports, phase_reports, prediction_reports, prediction_totals
 from blocktime.operators.alternatives import recommend
+from blocktime.operators.prediction_totals import Totals
 from blocktime.operators.predictions import phase_predictions, predictions
 from blocktime.plans.dashboard import Filters, refresh_dashboard
-from blocktime.plans.serving import publish_predictions, publish_recommendations
+from blocktime.plans.serving import append_predictions, publish_recommendations
 from blocktime.session import run_concurrently
 from blocktime.sources.formats import read_table
 from blocktime.sources.lake import Batch, Lake
@@ -23,13 +25,14 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, filters: Filters = DEFAULT_FILTERS, now: datetime = DEFAULT_NOW
 ) -> DataFrame:
     """Store predictions and recommendations, refresh all 26 tiles under the filters, and count their rows."""
-    lake, batch, published = Lake.scratch(spark), Batch.new(), _predictions(spark, data_dir)
-    run_concurrently(
-        spark,
-        lambda: publish_predictions(lake, published, batch),
-        lambda: publish_recommendations(lake, recommend(published), batch),
-    )
-    return refresh_dashboard(lake, now, DEFAULT_FLIGHT, filters)
+    return refresh_dashboard(_published_lake(spark, data_dir), now, DEFAULT_FLIGHT, filters).drop("count_total")
+
+
+def dashboard_refresh_latest(
+    spark: SparkSession, data_dir: str, filters: Filters = Filters(), now: datetime = DEFAULT_NOW
+) -> DataFrame:
+    """Refresh all 26 tiles with each flight counted once, by its newest prediction; gives their rows and totals."""
+    return refresh_dashboard(_published_lake(spark, data_dir), now, DEFAULT_FLIGHT, replace(filters, latest_only=True))
 
 
 def dash_overview(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
@@ -54,57 +57,57 @@ def dash_high_risk_pre_departure(spark: SparkSession, data_dir: str, now: dateti
 
 def dash_airline_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airlines ranked by mean delay chance, with their share of high-risk flights."""
-    return prediction_reports.airline_ranking(_predictions(spark, data_dir))
+    return prediction_totals.airline_ranking(_totals(spark, data_dir))
 
 
 def dash_airline_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions per airline and risk level."""
-    return prediction_reports.airline_risk_counts(_predictions(spark, data_dir))
+    return prediction_totals.airline_risk_counts(_totals(spark, data_dir))
 
 
 def dash_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 routes with the highest mean in-flight delay chance."""
-    return prediction_reports.top_routes(_predictions(spark, data_dir))
+    return prediction_totals.top_routes(_totals(spark, data_dir))
 
 
 def dash_route_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean delay chance of every origin and destination pair."""
-    return prediction_reports.route_heatmap(_predictions(spark, data_dir))
+    return prediction_totals.route_heatmap(_totals(spark, data_dir))
 
 
 def dash_daily_trend(spark: SparkSession, data_dir: str, now: datetime = DEFAULT_NOW) -> DataFrame:
     """Delay risk per flight day, from 30 days ago on."""
-    return prediction_reports.daily_trend(_predictions(spark, data_dir), now)
+    return prediction_totals.daily_trend(_totals(spark, data_dir), now)
 
 
 def dash_hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions and their mean delay chance per hour of the day."""
-    return prediction_reports.hourly_pattern(_predictions(spark, data_dir))
+    return prediction_totals.hourly_pattern(_totals(spark, data_dir))
 
 
 def dash_phase_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pre-departure and in-flight ensembles' mean delay chance and risk counts."""
-    return prediction_reports.phase_comparison(_predictions(spark, data_dir))
+    return prediction_totals.phase_comparison(_totals(spark, data_dir))
 
 
 def dash_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted risk levels against what really happened."""
-    return prediction_reports.prediction_accuracy(_predictions(spark, data_dir))
+    return prediction_totals.prediction_accuracy(_totals(spark, data_dir))
 
 
 def dash_departure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the predicted arrival risk grows with the departure delay."""
-    return prediction_reports.departure_impact(_predictions(spark, data_dir))
+    return prediction_totals.departure_impact(_totals(spark, data_dir))
 
 
 def dash_risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each risk level's count and share of all predictions."""
-    return prediction_reports.risk_distribution(_predictions(spark, data_dir))
+    return prediction_totals.risk_distribution(_totals(spark, data_dir))
 
 
 def dash_airline_risk_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stacked risk counts of the airlines with enough predictions."""
-    return prediction_reports.airline_risk_stack(_predictions(spark, data_dir))
+    return prediction_totals.airline_risk_stack(_totals(spark, data_dir))
 
 
 def dash_flight_lookup(spark: SparkSession, data_dir: str, flight: tuple[str, int] = DEFAULT_FLIGHT) -> DataFrame:
@@ -124,7 +127,7 @@ def dash_last_day_by_risk(spark: SparkSession, data_dir: str, now: datetime = DE
 
 def dash_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per risk level, how closely the forest and the boosted trees agree in flight."""
-    return prediction_reports.model_agreement(_predictions(spark, data_dir))
+    return prediction_totals.model_agreement(_totals(spark, data_dir))
 
 
 def dash_model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,10 +197,24 @@ def phase_biggest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return phase_reports.biggest_changes(_phases(spark, data_dir))
 
 
+def _published_lake(spark: SparkSession, data_dir: str) -> Lake:
+    lake, batch, published = Lake.scratch(spark), Batch.new(), _predictions(spark, data_dir)
+    run_concurrently(
+        spark,
+        lambda: append_predictions(lake, published, batch),
+        lambda: publish_recommendations(lake, recommend(published), batch),
+    )
+    return lake
+
+
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions(read_table(spark, data_dir, "flight_scores"))
 
 
+def _totals(spark: SparkSession, data_dir: str) -> Totals:
+    return Totals.of(_predictions(spark, data_dir))
+
+
 def _recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend(_predictions(spark, data_dir))
 

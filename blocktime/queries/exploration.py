@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blocktime.operators import distributions, history_reports
+from blocktime.operators import distributions, history_reports, summaries
 from blocktime.operators.correlations import pairwise_correlations
 from blocktime.operators.sampling import SEED, exact_sample
 from blocktime.sources.formats import read_table
@@ -15,7 +15,7 @@ def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact moments and approximate quartiles of every numeric column."""
-    return distributions.numeric_summary(_records(spark, data_dir))
+    return summaries.numeric_summary(_records(spark, data_dir))
 
 
 def numeric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def late_arrival_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flights_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airlines ranked by their number of flights."""
-    return history_reports.flights_per_value(_records(spark, data_dir), "airline")
+    return history_reports.flights_per_airline(_records(spark, data_dir))
 
 
 def top_destinations(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The airports with the most arriving flights."""
-    return history_reports.flights_per_value(_records(spark, data_dir), "dest", limit)
+    return history_reports.most_frequent(_records(spark, data_dir), "dest", limit)
 
 
 def delay_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,11 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_reports.label_distribution(gold_feature_rows(spark, data_dir))
 
 
+def delay_factor_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which airlines, airports, seasons and calendar flags go with late arrivals, and how strongly."""
+    return history_reports.delay_factors(_silver(spark, data_dir))
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_records")
 

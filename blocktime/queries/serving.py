@@ -1,53 +1,57 @@
 """Queries that score flights, publish predictions and recommend alternatives."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blocktime.ml.tuning import BASELINES, ByFamily
 from blocktime.operators import alternatives, prediction_reports
 from blocktime.operators.features import labelled_feature_rows
 from blocktime.operators.lookups import History
+from blocktime.operators.outcomes import awaiting_outcomes
 from blocktime.operators.predictions import phase_predictions, predictions
 from blocktime.operators.silver import clean_flights, silver_flights
 from blocktime.plans import serving, tables
 from blocktime.plans.gold import build_encoding, build_gold
 from blocktime.plans.lookups import build_lookups, store_model_inputs
-from blocktime.plans.training import train_baseline_models, train_compact_models
+from blocktime.plans.outcomes import backfill_outcomes
+from blocktime.plans.training import COMPACT_SETTINGS, train_baseline_models, train_compact_models
 from blocktime.session import run_concurrently
 from blocktime.sources.formats import read_table
 from blocktime.sources.lake import Batch, Lake
 
-# The vector slots that the models in service read, most important first.
-SERVED_SLOTS = (
+# The slots that are exported for models trained elsewhere. The library's own read those chosen in their training.
+EXPORTED_SLOTS = (
     9, 10, 11, 47, 23, 817, 42, 43, 451, 3, 0, 814, 1, 30, 444, 19, 36, 17, 27, 8,
     28, 37, 484, 16, 7, 434, 5, 6, 54, 35, 24, 52, 57, 2, 816, 38, 15, 50, 46, 73,
 )
 
 
-def lookup_model_vectors(spark: SparkSession, data_dir: str, slots: Sequence[int] = SERVED_SLOTS) -> DataFrame:
+def lookup_model_vectors(spark: SparkSession, data_dir: str, slots: Sequence[int] = EXPORTED_SLOTS) -> DataFrame:
     """Every lookup's pre-departure and in-flight model input, encoded exactly like the training data."""
     return store_model_inputs(_lake_with_lookups(spark, data_dir, build_encoding), slots)
 
 
-def score_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_lookups(spark: SparkSession, data_dir: str, settings: ByFamily = BASELINES) -> DataFrame:
     """The stored predictions for all lookups: percentages and risk levels from the four registered models."""
-    lake = _lake_with_lookups(spark, data_dir, _register_models)
+    lake = _lake_with_lookups(spark, data_dir, partial(_register_models, settings=settings))
     serving.score_lookups(lake, Batch.new())
     return serving.read_predictions(lake)
 
 
-def score_lookups_by_phase(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_lookups_by_phase(spark: SparkSession, data_dir: str, settings: ByFamily = COMPACT_SETTINGS) -> DataFrame:
     """A pre-departure and an in-flight prediction for every lookup, from models with a small feature set."""
-    lake = _lake_with_lookups(spark, data_dir, _register_compact_models)
+    lake = _lake_with_lookups(spark, data_dir, partial(_register_compact_models, settings=settings))
     serving.score_lookups_by_phase(lake, Batch.new())
     return serving.read_phase_predictions(lake)
 
 
-def lookups_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookups_to_recommendations(spark: SparkSession, data_dir: str, settings: ByFamily = BASELINES) -> DataFrame:
     """The serving side from end to end: every looked-up flight with its risk and its ranked alternatives."""
     lake, batch = Lake.scratch(spark), Batch.new()
     records = read_table(spark, data_dir, "flight_records")
-    _register_models(lake, silver_flights(records))
+    _register_models(lake, silver_flights(records), settings)
     serving.refresh_serving(lake, History.of(clean_flights(records)), batch, *_lookups(spark, data_dir))
     return serving.served_flights(lake, batch.id)
 
@@ -89,6 +93,19 @@ def scoring_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_reports.batch_summary(predictions(_scores(spark, data_dir)))
 
 
+def scoring_batch_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airlines of each scoring batch, ranked by their mean predicted delay chance."""
+    return prediction_reports.batch_airlines(predictions(_scores(spark, data_dir)))
+
+
+def prediction_outcome_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored predictions after those made before landing were given their flight's real outcome."""
+    lake = Lake.scratch(spark)
+    serving.append_predictions(lake, awaiting_outcomes(predictions(_scores(spark, data_dir))), Batch.new())
+    backfill_outcomes(lake)
+    return lake.read(tables.PREDICTIONS)
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_scores")
 
@@ -108,10 +125,10 @@ def _lake_with_lookups(spark: SparkSession, data_dir: str, learn: Callable[[Lake
     return lake
 
 
-def _register_models(lake: Lake, silver: DataFrame) -> None:
+def _register_models(lake: Lake, silver: DataFrame, settings: ByFamily) -> None:
     build_gold(lake, silver)
-    train_baseline_models(lake)
+    train_baseline_models(lake, settings)
 
 
-def _register_compact_models(lake: Lake, silver: DataFrame) -> None:
-    train_compact_models(lake, labelled_feature_rows(silver))
+def _register_compact_models(lake: Lake, silver: DataFrame, settings: ByFamily) -> None:
+    train_compact_models(lake, labelled_feature_rows(silver), settings)

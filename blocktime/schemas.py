@@ -106,6 +106,26 @@ FLIGHT_SCORE = struct_of(
     prob_gbt_in=DOUBLE,
 )
 
+TRAINING_RUN = struct_of(
+    run_id=BIGINT,
+    parent_run_id=BIGINT,
+    run_name=STRING,
+    model=STRING,
+    model_version=BIGINT,
+    status=STRING,
+    started_at=TIMESTAMP,
+)
+
+RUN_LOG_ENTRY = struct_of(
+    entry_id=BIGINT,
+    run_id=BIGINT,
+    logged_at=TIMESTAMP,
+    kind=STRING,
+    name=STRING,
+    setting_value=STRING,
+    metric_value=DOUBLE,
+)
+
 SILVER_FLIGHT = struct_of(
     airline_name=STRING,
     airline_code=STRING,

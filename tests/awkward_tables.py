@@ -47,6 +47,8 @@ def write_awkward_tables(folder: Path) -> None:
         "lookup_requests": (schemas.LOOKUP_REQUEST, _requests),
         "flight_scores": (schemas.FLIGHT_SCORE, _scores),
         "prepared_samples": (PREPARED_SAMPLE, _samples),
+        "training_runs": (schemas.TRAINING_RUN, _runs),
+        "training_run_log": (schemas.RUN_LOG_ENTRY, _log_entries),
     }
     for name, (schema, build) in tables.items():
         pq.write_table(pa.Table.from_pylist(build(Random(name)), to_arrow_schema(schema)), folder / f"{name}.parquet")
@@ -122,7 +124,7 @@ def _responses(random: Random) -> list[dict]:
     rows.append(response(80, None, 5, "text", [payload_flight()], payload_flight(), {}))
     whole = response(0, payload_flight())["body"]
     bodies = [None, "", "null", "[]", "<html>"]
-    bodies += [f"[{whole}]", whole[:-1], whole + "}", whole + " and more", f" {whole}\n"]
+    bodies += [f"[{whole}]", whole[:-1], whole + "}", whole + " and more", f" {whole}\n", whole + '],"x":[1']
     bodies += ["{}", "{'data': []}", '{"data": {"a": 1}}', '{"data": "[1]"}', '{"data": null}', '{"error": false}']
     bodies += [json.dumps({"error": error, "data": [payload_flight()]}) for error in (None, {}, {"code": 104}, "no")]
     rows += [response(100 + number, body=body) for number, body in enumerate(bodies)]
@@ -172,3 +174,21 @@ def _samples(random: Random) -> list[dict]:
     features = {f"feature_{number}": [0.0, 1.0, 2.5] * 15 + [NAN, None] for number in range(14)}
     choices = {"data_split": ["train", "test"], "is_delayed": [0.0, 0.0, 1.0, 2.0, NAN, None], **features}
     return [{"sample_id": number, **_picks(random, **choices)} for number in range(120)]
+
+
+def _runs(random: Random) -> list[dict]:
+    choices = {"model": ["rf_in", "rf_in", "RF_IN", None], "model_version": [1, None, None], "run_name": NAMES}
+    return [{"run_id": number, "started_at": NOON, **_picks(random, **choices)} for number in range(60)]
+
+
+def _log_entries(random: Random) -> list[dict]:
+    choices = {
+        "run_id": list(range(5, 65)),
+        "logged_at": [NOON, NOON + timedelta(seconds=1)],
+        "kind": ["metric", "metric", "setting", "Metric"],
+        "name": ["auc_roc"] * 3 + ["AUC_ROC", "recall", "precision", "trees", "trees 2", "", "Ａ", "\U0001d400"],
+        "setting_value": ["50", "a=b, é", "", None],
+        "metric_value": [0.5, 0.75, 0.75, 0.9, NAN, float("inf"), None],
+    }
+    rows = [{"entry_id": number, **_picks(random, **choices)} for number in range(900)]
+    return rows + rows[:50]

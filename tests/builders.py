@@ -18,6 +18,7 @@ NOON = datetime(2024, 8, 15, 12)
 
 SMALL_FOREST = TreeSettings(FOREST, trees=10, max_depth=6, features_per_split="onethird")
 SMALL_BOOSTING = TreeSettings(BOOSTED, trees=4, max_depth=3, step_size=0.1)
+SMALL_FAMILIES = {FOREST: SMALL_FOREST, BOOSTED: SMALL_BOOSTING}
 SMALL_MODELS = {"rf_pre": SMALL_FOREST, "gbt_pre": SMALL_BOOSTING, "rf_in": SMALL_FOREST, "gbt_in": SMALL_BOOSTING}
 
 

@@ -15,6 +15,8 @@ INPUT_TABLES = (
     "lookup_requests",
     "flight_scores",
     "prepared_samples",
+    "training_runs",
+    "training_run_log",
 )
 
 _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -45,6 +47,12 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
         assert _same(one, other), f"{one} differs from {other}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan by which the rows were computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def roc_area(scored: DataFrame, chance: str, label: str = "label") -> float:
     """The ROC area over the labelled rows, from the ranks of the positive ones."""
     rows = scored.select(label, chance).dropna().toPandas().astype(float)

@@ -1,26 +1,32 @@
 """Scoring lookups, publishing predictions, and the dashboard over the stored tables."""
 
+import re
+import shutil
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from blocktime.errors import LayoutError, MissingModelError
 from blocktime.operators.features import labelled_feature_rows
+from blocktime.operators.outcomes import awaiting_outcomes
 from blocktime.operators.predictions import IN_PCT, PRE_PCT, phase_predictions, predictions
 from blocktime.plans import serving, tables
-from blocktime.plans.dashboard import Filters, refresh_dashboard
+from blocktime.plans.dashboard import COUNT_COLUMNS, Filters, Sources, refresh_dashboard, tiles
 from blocktime.plans.lookups import build_lookups
+from blocktime.plans.outcomes import backfill_outcomes
 from blocktime.plans.silver import stored_history
 from blocktime.plans.training import train_compact_models
-from blocktime.queries.dashboard import DEFAULT_FLIGHT, DEFAULT_NOW, dashboard_refresh
-from blocktime.queries.plain_sql import plain_sql
+from blocktime.queries.dashboard import DEFAULT_FLIGHT, DEFAULT_NOW, dashboard_refresh, dashboard_refresh_latest
+from blocktime.queries.plain_sql import SQL_FOLDER, plain_sql
 from blocktime.schemas import FLIGHT_SCORE, LOOKUP_REQUEST
 from blocktime.sources.formats import read_table
-from blocktime.sources.lake import Batch
-from tests.builders import SMALL_BOOSTING, SMALL_FOREST, frame, request, score
-from tests.comparison import assert_matches_sql, best_alternatives, connect, roc_area
+from blocktime.sources.lake import Batch, Lake
+from tests.builders import NOON, SMALL_BOOSTING, SMALL_FOREST, frame, request, score
+from tests.comparison import assert_matches_sql, assert_same_rows, best_alternatives, connect, executed_plan, roc_area
 
 
 @pytest.fixture(scope="module")
@@ -111,13 +117,79 @@ def test_a_refused_publication_writes_none_of_its_tables(lake):
 
 def test_without_filters_every_stored_tile_equals_its_query(lake, awkward_data):
     serving.publish_scores(lake, read_table(lake.spark, awkward_data, "flight_scores"), Batch.new())
-    counts = dict(refresh_dashboard(lake, DEFAULT_NOW, DEFAULT_FLIGHT).collect())
+    counts = dict(refresh_dashboard(lake, DEFAULT_NOW, DEFAULT_FLIGHT).drop("count_total").collect())
 
     assert len(counts) == 26 and all(counts.values())
     for tile in counts:
         assert_matches_sql(lake.read(tile), plain_sql(tile), awkward_data)
 
 
+def test_time_tiles_open_only_recent_days_and_additive_tiles_share_a_pass(lake):
+    scores = [score(n, n % 2, prediction_timestamp=NOON - timedelta(days=n // 2)) for n in range(10)]
+    serving.publish_scores(lake, frame(lake.spark, FLIGHT_SCORE, scores), Batch.new())
+    builders = tiles(Sources.read(lake, NOON, Filters(airline_code="AU")), NOON, DEFAULT_FLIGHT)
+    # Older files are ruined on purpose: a tile that opened one would fail.
+    for file in Path(urlparse(lake.root.uri).path).glob("*/*/stored_day=2024-08-1[123]/*.parquet"):
+        file.write_text("not Parquet")
+
+    for tile in ("dash_overview", "dash_last_hour", "dash_last_day_by_risk", "dash_alternative_details"):
+        assert re.search(r"PartitionFilters: \[[^\]]*stored_day\S* >=", executed_plan(builders[tile]()))
+    for tile in ("dash_airline_ranking", "dash_top_routes", "dash_daily_trend", "dash_phase_comparison"):
+        assert "FileScan" not in executed_plan(builders[tile]())
+
+
+def test_the_latest_dashboard_equals_the_tiles_over_each_flights_newest_rows(spark, awkward_data):
+    newest = f"""
+        SELECT DISTINCT ON (airline_code, fl_number, flight_date) * FROM ({plain_sql("predictions_publish")})
+        ORDER BY prediction_timestamp DESC, score_id DESC
+    """
+    advice = f"""
+        SELECT * FROM ({plain_sql("recommend_alternatives")})
+        WHERE (original_airline, original_flight, flight_date, recommendation_timestamp)
+           IN (SELECT airline_code, fl_number, flight_date, prediction_timestamp FROM ({newest}))
+    """
+    kept = connect(awkward_data).cursor()
+    statements = {"recommend_alternatives": advice, "predictions_publish": newest}
+    for name, statement in (statements | {"tile_rows": (SQL_FOLDER / "tile_rows.sql").read_text("utf-8")}).items():
+        kept.execute(f"CREATE TEMP TABLE {name} AS {statement}")
+
+    found = dashboard_refresh_latest(spark, awkward_data).collect()
+    assert len(found) == 26
+    for tile, row_count, count_total in found:
+        expected = kept.sql((SQL_FOLDER / f"{tile}.sql").read_text("utf-8")).df()
+        totals = [expected[name].sum() for name in COUNT_COLUMNS if name in expected]
+        assert [row_count, count_total] == [len(expected), *(totals or [None])], tile
+
+
+def test_a_stopped_backfill_is_finished_and_a_repeated_one_changes_nothing(lake, monkeypatch):
+    landed = {"fl_number": 1, "prediction_timestamp": NOON + timedelta(days=1)}
+    unnamed = [score(6, fl_number=0), score(7, fl_number=0, arrival_delay=0.0)]
+    batches = {
+        "early": [score(1), score(1), score(2), *unnamed],
+        "late": [score(3, arrival_delay=14.0, **landed), score(4, arrival_delay=15.0, **landed)],
+    }
+    for batch_id, scores in batches.items():
+        published = awaiting_outcomes(predictions(frame(lake.spark, FLIGHT_SCORE, scores)))
+        serving.append_predictions(lake, published, Batch.new(batch_id))
+    folder = Path(urlparse(lake.folder(tables.PREDICTIONS).uri).path)
+    late_files = set(folder.glob("batch_id=late/*/*"))
+
+    def stop_half_way(*_):
+        shutil.rmtree(folder / "batch_id=early/stored_day=2024-08-15")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Lake, "_apply", stop_half_way)
+        backfill_outcomes(lake)
+    for _ in range(2):
+        assert backfill_outcomes(lake) == {"flights_filled": 0}
+        stored = lake.read(tables.PREDICTIONS).select("score_id", "label", "outcome_score_id").collect()
+        known = [(1, 1.0, 4), (1, 1.0, 4), (3, 0.0, None), (4, 1.0, None), (7, 0.0, None)]
+        assert_same_rows(stored, [*known, (2, None, None), (6, None, None)])
+    assert set(folder.glob("batch_id=late/*/*")) == late_files
+    assert serving.publish_predictions(lake, published, Batch.new())["table_rows"] == 9
+
+
 def test_recommendations_are_made_before_the_filters_narrow_them(spark, awkward_data):
     counts = dict(dashboard_refresh(spark, awkward_data).collect())
 

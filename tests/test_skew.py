@@ -13,7 +13,7 @@ from blocktime.operators.sampling import number_copies
 from blocktime.queries.by_name import named_queries
 from blocktime.queries.plain_sql import plain_sql
 from blocktime.session import literal_table
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, executed_plan
 
 
 @pytest.fixture(scope="module")
@@ -32,11 +32,6 @@ def counted(rows):
     return rows.groupBy(*rows.columns).count().collect()
 
 
-def executed_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 def test_hot_keys_are_found(facts):
     assert len(joins.hot_keys(facts, ["key"])) == 2
     assert joins.hot_keys(facts.distinct(), ["key"]) == []
@@ -111,5 +106,25 @@ def test_filters_reach_the_scan(spark, small_data, name, pushed):
     assert re.search(rf"PushedFilters: \[[^\]]*{pushed}", executed_plan(named_queries()[name](spark, small_data)))
 
 
-def test_each_payload_is_parsed_once(spark, small_data):
-    assert executed_plan(named_queries()["api_flatten"](spark, small_data)).count("from_json") == 1
+@pytest.mark.parametrize("name", ["api_flatten", "api_response_audit"])
+def test_each_payload_is_parsed_once_and_before_any_shuffle(spark, small_data, name):
+    plan = executed_plan(named_queries()[name](spark, small_data))
+    shuffled, _, scan_stage = plan.rpartition("Exchange")
+
+    assert plan.count("from_json") == scan_stage.count("from_json") == 1
+    assert "body#" not in shuffled + scan_stage.partition("Generate")[0] and "Sort" not in plan
+
+
+@pytest.mark.parametrize("chunk", [3, 1000])
+def test_wide_rows_are_dealt_out_once_to_number_their_copies(spark, chunk):
+    rows = spark.range(100).selectExpr("id % 30 AS id", "array_repeat(double(id % 30), 40) AS wide")
+    dealt = number_copies(rows, lambda count: count // 20, chunk)
+
+    assert executed_plan(dealt).partition("Union")[0].count("Exchange hashpartitioning") == 1
+    assert dealt.rdd.getNumPartitions() == 5
+
+
+@pytest.mark.parametrize("name", ["dash_airline_ranking", "flights_per_airline", "phase_airline_summary"])
+def test_airline_rankings_need_no_checkpoint(spark, small_data, name):
+    plan = executed_plan(named_queries()[name](spark, small_data))
+    assert plan.count("FileScan") == 1 and "ExistingRDD" not in plan and "dep_delay" not in plan

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from blocktime.operators.correlations import pairwise_correlations
-from blocktime.operators.distributions import density_curves, numeric_summary
+from blocktime.operators.distributions import density_curves
 from blocktime.operators.metrics import classification_metrics
 from blocktime.operators.prediction_reports import daily_overview
 from blocktime.operators.sampling import exact_sample, split_flights
+from blocktime.operators.summaries import MAX_POINTS, numeric_summary, task_sketches
 from blocktime.queries import dashboard, exploration, history
 from blocktime.session import literal_table
 from tests.builders import NAN
@@ -57,6 +58,18 @@ def test_one_value_has_no_deviation(spark):
     assert summary.collect() == [("x", 1, 3.0, None, 3.0, 3.0, 3.0, 3.0, 3.0)]
 
 
+def test_continuous_values_are_summarised_closely_without_being_shuffled(spark):
+    rows = spark.range(0, 400_000, numPartitions=3).selectExpr("if(id % 3 = 0, 1e9, 1e9 + id * rand(1)) AS x")
+    values = np.sort(rows.toArrow()["x"].to_numpy())
+    ((_, count, mean, deviation, least, *quartiles, greatest),) = numeric_summary(rows).collect()
+
+    assert task_sketches(rows, ["x"]).selectExpr("sum(size(values))").first()[0] <= 3 * (MAX_POINTS + 1)
+    assert (count, least, greatest) == (len(values), values[0], values[-1])
+    assert (mean, deviation) == pytest.approx((values.mean(), values.std(ddof=1)), rel=1e-10)
+    for share, quartile in zip((0.25, 0.5, 0.75), quartiles):
+        assert quartile in values[int((share - 0.001) * count) : int((share + 0.001) * count)]
+
+
 def test_delay_density_is_close_to_the_exact_estimate(spark, data_dir):
     records = pd.read_parquet(f"{data_dir}/flight_records.parquet")
     curves = exploration.delay_density(spark, data_dir).toPandas()
@@ -140,6 +153,16 @@ def test_a_sample_is_exact_uniform_and_independent_of_layout(spark):
     assert sum(a < 40_000 for a, _ in sample) == pytest.approx(3_000, abs=200)
 
 
+def test_a_small_sample_of_many_rows_counts_every_copy_in_any_layout(spark):
+    # A quarter of the rows are alone, and the others come in groups of 3, of 700 and of 150,000 copies.
+    rows = spark.range(600_000).selectExpr("id % 4 AS kind", "id div 4 div array(1, 3, 700, 150000)[id % 4] AS value")
+    sample = Counter(exact_sample(rows, 800).collect())
+
+    assert sample == Counter(exact_sample(rows.repartition(3), 800).collect())
+    kinds = Counter(row.kind for row in sample.elements())
+    assert kinds.total() == 800 and list(kinds.values()) == pytest.approx([200] * 4, abs=45)
+
+
 def test_flight_sample_returns_records_unchanged(spark, awkward_data):
     records = spark.read.parquet(f"{awkward_data}/flight_records.parquet")
     sample = exploration.flight_sample(spark, awkward_data, size=records.count() - 1)
