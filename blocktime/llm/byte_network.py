@@ -22,6 +22,7 @@ HIDDEN_UNITS = 32
 
 _STRIDE = CHUNK_BYTES - FILTER_BYTES + 1
 _NOT_IN_UTF8 = b"\xff"
+_CHUNKS_PER_STEP = 3
 # So few that the unfolded chunks stay in the processor's cache.
 _CHUNKS_AT_ONCE = 16
 # Products of multiples of this add up without rounding, so a score does not depend on the batch that its text is in.
@@ -105,16 +106,24 @@ class ByteNetwork(NamedTuple):
 def train(
     chunks: np.ndarray, counts: np.ndarray, labels: np.ndarray, *, steps: int, batch_size: int, rate: float, seed: int
 ) -> ByteNetwork:
-    """Fit a network by Adam (Kingma and Ba, 2015), with a learning rate that falls from `rate` to nothing."""
+    """Fit a network by Adam (Kingma and Ba, 2015), with a learning rate that falls from `rate` to nothing.
+
+    Each step sees a few random chunks of each text of its batch, so no text can be learned by heart. Both labels
+    are drawn equally often; their real odds are put back into the output at the end.
+    """
     generator = np.random.default_rng(seed)
     network, firsts = ByteNetwork.random(generator), starts_of(counts)
     means, squares = ([np.zeros(weights.shape) for weights in network] for _ in range(2))
-    for step in range(1, steps + 1):
-        batch = generator.integers(len(labels), size=batch_size)
-        gradient = network.gradient(chunks[spans(firsts[batch], counts[batch])], counts[batch], labels[batch])
+    odds = (labels.sum() + 1) / ((1 - labels).sum() + 1)
+    chances = labels + (1 - labels) * odds
+    for step, batch in enumerate(generator.choice(len(labels), (steps, batch_size), p=chances / chances.sum()), 1):
+        shown = np.minimum(counts[batch], _CHUNKS_PER_STEP)
+        drawn = np.repeat(firsts[batch], shown) + generator.integers(np.repeat(counts[batch], shown))
+        gradient = network.gradient(chunks[drawn], shown, labels[batch])
         pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for weights, slope, mean, square in zip(network, gradient, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope * slope - square)
             weights -= pace * mean / (np.sqrt(square) + 1e-8)
+    network.output_bias[:] += np.log(odds)
     return ByteNetwork(*(np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP for weights in network))

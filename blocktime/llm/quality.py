@@ -32,7 +32,7 @@ class QualityClassifier:
         *,
         sample_documents: int = 8192,
         chunks_per_document: int = 8,
-        steps: int = 400,
+        steps: int = 800,
         batch_size: int = 32,
         learning_rate: float = 0.02,
         seed: int = 42,
