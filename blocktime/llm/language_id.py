@@ -81,19 +81,20 @@ class LanguageIdentifier:
         return cls(tuple(languages), basis.grams, basis.fold(coefficients))
 
     def predict(self, text: Column | str = "text") -> Column:
-        """A struct of a whole text's `lang` and `score`, that language's share of all positive outputs.
+        """A struct of a whole text's `lang` and `score`, that language's output kept within 0 to 1.
 
         A text that is null or has no letter is `und` with the score 0, as is every text if nothing was learned.
-        One that shares no n-gram with the landmarks scores 0. Ties go to the first language by code point.
+        A text half in one language scores about 0.5, and one in an unknown script about 0. Ties go to the first
+        language by code point.
         """
         return text_function(text, self._predict, "struct<lang: string, score: double>")
 
     def keep_identified(
-        self, documents: DataFrame, min_score: float = 0.5, languages: list[str] | None = None
+        self, documents: DataFrame, min_score: float = 0.15, languages: list[str] | None = None
     ) -> DataFrame:
         """The rows, repeats included and with all their columns, that score `min_score` in one of `languages`.
 
-        By default every learned language is wanted.
+        By default every learned language is wanted, and texts that are very short or mix two of them stay.
         """
         wanted = self.languages if languages is None else languages
 
@@ -120,9 +121,8 @@ class LanguageIdentifier:
         if self.languages:
             has_letter = pc.match_substring_regex(pa.array(texts, pa.string()), _LETTER).to_numpy(zero_copy_only=False)
             outputs = self.outputs(texts)[has_letter]
-            support = np.maximum(outputs, 0)
             names[has_letter] = np.array(self.languages, object)[outputs.argmax(axis=1)]
-            scores[has_letter] = support.max(axis=1) / np.maximum(support.sum(axis=1), np.finfo(float).tiny)
+            scores[has_letter] = outputs.max(axis=1).clip(0, 1)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
 
 

@@ -72,12 +72,13 @@ def test_a_prediction_does_not_depend_on_the_texts_beside_it(identifier):
 
 
 def test_unidentified_and_unwanted_documents_go(spark, identifier):
-    kept = [(1, prose(500)), (1, prose(500)), (None, prose(501, 20, "el"))]
-    documents = with_clashing_columns(corpus(spark, [*kept, (2, None), (3, "404"), (4, "語学")]))
+    kept = [(1, prose(500)), (1, prose(500)), (5, f"{prose(502)} {prose(503, 60, 'zh')}"), (None, prose(501, 20, "el"))]
+    unknown = "αυτό είναι γραμμένο με άλλα γράμματα και μία λέξη ko"
+    documents = with_clashing_columns(corpus(spark, [*kept, (2, None), (3, "404"), (4, "語学"), (6, unknown)]))
 
     expected = with_clashing_columns(corpus(spark, kept)).collect()
     assert_same_rows(identifier.keep_identified(documents).collect(), expected)
-    assert identifier.keep_identified(documents, languages=["el"]).collect() == expected[2:]
+    assert identifier.keep_identified(documents, languages=["el"]).collect() == expected[3:]
 
 
 def test_without_training_texts_everything_is_undetermined(spark):
