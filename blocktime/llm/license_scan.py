@@ -68,7 +68,10 @@ class _Scale:
         self._least_needed = min(pattern.needed for pattern in patterns)
         similarity = min(each.needed / (2 * stride + len(each.shingles) - each.needed) for each in patterns)
         self._multipliers = odd_multipliers(ROWS_PER_BAND * bands_needed(similarity, miss_probability), seed)
-        self._table = np.array([self._bands(pattern.shingles) for pattern in patterns])
+        self._table: dict[int, list[int]] = {}
+        for number, pattern in enumerate(patterns):
+            for band in self._bands(pattern.shingles):
+                self._table.setdefault(band, []).append(number)
 
     def hits(self, shingles: np.ndarray, familiar: np.ndarray) -> Iterator[_Hit]:
         """Search one text. `familiar` are the places of shingles that occur in any template at all."""
@@ -77,13 +80,13 @@ class _Scale:
         for number in np.flatnonzero(per_stride + np.append(per_stride[1:], 0) >= self._least_needed).tolist():
             start = number * self._stride
             window = shingles[start : start + 2 * self._stride]
-            for retrieved in np.flatnonzero((self._table == self._bands(window)).any(axis=1)):
+            for retrieved in {each for band in self._table.keys() & self._bands(window) for each in self._table[band]}:
                 if hit := _verified(self._patterns[retrieved], window, start):
                     yield hit
 
-    def _bands(self, shingles: np.ndarray) -> np.ndarray:
+    def _bands(self, shingles: np.ndarray) -> list[int]:
         minima = (shingles[:, None] * self._multipliers).min(axis=0)
-        return tuple_hashes(minima.reshape(-1, ROWS_PER_BAND))
+        return tuple_hashes(minima.reshape(-1, ROWS_PER_BAND)).tolist()
 
 
 class LicenseScanner:
