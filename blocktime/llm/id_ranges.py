@@ -11,12 +11,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.tasks import row_bytes, share_count
+from blocktime.llm.tasks import MAX_TASKS, row_bytes, share_count
 from blocktime.session import checkpoint
 
 BYTES_PER_RANGE = 32 << 20
-# Bounds what is held about ranges outside the executors. A larger corpus gets larger ranges.
-MAX_RANGES = 100_000
 _SAMPLES_PER_RANGE = 64
 
 
@@ -28,9 +26,10 @@ class IdRanges:
 
     @classmethod
     def of(cls, documents: DataFrame, bytes_per_range: int = BYTES_PER_RANGE) -> "IdRanges":
+        """Choose the borders from a few ids per range. There are `MAX_TASKS` ranges at most, which bounds those."""
         sizes = checkpoint(documents.select("doc_id", row_bytes().alias("size")).dropna())
         total = sizes.agg(F.sum("size")).first()[0] or 0
-        count = min(share_count(total, bytes_per_range), MAX_RANGES)
+        count = min(share_count(total, bytes_per_range), MAX_TASKS)
         bytes_per_sample = share_count(total, count * _SAMPLES_PER_RANGE)
         drawn = sizes.where(F.pmod(F.xxhash64("doc_id"), F.lit(bytes_per_sample)) < F.col("size"))
         ids = np.sort(drawn.select(F.col("doc_id").cast("double")).distinct().toArrow()["doc_id"].to_numpy())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blocktime.errors import UsageError
 from blocktime.llm.arrays import binary_array, joined_bytes, spans
-from blocktime.llm.tasks import Batches, map_batches, row_bytes, share_count, text_slices, utf8
+from blocktime.llm.tasks import MAX_TASKS, Batches, map_batches, row_bytes, share_count, text_slices, utf8
 from blocktime.llm.tokenizing import TOKEN_ID, TOKENIZER_SLICE_BYTES, Vocabulary
 
 TEXT_BYTES_PER_GROUP = 64 << 20
@@ -38,7 +38,7 @@ def pack(
     """
     if window < 1:
         raise UsageError("window must be at least 1")
-    groups = share_count(documents.agg(F.sum(row_bytes())).first()[0], text_bytes_per_group)
+    groups = min(share_count(documents.agg(F.sum(row_bytes())).first()[0], text_bytes_per_group), MAX_TASKS)
     texts = documents.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
     pieces = map_batches(texts, partial(_cut, vocabulary=vocabulary, window=window), _PIECE_SCHEMA)
     ordered = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blocktime.llm.language_id import LanguageIdentifier
 from blocktime.llm.license_scan import LicenseScanner
 from blocktime.llm.mixing import Mix
+from blocktime.llm.order_minhash import OrderMinHash
 from blocktime.llm.packing import pack
 from blocktime.llm.quality import QualityClassifier
 from blocktime.llm.simhash import SimHash
@@ -30,6 +31,11 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k(vectors.where(F.col("id") % 50 == 0), vectors, k=5).withColumnRenamed("id", "vec_id")
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's order MinHash, by which texts can later be compared without being read."""
+    return read_table(spark, sf_dir, "documents").select("doc_id", OrderMinHash().fingerprint().alias("fingerprint"))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest doc_id that it reaches in steps of three bits."""
     groups = SimHash(shingle_words=3, max_distance=3).groups(read_table(spark, sf_dir, "documents"))

@@ -1,6 +1,6 @@
 """Near-duplicate detection by SimHash (Charikar, 2002): similar texts get fingerprints that differ in few bits.
 
-Texts are read once and never shuffled. Copies collapse into one fingerprint before the search, so a group that
+Only fingerprints are shuffled to find the groups. Copies collapse into one before the search, so a group that
 holds a third of the corpus costs it no more than a single document.
 """
 

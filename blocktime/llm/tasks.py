@@ -17,6 +17,8 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 1 << 18
 # What a row counts for besides its text, so that a share of bytes bounds the number of empty texts too.
 ROW_BYTES = 64
+# A shuffle into more partitions than this costs more than it spreads. Work that can stream gets larger shares instead.
+MAX_TASKS = 100_000
 
 
 def utf8(text: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Exact top-k search by integer inner product, accumulated term at a time.
 
 Candidates are dealt into shards and queries into blocks, both of bounded size, and every block meets every shard
-in a task of its own. The task inverts its shard into posting lists. For each query it scatters the weighted
+in a cell of its own. A task inverts the shard into posting lists. For each query it scatters the weighted
 postings of the query's terms into one dense array of scores and selects the best by partitioning that array. The
 shards' winners are merged last. Nothing is broadcast, so both sides may be of any size.
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blocktime.errors import UsageError
 from blocktime.llm.arrays import list_lengths, list_values
-from blocktime.llm.tasks import share_count
+from blocktime.llm.tasks import MAX_TASKS, share_count
 from blocktime.operators.ranking import top_per_group
 from blocktime.session import checkpoint, make_importable
 
@@ -59,9 +59,8 @@ def top_k(
     asked = queries.select(_one_of(blocks).alias("block"), _each_of(shards).alias("shard"), *_columns("query_"))
     offered = candidates.select(_each_of(blocks).alias("block"), _one_of(shards).alias("shard"), *_columns(""))
     # A cell costs far more than its bytes suggest, so Spark must not merge these partitions by their size.
-    asked, offered = (
-        side.repartition(blocks * shards, "block", "shard").groupBy("block", "shard") for side in (asked, offered)
-    )
+    tasks = min(blocks * shards, MAX_TASKS)
+    asked, offered = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asked, offered))
     make_importable(queries.sparkSession)
     winners = asked.cogroup(offered).applyInArrow(
         lambda block, shard: _search_shard(block, shard, k + exclude_own_id), "query_id bigint, id bigint, score bigint"
