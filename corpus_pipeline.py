@@ -6,6 +6,7 @@ and extra columns are treated as each operator in `blocktime.llm` states, and no
 """
 
 import uuid
+from argparse import ArgumentParser
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from blocktime.llm.language_id import LanguageIdentifier
 from blocktime.llm.quality import QualityClassifier
 from blocktime.llm.queries import training_pieces, weighted_mix
 from blocktime.llm.simhash import SimHash
-from blocktime.session import shared_folder
+from blocktime.session import build_session, shared_folder
 from blocktime.sources.formats import read_table
 
 
@@ -23,8 +24,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those in which no language of the corpus has half of the evidence."""
-    return LanguageIdentifier.fit(docs).keep_identified(docs, min_score=0.5)
+    """Drop texts without a letter, and those that resemble none of the languages in the column `lang`."""
+    return LanguageIdentifier.fit(docs).keep_identified(docs, min_score=0.15)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,16 +52,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Apply the stages to the table `documents`.
 
-    Each result is written as Parquet to a new folder in the session's shared folder and read from there, so a
-    lost executor never sends the job back to an earlier stage.
+    Each result is written as Parquet to `<folder>/<stage>` and read from there, so a lost executor never sends the
+    job back to an earlier stage. The default is a new folder in the session's shared one; nothing is overwritten.
     """
-    folder = f"{shared_folder(spark)}/blocktime_corpus_{uuid.uuid4().hex}"
+    folder = folder or f"{shared_folder(spark)}/blocktime_corpus_{uuid.uuid4().hex}"
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mix and pack a corpus.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder that receives the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()
