@@ -25,60 +25,61 @@ WINDOW_TOKENS = 1024
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, in steps of 1/256."""
-    vectors = quantized(read_table(spark, sf_dir, "embeddings"), "vec_id", "embedding", scale=256)
+    vectors = quantized(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding", scale=256)
     return top_k(vectors.where(F.col("id") % 50 == 0), vectors, k=5).withColumnRenamed("id", "vec_id")
 
 
-def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's order MinHash, by which texts can later be compared without being read."""
-    return read_table(spark, sf_dir, "documents").select("doc_id", OrderMinHash().fingerprint().alias("fingerprint"))
+    return read_table(spark, data_dir, "documents").select("doc_id", OrderMinHash().fingerprint().alias("fingerprint"))
 
 
-def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest doc_id that it reaches in steps of three bits."""
-    groups = SimHash(shingle_words=3, max_distance=3).groups(read_table(spark, sf_dir, "documents"))
+    groups = SimHash(shingle_words=3, max_distance=3).groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
-def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new token store in the shared folder, and read each document's place and checksum back by its key."""
     folder = f"{shared_folder(spark)}/blocktime_tokens_{uuid.uuid4().hex}"
-    written = TokenStore.write(read_table(spark, sf_dir, "documents"), folder, Vocabulary.load(TOKENIZER_FILE, 2))
+    written = TokenStore.write(read_table(spark, data_dir, "documents"), folder, Vocabulary.load(TOKENIZER_FILE, 2))
     store = TokenStore.open(written.folder)
     return store.fetch(store.keys(spark)).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, and where."""
-    return LicenseScanner().scan(read_table(spark, sf_dir, "documents")).select("doc_id", "licenses", "license_matches")
+    scanned = LicenseScanner().scan(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "license_matches")
 
 
-def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. The labels of a third of them are held out, to measure the model."""
-    documents, held_out = read_table(spark, sf_dir, "documents"), _in_fold(1, of=3)
-    classifier = QualityClassifier.fit(documents, read_table(spark, sf_dir, "labels").where(~held_out))
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    classifier = QualityClassifier.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), classifier.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    return training_pieces(read_table(spark, sf_dir, "documents")).select(
+    return training_pieces(read_table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the weighted mix of sources takes."""
-    report = weighted_mix(read_table(spark, sf_dir, "documents")).report()
+    report = weighted_mix(read_table(spark, data_dir, "documents")).report()
     return report.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree, and under its root. A seventh is held out."""
-    documents, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, of=7)
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
     tree = SuffixTree.fit(documents.where(~held_out))
     train_tokens = F.lit(tree.train_tokens).cast("bigint").alias("train_tokens")
     return tree.score(documents).select(
@@ -86,9 +87,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A quarter of them is held out, to measure the model."""
-    documents, held_out = read_table(spark, sf_dir, "documents"), _in_fold(2, of=4)
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=4)
     identifier = LanguageIdentifier.fit(documents.where(~held_out))
     predicted = documents.select("doc_id", held_out.alias("held_out"), identifier.predict().alias("prediction"))
     return predicted.select("doc_id", "held_out", F.col("prediction.lang").alias("lang_pred"), "prediction.score")
