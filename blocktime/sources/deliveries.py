@@ -14,8 +14,8 @@ from blocktime.sources.formats import CSV_DIALECT, require_source
 
 STATUSES = GOOD, BAD, SKIPPED = "good", "bad", "skipped"
 
-# Spark's increasing ids count the rows of a task in their lowest 33 bits.
-_ROW_IN_TASK = 2**33 - 1
+# Spark's increasing ids count the rows of a partition in their lowest 33 bits.
+_ROW_IN_PARTITION = 2**33 - 1
 
 _TEXT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|)'
 _NUMBER = r"[-+0-9.eE]*+|NaN|-?Inf(?:inity)?"
@@ -40,17 +40,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_name`, `is_header` and `line_text` of every line in the files at `path`.
 
     A header is the first line of its file, whatever it says; Spark's CSV reader would pass over a blank one and
-    take a flight for it. Each task reads one split here, so that is the first row of a task that starts a file.
+    take a flight for it. Each split is a partition here, so that is the first row of a split that starts a file.
     """
     require_source(spark, path)
-    one_split_per_task = {
+    one_split_each = {
         "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
         "spark.sql.files.maxPartitionNum": str(2**31 - 1),
     }
-    lines = session_with(spark, one_split_per_task).read.text(path, recursiveFileLookup=True)
-    is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    lines = session_with(spark, one_split_each).read.text(path, recursiveFileLookup=True)
+    is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     is_header = is_first & (F.col("_metadata.file_block_start") == 0)
-    return lines.select("_metadata.file_name", is_header.alias("is_header"), F.col("value").alias("line_text"))
+    marked = lines.select("_metadata.file_name", is_header.alias("is_header"), F.col("value").alias("line_text"))
+    # Small files then share a task as they usually would, so that they are not stored as small files again.
+    return marked.coalesce(max(1, spark.read.text(path, recursiveFileLookup=True).rdd.getNumPartitions()))
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -38,24 +38,26 @@ def stream_current_flights(lake: Lake, landing: Landing, history: History, parti
 def stream_scores(lake: Lake, landing: Landing, history: History, alias: str = SERVING_ALIAS) -> StreamingQuery:
     """Score every payload's flights once with the registered models, and append them to the predictions table."""
     models = ModelRegistry(lake).load(MODEL_NAMES, alias)
+    # The stream is the table's only writer, so it lists the stored batches once and then keeps count itself.
+    stored_batches = set(lake.batches(tables.PREDICTIONS))
 
     def store(responses: DataFrame, batch: Batch) -> None:
-        flights = flatten_flights(_parse_unscored(lake, responses, batch))
+        flights = flatten_flights(_parse_unscored(lake, responses, sorted(stored_batches - {batch.id})))
         features = feature_rows(keyed_as_service_lookups(service_silver(flights, history)), *LOOKUP_KEY)
         scores = score(features, models).withColumn("prediction_timestamp", timestamp_literal(batch.time))
         written = append_predictions(lake, predictions(scores, LOOKUP_KEY), batch)
+        stored_batches.add(batch.id)
         report("streamed_scores", batch_id=batch.id, **written)
 
     return landing.start(lake, "scores", landing.read(lake.spark, API_RESPONSE), store)
 
 
-def _parse_unscored(lake: Lake, responses: DataFrame, batch: Batch) -> DataFrame:
+def _parse_unscored(lake: Lake, responses: DataFrame, other_batches: list[str]) -> DataFrame:
     """Parse the responses that no other batch has scored.
 
     Ids grow over time, so the range of this batch's ids lets Parquet skip nearly all stored predictions.
     """
     parsed = parse_responses(responses)
-    other_batches = [batch_id for batch_id in lake.batches(tables.PREDICTIONS) if batch_id != batch.id]
     if not other_batches:
         return parsed
     least, greatest = responses.agg(F.min("response_id"), F.max("response_id")).first()

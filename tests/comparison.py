@@ -34,7 +34,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The result has the statement's column names, types and rows."""
-    expected = connect(data_dir).sql(statement)
+    cursor = connect(data_dir).cursor()
+    expected = cursor.sql(statement)
     assert result.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
     assert_same_rows(result.collect(), expected.fetchall())
 

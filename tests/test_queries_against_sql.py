@@ -1,24 +1,40 @@
 """Every query whose result SQL can state gives that result, on realistic and on deliberately awkward tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark import inheritable_thread_target
 
 from blocktime.queries.by_name import named_queries
 from blocktime.queries.lookups import lookup_gold_build
 from blocktime.queries.plain_sql import SQL_FOLDER, plain_sql
+from blocktime.session import CONCURRENT_JOBS
 from tests.comparison import assert_matches_sql
 
 QUERIES = named_queries()
 STATED_IN_SQL = sorted(name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists())
 
 
-@pytest.fixture(params=["awkward_data", "small_data"])
+@pytest.fixture(scope="module", params=["awkward_data", "small_data"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dir):
+    """The comparisons run side by side, since one small query keeps only a single core busy."""
+
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(name), data_dir)
+
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        yield {name: pool.submit(inheritable_thread_target(spark)(compare), name) for name in STATED_IN_SQL}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(name), data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 def test_lookup_features_match_their_sql_and_share_one_timestamp(spark, data_dir):
