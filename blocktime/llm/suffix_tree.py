@@ -8,34 +8,22 @@ longer one that ends with it does. Every token is scored in the longest retained
 
 The tree is a table that grows with the corpus and never has to fit anywhere. Each step from a state to its child
 is stored as the log of the ratio between their probabilities, so the steps from the root add up to the log
-probability in the longest suffix state, wherever each is looked up. Tasks take the most travelled steps from a
-broadcast of bounded size, and a join supplies the rare ones.
+probability in the longest suffix state, in whichever task each of them is looked up.
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.errors import UsageError
-from blocktime.llm.arrays import list_array, spans
-from blocktime.llm.gram_counts import START, count_grams, gram_keys, symbols_of
-from blocktime.llm.key_filter import KeyFilter
-from blocktime.llm.tasks import spare_name, text_function
+from blocktime.llm.gram_counts import START, count_grams
+from blocktime.llm.tree_walk import BROADCAST_GRAMS, walk_texts
 from blocktime.operators.joins import join_unique
 from blocktime.session import checkpoint
 
 DISCOUNT = 0.5
-BROADCAST_GRAMS = 1_500_000
-
-_WALK_TYPE = "struct<n_tokens: bigint, n_known: bigint, log_counts: double, steps: double, rare: array<bigint>>"
 
 
 @dataclass(frozen=True)
@@ -98,39 +86,17 @@ class SuffixTree:
         outline = states.select("key", "parent", "depth", "count", "divergence")
         return cls(outline, checkpoint(grams, free_shuffles=True), max_depth, tokens, distinct)
 
-    def score(
-        self, documents: DataFrame, keep: Sequence[str] = ("doc_id",), broadcast_grams: int = BROADCAST_GRAMS
-    ) -> DataFrame:
-        """For every row: the `keep` columns, n_tokens, n_known, base_score and score.
+    def score(self, documents: DataFrame, broadcast_grams: int = BROADCAST_GRAMS) -> DataFrame:
+        """For every row: doc_id, n_tokens, n_known, base_score and score.
 
         The tokens are the whole text's words and one end token, so a null or empty text has one. `score` is
         their log10 probability under the tree, and `base_score` under its root alone. Repeated rows and null
-        ids are scored like any other. A tree without training tokens scores every text 0. `broadcast_grams`
-        bounds the broadcast, at 24 bytes each; it changes the plan and not the result.
+        ids are scored like any other, and other columns are ignored. A tree without training tokens scores
+        every text 0. `broadcast_grams` changes the plan and not the result.
         """
-        busy, rare = _split_by_count(self.grams, broadcast_grams)
-        walker = documents.sparkSession.sparkContext.broadcast(_Walker.of(busy, rare, self.max_depth + 1))
-        row, walk, late = map(spare_name, ("row", "walk", "late"))
-        walked = documents.select(*keep, text_function("text", partial(_walk, walker), _WALK_TYPE).alias(walk))
-        walked = checkpoint(walked.withColumn(row, F.monotonically_increasing_id()))
-        walker.unpersist()
-
-        open_keys = walked.select(row, F.explode(f"{walk}.rare").alias("key"))
-        sums = F.struct(
-            F.count_if(F.col("word_count") > 0).alias("n_known"),
-            F.sum(F.log10(F.col("word_count") + 1)).alias("log_counts"),
-            F.sum("step").alias("steps"),
-        )
-        looked_up = join_unique(open_keys, rare, ["key"], "inner").groupBy(row).agg(sums.alias(late))
-        n_known, log_counts, steps = (
-            F.col(f"{walk}.{name}") + F.coalesce(f"{late}.{name}", F.lit(0))
-            for name in ("n_known", "log_counts", "steps")
-        )
-        n_tokens = F.col(f"{walk}.n_tokens")
-        base = log_counts - n_tokens * math.log10(self.train_tokens + self.vocabulary_size + 1)
-        results = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base, "score": base + steps}
-        settled = walked.withColumn(walk, F.col(walk).dropFields("rare"))
-        return settled.join(looked_up, row, "left").withColumns(results).drop(row, walk, late)
+        walked = walk_texts(documents, self.grams, self.max_depth + 1, broadcast_grams)
+        base = F.col("log_counts") - F.col("n_tokens") * math.log10(self.train_tokens + self.vocabulary_size + 1)
+        return walked.withColumns({"base_score": base, "score": base + F.col("steps")}).drop("log_counts", "steps")
 
 
 def _candidate_states(entries: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -162,63 +128,3 @@ def _retained(candidates: DataFrame, max_depth: int, min_gain: float) -> DataFra
         level = peers.where(passes | F.col("is_parent")).drop("is_parent")
         states = states.unionByName(level)
     return checkpoint(states)
-
-
-def _split_by_count(grams: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """At most `most` of the most frequent grams, and the others. The histogram has 256 rows at most."""
-    band = F.floor(4 * F.log2("count"))
-    lowest, taken = math.inf, 0
-    for number, size in sorted(grams.groupBy(band).count().collect(), reverse=True):
-        taken += size
-        if taken <= most:
-            lowest = number
-    return grams.where(band >= lowest).drop("count"), grams.where(band < lowest).drop("count")
-
-
-def _walk(walker: Broadcast, texts: list[bytes]) -> pa.StructArray:
-    return walker.value.walk(texts)
-
-
-@dataclass(frozen=True)
-class _Walker:
-    """What a task knows of the tree: the busy grams in full, and a filter for the rare ones."""
-
-    keys: np.ndarray
-    log_counts: np.ndarray
-    steps: np.ndarray
-    rare: KeyFilter
-    max_length: int
-
-    @classmethod
-    def of(cls, busy: DataFrame, rare: DataFrame, max_length: int) -> "_Walker":
-        rare_keys, table = KeyFilter.of(rare), busy.toArrow()
-        keys, log_counts = table["key"].to_numpy().view(np.uint64), np.log10(table["word_count"].to_numpy() + 1)
-        return cls(keys, log_counts, table["step"].to_numpy(), rare_keys, max_length)
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
-
-    def walk(self, texts: list[bytes]) -> pa.StructArray:
-        """Go down from the root at every token, one older word at a time, for as long as the tree goes on."""
-        keys, lengths = symbols_of(texts)
-        owners, earlier = np.repeat(np.arange(len(texts)), lengths), spans(0, lengths)
-        places, sums, open_places, open_keys = np.arange(len(keys)), np.zeros((3, len(texts))), [], []
-        for length in range(1, self.max_length + 1):
-            slots = self._index.get_indexer(keys[places])
-            goes_on = slots >= 0
-            found, unsure = slots[goes_on], np.flatnonzero(~goes_on)
-            log_counts = self.log_counts[found]
-            for total, values in zip(sums, (log_counts > 0, log_counts, self.steps[found])):
-                total += np.bincount(owners[places[goes_on]], values, len(texts))
-            unsure = unsure[self.rare.may_hold(keys[places[unsure]])]
-            open_places.append(places[unsure])
-            open_keys.append(keys[places[unsure]])
-            goes_on[unsure] = True
-            places, keys = places[goes_on & (earlier[places] >= length)], gram_keys(np.roll(keys, 1), keys)
-
-        open_owners = owners[np.concatenate(open_places)]
-        by_owner = np.concatenate(open_keys)[np.argsort(open_owners, kind="stable")].view(np.int64)
-        rare = list_array(by_owner, np.bincount(open_owners, minlength=len(texts)))
-        columns = [lengths - 1, sums[0].astype(np.int64), sums[1], sums[2], rare]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "n_known", "log_counts", "steps", "rare"])
