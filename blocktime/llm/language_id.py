@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from blocktime.errors import UsageError
 from blocktime.llm.arrays import joined_bytes, list_array, list_values, run_starts
 from blocktime.llm.tasks import text_function, utf8
+from blocktime.operators.joins import Dimension
 from blocktime.operators.ranking import top_per_group
 from blocktime.session import checkpoint
 
@@ -157,7 +158,12 @@ def _sample(documents: DataFrame, per_language: int, most: int, seed: int) -> Da
     """lang, text and place (from 1). The choice is made on hashes, so only the chosen texts are shuffled."""
     usable = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     keyed = usable.select("lang", "text", F.xxhash64(F.lit(seed), "text").alias("draw"))
-    turns = top_per_group(keyed.select("lang", "draw").distinct(), ["lang"], ["draw"], per_language, "turn")
+    draws = checkpoint(keyed.select("lang", "draw").distinct())
+    # Only the lowest draws of a language are ranked. The chance that they are too few is less than 1e-20.
+    expected = per_language + 10 * per_language**0.5 + 50
+    shares = Dimension.of(draws.groupBy("lang").agg((expected / F.count("*")).alias("share")))
+    lowest = shares.joined_to(draws, ["lang"]).where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share")).drop("share")
+    turns = top_per_group(lowest, ["lang"], ["draw"], per_language, "turn")
     order = ["turn", "lang"]
     chosen = turns.orderBy(*order).limit(most).withColumn("place", F.row_number().over(Window.orderBy(*order)))
     texts = keyed.join(F.broadcast(chosen), ["lang", "draw"]).groupBy("place", "lang").agg(F.min("text").alias("text"))
