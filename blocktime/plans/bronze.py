@@ -13,6 +13,7 @@ from blocktime.operators.quality import compare_loads
 from blocktime.plans import tables
 from blocktime.plans.reports import Report, report
 from blocktime.schemas import FLIGHT_RECORD
+from blocktime.session import run_concurrently
 from blocktime.sources.deliveries import ParsedLines, classify_lines, read_lines, status_counts
 from blocktime.sources.formats import read_source, source_format
 from blocktime.sources.lake import Lake
@@ -34,8 +35,11 @@ def ingest_deliveries(lake: Lake, source: str, built_from: str | None = None) ->
     lines = classify_lines(read_lines(lake.spark, source))
     with lake.staged(lines, measures=status_counts()) as (classified, counts):
         good, bad = ParsedLines.of(classified)
-        lake.overwrite(tables.BAD_LINES, bad, is_staged=True)
-        build_bronze(lake, good, built_from, is_staged=True)
+        run_concurrently(
+            lake.spark,
+            lambda: build_bronze(lake, good, built_from, is_staged=True),
+            lambda: lake.overwrite(tables.BAD_LINES, bad, built_from=built_from, is_staged=True),
+        )
     return report("deliveries", lines=counts.pop("rows"), **counts)
 
 
@@ -46,6 +50,11 @@ def load_bronze(lake: Lake, source: str, built_from: str | None = None) -> Repor
     return build_bronze(lake, read_source(lake.spark, source, FLIGHT_RECORD), built_from)
 
 
+def bronze_tables(source: str) -> tuple[str, ...]:
+    """The tables that `load_bronze` makes of a source."""
+    return (tables.BRONZE, tables.BAD_LINES) if source_format(source) == "csv" else (tables.BRONZE,)
+
+
 def source_rows(spark: SparkSession, source: str) -> DataFrame:
     """One row for each record that a source offers to bronze, good or bad."""
     if source_format(source) == "csv":

@@ -1,6 +1,7 @@
 """Refreshing all tiles of the dashboard together, under the filters that its user chose."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
@@ -15,9 +16,12 @@ from blocktime.operators.predictions import IN_RISK, latest_per_flight
 from blocktime.plans import tables
 from blocktime.plans.reports import report
 from blocktime.schemas import FLIGHT_KEY
-from blocktime.session import checkpoint, literal_table, map_concurrently
+from blocktime.session import cached, checkpoint, literal_table, map_concurrently
 from blocktime.sources.lake import Lake
 
+# About 2 GB.
+MAX_CACHED_ROWS = 20_000_000
+
 # The columns in which tiles count something. A tile has one of them at most.
 COUNT_COLUMNS = (
     "total_flights",
@@ -135,10 +139,14 @@ def tiles(sources: Sources, now: datetime, flight: tuple[str, int]) -> dict[str,
 def refresh_dashboard(lake: Lake, now: datetime, flight: tuple[str, int], filters: Filters = Filters()) -> DataFrame:
     """Overwrite one table per tile; gives each tile's `row_count` and the `count_total` of what it counts, if any.
 
-    Nothing is cached: the tables may be far larger than the cluster's memory, filters reach the files, and each
-    tile reads only a few columns.
+    What the filters leave of a table is cached if it has `MAX_CACHED_ROWS` at most. More is read from the files,
+    of which each tile needs only a few columns.
     """
-    builders = tiles(Sources.read(lake, now, filters), now, flight)
+    sources = Sources.read(lake, now, filters)
+
+    def cache_if_small(rows: DataFrame) -> None:
+        if rows.count() <= MAX_CACHED_ROWS:
+            caches.enter_context(cached(rows))
 
     def store(tile: str) -> tuple[str, int, int | None]:
         rows = builders[tile]()
@@ -146,6 +154,9 @@ def refresh_dashboard(lake: Lake, now: datetime, flight: tuple[str, int], filter
         written = lake.overwrite(tile, rows, measures=total)
         return tile, written["rows"], written.get("total")
 
-    counts = map_concurrently(lake.spark, store, builders)
+    with ExitStack() as caches:
+        map_concurrently(lake.spark, cache_if_small, [sources.predictions, sources.recommendations])
+        builders = tiles(sources, now, flight)
+        counts = map_concurrently(lake.spark, store, builders)
     report("dashboard", **{tile: rows for tile, rows, _ in counts})
     return literal_table(lake.spark, counts, "tile string, row_count bigint, count_total bigint")

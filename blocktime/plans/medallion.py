@@ -6,7 +6,7 @@ from blocktime.errors import UsageError
 from blocktime.functions.risk import DELAYED_FROM_MINUTES
 from blocktime.operators.silver import EXCLUDED_YEAR
 from blocktime.plans import tables
-from blocktime.plans.bronze import load_bronze, source_rows
+from blocktime.plans.bronze import bronze_tables, load_bronze, source_rows
 from blocktime.plans.gold import build_gold
 from blocktime.plans.reports import Report, report
 from blocktime.plans.silver import build_silver, silver_version
@@ -41,7 +41,7 @@ def refresh_history(
     built = {}
     if source is not None:
         raw = source_version(lake.spark, source)
-        if not lake.keep_tables(raw, tables.BRONZE):
+        if not lake.keep_tables(raw, *bronze_tables(source)):
             built["bronze"] = load_bronze(lake, source, raw)
     cleaned = f"{lake.require(tables.BRONZE).built_from}, without the year {excluded_year}"
     if up_to != "bronze" and not lake.keep_tables(cleaned, tables.SILVER):

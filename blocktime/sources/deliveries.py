@@ -43,16 +43,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     take a flight for it. Each split is a partition here, so that is the first row of a split that starts a file.
     """
     require_source(spark, path)
-    one_split_each = {
-        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
-        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-    }
-    lines = session_with(spark, one_split_each).read.text(path, recursiveFileLookup=True)
+    session = session_with(spark, {})
+    lines = session.read.text(path, recursiveFileLookup=True)
+    usual_tasks = max(1, lines.rdd.getNumPartitions())
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
+    session.conf.unset("spark.sql.files.maxPartitionNum")
     is_first = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION) == 0
     is_header = is_first & (F.col("_metadata.file_block_start") == 0)
     marked = lines.select("_metadata.file_name", is_header.alias("is_header"), F.col("value").alias("line_text"))
     # Small files then share a task as they usually would, so that they are not stored as small files again.
-    return marked.coalesce(max(1, spark.read.text(path, recursiveFileLookup=True).rdd.getNumPartitions()))
+    return marked.coalesce(usual_tasks)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ def test_a_refused_publication_writes_none_of_its_tables(lake):
     assert lake.tables() == [tables.PHASE_PREDICTIONS]
 
 
-def test_without_filters_every_stored_tile_equals_its_query(lake, awkward_data):
+def test_without_filters_every_stored_tile_equals_its_query(lake, awkward_data, monkeypatch):
+    monkeypatch.setattr("blocktime.plans.dashboard.MAX_CACHED_ROWS", 500)
     serving.publish_scores(lake, read_table(lake.spark, awkward_data, "flight_scores"), Batch.new())
     counts = dict(refresh_dashboard(lake, DEFAULT_NOW, DEFAULT_FLIGHT).drop("count_total").collect())
 
