@@ -1,6 +1,6 @@
 """NumPy and Arrow helpers for the work inside a task. Rows of unequal length travel as (values, lengths)."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -60,5 +60,14 @@ def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def packed_by_shard(shards: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each `shard` that occurs, with its values of every column as a list."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    firsts = run_starts(shards[order])
+    sizes = np.diff(firsts, append=len(order))
+    lists = {name: list_array(values[order], sizes) for name, values in columns.items()}
+    return pa.record_batch({"shard": shards[order[firsts]].astype(np.int32), **lists})
+
+
 def _offsets(lengths: np.ndarray) -> pa.Array:
     return pa.array(np.append(0, np.cumsum(lengths, dtype=np.int64)), pa.int32())

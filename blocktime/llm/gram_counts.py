@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import list_array, list_values, run_starts, spans, starts_of
+from blocktime.llm.arrays import list_values, packed_by_shard, spans, starts_of
 from blocktime.llm.hashing import GOLDEN, mix64, word_hashes
 from blocktime.llm.key_filter import KeyFilter
 from blocktime.llm.tasks import Batches, map_batches, row_bytes, share_count, text_slices, utf8
@@ -90,13 +90,8 @@ def _count(texts: DataFrame, filters: Sequence[Broadcast], min_count: int, shard
 def _messages(batches: Batches, filters: Sequence[Broadcast], shards: int) -> Batches:
     for contexts, suffixes in _candidates(batches, [each.value for each in filters]):
         keys, contexts, suffixes, counts = _summed(contexts, suffixes, None)
-        targets = (keys % np.uint64(shards)).astype(np.min_scalar_type(shards))
-        order = np.argsort(targets, kind="stable")
-        firsts = run_starts(targets[order])
-        sizes = np.diff(firsts, append=len(order))
-        values = contexts.view(np.int64), suffixes.view(np.int64), counts.astype(np.int32)
-        columns = [targets[order[firsts]].astype(np.int32), *(list_array(each[order], sizes) for each in values)]
-        yield pa.record_batch(columns, names=["shard", "contexts", "suffixes", "counts"])
+        hashes = {"contexts": contexts.view(np.int64), "suffixes": suffixes.view(np.int64)}
+        yield packed_by_shard(keys % np.uint64(shards), hashes | {"counts": counts.astype(np.int32)})
 
 
 def _candidates(batches: Batches, filters: Sequence[KeyFilter]) -> Iterator[np.ndarray]:

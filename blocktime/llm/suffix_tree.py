@@ -127,4 +127,4 @@ def _retained(candidates: DataFrame, max_depth: int, min_gain: float) -> DataFra
         peers = candidates.where(F.col("depth") == depth).join(needed, "key", "left")
         level = peers.where(passes | F.col("is_parent")).drop("is_parent")
         states = states.unionByName(level)
-    return checkpoint(states)
+    return checkpoint(states, free_shuffles=True)

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import list_array, list_lengths, list_values, run_starts, spans
+from blocktime.llm.arrays import list_array, list_lengths, list_values, packed_by_shard, run_starts, spans
 from blocktime.llm.gram_counts import gram_keys, symbols_of
 from blocktime.llm.key_filter import KeyFilter
 from blocktime.llm.tasks import Batches, map_batches, share_count, text_slices, utf8
@@ -29,6 +29,8 @@ GRAMS_PER_SHARD = 1 << 20
 _IDENTITY = ("doc_id", "text_hash")
 _SUMS = ("rows", "n_tokens", "n_known", "log_counts", "steps")
 _SUMS_SCHEMA = f"doc_id bigint, text_hash int, {', '.join(f'{name} double' for name in _SUMS)}"
+_GRAM_COLUMNS = ("key", "word_count", "step")
+_HOSTS_SCHEMA = "shard int, key array<bigint>, word_count array<bigint>, step array<double>"
 
 
 def walk_texts(documents: DataFrame, grams: DataFrame, max_length: int, broadcast_grams: int) -> DataFrame:
@@ -36,15 +38,16 @@ def walk_texts(documents: DataFrame, grams: DataFrame, max_length: int, broadcas
     context = documents.sparkSession.sparkContext
     busy, rare = _split_by_count(grams, broadcast_grams)
     shards = max(share_count(rare.count(), GRAMS_PER_SHARD), context.defaultParallelism)
-    walker = context.broadcast(_Walker(_Grams.of(busy.toArrow()), KeyFilter.of(rare), max_length))
+    known = _Grams.of(*(column.to_numpy() for column in busy.toArrow().columns))
+    walker = context.broadcast(_Walker(known, KeyFilter.of(rare), max_length))
 
     text = utf8("text")
     texts = documents.select(F.col("doc_id").cast("bigint"), F.hash(text).alias("text_hash"), text.alias("text"))
     send = partial(_visits, walker=walker, shards=shards)
-    visits = map_batches(texts, send, f"{_SUMS_SCHEMA}, shard int, keys array<bigint>")
-    hosts = rare.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
+    visits = map_batches(texts, send, f"{_SUMS_SCHEMA}, shard int, key array<bigint>")
+    hosts = map_batches(rare, partial(_hosts, shards=shards), _HOSTS_SCHEMA)
     met = hosts.unionByName(visits, allowMissingColumns=True).repartitionById(shards, "shard")
-    settled = map_batches(met.sortWithinPartitions(F.isnull("key")), _settle, _SUMS_SCHEMA)
+    settled = map_batches(met.sortWithinPartitions(F.isnull("step")), _settle, _SUMS_SCHEMA)
 
     totals = settled.groupBy(*_IDENTITY).agg(*(F.sum(name).alias(name) for name in _SUMS))
     return totals.selectExpr("*", "explode(array_repeat(0, int(rows)))").selectExpr(
@@ -64,7 +67,7 @@ def _split_by_count(grams: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
         taken += size
         if taken <= most:
             lowest = number
-    return grams.where(band >= lowest).drop("count"), grams.where(band < lowest).drop("count")
+    return grams.where(band >= lowest).select(*_GRAM_COLUMNS), grams.where(band < lowest).select(*_GRAM_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -76,8 +79,7 @@ class _Grams:
     steps: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table) -> "_Grams":
-        keys, word_counts, steps = (table[name].to_numpy() for name in ("key", "word_count", "step"))
+    def of(cls, keys: np.ndarray, word_counts: np.ndarray, steps: np.ndarray) -> "_Grams":
         return cls(pd.Index(keys), np.log10(word_counts + 1), steps)
 
     def add_to(self, sums: dict[str, np.ndarray], owners: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -137,22 +139,29 @@ def _visits(batches: Batches, walker: Broadcast, shards: int) -> Batches:
                 **{name: texts[name].take(visitors) for name in _IDENTITY},
                 **{name: np.where(is_first, sums[name][visitors], 0) for name in _SUMS},
                 "shard": targets.astype(np.int32),
-                "keys": list_array(keys[order], np.diff(np.searchsorted(routes, taken), append=len(keys))),
+                "key": list_array(keys[order], np.diff(np.searchsorted(routes, taken), append=len(keys))),
             }
         )
 
 
+def _hosts(batches: Batches, shards: int) -> Batches:
+    """The grams of each batch as one row per shard, which Spark moves far faster than a row per gram."""
+    for batch in batches:
+        grams = {name: batch[name].to_numpy() for name in _GRAM_COLUMNS}
+        yield packed_by_shard(grams["key"] % shards, grams)
+
+
 def _settle(batches: Batches) -> Batches:
     """Answer the visits of one shard, whose grams come before them."""
     held, grams = [], None
     for batch in batches:
-        gram_count = len(batch) - batch["key"].null_count
+        host_count = len(batch) - batch["step"].null_count
         if grams is None:
-            # Taking copies these few columns out, so that the batch's memory is released.
-            held.append(batch.select(["key", "word_count", "step"]).take(np.arange(gram_count)))
-        if visits := batch[gram_count:]:
-            grams = grams or _Grams.of(pa.Table.from_batches(held))
+            held.append([list_values(batch[name][:host_count]) for name in _GRAM_COLUMNS])
+        if visits := batch[host_count:]:
+            grams = grams or _Grams.of(*map(np.concatenate, zip(*held)))
+            held.clear()
             sums = {name: visits[name].to_numpy() for name in _SUMS}
-            owners = np.repeat(np.arange(len(visits)), list_lengths(visits["keys"]))
-            grams.add_to(sums, owners, list_values(visits["keys"]))
+            owners = np.repeat(np.arange(len(visits)), list_lengths(visits["key"]))
+            grams.add_to(sums, owners, list_values(visits["key"]))
             yield pa.record_batch({name: visits[name] for name in _IDENTITY} | sums)
