@@ -26,7 +26,7 @@ from blocktime.session import checkpoint
 START, END = 1, 2
 TEXT_BYTES_PER_SHARD = 8 << 20
 
-_GRAMS_PER_MESSAGE_SET = 1 << 20
+_GRAMS_AT_ONCE = 1 << 20
 
 
 def symbols_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +57,8 @@ def count_grams(
     shards = share_count(documents.agg(F.sum(row_bytes())).first()[0], text_bytes_per_shard)
     texts = documents.select(utf8("text").alias("text"))
     filters: list[Broadcast] = []
-    grams = latest = _count(texts, (), 1, shards).withColumns(dict.fromkeys(("context", "suffix"), F.lit(None)))
+    no_parts = dict.fromkeys(("context", "suffix"), F.lit(None).cast("bigint"))
+    grams = latest = _count(texts, (), 1, shards).withColumns(no_parts)
     while len(filters) + 1 < max_length:
         frequent = KeyFilter.of(latest.where(F.col("count") >= min_count))
         filters.append(documents.sparkSession.sparkContext.broadcast(frequent))
@@ -109,7 +110,7 @@ def _candidates(batches: Batches, filters: Sequence[KeyFilter]) -> Iterator[np.n
                 contexts, suffixes, places = keys[pairs], keys[pairs + 1], places[pairs + 1]
             held.append(np.stack([contexts, suffixes]))
             held_count += len(places)
-            if held_count >= _GRAMS_PER_MESSAGE_SET:
+            if held_count >= _GRAMS_AT_ONCE:
                 yield np.concatenate(held, axis=1)
                 held, held_count = [], 0
     if held_count:
@@ -117,6 +118,7 @@ def _candidates(batches: Batches, filters: Sequence[KeyFilter]) -> Iterator[np.n
 
 
 def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of grams of one length. Single symbols, whose contexts are all 0, are their own keys."""
     return gram_keys(contexts, suffixes) if contexts.any() else suffixes
 
 
