@@ -10,10 +10,12 @@ import json
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from blocktime.errors import ConfigurationError, UsageError
@@ -23,7 +25,7 @@ from blocktime.llm.arrays import binary_array, joined_bytes, spans, starts_of
 TOKEN_ID = np.dtype("<u4")
 TOKENIZER_SLICE_BYTES = 1 << 21
 
-_CACHED_PIECES = 500_000
+_CACHED_PIECES = 300_000
 _CACHED_PIECE_BYTES = 48
 _PIECES_PER_CALL = 256
 
@@ -80,7 +82,9 @@ class _Encoder:
     def _by_pieces(self, texts: list[bytes]) -> list[bytes]:
         content, sizes = joined_bytes(texts)
         cuts = _safe_cuts(content, starts_of(sizes)[sizes > 0])
-        pieces = binary_array(content, np.diff(cuts, append=len(content))).dictionary_encode()
+        # Arrow's own allocator would hold on to the memory of the hash table.
+        pool = pa.system_memory_pool()
+        pieces = pc.dictionary_encode(binary_array(content, np.diff(cuts, append=len(content))), memory_pool=pool)
         stock, stock_sizes = joined_bytes(self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()))
         stock_counts, chosen = stock_sizes // TOKEN_ID.itemsize, pieces.indices.to_numpy()
         counts = stock_counts[chosen]
@@ -90,8 +94,9 @@ class _Encoder:
 
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         if len(self._known) > _CACHED_PIECES:
-            # Frequent words turn up early, so the older half is the one to keep.
-            self._known = dict(islice(self._known.items(), _CACHED_PIECES // 2))
+            # Frequent words turn up early, so the newest are the ones to forget.
+            for _ in range(len(self._known) - _CACHED_PIECES * 3 // 4):
+                self._known.popitem()
         found = list(map(self._known.get, pieces))
         missing = [place for place, ids in enumerate(found) if ids is None]
         for place, ids in zip(missing, self._encode_each([pieces[place] for place in missing]), strict=True):
