@@ -1,7 +1,7 @@
 """Connected components of a graph of any size.
 
-Two steps alternate, after the star operations of Kiveris and others (2014): each task contracts the links that it
-holds into stars, and then every link jumps to its root's smallest neighbour. The number of passes grows with the
+Two steps alternate, after the star operations of Kiveris and others (2014): each task reduces the links that it
+holds to stars, and then every link jumps to its root's smallest neighbour. The number of passes grows with the
 logarithm of a component's size. Links are dealt out by their larger end, so the centre of a huge star never
 gathers its members in one task.
 """
@@ -28,14 +28,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     stars = links = checkpoint(ordered.selectExpr("bigint(node)", "bigint(root)").where("node > root"))
     while True:
         dealt = links.repartition(share_count(stars.count(), links_per_task), "node")
-        stars = checkpoint(map_batches(dealt, _contract_partition, LINK_SCHEMA))
+        stars = checkpoint(map_batches(dealt, _stars_of_partition, LINK_SCHEMA))
         if _are_disjoint(stars):
             return stars
         next_up = stars.groupBy("node").agg(F.min("root").alias("next")).withColumnRenamed("node", "root")
         links = join_unique(stars, next_up, ["root"]).select("node", F.coalesce("next", "root").alias("root"))
 
 
-def contract(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+def as_stars(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
     """The fewest links that connect the same nodes: from each to the smallest that it reaches."""
     nodes, ends = np.unique(np.concatenate([one, other]), return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
@@ -49,10 +49,10 @@ def contract(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[is_member], "root": nodes[root[is_member]]})
 
 
-def _contract_partition(batches: Batches) -> Batches:
+def _stars_of_partition(batches: Batches) -> Batches:
     if held := list(batches):
         links = pa.Table.from_batches(held)
-        yield contract(links["node"].to_numpy(), links["root"].to_numpy())
+        yield as_stars(links["node"].to_numpy(), links["root"].to_numpy())
 
 
 def _are_disjoint(stars: DataFrame) -> bool:

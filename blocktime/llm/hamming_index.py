@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blocktime.errors import UsageError
 from blocktime.llm.arrays import bounded_slices, list_lengths, list_values, spans, starts_of
-from blocktime.llm.components import LINK_SCHEMA, contract
+from blocktime.llm.components import LINK_SCHEMA, as_stars
 from blocktime.llm.tasks import Batches, map_batches
 from blocktime.operators.joins import Dimension
 from blocktime.session import checkpoint
@@ -81,4 +81,4 @@ def _verified_forest(batches: Batches, max_distance: int) -> Batches:
         for part in bounded_slices(counts, _COMPARISONS_AT_ONCE):
             one, other = np.repeat(visitors[part], counts[part]), residents[spans(firsts[part], counts[part])]
             is_near = np.bitwise_count((one ^ other).view(np.uint64)) <= max_distance
-            yield contract(one[is_near], other[is_near])
+            yield as_stars(one[is_near], other[is_near])
