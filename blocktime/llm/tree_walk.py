@@ -46,8 +46,10 @@ def walk_texts(documents: DataFrame, grams: DataFrame, max_length: int, broadcas
     send = partial(_visits, walker=walker, shards=shards)
     visits = map_batches(texts, send, f"{_SUMS_SCHEMA}, shard int, key array<bigint>")
     hosts = map_batches(rare, partial(_hosts, shards=shards), _HOSTS_SCHEMA)
+    # Spark hands a run of null arrays to Arrow in quadratic time, so visits get empty ones.
+    visits = visits.withColumns(dict.fromkeys(("word_count", "step"), F.array()))
     met = hosts.unionByName(visits, allowMissingColumns=True).repartitionById(shards, "shard")
-    settled = map_batches(met.sortWithinPartitions(F.isnull("step")), _settle, _SUMS_SCHEMA)
+    settled = map_batches(met.sortWithinPartitions(F.isnotnull("rows")), _settle, _SUMS_SCHEMA)
 
     totals = settled.groupBy(*_IDENTITY).agg(*(F.sum(name).alias(name) for name in _SUMS))
     return totals.selectExpr("*", "explode(array_repeat(0, int(rows)))").selectExpr(
@@ -155,7 +157,7 @@ def _settle(batches: Batches) -> Batches:
     """Answer the visits of one shard, whose grams come before them."""
     held, grams = [], None
     for batch in batches:
-        host_count = len(batch) - batch["step"].null_count
+        host_count = batch["rows"].null_count
         if grams is None:
             held.append([list_values(batch[name][:host_count]) for name in _GRAM_COLUMNS])
         if visits := batch[host_count:]:
