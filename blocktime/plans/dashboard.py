@@ -78,11 +78,15 @@ class Sources(NamedTuple):
 
     @classmethod
     def read(cls, lake: Lake, now: datetime, filters: Filters) -> "Sources":
-        """The batches of both tables are listed once, so all tiles show the same state while scoring goes on."""
-        batches = {table: lake.batches(table) for table in (tables.PREDICTIONS, tables.RECOMMENDATIONS)}
+        """The files of both tables are listed once, so all tiles show the same state while scoring goes on."""
+        listed = map_concurrently(
+            lake.spark,
+            lambda table: (lake.require(table), lake.read_stored(table, lake.batches(table))),
+            (tables.PREDICTIONS, tables.RECOMMENDATIONS),
+        )
 
         def filtered(chosen: Filters, from_day: date | None = None) -> tuple[DataFrame, DataFrame]:
-            scored, advice = (lake.read_batches(table, batch_ids, from_day) for table, batch_ids in batches.items())
+            scored, advice = (layout.table_rows(stored, from_day) for layout, stored in listed)
             return chosen.on_predictions(scored), chosen.on_recommendations(advice)
 
         if not filters.latest_only:

@@ -74,6 +74,12 @@ class Layout:
         own = struct_of(**{BATCH_ID: STRING, STORED_DAY: DATE})
         return StructType([*self.schema, *(field for field in own if field.name in self.partition_by)])
 
+    def table_rows(self, stored: DataFrame, from_day: date | None = None) -> DataFrame:
+        """Stored batches without the lake's own columns. With `from_day`, no file of an earlier day is opened."""
+        if from_day and self.day_of:
+            stored = stored.where(F.col(STORED_DAY) >= from_day)
+        return stored.drop(*self.partition_by)
+
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
 
@@ -168,10 +174,7 @@ class Lake:
 
         With `from_day`, a table that is divided by day opens no file of an earlier day.
         """
-        layout, rows = self.require(table), self.read_stored(table, batch_ids)
-        if from_day and layout.day_of:
-            rows = rows.where(F.col(STORED_DAY) >= from_day)
-        return rows.drop(*layout.partition_by)
+        return self.require(table).table_rows(self.read_stored(table, batch_ids), from_day)
 
     def read_stored(self, table: str, batch_ids: Sequence[str]) -> DataFrame:
         """The rows of these batches with their partition columns, as `replace_partitions` takes them."""
@@ -243,7 +246,8 @@ class Lake:
         partition_by = (BATCH_ID, STORED_DAY) if day_of else (BATCH_ID,)
         layout = self.layout(table) or Layout(rows.schema, partition_by, day_of=day_of)
         if layout.day_of:
-            rows = rows.withColumn(STORED_DAY, F.to_date(layout.day_of))
+            # Otherwise every task would write a file for every day. Spark splits a large day over many tasks.
+            rows = rows.withColumn(STORED_DAY, F.to_date(layout.day_of)).hint("rebalance", STORED_DAY)
         is_new = not self.folder(table).exists()
         folder = self._own.make(self.folder(table))
         batch_folder = self._own.make(self._batch_folder(table, batch_id))

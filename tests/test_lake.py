@@ -10,7 +10,7 @@ import pytest
 
 from blocktime.errors import LayoutError, MissingSourceError, VerificationError
 from blocktime.plans.upsert import CurrentTable, upsert
-from blocktime.session import literal_table
+from blocktime.session import literal_table, session_with
 from blocktime.sources.lake import Lake
 from tests.comparison import assert_same_rows
 
@@ -169,6 +169,21 @@ def test_a_batch_divided_by_day_is_replaced_whole_and_can_be_read_from_a_day_on(
     assert lake.read_batches("scores", ["one", "two"], from_day=date(2024, 8, 3)).collect() == made_on(3).collect()
 
 
+def test_a_small_day_gets_one_file_however_many_tasks_hold_it_and_a_large_day_is_split(lake):
+    small_files = session_with(lake.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    lake = Lake(small_files, lake.root.uri, lake.database)
+
+    def files_per_day(batch_id, count, day):
+        made = f"make_timestamp_ntz(2024, 8, {day}, 0, 0, 0) AS at"
+        rows = small_files.range(count, numPartitions=8).selectExpr("xxhash64(id) AS score", made)
+        assert lake.append("scores", rows, batch_id, day_of="at") == {"rows": count}
+        days = local_folder(lake, "scores").glob(f"batch_id={batch_id}/stored_day=*")
+        return [len(list(folder.glob("*.parquet"))) for folder in days]
+
+    assert files_per_day("spread", 240, "1 + id % 3") == [1, 1, 1]
+    assert files_per_day("busy", 200_000, "4")[0] > 1
+
+
 def test_a_small_batch_rewrites_nothing_and_a_fold_only_the_days_that_change(lake):
     def versions(*rows):
         dated = [(date(2024, 8, day), version) for day, version in rows]
