@@ -5,9 +5,13 @@ in a cell of its own. A task inverts the shard into posting lists. For each quer
 postings of the query's terms into one dense array of scores and selects the best by partitioning that array. The
 shards' winners are merged last. Nothing is broadcast, so both sides may be of any size.
 
+A row is shuffled once for every cell that it is in, so cells grow with the search, as far as a task's memory allows.
+
 A sparse row has an integer `id` and `entries`, an array of (term, weight) integers.
 """
 
+from math import isqrt
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +23,9 @@ from blocktime.llm.tasks import MAX_TASKS, share_count
 from blocktime.operators.ranking import top_per_group
 from blocktime.session import checkpoint, make_importable
 
-ENTRIES_PER_SHARD = 1 << 18
+MIN_SHARD_ENTRIES = 1 << 18
+MAX_SHARD_ENTRIES = 1 << 21
+CELLS_PER_CORE = 4
 
 
 def quantized(vectors: DataFrame, id_column: str, vector_column: str, scale: int = 256) -> DataFrame:
@@ -39,7 +45,7 @@ def top_k(
     k: int,
     *,
     exclude_own_id: bool = True,
-    entries_per_shard: int = ENTRIES_PER_SHARD,
+    entries_per_shard: int | None = None,
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if there are fewer: query_id, rank (from 1), id and score.
 
@@ -47,14 +53,18 @@ def top_k(
     other. Rows with a null id or null entries take no part, and null terms or weights add nothing. Rows that
     repeat an id count once, with the greatest entries. Other columns are ignored; an empty side gives no rows.
     Weights so large that a score could overflow 64 bits are refused.
+
+    `entries_per_shard`, by default `shard_entries`, sizes shards and blocks. It never changes the result.
     """
-    if k < 1:
-        raise UsageError("k must be at least 1")
+    if k < 1 or (entries_per_shard is not None and entries_per_shard < 1):
+        raise UsageError("k and entries_per_shard must be at least 1")
     queries, candidates = _prepared(queries), _prepared(candidates)
     (query_entries, query_norm), (entries, norm) = _measure(queries), _measure(candidates)
     if query_norm * norm >= 2.0**62:
         raise UsageError("The weights are so large that a score could overflow 64 bits")
-    blocks, shards = share_count(query_entries, entries_per_shard), share_count(entries, entries_per_shard)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    size = entries_per_shard or shard_entries(query_entries, entries, cores)
+    blocks, shards = share_count(query_entries, size), share_count(entries, size)
 
     asked = queries.select(_one_of(blocks).alias("block"), _each_of(shards).alias("shard"), *_columns("query_"))
     offered = candidates.select(_each_of(blocks).alias("block"), _one_of(shards).alias("shard"), *_columns(""))
@@ -71,6 +81,12 @@ def top_k(
     return ranked.select("query_id", "rank", "id", "score")
 
 
+def shard_entries(query_entries: int, entries: int, cores: int) -> int:
+    """The largest size of shards and blocks, within the bounds, that still leaves each core a few cells."""
+    size = isqrt(query_entries * entries // (CELLS_PER_CORE * cores))
+    return min(max(size, MIN_SHARD_ENTRIES), MAX_SHARD_ENTRIES)
+
+
 def _prepared(rows: DataFrame) -> DataFrame:
     entries = F.col("entries").cast("array<struct<term: bigint, weight: bigint>>")
     counting = F.filter(entries, lambda entry: entry.term.isNotNull() & (entry.weight != 0))

@@ -8,7 +8,7 @@ import pytest
 
 from blocktime.errors import UsageError
 from blocktime.llm import queries
-from blocktime.llm.topk_search import quantized, top_k
+from blocktime.llm.topk_search import MAX_SHARD_ENTRIES, MIN_SHARD_ENTRIES, quantized, shard_entries, top_k
 from blocktime.session import literal_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import with_clashing_columns
@@ -49,6 +49,22 @@ def test_blocks_and_shards_lose_no_winner_among_ties_and_copies(spark):
     assert_same_rows(found.collect(), best_pairs(rows[::2], rows, 7))
 
 
+def test_shards_grow_with_the_search_within_their_bounds_and_leave_every_core_work():
+    assert shard_entries(0, 0, cores=8) == MIN_SHARD_ENTRIES
+    assert shard_entries(10**9, 10**11, cores=4000) == MAX_SHARD_ENTRIES
+
+    size = shard_entries(10**7, 10**9, cores=4000)
+    assert MIN_SHARD_ENTRIES < size < MAX_SHARD_ENTRIES
+    assert (10**7 // size) * (10**9 // size) > 4000
+
+
+@pytest.mark.parametrize("settings", [{"k": 0}, {"k": 1, "entries_per_shard": 0}])
+def test_sizes_below_one_are_refused(spark, settings):
+    rows = sparse(spark, [(1, [(0, 1)])])
+    with pytest.raises(UsageError, match="at least 1"):
+        top_k(rows, rows, **settings)
+
+
 def test_unusable_vectors_take_no_part_and_repeats_count_once(spark):
     unusable = [(3, None), (4, [1.0, None]), (5, [float("nan")]), (6, [float("-inf")]), (None, [1.0])]
     rows = [(0, [0.5, -0.001]), (1, [-1.0]), (2, []), *unusable] * 2
