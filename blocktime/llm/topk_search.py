@@ -1,9 +1,9 @@
 """Exact top-k search by integer inner product, accumulated term at a time.
 
 Candidates are dealt into shards and queries into blocks, both of bounded size, and every block meets every shard
-in a cell of its own. A task inverts the shard into posting lists. For each query it scatters the weighted
-postings of the query's terms into one dense array of scores and selects the best by partitioning that array. The
-shards' winners are merged last. Nothing is broadcast, so both sides may be of any size.
+in a cell of its own. A task inverts the shard into posting lists. Term by term, it scatters the weighted postings
+into the dense score arrays of a few queries at once, and then selects each query's best by partitioning its array.
+The shards' winners are merged last. Nothing is broadcast, so both sides may be of any size.
 
 A row is shuffled once for every cell that it is in, so cells grow with the search, as far as a task's memory allows.
 
@@ -11,6 +11,7 @@ A sparse row has an integer `id` and `entries`, an array of (term, weight) integ
 """
 
 from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.errors import UsageError
-from blocktime.llm.arrays import list_lengths, list_values
+from blocktime.llm.arrays import list_lengths, list_values, run_starts
 from blocktime.llm.tasks import MAX_TASKS, share_count
 from blocktime.operators.ranking import top_per_group
 from blocktime.session import checkpoint, make_importable
@@ -27,6 +28,14 @@ MIN_SHARD_ENTRIES = 1 << 18
 MAX_SHARD_ENTRIES = 1 << 21
 CELLS_PER_CORE = 4
 
+# So few that their products stay in the processor's cache.
+_QUERIES_AT_ONCE = 128
+_POSTINGS_AT_ONCE = 512
+# A shard of short rows has many of them, and so takes fewer queries at once.
+_SCORES_AT_ONCE = 1 << 22
+# Picking one query's score out of a candidate's row costs about as much as adding to this many neighbouring ones.
+_PICKING_COST = 8
+
 
 def quantized(vectors: DataFrame, id_column: str, vector_column: str, scale: int = 256) -> DataFrame:
     """Dense vectors as sparse rows: component x at index i is the term i with the weight floor(scale * x).
@@ -72,8 +81,9 @@ def top_k(
     tasks = min(blocks * shards, MAX_TASKS)
     asked, offered = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asked, offered))
     make_importable(queries.sparkSession)
+    keep, score_type = k + exclude_own_id, np.int32 if query_norm * norm < 2.0**31 else np.int64
     winners = asked.cogroup(offered).applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k + exclude_own_id), "query_id bigint, id bigint, score bigint"
+        lambda block, shard: _search_shard(block, shard, keep, score_type), "query_id bigint, id bigint, score bigint"
     )
     if exclude_own_id:
         winners = winners.where(F.col("query_id") != F.col("id"))
@@ -114,30 +124,60 @@ def _columns(prefix: str) -> list[Column]:
     return [F.col(source).alias(prefix + name) for source, name in names.items()]
 
 
-def _search_shard(block: pa.Table, shard: pa.Table, keep: int) -> pa.Table:
-    shard = shard.sort_by("id")
-    ids, terms = shard["id"].to_numpy(), list_values(shard["terms"])
-    by_term = np.argsort(terms, kind="stable")
-    posting_rows = np.repeat(np.arange(len(ids)), list_lengths(shard["terms"]))[by_term]
-    posting_weights = list_values(shard["weights"])[by_term]
+class _Postings(NamedTuple):
+    """The entries of `row_count` rows, ordered by term. A term that a row repeats is one posting with their sum."""
+
+    terms: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+    row_count: int
+
+    @classmethod
+    def of(cls, term_lists: pa.ChunkedArray, weight_lists: pa.ChunkedArray, score_type: type) -> "_Postings":
+        terms = list_values(term_lists)
+        by_term = np.argsort(terms, kind="stable")
+        terms, rows = terms[by_term], np.repeat(np.arange(len(term_lists)), list_lengths(term_lists))[by_term]
+        is_first = np.diff(rows, prepend=-1) != 0
+        is_first[run_starts(terms)] = True
+        weights = np.add.reduceat(list_values(weight_lists)[by_term], np.flatnonzero(is_first))
+        return cls(terms[is_first], rows[is_first], weights.astype(score_type), len(term_lists))
 
-    query_terms = list_values(block["query_terms"])
-    bounds = [np.searchsorted(terms[by_term], query_terms, side) for side in ("left", "right")]
-    lookups = np.column_stack([*bounds, list_values(block["query_weights"])])
-    per_query = np.split(lookups, np.cumsum(list_lengths(block["query_terms"])))
 
+def _search_shard(block: pa.Table, shard: pa.Table, keep: int, score_type: type) -> pa.Table:
+    shard = shard.sort_by("id")
+    ids, index = shard["id"].to_numpy(), _Postings.of(shard["terms"], shard["weights"], score_type)
     keep = min(keep, len(ids))
     best_ids, best_scores = np.empty((2, len(block), keep), np.int64)
-    for query in range(len(block) if keep else 0):
-        scores = np.zeros(len(ids), np.int64)
-        for first, last, weight in per_query[query].tolist():
-            np.add.at(scores, posting_rows[first:last], weight * posting_weights[first:last])
-        best = _select(scores, keep)
-        best_ids[query], best_scores[query] = ids[best], scores[best]
+    step = min(_QUERIES_AT_ONCE, share_count(_SCORES_AT_ONCE, max(len(ids), 1)))
+    for first in range(0, len(block) if keep else 0, step):
+        tile = block[first : first + step]
+        asked = _Postings.of(tile["query_terms"], tile["query_weights"], score_type)
+        for query, scores in enumerate(np.ascontiguousarray(_accumulate(asked, index).T), first):
+            best = _select(scores, keep)
+            best_ids[query], best_scores[query] = ids[best], scores[best]
     query_ids = np.repeat(block["query_id"].to_numpy(), keep)
     return pa.table({"query_id": query_ids, "id": best_ids.ravel(), "score": best_scores.ravel()})
 
 
+def _accumulate(asked: _Postings, index: _Postings) -> np.ndarray:
+    """The scores by candidate and query. Only the posting lists of the queries' terms are read, each of them once."""
+    scores = np.zeros((index.row_count, asked.row_count), index.weights.dtype)
+    terms = np.unique(asked.terms)
+    bounds = [np.searchsorted(each.terms, terms, end).tolist() for each in (asked, index) for end in ("left", "right")]
+    for start, stop, low, high in zip(*bounds):
+        rows, weights = index.rows[low:high], index.weights[low:high]
+        if (stop - start) * _PICKING_COST < asked.row_count:
+            for entry in range(start, stop):
+                np.add.at(scores[:, asked.rows[entry]], rows, asked.weights[entry] * weights)
+        else:
+            factors = np.zeros(asked.row_count, scores.dtype)
+            factors[asked.rows[start:stop]] = asked.weights[start:stop]
+            for first in range(0, len(rows), _POSTINGS_AT_ONCE):
+                part = slice(first, first + _POSTINGS_AT_ONCE)
+                scores[rows[part]] += weights[part, None] * factors
+    return scores
+
+
 def _select(scores: np.ndarray, count: int) -> np.ndarray:
     """The places of the `count` highest scores, found without sorting. Of tied ones, the first win."""
     lowest = np.partition(scores, -count)[-count]

@@ -49,6 +49,16 @@ def test_blocks_and_shards_lose_no_winner_among_ties_and_copies(spark):
     assert_same_rows(found.collect(), best_pairs(rows[::2], rows, 7))
 
 
+@pytest.mark.parametrize("largest", [9, 2**24])
+def test_many_queries_with_common_and_rare_terms_get_exact_scores_from_long_posting_lists(spark, largest):
+    random = Random(2)
+    terms = ([0, 1, 1, random.randrange(2, 40), random.randrange(40, 900)] for _ in range(1500))
+    rows = [(n, [(term, random.randint(-largest, largest)) for term in own]) for n, own in enumerate(terms)]
+
+    found = top_k(sparse(spark, rows[::10]), sparse(spark, rows), 3)
+    assert_same_rows(found.collect(), best_pairs(rows[::10], rows, 3))
+
+
 def test_shards_grow_with_the_search_within_their_bounds_and_leave_every_core_work():
     assert shard_entries(0, 0, cores=8) == MIN_SHARD_ENTRIES
     assert shard_entries(10**9, 10**11, cores=4000) == MAX_SHARD_ENTRIES
