@@ -184,6 +184,13 @@ def test_a_small_day_gets_one_file_however_many_tasks_hold_it_and_a_large_day_is
     assert files_per_day("busy", 200_000, "4")[0] > 1
 
 
+def test_a_batch_by_day_that_turns_out_empty_while_it_runs_is_counted_and_kept(lake):
+    rows = lake.spark.range(100).where("id * id = 2").selectExpr("make_timestamp_ntz(2024, 8, 1, 0, 0, 0) AS at")
+
+    assert lake.append("scores", rows, "quiet", day_of="at") == {"rows": 0}
+    assert lake.has_batch("scores", "quiet") and lake.read("scores").collect() == []
+
+
 def test_a_small_batch_rewrites_nothing_and_a_fold_only_the_days_that_change(lake):
     def versions(*rows):
         dated = [(date(2024, 8, day), version) for day, version in rows]
