@@ -95,8 +95,11 @@ class LanguageIdentifier:
     ) -> DataFrame:
         """The rows, repeats included and with all their columns, that score `min_score` in one of `languages`.
 
-        By default every learned language is wanted, and texts that are very short or mix two of them stay.
+        By default every learned language is wanted, and texts that are very short or mix two of them stay. If none
+        was learned and none is named, nothing speaks against any language, so only texts without a letter go.
         """
+        if languages is None and not self.languages:
+            return documents.where(F.col("text").rlike(_LETTER))
         wanted = self.languages if languages is None else languages
 
         def kernel(texts: list[bytes]) -> pa.Array:

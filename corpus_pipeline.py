@@ -24,7 +24,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those that resemble none of the languages in the column `lang`."""
+    """Drop texts without a letter, and those that resemble none of the languages that `lang` names, if any."""
     return LanguageIdentifier.fit(docs).keep_identified(docs, min_score=0.15)
 
 

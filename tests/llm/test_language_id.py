@@ -84,3 +84,12 @@ def test_unidentified_and_unwanted_documents_go(spark, identifier):
 def test_without_training_texts_everything_is_undetermined(spark):
     untrained = LanguageIdentifier.fit(corpus(spark, []))
     assert corpus(spark, [(1, "word")]).select(untrained.predict()).collect() == [(("und", 0),)]
+
+
+def test_a_corpus_without_labels_loses_only_its_texts_without_a_letter(spark):
+    kept = [(1, prose(1)), (1, prose(1)), (None, prose(2, 20, "zh"))]
+    documents = corpus(spark, [*kept, (2, None), (3, ""), (4, "404")])
+    untrained = LanguageIdentifier.fit(documents)
+
+    assert_same_rows(untrained.keep_identified(documents).collect(), corpus(spark, kept).collect())
+    assert untrained.keep_identified(documents, languages=["ka"]).collect() == []
