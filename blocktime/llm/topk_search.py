@@ -35,6 +35,7 @@ _POSTINGS_AT_ONCE = 512
 _SCORES_AT_ONCE = 1 << 22
 # Picking one query's score out of a candidate's row costs about as much as adding to this many neighbouring ones.
 _PICKING_COST = 8
+_ROOM_FOR_ROUNDING = 1.000001
 
 
 def quantized(vectors: DataFrame, id_column: str, vector_column: str, scale: int = 256) -> DataFrame:
@@ -69,8 +70,7 @@ def top_k(
         raise UsageError("k and entries_per_shard must be at least 1")
     queries, candidates = _prepared(queries), _prepared(candidates)
     (query_entries, query_norm), (entries, norm) = _measure(queries), _measure(candidates)
-    if query_norm * norm >= 2.0**62:
-        raise UsageError("The weights are so large that a score could overflow 64 bits")
+    score_type = _narrowest_type(query_norm * norm)
     cores = queries.sparkSession.sparkContext.defaultParallelism
     size = entries_per_shard or shard_entries(query_entries, entries, cores)
     blocks, shards = share_count(query_entries, size), share_count(entries, size)
@@ -81,7 +81,7 @@ def top_k(
     tasks = min(blocks * shards, MAX_TASKS)
     asked, offered = (side.repartition(tasks, "block", "shard").groupBy("block", "shard") for side in (asked, offered))
     make_importable(queries.sparkSession)
-    keep, score_type = k + exclude_own_id, np.int32 if query_norm * norm < 2.0**31 else np.int64
+    keep = k + exclude_own_id
     winners = asked.cogroup(offered).applyInArrow(
         lambda block, shard: _search_shard(block, shard, keep, score_type), "query_id bigint, id bigint, score bigint"
     )
@@ -105,12 +105,25 @@ def _prepared(rows: DataFrame) -> DataFrame:
 
 
 def _measure(rows: DataFrame) -> tuple[int, float]:
-    """The number of entries, with one more per row, and the greatest sum of a row's absolute weights."""
-    norm = F.expr("aggregate(entries.weight, 0D, (total, weight) -> total + abs(double(weight)))")
+    """The number of entries, with one more per row, and a bound on the Euclidean length of any row.
+
+    By the Cauchy-Schwarz inequality, no score and no partial sum of one exceeds the product of two such lengths.
+    """
+    squares = F.expr("aggregate(entries.weight, 0D, (total, weight) -> total + double(weight) * weight)")
+    # The weights of a repeated term add up, and the square of a sum of n is at most n times the sum of the squares.
+    most_repeats = F.size("entries") - F.size(F.array_distinct("entries.term")) + 1
+    norm = F.sqrt(most_repeats * squares)
     entries, longest = rows.agg(F.sum(F.size("entries") + 1), F.max(norm)).first()
     return entries or 0, longest or 0.0
 
 
+def _narrowest_type(greatest_score: float) -> type:
+    for score_type in (np.int32, np.int64):
+        if greatest_score * _ROOM_FOR_ROUNDING < np.iinfo(score_type).max:
+            return score_type
+    raise UsageError("The weights are so large that a score could overflow 64 bits")
+
+
 def _one_of(count: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
 

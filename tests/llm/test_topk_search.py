@@ -91,6 +91,13 @@ def test_scores_stay_exact_until_they_could_overflow(spark):
         top_k(large, sparse(spark, [(3, [(0, 2**29)] * 32)]), 1)
 
 
+@pytest.mark.parametrize(("terms", "weight"), [(64, 5792), (32, 8192), (64, 3 * 10**8)])
+def test_dense_rows_get_exact_scores_at_the_edges_of_32_and_64_bits(spark, terms, weight):
+    rows = [(n, [(term, sign * weight) for term in range(terms)]) for n, sign in enumerate([1, 1, -1])]
+    found = top_k(sparse(spark, rows[:1]), sparse(spark, rows), 2)
+    assert_same_rows(found.collect(), [(0, 1, 1, terms * weight**2), (0, 2, 2, -terms * weight**2)])
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = sparse(spark, [(1, [(0, 1)])]), sparse(spark, [])
     assert top_k(some, none, 3).collect() == top_k(none, some, 3).collect() == []
