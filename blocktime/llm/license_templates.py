@@ -52,7 +52,7 @@ _CREATIVE_COMMONS_NOTICES = (
 )
 
 # Short statements, and the notices or opening clauses that the licenses themselves prescribe.
-STANDARD_TEMPLATES = (
+_NOTICES = (
     Template("MIT", PERMISSIVE, "Released under the MIT License."),
     Template("MIT", PERMISSIVE, "Licensed under the MIT License."),
     Template(
@@ -71,6 +71,13 @@ STANDARD_TEMPLATES = (
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     ),
+    Template("BSL-1.0", PERMISSIVE, "Distributed under the Boost Software License, Version 1.0."),
+    Template(
+        "Zlib",
+        PERMISSIVE,
+        """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+        to alter it and redistribute it freely, subject to the following restrictions""",
+    ),
     Template(
         "MPL-2.0", COPYLEFT, "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ),
@@ -88,3 +95,12 @@ STANDARD_TEMPLATES = (
     Template("Unlicense", PUBLIC_DOMAIN, "This is free and unencumbered software released into the public domain."),
     Template("All-Rights-Reserved", RESTRICTED, "All rights reserved."),
 )
+
+# Source files often carry only a tag with the license's SPDX name.
+_TAGS = dict.fromkeys(
+    Template(name, category, f"SPDX-License-Identifier: {name}")
+    for name, category, _ in _NOTICES
+    if name != "All-Rights-Reserved"
+)
+
+STANDARD_TEMPLATES = (*_NOTICES, *_TAGS)

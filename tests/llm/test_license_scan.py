@@ -93,3 +93,12 @@ def test_bands_are_just_enough_for_the_stated_miss_probability(similarity):
 def test_a_template_needs_a_whole_shingle():
     with pytest.raises(UsageError, match="fewer than 3 words"):
         LicenseScanner([Template("short", "own", "too short")])
+
+
+def test_a_tag_names_exactly_its_license_and_an_unknown_one_names_none():
+    known = ["MIT", "Apache-2.0", "GPL-2.0", "LGPL-2.1", "BSD-2-Clause", "CC-BY-SA-4.0", "CC-BY-NC-SA-4.0", "Zlib"]
+    unknown = ["Apache-1.1", "BSD-4-Clause", "CC-BY-NC-SA-3.0", ""]
+    texts = [f"/* SPDX-License-Identifier: {name} */\nint main;".encode() for name in known + unknown]
+
+    found = [[match[0] for match in matches] for matches in LicenseScanner().find(texts)]
+    assert found == [[name] for name in known] + [[]] * len(unknown)
