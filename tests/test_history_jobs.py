@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from blocktime.errors import MissingSourceError, VerificationError
 from blocktime.plans import tables
@@ -134,6 +135,18 @@ def test_gold_is_not_read_with_another_runs_encoding(lake):
         read_gold(lake)
 
 
+def test_a_failed_rebuild_leaves_gold_usable_with_its_own_encoding(lake):
+    build_silver(lake, frame(lake.spark, FLIGHT_RECORD, RECORDS))
+    built = build_gold(lake)
+    # A failure made up for the test. The date is no feature, so it strikes only after the encoding is fitted.
+    unreadable = F.when(F.col("fl_number") == 2, F.raise_error("unreadable")).otherwise(F.col("flight_date"))
+
+    with pytest.raises(Exception, match="unreadable"):
+        build_gold(lake, lake.read(tables.SILVER).withColumn("flight_date", unreadable))
+    gold, encoding = read_gold(lake)
+    assert (gold.count(), encoding.size) == (built["rows"], built["vector_size"])
+
+
 def test_no_records_give_empty_layers(lake):
     build_bronze(lake, frame(lake.spark, FLIGHT_RECORD, []))
     built = refresh_history(lake, None)["built"]
