@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_NOT_IN_A_PATH = "\0"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -45,7 +47,13 @@ class Location:
     def matches(self) -> list["Location"]:
         """The files and folders that this address matches as a glob pattern."""
         system, path = self._resolve()
-        return [Location(self.spark, found.getPath().toString()) for found in system.globStatus(path) or ()]
+        found = system.globStatus(path)
+        if not found:
+            return []
+        # Every call into the JVM is a round trip, so all addresses are fetched as one text.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString(_NOT_IN_A_PATH)
+        return [Location(self.spark, uri) for uri in joined.split(_NOT_IN_A_PATH)]
 
     def read_text(self) -> str:
         system, path = self._resolve()

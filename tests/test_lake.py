@@ -11,6 +11,7 @@ import pytest
 from blocktime.errors import LayoutError, MissingSourceError, VerificationError
 from blocktime.plans.upsert import CurrentTable, upsert
 from blocktime.session import literal_table, session_with
+from blocktime.sources.files import Location
 from blocktime.sources.lake import Lake
 from tests.comparison import assert_same_rows
 
@@ -32,6 +33,16 @@ def next_run(lake) -> Lake:
     return Lake(lake.spark, lake.root.uri, f"{lake.database}_next")
 
 
+def test_a_listing_keeps_odd_names_apart_and_may_be_empty(spark, tmp_path):
+    names = ["a, b", "day=1", "two\nlines", "é"]
+    for name in names:
+        (tmp_path / name).touch()
+    folder = Location(spark, str(tmp_path))
+
+    assert sorted(found.name for found in (folder / "*").matches()) == names
+    assert (folder / "absent").matches() == (folder / "absent*").matches() == []
+
+
 def test_overwrite_replaces_a_broken_write(lake):
     local_folder(lake, "flights").mkdir(parents=True)
     (local_folder(lake, "flights") / "part-0.parquet").write_text("cut off")
