@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from blocktime.functions.evaluation import evaluated_once
 from blocktime.functions.numbers import known
 from blocktime.operators.sampling import row_fingerprint
 from blocktime.schemas import BOOLEAN, STRING, is_floating, is_whole_number
+from blocktime.session import checkpoint
 
 OK, MISSING, EXTRA, MISMATCH = "ok", "missing", "extra", "mismatch"
+DIGEST_BUCKETS = 1024
 
 
 def compatible_types(first: DataType, second: DataType) -> bool:
@@ -85,25 +88,43 @@ def compare_loads(original: DataFrame, loads: Mapping[str, DataFrame], summed: M
     """One row per named `load`: `row_count`, the totals of `summed`, and `differing_rows`.
 
     Those are the original's rows that the load lacks, repeats counted. Empty text equals null here, because CSV
-    cannot tell them apart. Every side is read once, and only fingerprints are shuffled.
+    cannot tell them apart. Every side is read once, and its rows' fingerprints are added up in buckets. Only the
+    fingerprints in buckets whose sums disagree are then read again, shuffled and compared one by one.
     """
     blanks = {field.name: F.nullif(field.name, F.lit("")) for field in original.schema if field.dataType == STRING}
     amounts = {"row_count": F.lit(1), **summed}
-    columns = [row_fingerprint(original.columns).alias("row"), *(value.alias(name) for name, value in amounts.items())]
+    fingerprint = evaluated_once(row_fingerprint(original.columns))
+    columns = [fingerprint.alias("row"), *(value.alias(name) for name, value in amounts.items())]
     sides = [
         rows.withColumns(blanks).select(F.lit(side).alias("side"), *columns)
         for side, rows in enumerate([original, *loads.values()])
     ]
+    marked = reduce(DataFrame.union, sides).withColumn("bucket", F.pmod("row.high", F.lit(DIGEST_BUCKETS)))
+    # Parts of 32 bits add up without overflow.
+    parts = [f"sum(shiftright(shiftleft(row.{half}, {bits}), 32))" for half in ("high", "low") for bits in (0, 32)]
+    digest = F.expr(f"array(count(*), {', '.join(parts)}) AS digest")
+    buckets = checkpoint(marked.groupBy("side", "bucket").agg(digest, *(F.sum(name).alias(name) for name in amounts)))
+    agree = (F.count("*") == len(sides)) & (F.min("digest") == F.max("digest"))
+    suspects = [row.bucket for row in buckets.groupBy("bucket").agg(agree.alias("agree")).where("NOT agree").collect()]
+
+    copies = [F.count_if(F.col("side") == side).alias(f"copies_{side}") for side in range(len(sides))]
+    lacking = [
+        F.expr(f"coalesce(sum(greatest(copies_0 - copies_{side}, 0)), 0) AS lacking_{side}")
+        for side in range(1, len(sides))
+    ]
+    doubted = marked.where(F.col("bucket").isin(suspects)) if suspects else marked.limit(0)
+    differences = doubted.groupBy("row.high", "row.low").agg(*copies).agg(*lacking)
     sums = [
-        F.expr(f"sum(if(side = {side}, {name}, 0)) AS {name}_{side}") for side in range(len(sides)) for name in amounts
+        F.expr(f"coalesce(sum(if(side = {side}, {name}, 0)), 0) AS {name}_{side}")
+        for side in range(1, len(sides))
+        for name in amounts
     ]
-    per_row = reduce(DataFrame.union, sides).groupBy("row.high", "row.low").agg(*sums)
     totals = [
         F.struct(
             F.lit(load).alias("load"),
-            *(F.expr(f"coalesce(sum({name}_{side}), 0) AS {name}") for name in amounts),
-            F.expr(f"coalesce(sum(greatest(row_count_0 - row_count_{side}, 0)), 0) AS differing_rows"),
+            *(F.col(f"{name}_{side}").alias(name) for name in amounts),
+            F.col(f"lacking_{side}").alias("differing_rows"),
         )
         for side, load in enumerate(loads, start=1)
     ]
-    return per_row.select(F.inline(F.array(*totals)))
+    return buckets.agg(*sums).crossJoin(differences).select(F.inline(F.array(*totals)))

@@ -61,14 +61,19 @@ def read_source(
     return reader.load(path)
 
 
-def write_source(rows: DataFrame, path: str, table_format: str = "parquet") -> None:
-    """Export rows to a new folder that `read_source` can load. Text holds one JSON object per line."""
+def write_source(rows: DataFrame, path: str, table_format: str = "parquet", compressed: bool = False) -> None:
+    """Export rows to a new folder that `read_source` can load. Text holds one JSON object per line.
+
+    `compressed` packs CSV, JSON and text with gzip. There is a file for each partition, and one task reads it.
+    """
     kind = source_format(path)
     if kind == "text":
         rows = rows.select(F.to_json(F.struct("*")))
     writer = rows.write.format(table_format if kind == STORED_TABLE else kind)
     if kind == "csv":
         writer = writer.options(header=True, **CSV_DIALECT)
+    if compressed and kind in ("csv", "json", "text"):
+        writer = writer.option("compression", "gzip")
     writer.save(path)
 
 
