@@ -1,5 +1,7 @@
 """Predicting by how many minutes a flight arrives late."""
 
+from math import ceil
+
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +11,12 @@ from blocktime.functions.risk import PHASES
 from blocktime.ml.encoding import Encoding
 from blocktime.ml.models import unknown_features
 from blocktime.operators.sampling import TRAIN
-from blocktime.session import map_concurrently
+from blocktime.session import checkpoint, map_concurrently
 
 # An airline's or airport's own effect counts half once it has this many training flights.
 PRIOR_FLIGHTS = 500
+# The solver caches each partition as vectors, about 60 MB for so many flights, and reads it in every iteration.
+PARTITION_FLIGHTS = 250_000
 
 
 def predict_minutes(encoded: DataFrame, encoding: Encoding, solver: str = "l-bfgs") -> DataFrame:
@@ -23,12 +27,16 @@ def predict_minutes(encoded: DataFrame, encoding: Encoding, solver: str = "l-bfg
     touches the standardised numbers. L-BFGS takes any number of slots; the solver 'normal' needs only a single
     pass, but refuses more than 4,096.
     """
-    for phase in PHASES:
-        encoded = encoding.add_sparse_vectors(encoded, f"features_{phase}", unknown_features(phase))
-    train = encoded.where(F.col("data_split") == TRAIN)
+    train = encoded.where(F.col("data_split") == TRAIN).select("scaled_values", "category_slots", "arrival_delay")
     flights, spread = train.agg(F.count("*"), F.stddev_pop("arrival_delay")).first()
     if flights == 0:
         raise TrainingDataError("There are no training rows")
+    if flights > PARTITION_FLIGHTS:
+        cores = encoded.sparkSession.sparkContext.defaultParallelism
+        train = checkpoint(train.repartition(max(ceil(flights / PARTITION_FLIGHTS), cores)), free_shuffles=True)
+    for phase in PHASES:
+        vectors = f"features_{phase}", unknown_features(phase)
+        train, encoded = encoding.add_sparse_vectors(train, *vectors), encoding.add_sparse_vectors(encoded, *vectors)
 
     def fit(phase: str) -> LinearRegressionModel:
         # Spark divides the penalty by the target's deviation and weighs it against the mean squared error.
