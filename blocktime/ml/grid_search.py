@@ -4,7 +4,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
-from math import ceil, log2, sqrt
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -39,7 +38,8 @@ def search_grid(
     """Score every grid point on the same folds of `train`, which comes from `training_rows`.
 
     Points that must give the same tree share one fit: those whose strategies draw equally many features, and
-    those whose depth limit a deeper-limited tree did not even reach.
+    those whose depth limit a deeper-limited tree did not even reach. On many rows, shallower trees are cut from the
+    deepest one.
     """
     spark = train.sparkSession
     fold_of_row = F.floor(F.col("draw") * folds)
@@ -49,15 +49,17 @@ def search_grid(
 
     alike = defaultdict(list)
     for settings in grid:
-        drawn = _features_drawn(settings, feature_count)
+        drawn = str(settings.features_drawn(feature_count))
         alike[replace(settings, max_depth=0, features_per_split=drawn)].append(settings)
 
     def score_depths(task: tuple[list[TreeSettings], int]) -> dict[tuple[TreeSettings, int], float]:
         members, fold = task
         scores, tree, f1 = {}, None, 0.0
-        for settings in sorted(members, key=lambda member: -member.max_depth):
+        deepest_first = sorted(members, key=lambda member: -member.max_depth)
+        fit_to_depth = deepest_first[0].fit_by_depth(learning[fold])
+        for settings in deepest_first:
             if tree is None or max(grown.depth for grown in tree.trees) > settings.max_depth:
-                tree = settings.fit(learning[fold])
+                tree = fit_to_depth(settings.max_depth)
                 f1 = _f1_score(tree, train.where(fold_of_row == fold))
             scores[settings, fold] = f1
         return scores
@@ -68,12 +70,6 @@ def search_grid(
     return [GridPoint(settings, tuple(f1_scores[settings, fold] for fold in range(folds))) for settings in grid]
 
 
-def _features_drawn(settings: TreeSettings, feature_count: int) -> str:
-    """Among how many features a split chooses, rounded the way Spark does."""
-    counts = {"sqrt": ceil(sqrt(feature_count)), "log2": max(1, ceil(log2(feature_count))), "all": feature_count}
-    return str(counts.get(settings.features_per_split, settings.features_per_split))
-
-
 def _f1_score(model: TreeModel, rows: DataFrame) -> float:
     flagged = f"int(chance > {DECISION_THRESHOLD})"
     f1 = f"coalesce(try_divide(2 * sum({flagged} * label), sum({flagged} + label)), 0D)"
