@@ -23,7 +23,7 @@ from blocktime.llm.arrays import binary_array, joined_bytes, spans, starts_of
 
 # How operators hand out ids: `numpy.frombuffer(ids, TOKEN_ID)` reads such a binary.
 TOKEN_ID = np.dtype("<u4")
-TOKENIZER_SLICE_BYTES = 1 << 21
+TOKENIZER_SLICE_BYTES = 1 << 20
 
 _CACHED_PIECES = 300_000
 _CACHED_PIECE_BYTES = 48
