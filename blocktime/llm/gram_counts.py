@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blocktime.llm.arrays import list_values, packed_by_shard, spans, starts_of
+from blocktime.llm.arrays import list_values, packed_by_shard, run_starts, starts_of
 from blocktime.llm.hashing import GOLDEN, mix64, word_hashes
 from blocktime.llm.key_filter import KeyFilter
 from blocktime.llm.tasks import Batches, map_batches, row_bytes, share_count, text_slices, utf8
@@ -36,9 +36,10 @@ def symbols_of(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """
     words, counts = word_hashes([text.lower() for text in texts])
     lengths = counts + 2
-    symbols = np.full(lengths.sum(), END, np.uint64)
-    symbols[starts_of(lengths)] = START
-    symbols[spans(starts_of(lengths) + 1, counts)] = words
+    firsts, lasts = starts_of(lengths), np.cumsum(lengths) - 1
+    symbols, is_word = np.empty(lengths.sum(), np.uint64), np.ones(lengths.sum(), bool)
+    is_word[firsts] = is_word[lasts] = False
+    symbols[firsts], symbols[is_word], symbols[lasts] = START, words, END
     return symbols, lengths
 
 
@@ -89,32 +90,49 @@ def _count(texts: DataFrame, filters: Sequence[Broadcast], min_count: int, shard
 
 
 def _messages(batches: Batches, filters: Sequence[Broadcast], shards: int) -> Batches:
-    for contexts, suffixes in _candidates(batches, [each.value for each in filters]):
-        keys, contexts, suffixes, counts = _summed(contexts, suffixes, None)
-        hashes = {"contexts": contexts.view(np.int64), "suffixes": suffixes.view(np.int64)}
-        yield packed_by_shard(keys % np.uint64(shards), hashes | {"counts": counts.astype(np.int32)})
+    for keys, contexts, suffixes in _candidates(batches, [each.value for each in filters]):
+        scattered = keys * GOLDEN
+        examples, counts = _runs(scattered)
+        hashes = {"contexts": contexts[examples].view(np.int64), "suffixes": suffixes[examples].view(np.int64)}
+        # Shards are ranges of the high bits, so the runs are in their order already.
+        targets = (scattered.take(examples) >> 32) * np.uint64(shards) >> 32
+        yield packed_by_shard(targets, hashes | {"counts": counts.astype(np.int32)})
 
 
-def _candidates(batches: Batches, filters: Sequence[KeyFilter]) -> Iterator[np.ndarray]:
-    """The context and suffix of each occurrence that may be frequent. A single symbol has the context 0."""
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place and the length of every run of equal keys, when they are ordered by their high bits.
+
+    With each place in the low bits, a plain sort does this, which is far faster than a hash table. Keys that agree
+    in all the high bits can have several runs.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    marked = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    marked.sort()
+    order = (marked & low_bits).view(np.int64)
+    firsts = run_starts(keys.take(order))
+    return order.take(firsts), np.diff(firsts, append=len(keys))
+
+
+def _candidates(batches: Batches, filters: Sequence[KeyFilter]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The key, context and suffix of each occurrence that may be frequent. A single symbol has the context 0."""
     held, held_count = [], 0
     for batch in batches:
         for rows in text_slices(batch["text"]):
-            suffixes, lengths = symbols_of(batch["text"][rows].to_pylist())
-            contexts, places, follows = np.zeros_like(suffixes), np.arange(len(suffixes)), spans(0, lengths) > 0
+            keys, lengths = symbols_of(batch["text"][rows].to_pylist())
+            contexts, suffixes, follows = np.zeros_like(keys), keys, np.ones(len(keys), bool)
+            follows[starts_of(lengths)] = False
             for frequent in filters:
-                keys = _keys(contexts, suffixes)
                 is_frequent = frequent.may_hold(keys)
-                keys, places = keys[is_frequent], places[is_frequent]
-                pairs = np.flatnonzero((np.diff(places) == 1) & follows[places[1:]])
-                contexts, suffixes, places = keys[pairs], keys[pairs + 1], places[pairs + 1]
-            held.append(np.stack([contexts, suffixes]))
-            held_count += len(places)
+                pairs = np.flatnonzero(is_frequent[:-1] & is_frequent[1:] & follows[1:])
+                contexts, suffixes, follows = keys.take(pairs), keys[1:].take(pairs), np.diff(pairs, prepend=-2) == 1
+                keys = gram_keys(contexts, suffixes)
+            held.append((keys, contexts, suffixes))
+            held_count += len(keys)
             if held_count >= _GRAMS_AT_ONCE:
-                yield np.concatenate(held, axis=1)
+                yield tuple(map(np.concatenate, zip(*held)))
                 held, held_count = [], 0
     if held_count:
-        yield np.concatenate(held, axis=1)
+        yield tuple(map(np.concatenate, zip(*held)))
 
 
 def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -122,7 +140,7 @@ def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return gram_keys(contexts, suffixes) if contexts.any() else suffixes
 
 
-def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, ...]:
+def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Key, context, suffix and total count of each distinct gram."""
     codes, keys = pd.factorize(_keys(contexts, suffixes))
     example = np.empty(len(keys), np.int64)

@@ -55,11 +55,20 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
 
     # A word is read in blocks of eight bytes, which are scrambled together with their places and added up.
-    block_counts = (ends - starts + 7) >> 3
-    places = spans(0, block_counts)
-    firsts = np.repeat(starts, block_counts) + 8 * places
-    blocks = np.ndarray(len(content) - 7, "<u8", joined, strides=1)[firsts] ^ _SPACES
-    blocks &= _LOW_BYTES.take(np.repeat(ends, block_counts) - firsts, mode="clip")
-    running = np.cumsum(mix64(blocks + (places + 1).view(np.uint64) * GOLDEN))
-    hashes = np.diff(running[np.cumsum(block_counts) - 1], prepend=np.uint64(0))
+    block_at, sizes = np.ndarray(len(content) - 7, "<u8", joined, strides=1), ends - starts
+
+    def scrambled(firsts: np.ndarray, remaining: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        blocks = block_at[firsts]
+        blocks ^= _SPACES
+        blocks &= _LOW_BYTES.take(np.minimum(remaining, 8))
+        blocks += salts
+        return mix64(blocks)
+
+    hashes = scrambled(starts, sizes, GOLDEN)
+    # Most words have no further block.
+    longer = np.flatnonzero(sizes > 8)
+    further = (sizes.take(longer) - 1) >> 3
+    owners, places = np.repeat(longer, further), spans(1, further)
+    firsts, remaining = starts[owners] + 8 * places, sizes.take(owners) - 8 * places
+    np.add.at(hashes, owners, scrambled(firsts, remaining, (places + 1).view(np.uint64) * GOLDEN))
     return hashes, np.diff(np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts])), prepend=0)

@@ -33,7 +33,9 @@ class KeyFilter:
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """For each unsigned key, False if it is certainly not in the table."""
         words = self.words.take((keys >> _WORD_SHIFT & len(self.words) - 1).view(np.int64))
-        found = np.ones(len(keys), np.uint64)
+        found, bit = np.ones_like(keys), np.empty_like(keys)
         for shift in _BIT_SHIFTS:
-            found &= words >> (keys >> shift & 63)
+            np.right_shift(keys, shift, out=bit)
+            bit &= 63
+            found &= np.right_shift(words, bit, out=bit)
         return found.astype(bool)

@@ -84,14 +84,22 @@ class _Grams:
     def of(cls, keys: np.ndarray, word_counts: np.ndarray, steps: np.ndarray) -> "_Grams":
         return cls(pd.Index(keys), np.log10(word_counts + 1), steps)
 
-    def add_to(self, sums: dict[str, np.ndarray], owners: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def add_to(
+        self, sums: dict[str, np.ndarray], owners: np.ndarray, keys: np.ndarray, may_be_words: bool = True
+    ) -> np.ndarray:
         """Add what each key is worth to its owner's sums, and tell which keys were found."""
         slots = self.keys.get_indexer(keys.view(np.int64))
         is_found = slots >= 0
-        slots, owners = slots[is_found], owners[is_found]
-        log_counts = self.log_counts[slots]
-        for name, values in (("n_known", log_counts > 0), ("log_counts", log_counts), ("steps", self.steps[slots])):
-            sums[name] = sums[name] + np.bincount(owners, values, len(sums[name]))
+        found = np.flatnonzero(is_found)
+        slots, owners = slots.take(found), owners.take(found)
+        amounts = {"steps": self.steps.take(slots)}
+        if may_be_words:
+            log_counts = self.log_counts.take(slots)
+            amounts |= {"n_known": log_counts > 0, "log_counts": log_counts}
+        firsts = run_starts(owners)
+        for name, values in amounts.items():
+            by_run = np.add.reduceat(values, firsts, dtype=float)
+            sums[name] = sums[name] + np.bincount(owners[firsts], by_run, len(sums[name]))
         return is_found
 
 
@@ -115,13 +123,14 @@ class _Walker:
         for length in range(1, self.max_length + 1):
             if length > 1:
                 keys = gram_keys(np.roll(keys, 1), keys)
-            goes_on = self.busy.add_to(sums, owners[places], keys[places])
+            met = keys.take(places)
+            goes_on = self.busy.add_to(sums, owners.take(places), met, may_be_words=length == 1)
             missed = np.flatnonzero(~goes_on)
-            missed = missed[self.rare.may_hold(keys[places[missed]])]
-            rare_places.append(places[missed])
-            rare_keys.append(keys[places[missed]])
+            missed = missed.compress(self.rare.may_hold(met.take(missed)))
+            rare_places.append(places.take(missed))
+            rare_keys.append(met.take(missed))
             goes_on[missed] = True
-            places = places[goes_on & (earlier[places] >= length)]
+            places = places.compress(goes_on & (earlier.take(places) >= length))
         return sums, owners[np.concatenate(rare_places)], np.concatenate(rare_keys).view(np.int64)
 
 

@@ -142,3 +142,11 @@ def test_equal_words_and_no_others_share_a_hash():
 
     assert counts.tolist() == [len(text.split()) for text in texts]
     assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+
+
+def test_keys_that_differ_only_in_their_low_bits_are_counted_apart():
+    keys = np.random.default_rng(1).choice(np.array([1, 2, 3, 2**63, 2**63 + 1, 2**40], np.uint64), 1000)
+    examples, counts = gram_counts._runs(keys)
+
+    assert sorted(np.repeat(keys[examples], counts)) == sorted(keys)
+    assert (keys[examples] == 2**40).sum() == 1
