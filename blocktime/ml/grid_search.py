@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blocktime.errors import TrainingDataError
-from blocktime.functions.risk import DECISION_THRESHOLD
 from blocktime.ml.samples import with_class_weights
-from blocktime.ml.trees import FOREST, TreeModel, TreeSettings, add_probability
+from blocktime.ml.trees import FOREST, Outcomes, TreeSettings, outcomes_by_depth
 from blocktime.session import map_concurrently
 
 GRID_FOLDS = 3
+# How many trees are trained side by side on each fold.
+TREES_PER_FOLD = 3
 TREE_GRID = tuple(
     TreeSettings(FOREST, trees=1, max_depth=depth, min_leaf_rows=leaf, features_per_split=subset, balanced=True)
     for depth, leaf, subset in product((10, 15, 20, 25), (25, 50, 100), ("sqrt", "log2", "all"))
@@ -45,32 +46,19 @@ def search_grid(
     fold_of_row = F.floor(F.col("draw") * folds)
     if train.select(fold_of_row).distinct().count() < folds:
         raise TrainingDataError(f"There are too few training rows for {folds} folds")
-    learning = map_concurrently(spark, lambda fold: with_class_weights(train.where(fold_of_row != fold)), range(folds))
 
     alike = defaultdict(list)
     for settings in grid:
         drawn = str(settings.features_drawn(feature_count))
         alike[replace(settings, max_depth=0, features_per_split=drawn)].append(settings)
 
-    def score_depths(task: tuple[list[TreeSettings], int]) -> dict[tuple[TreeSettings, int], float]:
-        members, fold = task
-        scores, tree, f1 = {}, None, 0.0
-        deepest_first = sorted(members, key=lambda member: -member.max_depth)
-        fit_to_depth = deepest_first[0].fit_by_depth(learning[fold])
-        for settings in deepest_first:
-            if tree is None or max(grown.depth for grown in tree.trees) > settings.max_depth:
-                tree = fit_to_depth(settings.max_depth)
-                f1 = _f1_score(tree, train.where(fold_of_row == fold))
-            scores[settings, fold] = f1
-        return scores
+    def measure(fold: int) -> dict[TreeSettings, Outcomes]:
+        learning = with_class_weights(train.where(fold_of_row != fold))
+        return outcomes_by_depth(learning, train.where(fold_of_row == fold), list(alike.values()), TREES_PER_FOLD)
 
-    f1_scores = {}
-    for scores in map_concurrently(spark, score_depths, product(alike.values(), range(folds))):
-        f1_scores |= scores
-    return [GridPoint(settings, tuple(f1_scores[settings, fold] for fold in range(folds))) for settings in grid]
+    by_fold = map_concurrently(spark, measure, range(folds))
+    return [GridPoint(settings, tuple(_f1_score(outcomes[settings]) for outcomes in by_fold)) for settings in grid]
 
 
-def _f1_score(model: TreeModel, rows: DataFrame) -> float:
-    flagged = f"int(chance > {DECISION_THRESHOLD})"
-    f1 = f"coalesce(try_divide(2 * sum({flagged} * label), sum({flagged} + label)), 0D)"
-    return add_probability(rows, model, "chance").selectExpr(f1).first()[0]
+def _f1_score(outcomes: Outcomes) -> float:
+    return 2 * outcomes.hits / (outcomes.flagged + outcomes.positives) if outcomes.hits else 0.0
