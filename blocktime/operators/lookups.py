@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blocktime.functions import clock
 from blocktime.functions.dates import strict_date
+from blocktime.functions.evaluation import ending_fused_stage
 from blocktime.functions.text import clean_code, flight_number, given, if_shaped
 from blocktime.operators.joins import Dimension
 from blocktime.operators.silver import add_calendar, airline_directory, route_stats
@@ -93,7 +94,8 @@ def service_silver(flights: DataFrame, history: History) -> DataFrame:
             **{name: F.coalesce(F.upper(given(source)), F.lit(UNKNOWN)) for name, source in codes.items()},
             "flight_date": payload_flight_date(),
             "fl_number": flight_number(F.coalesce(given("flight_number"), digits_of_code)),
-            "dep_delay": F.col("departure_delay"),
+            # Fused with the joins that follow, these parsers would make a method too long for the JVM to compile.
+            "dep_delay": ending_fused_stage(F.col("departure_delay")),
         }
     )
     name = F.coalesce(given("airline_name"), "known_name")

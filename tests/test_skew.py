@@ -2,17 +2,25 @@
 
 import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from blocktime.operators import joins
+from blocktime.operators.features import feature_rows
+from blocktime.operators.lookups import History, service_silver
 from blocktime.operators.ranking import running_total
 from blocktime.operators.sampling import number_copies
+from blocktime.operators.silver import airline_directory, clean_flights
 from blocktime.queries.by_name import named_queries
 from blocktime.queries.plain_sql import plain_sql
+from blocktime.schemas import API_RESPONSE, FLIGHT_RECORD
 from blocktime.session import literal_table
+from blocktime.sources.payloads import flatten_flights, parse_responses
+from tests.builders import frame, payload_flight, record, response
 from tests.comparison import assert_matches_sql, assert_same_rows, executed_plan
 
 
@@ -128,3 +136,27 @@ def test_wide_rows_are_dealt_out_once_to_number_their_copies(spark, chunk):
 def test_airline_rankings_need_no_checkpoint(spark, small_data, name):
     plan = executed_plan(named_queries()[name](spark, small_data))
     assert plan.count("FileScan") == 1 and "ExistingRDD" not in plan and "dep_delay" not in plan
+
+
+def test_copies_are_sorted_by_a_plain_number_first(spark):
+    plan = executed_plan(number_copies(spark.range(100)))
+    assert re.search(r"Sort \[\w+#\d+L ASC", plan)
+
+
+def test_airline_names_are_found_without_sorting_the_flights(spark):
+    flights = spark.range(100).selectExpr("string(id % 2) AS airline_code", "string(id % 4) AS airline_name")
+    names = airline_directory(flights).select("airline_code", "airline_name")
+
+    assert "Sort" not in executed_plan(names).rpartition("Exchange")[2]
+    assert_same_rows(names.collect(), [("0", "0"), ("1", "1")])
+
+
+def test_payload_flights_are_cleaned_by_methods_that_the_jvm_compiles(spark):
+    history = History.of(clean_flights(frame(spark, FLIGHT_RECORD, [record()])))
+    flights = flatten_flights(parse_responses(frame(spark, API_RESPONSE, [response(1, payload_flight())])))
+    features = feature_rows(service_silver(flights, history), "response_id", "item_no")
+    features.collect()
+    with redirect_stdout(StringIO()) as code:
+        features.explain("codegen")
+
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) < 8000
